@@ -73,7 +73,7 @@ def coverage_funnel(
 ) -> DataFrame:
     """For each part that any input names, ``compared`` or the first step at which it drops out."""
     mentions = {"pinned": pins, "has_baseline": baseline, "has_challenger": forecast}
-    evidence = [table.select("part_id", F.lit(True).alias(flag)) for flag, table in mentions.items()]
+    evidence = [rows.select("part_id", F.lit(True).alias(flag)) for flag, rows in mentions.items()]
     moved = movements.select(
         "part_id",
         F.lit(True).alias("has_movements"),
@@ -103,9 +103,12 @@ def coverage_funnel(
 
 
 def late_booking_impact(
-    movements: DataFrame, history: DayRange = TIMELINE.history, eligibility: Eligibility = ELIGIBILITY
+    movements: DataFrame,
+    history: DayRange = TIMELINE.history,
+    eligibility: Eligibility = ELIGIBILITY,
 ) -> DataFrame:
-    """Compare each eligible part's history as it was known on its last day with what is known now."""
+    """Compare each eligible part's history as known on its last day with what is known now."""
+    changed = F.abs(F.col("now") - F.col("known")) > NOISE
     is_late = ~loaded_before(history.last + ONE_DAY)
     dated = F.col("process_date").isNotNull()
     return (
@@ -129,7 +132,7 @@ def late_booking_impact(
             F.sum("n_late_rows").alias("n_late_rows"),
             F.sum("known").alias("total_known"),
             F.sum("now").alias("total_now"),
-            F.count_if(F.abs(F.col("now") - F.col("known")) > NOISE).cast("int").alias("n_changed_days"),
+            F.count_if(changed).cast("int").alias("n_changed_days"),
         )
         .where((F.col("n_movements") >= eligibility.min_movements) & F.col("total_now").isNotNull())
         .drop("n_movements")

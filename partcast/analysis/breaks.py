@@ -38,7 +38,9 @@ def idle_spells(history: Demand, min_days: int = 30) -> DataFrame:
     marks = F.concat(F.array(F.lit(0)), F.col("series.day"), F.array(F.lit(window.n_days + 1)))
     spells = F.transform(
         "marks",
-        lambda day, i: F.struct((day + 1).alias("first"), (F.get("marks", i + 1) - 1).alias("last")),
+        lambda day, i: F.struct(
+            (day + 1).alias("first"), (F.get("marks", i + 1) - 1).alias("last")
+        ),
     )
     first, last = F.col("first"), F.col("last")
     from_start, to_end = first == 1, last == window.n_days

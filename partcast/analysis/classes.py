@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partcast.functions.numeric import comparable, is_demand, snap_to_zero
+from partcast.functions.numeric import array_sum, comparable, is_demand, snap_to_zero
 from partcast.operators.consumption import Demand
 from partcast.operators.ranking import running_total
 from partcast.operators.series import monthly_totals
@@ -22,11 +22,11 @@ XYZ_LIMITS = {"X": 0.5, "Y": 1.0}
 def demand_patterns(history: Demand) -> DataFrame:
     """Class each part as smooth, erratic, intermittent or lumpy; under two demands are too few."""
     size = F.when(is_demand(), F.col("consumption"))
-    n_demands = F.count(size)
+    n_demands, variation = F.count(size), F.var_pop(size) / F.avg(size) ** 2
     measured = history.by_day().per_part(
         n_demands.cast("int").alias("n_demand_days"),
         F.when(n_demands >= 2, history.window.n_days / n_demands).alias("mean_gap"),
-        F.when(n_demands >= 2, snap_to_zero(F.var_pop(size) / F.avg(size) ** 2)).alias("cv_squared"),
+        snap_to_zero(F.when(n_demands >= 2, variation)).alias("cv_squared"),
     )
     frequent, even = comparable("mean_gap") < FREQUENT_GAP, comparable("cv_squared") < EVEN_SIZES
     pattern = (
@@ -46,12 +46,14 @@ def abc_xyz(history: Demand) -> DataFrame:
     equal totals get the same class. ``xyz_class`` follows from ``monthly_cv``, the coefficient of
     variation of the whole months.
     """
+    mean, n_months = F.col("mean"), F.size("monthly")
+    squares = array_sum(F.transform("monthly", lambda month: (month - mean) ** 2))
+    variation = F.when(comparable(mean) > 0, snap_to_zero(F.col("deviation") / mean))
     parts = materialize(
-        monthly_totals(history, F.sum("consumption").alias("total_consumption")).select(
-            "part_id",
-            snap_to_zero(F.col("total_consumption")).alias("total_consumption"),
-            _variation(F.col("monthly")).alias("monthly_cv"),
-        )
+        monthly_totals(history, snap_to_zero(F.sum("consumption")).alias("total_consumption"))
+        .withColumn("mean", array_sum("monthly") / n_months)
+        .withColumn("deviation", F.sqrt(squares / n_months))
+        .select("part_id", "total_consumption", variation.alias("monthly_cv"))
     )
     total = comparable("total_consumption")
     least_totals = _least_totals(parts.select(total.alias("total")))
@@ -75,12 +77,3 @@ def _least_totals(totals: DataFrame) -> dict[str, float | None]:
     share = comparable(F.col("preceding") / F.col("group_total"))
     least = [F.min(F.when(share < limit, total)).alias(name) for name, limit in ABC_LIMITS.items()]
     return summed.agg(*least).first().asDict()
-
-
-def _variation(values: Column) -> Column:
-    def relative_to(total: Column) -> Column:
-        mean = total / F.size(values)
-        squares = F.aggregate(values, F.lit(0.0), lambda sum_, value: sum_ + (value - mean) ** 2)
-        return F.when(comparable(mean) > 0, snap_to_zero(F.sqrt(squares / F.size(values)) / mean))
-
-    return F.aggregate(values, F.lit(0.0), lambda sum_, value: sum_ + value, relative_to)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from partcast.functions.literals import array_literal
-from partcast.functions.numeric import FLAT, NOISE
+from partcast.functions.numeric import FLAT, NOISE, array_sum
 from partcast.operators.consumption import Demand
 from partcast.operators.series import monthly_totals
 from partcast.session import materialize, small_frame
@@ -35,7 +35,7 @@ def shape_clusters(history: Demand, n_groups: int = 8, seed: int = SEED) -> Clus
     shapes = materialize(
         monthly_totals(history)
         .withColumn("monthly", positive)
-        .withColumn("total", _sum(F.col("monthly")))
+        .withColumn("total", array_sum("monthly"))
         .where(F.col("total") > NOISE)
         .select("part_id", F.transform("monthly", lambda x: x / F.col("total")).alias("shape"))
         .withColumn("features", array_to_vector("shape"))
@@ -49,7 +49,8 @@ def shape_clusters(history: Demand, n_groups: int = 8, seed: int = SEED) -> Clus
     groups = _summarise(members, n_months)
     # K-means can leave a group empty; the shape that fits its group worst then founds it.
     for unused in sorted(set(range(n_groups)) - {group.cluster_id for group in groups}):
-        worst = members.select(_distance(groups), "shape").orderBy(F.desc("distance"), "shape").first()
+        misfits = members.select(_distance(groups), "shape")
+        worst = misfits.orderBy(F.desc("distance"), "shape").first()
         if worst is None or worst.distance <= FLAT:
             break
         moved = F.when(F.col("shape") == array_literal(worst.shape), unused)
@@ -68,10 +69,7 @@ def _summarise(members: DataFrame, n_months: int) -> list[Row]:
 
 
 def _distance(groups: list[Row]) -> Column:
-    means = [F.when(F.col("cluster_id") == g.cluster_id, array_literal(g.mean_shape)) for g in groups]
-    gaps = F.zip_with("shape", F.coalesce(*means, F.col("shape")), lambda own, mean: (own - mean) ** 2)
-    return F.sqrt(_sum(gaps)).alias("distance")
-
-
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+    means = [F.when(F.col("cluster_id") == id_, array_literal(mean)) for id_, _, mean in groups]
+    centre = F.coalesce(*means, F.col("shape"))
+    gaps = F.zip_with("shape", centre, lambda own, mean: (own - mean) ** 2)
+    return F.sqrt(array_sum(gaps)).alias("distance")

@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from partcast.functions.horizons import prefix_sum
-from partcast.functions.numeric import TOLERANCE
+from partcast.functions.numeric import TOLERANCE, array_sum
 from partcast.operators.consumption import Demand
 from partcast.operators.matrices import to_column, to_matrix
 from partcast.operators.series import monthly_totals
@@ -41,9 +40,9 @@ def similar_parts(history: Demand, count: int = 5, seed: int = SEED) -> DataFram
     profiles = (
         monthly_totals(history)
         .where(F.array_max("monthly") - F.array_min("monthly") > TOLERANCE)
-        .withColumn("mean", prefix_sum("monthly", n_months) / n_months)
+        .withColumn("mean", array_sum("monthly") / n_months)
         .withColumn("centred", F.transform("monthly", lambda total: total - F.col("mean")))
-        .withColumn("length", prefix_sum(F.transform("centred", lambda x: x * x), n_months, F.sqrt))
+        .withColumn("length", F.sqrt(array_sum(F.transform("centred", lambda x: x * x))))
         .select("part_id", F.transform("centred", lambda x: x / F.col("length")).alias("profile"))
     )
     return nearest_profiles(profiles, n_months, count, seed)

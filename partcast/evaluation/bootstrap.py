@@ -81,7 +81,8 @@ def draw_block(first: int, size: int, n_parts: int, resamples: int, seed: int) -
     low, high, draws = 0, n_parts, np.full(resamples, n_parts)
     while high - low > size:
         middle = low + size * max(1, (high - low) // size // 2)
-        lower = np.random.default_rng([seed, low, high]).binomial(draws, (middle - low) / (high - low))
+        share = (middle - low) / (high - low)
+        lower = np.random.default_rng([seed, low, high]).binomial(draws, share)
         low, high, draws = (low, middle, lower) if first < middle else (middle, high, draws - lower)
     width = high - low
     parts = np.random.default_rng([seed, low, high]).integers(width, size=draws.sum())

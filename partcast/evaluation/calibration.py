@@ -63,20 +63,20 @@ def _measure(points: DataFrame, trials: dict[int, np.ndarray]) -> dict[int, np.n
     """For each horizon's trial lines: the error, and its gradient by intercept and slope."""
     intercepts, slopes = (array_literal(values) for values in np.vstack(list(trials.values())).T)
     place = F.array_position(array_literal(trials, "int"), F.col("horizon_days")).cast("int") - 1
-    first, forecast = place * _TRIALS_PER_PASS, F.col("forecast")
+    first, forecast, side = place * _TRIALS_PER_PASS, F.col("forecast"), F.signum("excess")
     excess = F.get(intercepts, "trial") + F.get(slopes, "trial") * forecast - F.col("actual")
     sums = (
         points.where(place >= 0)
         .withColumn("trial", F.explode(F.sequence(first, first + _TRIALS_PER_PASS - 1)))
         .withColumn("excess", excess)
         .groupBy("trial")
-        .agg(F.sum(F.abs("excess")), F.sum(F.signum("excess")), F.sum(F.signum("excess") * forecast))
+        .agg(F.sum(F.abs("excess")), F.sum(side), F.sum(side * forecast))
     )
     return dict(zip(trials, np.split(np.array(sorted(sums.collect()))[:, 1:], len(trials))))
 
 
 class _LineSearch:
-    """The best line so far, and the polygon of (intercept, slope) pairs that could still beat it."""
+    """The best line so far, and the polygon of (intercept, slope) pairs that could beat it."""
 
     def __init__(self, summary: Row, tolerance: float):
         self._summary, self._tolerance = summary, tolerance

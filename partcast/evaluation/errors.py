@@ -27,7 +27,9 @@ from partcast.settings import HORIZONS, TIMELINE, Horizons, Timeline
 VOLUME_LIMITS = (100, 1_000, 10_000)
 
 
-def error_metrics(actuals: DataFrame, entries: DataFrame, horizons: Horizons = HORIZONS) -> DataFrame:
+def error_metrics(
+    actuals: DataFrame, entries: DataFrame, horizons: Horizons = HORIZONS
+) -> DataFrame:
     """``bias``, ``mae``, ``rmse`` and ``wape`` of baseline and challenger for each horizon."""
     error, volume = F.col("forecast") - F.col("actual"), F.sum(F.abs("actual"))
     metrics = (
@@ -68,7 +70,7 @@ def errors_by_lead_day(paths: DataFrame, holdout: Demand) -> DataFrame:
 
 
 def worst_parts(errors: DataFrame, horizons: Horizons = HORIZONS, count: int = 20) -> DataFrame:
-    """From ``part_errors``, each model's parts with the most squared error, and their share of it."""
+    """From ``part_errors``, each model's parts with the most squared error, and their shares."""
     loss = sum(map(F.col, horizon_names("squared_error", horizons)))
     losses = materialize(errors.select("model_name", "part_id", loss.alias("squared_error")))
     totals = losses.groupBy("model_name").agg(F.sum("squared_error").alias("total"))

@@ -11,9 +11,11 @@ from partcast.operators.scoring import MODELS, score_models
 from partcast.session import materialize
 from partcast.settings import HORIZONS, Horizons
 
+_EXTREMES = ((F.min_by, "actual"), (F.max_by, "actual"), (F.max_by, "squared_error"))
+
 
 def score_influence(errors: DataFrame, horizons: Horizons = HORIZONS) -> DataFrame:
-    """From ``part_errors`` of baseline and challenger, ``score_all`` and each part's ``score_without``.
+    """From ``part_errors`` of the two models, ``score_all`` and each part's ``score_without``.
 
     A part's share is subtracted from the model's sums of squares, so the cost stays linear. That
     loses all digits where one part makes up nearly the whole sum, which only the parts with the
@@ -24,7 +26,7 @@ def score_influence(errors: DataFrame, horizons: Horizons = HORIZONS) -> DataFra
     extremes = [
         pick("part_id", F.struct(f"{measure}_{days}d", "part_id"))
         for days in horizons
-        for pick, measure in [(F.min_by, "actual"), (F.max_by, "actual"), (F.max_by, "squared_error")]
+        for pick, measure in _EXTREMES
     ]
     models = errors.groupBy("model_name").agg(
         F.sum(weight).alias("all_rows"),
@@ -46,13 +48,14 @@ def score_influence(errors: DataFrame, horizons: Horizons = HORIZONS) -> DataFra
 
     def r2_without(days: int) -> Column:
         sums, remaining = F.col(f"sums_{days}d"), all_rows - weight
-        pull = (F.col(f"actual_{days}d") - sums.mean) ** 2 * weight * F.try_divide(all_rows, remaining)
+        deviation = F.col(f"actual_{days}d") - sums.mean
+        pull = deviation**2 * weight * F.try_divide(all_rows, remaining)
         residual = sums.residual - F.col(f"squared_error_{days}d")
         return determination(remaining, residual, F.when(sums.total > 0, sums.total - pull))
 
-    without = F.when(
-        F.array_contains("extremes", F.col("part_id")), F.try_element_at("rescored", F.col("part_id"))
-    ).otherwise(sum(map(r2_without, horizons)) / len(horizons))
+    part = F.col("part_id")
+    anew = F.when(F.array_contains("extremes", part), F.try_element_at("rescored", part))
+    without = anew.otherwise(sum(map(r2_without, horizons)) / len(horizons))
     return parts.join(F.broadcast(rescored), "model_name", "left").select(
         "model_name",
         "part_id",

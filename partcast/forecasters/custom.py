@@ -9,10 +9,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from partcast.functions.horizons import path_totals
 from partcast.operators.consumption import Demand
 from partcast.operators.matrices import dense_blocks
+from partcast.operators.paths import with_path_totals
 from partcast.operators.scoring import checked_forecasts
 from partcast.settings import HORIZONS, WEEK, Horizons
 
@@ -56,11 +57,9 @@ def series_forecaster(model: SeriesModel) -> Callable[[Demand, Horizons], DataFr
     """
 
     def forecaster(history: Demand, horizons: Horizons = HORIZONS) -> DataFrame:
-        return (
-            series_paths(history, model, max(horizons))
-            .select("part_id", *path_totals("daily_values", horizons))
-            .select("part_id", *checked_forecasts(horizons))
-        )
+        paths = series_paths(history, model, max(horizons))
+        totals = with_path_totals(paths, F.col("daily_values"), horizons)
+        return totals.select("part_id", *checked_forecasts(horizons))
 
     return forecaster
 

@@ -6,10 +6,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partcast.forecasters.simple import with_path_totals
-from partcast.functions.horizons import daily_path, prefix_sum
 from partcast.functions.numeric import FLAT, or_zero
 from partcast.operators.matrices import triangular_factor
+from partcast.operators.paths import daily_path, prefix_sum, with_path_totals
 from partcast.operators.scoring import of_model
 from partcast.operators.submissions import current_paths
 from partcast.session import materialize, small_frame, task_count
@@ -59,7 +58,7 @@ def blend_weights(paths: DataFrame, actuals: DataFrame, horizon: int = max(HORIZ
         raise ValueError(f"cannot blend more than {MAX_BLENDED_MODELS} models")
     models, blend = sorted(row.model_name for row in names), []
     if models:
-        by_model = F.array(*[F.coalesce(of_model(model, "miss"), F.avg("miss")) for model in models])
+        by_model = F.array(*[F.coalesce(of_model(name, "miss"), F.avg("miss")) for name in models])
         parts = misses.groupBy("part_id").agg(by_model.alias("misses"))
         factor = triangular_factor(parts, F.col("misses"), len(models))
         weights = shortest_mix(factor)

@@ -33,7 +33,8 @@ def demand_chances(
     origins = range(today, 0, -days)[: _TRAINING_ORIGINS + 1]
     window = DayRange(history.first, history.last + days * ONE_DAY)
     examples = materialize(_examples(Demand.from_movements(movements, window, None), origins, days))
-    training, latest = examples.where(F.col("origin") < today), examples.where(F.col("origin") == today)
+    training = examples.where(F.col("origin") < today)
+    latest = examples.where(F.col("origin") == today)
     if training.isEmpty():
         return latest.select("part_id", F.lit(0.5).alias("demand_chance"), "had_demand")
     # The slight penalty keeps the weights finite where the examples can be split perfectly.

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partcast.functions.aggregates import total_where
 from partcast.functions.draws import random_int
-from partcast.functions.horizons import daily_path, path_totals, per_horizon, rate_totals
+from partcast.functions.horizons import per_horizon, rate_totals
 from partcast.functions.numeric import round_total, snap_to_zero
 from partcast.operators.consumption import Demand
+from partcast.operators.paths import daily_path, with_path_totals
 from partcast.settings import HORIZONS, SEED, WEEK, Horizons
 
 RECENT_DAYS = 12 * WEEK
@@ -21,8 +22,8 @@ RANDOM_RANGE = (0, 5)
 def random_amounts(history: Demand, horizons: Horizons = HORIZONS, seed: int = SEED) -> DataFrame:
     """Guess a small random amount for each day: the floor that a real forecaster must beat."""
     draws = daily_path(horizons, lambda lead: random_int(*RANDOM_RANGE, seed, "part_id", lead))
-    paths = history.per_part().withColumn("daily_values", draws)
-    return paths.select("*", *path_totals("daily_values", horizons))
+    paths = history.parts().withColumn("daily_values", draws)
+    return with_path_totals(paths, F.col("daily_values"), horizons)
 
 
 def moving_average(
@@ -45,7 +46,9 @@ def seasonal_naive(
 ) -> DataFrame:
     """Forecast each day by the history day ``lag`` days before it, or by 0 if there is none."""
     lead = history.day - (history.window.n_days - lag)
-    totals = per_horizon("forecast", horizons, lambda h: round_total(total_where(lead.between(1, h))))
+    totals = per_horizon(
+        "forecast", horizons, lambda days: round_total(total_where(lead.between(1, days)))
+    )
     return history.per_part(*totals)
 
 
@@ -81,8 +84,3 @@ def linear_trend(history: Demand, horizons: Horizons = HORIZONS) -> DataFrame:
         lambda lead: F.greatest(F.col("intercept") + F.col("slope") * (n_days + lead), F.lit(0.0)),
     )
     return with_path_totals(lines, path, horizons)
-
-
-def with_path_totals(fits: DataFrame, path: Column, horizons: Horizons) -> DataFrame:
-    """Add the horizon totals of a daily ``path`` that is computed from the columns of ``fits``."""
-    return fits.withColumn("path", path).select(*fits.columns, *path_totals("path", horizons))

@@ -1,4 +1,4 @@
-"""Horizon columns such as ``actual_30d``, and the daily forecast paths that are summed into them."""
+"""Sets of columns with one value per horizon, such as ``actual_30d`` to ``actual_90d``."""
 
 from __future__ import annotations
 
@@ -33,23 +33,6 @@ def unpivot_horizons(horizons: Horizons, *measures: str) -> Column:
     return F.inline(F.array(*rows))
 
 
-def daily_path(horizons: Horizons, value: Callable[[Column], Column]) -> Column:
-    """An array that holds ``value(lead_day)`` for each day through the longest horizon."""
-    return F.transform(F.sequence(F.lit(1), F.lit(max(horizons))), value)
-
-
-def prefix_sum(
-    path: Column | str, days: int, finish: Callable[[Column], Column] | None = None
-) -> Column:
-    """Sum the first ``days`` values of a path, or as many as it has, and apply ``finish``."""
-    return F.aggregate(F.slice(path, 1, days), F.lit(0.0), lambda total, x: total + x, finish)
-
-
-def path_totals(path: Column | str, horizons: Horizons) -> list[Column]:
-    """The rounded forecast columns of a daily path."""
-    return per_horizon("forecast", horizons, lambda days: prefix_sum(path, days, round_total))
-
-
 def rate_totals(daily_rate: Column, horizons: Horizons) -> list[Column]:
     """The rounded forecast columns of a forecast that is the same on every day."""
     return per_horizon("forecast", horizons, lambda days: round_total(daily_rate * days))

@@ -35,6 +35,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0.0))
 
 
+def array_sum(values: Column | str, start: Column | float = 0.0) -> Column:
+    """Add an array's values to ``start``, in order; null if the array or any value is null."""
+    return F.aggregate(values, F.lit(start), lambda total, value: total + value)
+
+
 def is_finite(value: Column) -> Column:
     """False for null, NaN and both infinities."""
     return F.coalesce(F.abs(value) < float("inf"), F.lit(False))

@@ -12,7 +12,7 @@ from partcast.settings import WEEK
 
 
 def loaded_before(day: date) -> Column:
-    """Whether a row arrived before ``day`` began, in a form that reaches the scan."""
+    """Whether a row arrived before ``day`` began."""
     return F.col("loaded_at") < date_literal(day).cast("timestamp_ntz")
 
 

@@ -65,13 +65,15 @@ class Demand:
     get both from one scan, and without joining raw rows on a skewed part id, ``rows`` carries the
     count of qualifying rows along as ``n_movements``, and all that lies outside the window shrinks
     to rows with a null date and consumption. The threshold is applied once a part's rows meet,
-    which is only after they have been summed to at most one per day.
+    which is only after they have been summed to at most one per day. ``sightings`` holds the same
+    without any amounts, for questions that do not need movements to be told apart.
     """
 
     rows: DataFrame
     window: DayRange
     min_movements: int = 0
     is_daily: bool = False
+    sightings: DataFrame | None = None
 
     @classmethod
     def from_movements(
@@ -82,15 +84,18 @@ class Demand:
             usage = movement_usage(movements.where(window.contains()))
             rows = usage.select(*DAY_KEY, or_zero("usage_qty").alias("consumption"))
             return cls(rows.withColumn("n_movements", F.lit(0)), window)
+        counts = qualifies(eligibility.part_type)
         rows = (
             movements_in(movements, window)
-            .agg(
-                F.avg("usage_qty").alias("usage_qty"),
-                F.count_if(qualifies(eligibility.part_type)).alias("n_movements"),
-            )
+            .agg(F.avg("usage_qty").alias("usage_qty"), F.count_if(counts).alias("n_movements"))
             .select(*DAY_KEY, _if_dated(or_zero("usage_qty")).alias("consumption"), "n_movements")
         )
-        return cls(rows, window, eligibility.min_movements)
+        sightings = movements.where(F.col("part_id").isNotNull()).select(
+            "part_id",
+            F.when(window.contains(), F.col("process_date")).alias("process_date"),
+            counts.cast("int").alias("n_movements"),
+        )
+        return cls(rows, window, eligibility.min_movements, sightings=sightings)
 
     @classmethod
     def from_daily(cls, daily: DataFrame, window: DayRange) -> Demand:
@@ -115,6 +120,11 @@ class Demand:
         parts = self.rows.groupBy("part_id").agg(kept.alias("kept"), *aggregates)
         return parts.where("kept").drop("kept")
 
+    def parts(self) -> DataFrame:
+        """The ids of the parts with rows in the window, spread over tasks for further work."""
+        cheapest = self if self.sightings is None else replace(self, rows=self.sightings)
+        return _gather_parts(cheapest.per_part())
+
     def by_period(self, first_day: Column) -> Demand:
         """Sum to one row per part and period, dated ``first_day``, and gather each part's rows."""
         periods = self.rows.groupBy("part_id", first_day.alias("process_date")).agg(
@@ -128,15 +138,18 @@ class Demand:
             return replace(self, rows=_gather_parts(self.rows))
         return self.by_period(F.col("process_date"))
 
+    def eligible_days(self) -> DataFrame:
+        """The rows of ``by_day``, undated ones included, of the parts that reach the threshold."""
+        days = self.by_day().rows
+        if not self.min_movements:
+            return days
+        kept = F.sum("n_movements").over(Window.partitionBy("part_id")) >= self.min_movements
+        return days.withColumn("kept", kept).where("kept").drop("kept")
+
     def daily(self) -> DataFrame:
         """``process_date``, ``part_id`` and ``consumption`` for the days with rows."""
-        days = self.by_day().rows
-        if self.min_movements:
-            n_movements = F.sum("n_movements").over(Window.partitionBy("part_id"))
-            days = days.withColumn("n_movements", n_movements).where(
-                (F.col("n_movements") >= self.min_movements) & F.col("process_date").isNotNull()
-            )
-        return days.select("process_date", "part_id", "consumption")
+        dated = self.eligible_days().where(F.col("process_date").isNotNull())
+        return dated.select("process_date", "part_id", "consumption")
 
     def series(self, only: Column | None = None, keep_idle: bool = False) -> DataFrame:
         """One row per part, whose ``series`` lists ``(day, consumption)`` in date order.
@@ -148,6 +161,11 @@ class Demand:
         return self.by_day().per_part(F.sort_array(entries).alias("series"), keep_idle=keep_idle)
 
 
+def movement_counts(days: DataFrame) -> DataFrame:
+    """Each part's ``n_movements``, from stored rows of a ``Demand``."""
+    return days.groupBy("part_id").agg(F.sum("n_movements").alias("n_movements"))
+
+
 def _if_dated(value: Column) -> Column:
     return F.when(F.col("process_date").isNotNull(), value)
 

@@ -17,6 +17,7 @@ from partcast.functions.horizons import horizon_names, per_horizon, unpivot_hori
 from partcast.functions.numeric import is_finite
 from partcast.operators.baseline import is_complete
 from partcast.operators.joins import join_parts
+from partcast.session import one_row
 from partcast.settings import HORIZONS, Horizons
 
 BASELINE = "baseline"
@@ -31,7 +32,7 @@ def comparison_table(
     horizons: Horizons = HORIZONS,
     keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Actuals, baseline and challenger side by side: a row per stored row of a part in all three."""
+    """Actuals, baseline and challenger side by side, for each stored row of a part in all three."""
     totals = forecast.select(*keys, "part_id", *horizon_names("forecast", horizons))
     measures = [horizon_names(measure, horizons) for measure in ("actual", "baseline", "forecast")]
     compared = join_parts(baseline, actuals.join(totals, [*keys, "part_id"]))
@@ -59,7 +60,7 @@ def baseline_entries(baseline: DataFrame, horizons: Horizons = HORIZONS) -> Data
 def challenger_entries(
     forecast: DataFrame, horizons: Horizons = HORIZONS, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """The challenger's entries. A missing total is an error, as skipping it would lift the score."""
+    """The challenger's entries. A missing total is an error: skipping it would lift the score."""
     name = F.lit(CHALLENGER).alias("model_name")
     return forecast.select(*keys, name, "part_id", *checked_forecasts(horizons))
 
@@ -127,7 +128,7 @@ def score_models(
 
 def both_models(spark: SparkSession) -> DataFrame:
     """One row for each of the two models, for reports that also list a model without entries."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(MODELS))).alias("model_name"))
+    return one_row(spark).select(F.explode(F.lit(list(MODELS))).alias("model_name"))
 
 
 def score_report(scores: DataFrame, horizons: Horizons = HORIZONS) -> DataFrame:
@@ -150,7 +151,9 @@ def winner() -> Column:
     return F.when(F.col("r2_baseline") > F.col("r2_challenger"), BASELINE).otherwise(CHALLENGER)
 
 
-def verdict(errors: DataFrame, horizons: Horizons = HORIZONS, keys: Sequence[str] = ()) -> DataFrame:
+def verdict(
+    errors: DataFrame, horizons: Horizons = HORIZONS, keys: Sequence[str] = ()
+) -> DataFrame:
     """Reduce ``part_errors`` to both models' row counts and scores, and the ``winner``."""
     return (
         score_models(errors, horizons, keys)

@@ -14,7 +14,6 @@ from partcast.functions.horizons import per_horizon
 from partcast.functions.literals import array_literal, date_literal
 from partcast.functions.numeric import snap_to_zero
 from partcast.operators.consumption import Demand
-from partcast.session import task_count
 from partcast.settings import HORIZONS, DayRange, Horizons
 
 GRAINS = ("week", "month", "quarter")
@@ -29,10 +28,9 @@ def calendar_days(window: DayRange) -> Column:
     return F.explode(days).alias("process_date")
 
 
-def calendar_grid(parts: DataFrame, window: DayRange) -> DataFrame:
-    """One row for each of ``parts`` on each day of ``window``; every part expands on its own."""
-    spread = parts.repartition(task_count(parts.sparkSession), "part_id")
-    return spread.select(calendar_days(window), "part_id")
+def calendar_grid(demand: Demand) -> DataFrame:
+    """Every day of the window for each part with rows; each part expands on its own."""
+    return demand.parts().select(calendar_days(demand.window), "part_id")
 
 
 def fill_gaps(demand: Demand, filler: float | None = 0.0) -> DataFrame:

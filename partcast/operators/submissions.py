@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partcast.functions.horizons import path_totals
+from partcast.operators.paths import with_path_totals
 from partcast.settings import HORIZONS, Horizons
 
 SUBMISSION_KEY = ("model_name", "part_id")
@@ -13,23 +13,23 @@ SUBMISSION_ORDER = ("submitted_at", "submission_id")
 
 
 def path_fault(horizons: Horizons = HORIZONS) -> Column:
-    """Why ``daily_values`` cannot be used, or null. Days beyond the longest horizon never matter."""
+    """Why ``daily_values`` cannot be used, or null. Days past the longest horizon never matter."""
     scored = F.slice("daily_values", 1, max(horizons))
     # Spark sorts NaN above infinity, so the largest magnitude reveals both.
     magnitude = F.greatest(F.array_max(scored), -F.array_min(scored))
+    # A search that finds nothing is undecided exactly if the array holds a null.
+    has_null = F.array_contains(scored, float("inf")).isNull()
     return (
         F.when(F.col("daily_values").isNull(), "no_values")
         .when(magnitude >= float("inf"), "non_finite_value")
-        .when(F.exists(scored, lambda value: value.isNull()), "null_value")
+        .when(has_null, "null_value")
     )
 
 
 def with_totals(paths: DataFrame, horizons: Horizons = HORIZONS) -> DataFrame:
     """Add each path's ``fault`` and its rounded horizon totals, which are null if it has one."""
     usable = F.when(F.col("fault").isNull(), F.col("daily_values"))
-    return paths.withColumn("fault", path_fault(horizons)).select(
-        "*", *path_totals(usable, horizons)
-    )
+    return with_path_totals(paths.withColumn("fault", path_fault(horizons)), usable, horizons)
 
 
 def current_paths(paths: DataFrame, horizons: Horizons = HORIZONS) -> DataFrame:

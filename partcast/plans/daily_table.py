@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partcast.functions.numeric import or_zero
@@ -13,7 +13,8 @@ from partcast.operators.arrivals import loaded_before
 from partcast.operators.cohort import qualifies
 from partcast.operators.consumption import DAY_KEY, MOVEMENT_KEY, attributable
 from partcast.operators.joins import join_parts
-from partcast.settings import PART_TYPE, next_month
+from partcast.session import scratch_folder
+from partcast.settings import PART_TYPE
 from partcast.sources.result_table import ResultTable, by_month
 
 
@@ -42,9 +43,9 @@ class DailyTable:
             self._days.replace(_sum_days(bookings), batch)
             return
         touched = self.touched_by(batch)
-        merged = _sum_days(join_parts(bookings, touched, "left_semi", ["process_date"]))
-        kept = self._days.read(months).join(touched, list(DAY_KEY), "left_anti")
-        self._days.replace_partitions(merged.unionByName(kept), batch)
+        affected = join_parts(bookings, touched, "left_semi", ["process_date"])
+        kept = join_parts(self._days.read(months), touched, "left_anti", ["process_date"])
+        self._days.replace_partitions(_sum_days(_sum_movements(affected)).unionByName(kept), batch)
 
     def merge_by_arrival(self, movements: DataFrame, first_build_before: date) -> None:
         """Build from the rows loaded before a day, then merge one batch per month of arrival.
@@ -52,11 +53,12 @@ class DailyTable:
         Batches that are merged already are skipped, so ``movements`` should end with a full month.
         """
         self.merge(movements.where(loaded_before(first_build_before)), "first build")
-        later = movements.where(~loaded_before(first_build_before))
-        months = later.select(F.trunc("loaded_at", "month")).distinct().collect()
-        for (month,) in sorted(months):
-            arrived = ~loaded_before(month) & loaded_before(next_month(month))
-            self.merge(later.where(arrived), f"loaded in {month:%Y-%m}")
+        # One more scan sorts all pending rows into their batches.
+        spark, arrival = movements.sparkSession, by_month("loaded_at")
+        is_pending = ~loaded_before(first_build_before) & ~arrival.value.isin(*self._days.labels())
+        pending = ResultTable(spark, scratch_folder(spark, "pending"), partitioning=arrival)
+        for month in pending.replace(movements.where(is_pending)).partitions():
+            self.merge(pending.read([month]), month)
 
     def touched_by(self, batch: str, keys: Sequence[str] = DAY_KEY) -> DataFrame:
         """The parts and days for which a batch had rows."""
@@ -84,25 +86,24 @@ class DailyTable:
                 F.count("usage_qty").alias("n_usages"),
                 F.sum("usage_qty").alias("usage_sum"),
             )
-            .withColumn("batch", F.lit(batch_number))
+            .withColumns({"first_batch": F.lit(batch_number), "last_batch": F.lit(batch_number)})
         )
 
 
-def _sum_days(bookings: DataFrame) -> DataFrame:
-    counts = [F.sum(name).alias(name) for name in ("n_rows", "n_movements")]
-    return (
-        bookings.groupBy(*MOVEMENT_KEY)
-        .agg(
-            *counts,
-            F.try_divide(F.sum("usage_sum"), F.sum("n_usages")).alias("usage_qty"),
-            F.min("batch").alias("first_batch"),
-            F.max("batch").alias("last_batch"),
-        )
-        .groupBy(*DAY_KEY)
-        .agg(
-            *counts,
-            or_zero(F.sum("usage_qty")).alias("consumption"),
-            F.min("first_batch").alias("first_batch"),
-            F.max("last_batch").alias("last_batch"),
-        )
-    )
+def _sum_movements(bookings: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("n_usages", "usage_sum")]
+    return bookings.groupBy(*MOVEMENT_KEY).agg(*sums, *_provenance())
+
+
+def _sum_days(movements: DataFrame) -> DataFrame:
+    consumption = or_zero(F.sum(F.try_divide("usage_sum", "n_usages"))).alias("consumption")
+    return movements.groupBy(*DAY_KEY).agg(consumption, *_provenance())
+
+
+def _provenance() -> list[Column]:
+    return [
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_movements").alias("n_movements"),
+        F.min("first_batch").alias("first_batch"),
+        F.max("last_batch").alias("last_batch"),
+    ]

@@ -38,12 +38,12 @@ class MovementStore:
         reloads = [label for label in self.table.labels() if label != _FIRST_LOAD]
         reloaded = {month for label in reloads for month in self.table.partitions_written(label)}
         now = self.table.read().select("process_date", "usage_qty", F.lit(True).alias("current"))
-        first = self.table.read_change(_FIRST_LOAD).select("process_date", F.lit(None), F.lit(False))
+        first = self.table.read_change(_FIRST_LOAD).select("process_date")
         return (
-            now.union(first)
+            now.unionByName(first, allowMissingColumns=True)
             .groupBy(F.trunc("process_date", "month").alias("month_start"))
             .agg(
-                F.count_if(~F.col("current")).alias("n_first_load"),
+                F.count_if(F.isnull("current")).alias("n_first_load"),
                 F.count_if("current").alias("n_rows"),
                 F.sum("usage_qty").alias("usage_sum"),
             )

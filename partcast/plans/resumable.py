@@ -37,7 +37,7 @@ def forecast_in_chunks(
     inputs.replace(history.daily(), prepared)
 
     # An empty catalogue still gets one chunk, so that the result table exists.
-    chunks = inputs.partitions_written(prepared) or ["0"]
+    chunks = inputs.partitions() or ["0"]
     finished = results.labels()
     for chunk in [chunk for chunk in chunks if chunk not in finished][:stop_after]:
         forecast = forecaster(Demand.from_daily(inputs.read([chunk]), window), horizons)

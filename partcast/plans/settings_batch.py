@@ -16,11 +16,11 @@ from partcast.functions.literals import array_literal
 from partcast.operators import scoring
 from partcast.operators.baseline import stored_predictions
 from partcast.operators.cohort import draw_ticket
-from partcast.operators.consumption import Demand
+from partcast.operators.consumption import Demand, movement_counts
 from partcast.operators.ranking import rank_by_ticket
 from partcast.operators.series import horizon_actuals
 from partcast.plans.backtest import set_aside_incomplete
-from partcast.session import materialize, run_together, small_frame
+from partcast.session import materialize, run_together, scratch_folder, small_frame
 from partcast.settings import PART_TYPE, SEED, DayRange, Eligibility, Timeline
 from partcast.sources import schemas
 from partcast.sources.result_table import Partitioning, ResultTable, save
@@ -72,12 +72,14 @@ def run_backtests(
     demand = Demand.from_movements(movements, DayRange(first_day, last_day), loosest)
     days, _ = run_together(
         spark,
-        lambda: save(demand.by_day().rows, f"{output}/days"),
+        lambda: save(demand.eligible_days(), scratch_folder(spark, "days")),
         lambda: set_aside_incomplete(baseline, output),
     )
     pins = usable.select("run_id", F.explode("part_ids").alias("part_id")).distinct()
     by_run = Partitioning("run", F.col("run_id"))
-    tables = {name: ResultTable(spark, f"{output}/{name}", partitioning=by_run) for name in _RESULTS}
+    tables = {
+        name: ResultTable(spark, f"{output}/{name}", partitioning=by_run) for name in _RESULTS
+    }
     for wave, runs in enumerate(batched(usable.drop("part_ids").toLocalIterator(), runs_per_wave)):
         results = _run_wave(runs, days, pins, baseline, forecaster, seed)
         write = ResultTable.append if wave else ResultTable.replace
@@ -136,8 +138,7 @@ def _draw_cohorts(runs: Sequence[Row], days: DataFrame, pins: DataFrame, seed: i
         F.lit([run.num_records for run in runs]).cast("array<int>").alias("size"),
     )
     eligible = (
-        days.groupBy("part_id")
-        .agg(F.sum("n_movements").alias("n_movements"))
+        movement_counts(days)
         .select("*", F.inline(terms))
         .where(F.col("n_movements") >= F.col("threshold"))
         .join(pins.withColumn("pinned", F.lit(True)), _RUN_PART, "left")

@@ -12,12 +12,12 @@ from partcast.plans.backtest import Backtest, run_backtest, set_aside_incomplete
 from partcast.plans.settings_batch import run_backtests
 from partcast.queries.inputs import Inputs
 from partcast.session import materialize, scratch_folder
-from partcast.settings import COHORT_SIZE
+from partcast.settings import COHORT_SIZE, TIMELINE
 from partcast.sources.csv_export import export_history, read_history
 
 
 def select_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the eligible parts; those drawn into the cohort, pinned ones first, have a pick order."""
+    """List the eligible parts; those drawn into the cohort, pins first, have a pick order."""
     inputs = Inputs(spark, data_dir)
     eligible = cohort.eligible_parts(inputs.movements())
     parts = materialize(cohort.flag_pinned(eligible, inputs.pin_list()))
@@ -53,7 +53,7 @@ def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the gap-free history for spreadsheets, and return the lines as read back."""
     folder = scratch_folder(spark, "history")
-    export_history(fill_gaps(spark, data_dir), folder)
+    export_history(fill_gaps(spark, data_dir), folder, split_by_days=TIMELINE.history)
     return read_history(spark, folder)
 
 
@@ -127,12 +127,14 @@ def backtest_as_configured(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_settings_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one backtest per usable row of the settings table, and report on every row."""
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "backtests")
-    return run_backtests(inputs.movements(), inputs.stored_forecasts(), inputs.run_settings(), folder)
+    settings = inputs.run_settings()
+    return run_backtests(inputs.movements(), inputs.stored_forecasts(), settings, folder)
 
 
 def _whole_catalogue(spark: SparkSession, data_dir: str) -> Backtest:
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "backtest")
-    return run_backtest(inputs.movements(), inputs.stored_forecasts(), folder, forecaster=repeat_last)
+    stored = inputs.stored_forecasts()
+    return run_backtest(inputs.movements(), stored, folder, forecaster=repeat_last)
 
 
 def _audited_errors(spark: SparkSession, data_dir: str) -> DataFrame:

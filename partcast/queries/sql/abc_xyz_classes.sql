@@ -21,6 +21,5 @@ SELECT part_id, total_consumption,
     CASE WHEN weight = 0 THEN 'C' WHEN above < 0.8 THEN 'A' WHEN above < 0.95 THEN 'B' ELSE 'C' END
         AS abc_class,
     monthly_cv,
-    CASE WHEN round(monthly_cv, 6) < 0.5 THEN 'X' WHEN round(monthly_cv, 6) < 1 THEN 'Y' ELSE 'Z' END
-        AS xyz_class
+    if(round(monthly_cv, 6) < 0.5, 'X', if(round(monthly_cv, 6) < 1, 'Y', 'Z')) AS xyz_class
 FROM shares JOIN steadiness USING (part_id)

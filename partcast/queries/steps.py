@@ -1,4 +1,4 @@
-"""The small steps inside the backtest's stages, each on its own, for tracing where a number arises."""
+"""The small steps inside the backtest, each on its own, for tracing where a number arises."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from partcast.evaluation.contests import submitted_entries
 from partcast.forecasters.custom import series_paths
 from partcast.forecasters.simple import RANDOM_RANGE
 from partcast.functions import draws
-from partcast.functions.horizons import per_horizon, prefix_sum, unpivot_horizons
+from partcast.functions.horizons import per_horizon, unpivot_horizons
 from partcast.functions.numeric import or_zero, round_total
 from partcast.operators import cohort
 from partcast.operators.arrivals import with_delay
@@ -21,10 +21,12 @@ from partcast.operators.consumption import (
     movement_usage,
 )
 from partcast.operators.joins import restrict_to
+from partcast.operators.paths import prefix_sum
 from partcast.operators.scoring import part_errors, score_models
 from partcast.operators.series import calendar_days, calendar_grid, fill_gaps, horizon_actuals
 from partcast.operators.submissions import path_fault
 from partcast.queries.inputs import Inputs
+from partcast.session import one_row
 from partcast.settings import HORIZONS, SEED, TIMELINE
 from partcast.sources.schemas import LOADED_MOVEMENTS
 
@@ -148,7 +150,7 @@ def date_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day of the history with its number of movement rows, which shows gaps in the export."""
-    calendar = spark.range(1, numPartitions=1).select(calendar_days(TIMELINE.history))
+    calendar = one_row(spark).select(calendar_days(TIMELINE.history))
     rows = filter_history_window(spark, data_dir)
     counts = rows.groupBy("process_date").agg(F.count("*").alias("n_rows"))
     return calendar.join(counts, "process_date", "left").fillna(0)
@@ -156,7 +158,7 @@ def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def part_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every history day for every eligible part with history."""
-    return calendar_grid(Inputs(spark, data_dir).history().per_part(), TIMELINE.history)
+    return calendar_grid(Inputs(spark, data_dir).history())
 
 
 def history_on_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row, from which a short list of constants can be expanded."""
+    return spark.range(1, numPartitions=1).drop("id")
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few computed rows, such as fitted coefficients, as a table that lives in the JVM."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

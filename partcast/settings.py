@@ -58,13 +58,13 @@ class DayRange:
 
     def whole_months(self) -> DayRange:
         """The range without the incomplete calendar months at its ends."""
-        first = self.first if self.first.day == 1 else next_month(self.first)
+        first = self.first if self.first.day == 1 else _next_month(self.first)
         return DayRange(first, (self.last + ONE_DAY).replace(day=1) - ONE_DAY)
 
     def month_starts(self) -> list[date]:
         """The first day of each calendar month that the range touches."""
         starts = [self.first.replace(day=1)]
-        while (following := next_month(starts[-1])) <= self.last:
+        while (following := _next_month(starts[-1])) <= self.last:
             starts.append(following)
         return starts
 
@@ -119,6 +119,5 @@ TIMELINE = Timeline()
 ELIGIBILITY = Eligibility()
 
 
-def next_month(day: date) -> date:
-    """The first day of the month after the one that ``day`` is in."""
+def _next_month(day: date) -> date:
     return date(day.year + day.month // 12, day.month % 12 + 1, 1)

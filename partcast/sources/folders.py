@@ -11,6 +11,7 @@ class Folder:
     """A thin handle on Hadoop's file system API, for bookkeeping files and never for data."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._root = self._path_class(path)
         self._files = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -8,6 +8,7 @@ change may read the table that it replaces, and a half-written sub-folder is nev
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
@@ -82,6 +83,10 @@ class ResultTable:
         """The folders that hold the current content, for readers other than this class."""
         return self._paths(self._version()["layout"])
 
+    def partitions(self) -> list[str]:
+        """The partitions of the current content, sorted by name."""
+        return sorted(self._version()["layout"])
+
     def partitions_written(self, label: str) -> list[str]:
         """The partitions for which a labelled change brought rows."""
         return list(self._version(self.labels()[label])["written"])
@@ -169,7 +174,9 @@ class ResultTable:
         if not version["number"]:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         schema = StructType.fromJson(version["schema"])
-        return self.spark.read.load(self._paths(layout), self._format, schema, **self._options)
+        # Spark reads a path as a pattern, though it writes to it literally.
+        patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in self._paths(layout)]
+        return self.spark.read.load(patterns, self._format, schema, **self._options)
 
     def _paths(self, layout: Layout) -> list[str]:
         return [f"{self.path}/{name}" for name in _sub_folders(layout)]

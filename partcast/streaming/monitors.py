@@ -9,7 +9,6 @@ from partcast.functions.horizons import horizon_names
 from partcast.operators.arrivals import arrivals_per_day
 from partcast.operators.cohort import qualifies
 from partcast.operators.submissions import SUBMISSION_KEY, SUBMISSION_ORDER, with_totals
-from partcast.session import materialize
 from partcast.settings import ELIGIBILITY, HORIZONS, Eligibility, Horizons
 from partcast.sources.result_table import ResultTable
 from partcast.streaming.jobs import StreamJob
@@ -37,9 +36,10 @@ def live_eligibility(
         evidence = counts.unionByName(earliest, allowMissingColumns=True)
         if parts.exists():
             evidence = evidence.unionByName(parts.read().drop("eligible_since"))
+        load_times = F.sort_array(F.flatten(F.collect_list("earliest")))
         merged = evidence.groupBy("part_id").agg(
             F.sum("n_movements").alias("n_movements"),
-            F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, needed).alias("earliest"),
+            F.slice(load_times, 1, needed).alias("earliest"),
         )
         parts.replace(merged.withColumn("eligible_since", F.get("earliest", needed - 1)), label)
 
