@@ -9,7 +9,7 @@ from partcast.functions.numeric import array_sum, comparable, is_demand, snap_to
 from partcast.operators.consumption import Demand
 from partcast.operators.ranking import running_total
 from partcast.operators.series import monthly_totals
-from partcast.session import materialize
+from partcast.session import materialize, task_count
 
 # The limits of Syntetos, Boylan and Croston (2005): mean gap in days, squared variation of sizes.
 FREQUENT_GAP = 1.32
@@ -18,6 +18,8 @@ EVEN_SIZES = 0.49
 ABC_LIMITS = {"A": 0.8, "B": 0.95}
 XYZ_LIMITS = {"X": 0.5, "Y": 1.0}
 
+_MAX_BANDS_PER_DOUBLING = 1_024
+
 
 def demand_patterns(history: Demand) -> DataFrame:
     """Class each part as smooth, erratic, intermittent or lumpy; under two demands are too few."""
@@ -72,7 +74,8 @@ def _least_totals(totals: DataFrame) -> dict[str, float | None]:
     """The least total that still reaches each class, found without sorting in one task."""
     total = F.col("total")
     distinct = totals.where(total > 0).groupBy("total").count()
-    band = -F.floor(F.log2(total) * 1024)
+    bands_per_doubling = min(task_count(totals.sparkSession), _MAX_BANDS_PER_DOUBLING)
+    band = -F.floor(F.log2(total) * bands_per_doubling)
     summed = running_total(distinct, [], band, [total.desc()], total * F.col("count"))
     share = comparable(F.col("preceding") / F.col("group_total"))
     least = [F.min(F.when(share < limit, total)).alias(name) for name, limit in ABC_LIMITS.items()]

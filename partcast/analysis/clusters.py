@@ -39,7 +39,7 @@ def shape_clusters(history: Demand, n_groups: int = 8, seed: int = SEED) -> Clus
         .where(F.col("total") > NOISE)
         .select("part_id", F.transform("monthly", lambda x: x / F.col("total")).alias("shape"))
         .withColumn("features", array_to_vector("shape"))
-        .hint("rebalance")
+        .sortWithinPartitions("part_id")
     )
     if shapes.isEmpty():
         members = shapes.withColumn("cluster_id", F.lit(0))

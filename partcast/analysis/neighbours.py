@@ -97,7 +97,7 @@ def _assign_cells(
     that a part that is alone in all its other cells still finds enough partners.
     """
     width, random = len(centre), np.random.default_rng(seed)
-    n_hashings = math.ceil(3 + 1.5 * math.log2(n_cells)) if n_cells > 1 else 0
+    n_hashings = math.ceil(2 + 0.8 * math.log2(n_cells)) if n_cells > 1 else 0
     # A digit of a cell's number is the nearest of ``2 * n_axes`` random perpendicular directions.
     n_digits = max(1, math.ceil(math.log(n_cells, 2 * width)))
     n_axes = min(width, math.ceil(n_cells ** (1 / n_digits) / 2))

@@ -34,9 +34,13 @@ def active_counts(movements: DataFrame, precision: int = 14) -> DataFrame:
         # The sketch would skip an empty string, which is an id like any other.
         return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), precision)
 
+    def estimate(merged: Column | str) -> Column:
+        # A sketch that was never merged would give an estimate that depends on the order of rows.
+        return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
     def to_date(name: str) -> Column:
         # The window sees one row per month.
-        return F.hll_sketch_estimate(F.hll_union_agg(name).over(Window.orderBy("month_start")))
+        return estimate(F.hll_union_agg(name).over(Window.orderBy("month_start")))
 
     return (
         movements.where(F.col("process_date").isNotNull())
@@ -49,8 +53,8 @@ def active_counts(movements: DataFrame, precision: int = 14) -> DataFrame:
         .select(
             "month_start",
             "n_rows",
-            F.hll_sketch_estimate("parts").alias("n_parts"),
-            F.hll_sketch_estimate("movement_ids").alias("n_movement_ids"),
+            estimate("parts").alias("n_parts"),
+            estimate("movement_ids").alias("n_movement_ids"),
             to_date("parts").alias("parts_to_date"),
             to_date("movement_ids").alias("movement_ids_to_date"),
         )

@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame
 
 from partcast import settings
 from partcast.forecasters import FORECASTERS, Forecaster, series_forecaster
+from partcast.operators.consumption import Demand
 from partcast.plans.backtest import run_backtest
-from partcast.plans.extract import extract_database
+from partcast.plans.resumable import forecast_in_chunks
+from partcast.plans.settings_batch import run_backtests
 from partcast.queries.catalogue import all_queries
 from partcast.queries.inputs import Inputs
 from partcast.session import build_session, small_frame
 from partcast.sources import schemas
+from partcast.sources.extract import extract_database
 from partcast.sources.jdbc import Database
 from partcast.sources.result_table import save
 from partcast.streaming import consumption, monitors
@@ -28,6 +31,15 @@ from partcast.streaming.jobs import StreamJob, read_feed
 
 PASSWORD_VARIABLE = "PARTCAST_DB_PASSWORD"
 STREAM_JOBS = "deliveries daily verdict overruns eligibility arrivals submissions".split()
+FORECASTER_HELP = f"one of {', '.join(FORECASTERS)}, or module:function for code of your own"
+SETTINGS = {
+    "--start": (date.fromisoformat, settings.HISTORY_START, "first day of the history"),
+    "--cutoff": (date.fromisoformat, settings.CUTOFF, "last day of the history"),
+    "--end": (date.fromisoformat, settings.HOLDOUT_END, "last day of the holdout"),
+    "--part-type": (int, settings.PART_TYPE, "kind of part to forecast"),
+    "--min-movements": (int, settings.MIN_MOVEMENTS, "valid rows that a part needs"),
+    "--seed": (int, settings.SEED, "seed of the cohort and of the default forecaster"),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -66,6 +78,22 @@ def _backtest(options: Namespace) -> None:
     print(f"The history for spreadsheets is in {result.history_folder}")
 
 
+def _backtests(options: Namespace) -> None:
+    """Run one backtest for each row of the table run_settings."""
+    inputs = Inputs(build_session(), options.data)
+    tables = inputs.movements(), inputs.stored_forecasts(), inputs.run_settings()
+    _show(run_backtests(*tables, options.output, forecaster=options.forecaster).orderBy("run_id"))
+
+
+def _forecast(options: Namespace) -> None:
+    """Forecast all eligible parts into a table; a second start continues a stopped one."""
+    window = settings.DayRange(options.start, options.cutoff)
+    eligibility = settings.Eligibility(options.part_type, options.min_movements)
+    movements = Inputs(build_session(), options.data).movements()
+    history = Demand.from_movements(movements, window, eligibility)
+    _show(forecast_in_chunks(history, options.forecaster, options.output, n_chunks=options.chunks))
+
+
 def _query(options: Namespace) -> None:
     """Run a ready-made query with the standard settings."""
     queries = all_queries()
@@ -160,9 +188,21 @@ def _parser() -> ArgumentParser:
     source.add_argument("--data", help="folder with the input tables")
     source.add_argument("--jdbc-url", help="read the inputs from this database instead")
     backtest.add_argument("--output", required=True, help="folder for the results")
-    _add_backtest_options(backtest)
+    backtest.add_argument("--forecaster", type=_forecaster, help=f"{FORECASTER_HELP} (random)")
+    _add_settings(backtest, *SETTINGS)
+    backtest.add_argument("--cohort-size", type=int, help="parts to draw (all eligible ones)")
+    backtest.add_argument("--pin", nargs="+", action="extend", default=[], help="parts drawn first")
     _add_database_options(backtest)
 
+    backtests = command("backtests", _backtests)
+    forecast = command("forecast", _forecast)
+    for job in (backtests, forecast):
+        job.add_argument("--data", required=True, help="folder with the input tables")
+        job.add_argument("--output", required=True, help="folder for the results")
+        job.add_argument("--forecaster", required=True, type=_forecaster, help=FORECASTER_HELP)
+    _add_settings(forecast, "--start", "--cutoff", "--part-type", "--min-movements")
+    forecast.add_argument("--chunks", type=int, default=4, help="instalments to store (4)")
+
     query = command("query", _query)
     query.add_argument("name")
     query.add_argument("--data", required=True, help="folder with the input tables")
@@ -185,20 +225,10 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _add_backtest_options(parser: ArgumentParser) -> None:
-    forecasters = f"one of {', '.join(FORECASTERS)}, or module:function for code of your own"
-    parser.add_argument("--forecaster", type=_forecaster, help=f"{forecasters} (default: random)")
-    for name, kind, default, meaning in [
-        ("--start", date.fromisoformat, settings.HISTORY_START, "first day of the history"),
-        ("--cutoff", date.fromisoformat, settings.CUTOFF, "last day of the history"),
-        ("--end", date.fromisoformat, settings.HOLDOUT_END, "last day of the holdout"),
-        ("--part-type", int, settings.PART_TYPE, "kind of part to forecast"),
-        ("--min-movements", int, settings.MIN_MOVEMENTS, "valid rows that a part needs"),
-        ("--seed", int, settings.SEED, "seed of the cohort and of the default forecaster"),
-    ]:
+def _add_settings(parser: ArgumentParser, *names: str) -> None:
+    for name in names:
+        kind, default, meaning = SETTINGS[name]
         parser.add_argument(name, type=kind, default=default, help=f"{meaning} ({default})")
-    parser.add_argument("--cohort-size", type=int, help="parts to draw (default: all eligible)")
-    parser.add_argument("--pin", nargs="+", action="extend", default=[], help="parts to draw first")
 
 
 def _add_database_options(parser: ArgumentParser) -> None:

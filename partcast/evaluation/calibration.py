@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from partcast.functions.horizons import unpivot_horizons
 from partcast.functions.literals import array_literal
-from partcast.functions.numeric import FLAT
+from partcast.functions.numeric import FLAT, snap_to_zero
 from partcast.operators.joins import join_parts
 from partcast.session import materialize, small_frame
 from partcast.settings import HORIZONS, SEED, Horizons
@@ -63,14 +63,15 @@ def _measure(points: DataFrame, trials: dict[int, np.ndarray]) -> dict[int, np.n
     """For each horizon's trial lines: the error, and its gradient by intercept and slope."""
     intercepts, slopes = (array_literal(values) for values in np.vstack(list(trials.values())).T)
     place = F.array_position(array_literal(trials, "int"), F.col("horizon_days")).cast("int") - 1
-    first, forecast, side = place * _TRIALS_PER_PASS, F.col("forecast"), F.signum("excess")
+    first, forecast = place * _TRIALS_PER_PASS, F.col("forecast")
     excess = F.get(intercepts, "trial") + F.get(slopes, "trial") * forecast - F.col("actual")
     sums = (
         points.where(place >= 0)
         .withColumn("trial", F.explode(F.sequence(first, first + _TRIALS_PER_PASS - 1)))
         .withColumn("excess", excess)
+        .withColumn("side", F.signum(snap_to_zero(F.col("excess"))))
         .groupBy("trial")
-        .agg(F.sum(F.abs("excess")), F.sum(side), F.sum(side * forecast))
+        .agg(F.sum(F.abs("excess")), F.sum("side"), F.sum(F.col("side") * forecast))
     )
     return dict(zip(trials, np.split(np.array(sorted(sums.collect()))[:, 1:], len(trials))))
 

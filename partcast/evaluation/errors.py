@@ -28,21 +28,25 @@ VOLUME_LIMITS = (100, 1_000, 10_000)
 
 
 def error_metrics(
-    actuals: DataFrame, entries: DataFrame, horizons: Horizons = HORIZONS
+    actuals: DataFrame, entries: DataFrame, horizons: Horizons = HORIZONS, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``bias``, ``mae``, ``rmse`` and ``wape`` of baseline and challenger for each horizon."""
+    """``bias``, ``mae``, ``rmse`` and ``wape`` per model, horizon and the columns ``by``."""
     error, volume = F.col("forecast") - F.col("actual"), F.sum(F.abs("actual"))
-    metrics = (
+    return (
         join_parts(entries, actuals)
-        .select("model_name", unpivot_horizons(horizons, "actual", "forecast"))
-        .groupBy("model_name", "horizon_days")
+        .select(*by, "model_name", unpivot_horizons(horizons, "actual", "forecast"))
+        .groupBy(*by, "model_name", "horizon_days")
         .agg(
             F.count("*").alias("n_rows"),
             *[measure.alias(name) for name, measure in _measures(error).items()],
             F.when(volume >= NOISE, F.try_divide(F.sum(F.abs(error)), volume)).alias("wape"),
         )
     )
-    lines = both_models(actuals.sparkSession).select("model_name", unpivot_horizons(horizons))
+
+
+def error_report(metrics: DataFrame, horizons: Horizons = HORIZONS) -> DataFrame:
+    """List the ``error_metrics`` of baseline and challenger, even if one has no rows."""
+    lines = both_models(metrics.sparkSession).select("model_name", unpivot_horizons(horizons))
     return lines.join(metrics, ["model_name", "horizon_days"], "left").fillna({"n_rows": 0})
 
 
@@ -58,7 +62,8 @@ def errors_by_lead_day(paths: DataFrame, holdout: Demand) -> DataFrame:
     error = F.col("forecast") - or_zero(F.try_element_at("used_on", lead_day))
     return (
         current_paths(paths, [holdout.window.n_days])
-        .join(usage, "part_id")
+        # Paths compress so well that their size on disk would tempt Spark to broadcast them.
+        .join(usage.hint("merge"), "part_id")
         .select("model_name", "used_on", F.posexplode("daily_values").alias("position", "forecast"))
         .select("model_name", lead_day.alias("lead_day"), error.alias("error"))
         .groupBy("model_name", "lead_day")

@@ -50,9 +50,10 @@ def blend_weights(paths: DataFrame, actuals: DataFrame, horizon: int = max(HORIZ
     models that cover it.
     """
     spark = paths.sparkSession
-    miss = prefix_sum("daily_values", horizon) - F.col(f"actual_{horizon}d")
-    scored = current_paths(paths, [horizon]).join(actuals, "part_id")
-    misses = materialize(scored.select("model_name", "part_id", miss.alias("miss")))
+    total = prefix_sum("daily_values", horizon).alias("total")
+    totals = current_paths(paths, [horizon]).select("model_name", "part_id", total)
+    miss = (F.col("total") - F.col(f"actual_{horizon}d")).alias("miss")
+    misses = materialize(totals.join(actuals, "part_id").select("model_name", "part_id", miss))
     names = misses.select("model_name").distinct().take(MAX_BLENDED_MODELS + 1)
     if len(names) > MAX_BLENDED_MODELS:
         raise ValueError(f"cannot blend more than {MAX_BLENDED_MODELS} models")

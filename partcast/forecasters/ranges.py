@@ -1,4 +1,4 @@
-"""Low, middle and high forecasts from the totals that a part has shown before."""
+"""Ranges instead of single forecasts, from what a part or a forecaster has shown before."""
 
 from __future__ import annotations
 
@@ -9,13 +9,19 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partcast.functions.numeric import TOLERANCE, snap_to_zero
+from partcast.forecasters import Forecaster
+from partcast.functions.horizons import unpivot_horizons
+from partcast.functions.numeric import TOLERANCE, or_zero, snap_to_zero
 from partcast.operators.consumption import Demand
 from partcast.operators.matrices import map_series
-from partcast.settings import TIMELINE, Timeline
+from partcast.operators.series import horizon_actuals
+from partcast.settings import HORIZONS, ONE_DAY, TIMELINE, Horizons, Timeline
 
 QUANTILES = {"q10": 0.1, "q50": 0.5, "q90": 0.9}
 
+# Errors grow with this power of a forecast: between that of pure counts (0.5) and of sizes (1).
+_ERROR_GROWTH = 0.75
+
 
 def quantile_ranges(demand: Demand, timeline: Timeline = TIMELINE) -> DataFrame:
     """Quantiles of a part's totals over all runs of a horizon's length in its history.
@@ -47,3 +53,39 @@ def quantile_ranges(demand: Demand, timeline: Timeline = TIMELINE) -> DataFrame:
         *[snap_to_zero(F.col(name)).alias(name) for name in amounts],
         covered.alias("covered"),
     )
+
+
+def conformal_ranges(
+    history: Demand, forecaster: Forecaster, horizons: Horizons = HORIZONS, coverage: float = 0.8
+) -> DataFrame:
+    """Put a ``lower`` and an ``upper`` limit around each total of any forecaster.
+
+    The forecaster first predicts the last stretch of the history. The ranges are as wide as they
+    would have had to be there to hold for the share ``coverage`` of the parts (split conformal
+    prediction), and widen with the size of the forecast. ``history`` is read three times.
+    """
+    window, daily = history.window, history.daily()
+    trial = Timeline(window.first, window.last - max(horizons) * ONE_DAY, window.last, horizons)
+    scale = (1 + F.abs("forecast")) ** _ERROR_GROWTH
+    miss = F.abs(or_zero("actual") - F.col("forecast")) / scale
+    widths = (
+        forecaster(Demand.from_daily(daily, trial.history), horizons)
+        .join(horizon_actuals(Demand.from_daily(daily, trial.holdout), horizons), "part_id", "left")
+        .select(unpivot_horizons(horizons, "actual", "forecast"))
+        .groupBy("horizon_days")
+        .agg(F.percentile_approx(miss, coverage).alias("width"))
+    )
+    margin = F.col("width") * scale
+    return (
+        forecaster(history, horizons)
+        .select("part_id", unpivot_horizons(horizons, "forecast"))
+        # The broadcast holds one row per horizon.
+        .join(F.broadcast(widths), "horizon_days", "left")
+        .select(
+            "part_id",
+            "horizon_days",
+            "forecast",
+            (F.col("forecast") - margin).alias("lower"),
+            (F.col("forecast") + margin).alias("upper"),
+        )
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 def date_literal(day: date) -> Column:
     """A date that means the same in every time zone and calendar era."""
-    return F.lit(day.isoformat()).cast("date")
+    return F.expr(f"DATE '{day.isoformat()}'")
 
 
 def array_literal(values: Iterable[float], element_type: str = "double") -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partcast.functions.draws import lottery_ticket
+from partcast.operators.joins import restrict_to
 from partcast.operators.ranking import rank_by_ticket
 from partcast.settings import COHORT_SIZE, ELIGIBILITY, PART_TYPE, SEED, Eligibility
 
@@ -94,6 +95,18 @@ def select_parts(
     return draw_cohort(flag_pinned(eligible_parts(movements, eligibility), pins), size, seed)
 
 
+def cohort_movements(movements: DataFrame, cohort: DataFrame) -> DataFrame:
+    """The movement rows of a stored cohort.
+
+    The ids of a small cohort also go to the source as a filter, so that a database sends only those
+    rows. The join stays, because a database may take ``k`` for ``K`` or ignore trailing spaces.
+    """
+    members = cohort.select("part_id").take(TOP_K_LIMIT + 1)
+    if len(members) <= TOP_K_LIMIT:
+        movements = movements.where(F.col("part_id").isin([part_id for (part_id,) in members]))
+    return restrict_to(movements, cohort)
+
+
 def stratified_sample(
     parts: DataFrame,
     share: Fraction = Fraction(1, 10),

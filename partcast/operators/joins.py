@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_parts(
-    rows: DataFrame, parts: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
-) -> DataFrame:
-    """Join on ``part_id`` and ``also_on`` in a way that lets adaptive execution split a hot key.
+def join_parts(rows: DataFrame, parts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on ``part_id`` in a way that lets adaptive execution split a hot part.
 
     Spark splits a skewed join only if both sides come straight from a shuffle, but ``parts`` is
     mostly an aggregate that is partitioned by ``part_id`` already. Joining on the id's bytes gives
@@ -19,8 +15,7 @@ def join_parts(
     """
     key = F.col("part_id").cast("binary")
     keyed = parts.withColumn("part_key", key).drop("part_id")
-    joined = rows.withColumn("part_key", key).join(keyed, ["part_key", *also_on], how)
-    return joined.drop("part_key")
+    return rows.withColumn("part_key", key).join(keyed, "part_key", how).drop("part_key")
 
 
 def restrict_to(rows: DataFrame, parts: DataFrame) -> DataFrame:

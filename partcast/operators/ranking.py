@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partcast.session import materialize
+from partcast.functions.draws import TICKET_DIGITS
+from partcast.session import materialize, task_count
 
-_TICKET_DIGITS_PER_BAND = 4
+_BANDS_PER_TASK = 8
 
 
 def running_total(
@@ -44,8 +46,12 @@ def running_total(
 
 
 def rank_by_ticket(parts: DataFrame, groups: Sequence[str], ticket: Column) -> DataFrame:
-    """Add each part's ``rank`` (from 1) by a lottery ticket in its group, and ``group_size``."""
-    band = F.substring(ticket, 1, _TICKET_DIGITS_PER_BAND)
+    """Add each part's ``rank`` (from 1) in its group, and ``group_size``.
+
+    ``ticket`` is a lottery ticket, which may follow a prefix of fixed length that takes precedence.
+    """
+    band_digits = math.ceil(math.log(_BANDS_PER_TASK * task_count(parts.sparkSession), 16))
+    band = F.left(ticket, F.length(ticket) - TICKET_DIGITS + band_digits)
     counted = running_total(parts, groups, band, [ticket, F.col("part_id")], F.lit(1))
     return (
         counted.withColumn("rank", F.col("preceding") + 1)

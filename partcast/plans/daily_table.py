@@ -12,7 +12,6 @@ from partcast.functions.numeric import or_zero
 from partcast.operators.arrivals import loaded_before
 from partcast.operators.cohort import qualifies
 from partcast.operators.consumption import DAY_KEY, MOVEMENT_KEY, attributable
-from partcast.operators.joins import join_parts
 from partcast.session import scratch_folder
 from partcast.settings import PART_TYPE
 from partcast.sources.result_table import ResultTable, by_month
@@ -28,24 +27,15 @@ class DailyTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str, part_type: int = PART_TYPE):
-        self._ledger = ResultTable(spark, f"{folder}/ledger", partitioning=by_month())
+        self._ledger = ResultTable(spark, f"{folder}/ledger", partitioning=by_month(), tidy=True)
         self._days = ResultTable(spark, f"{folder}/days", partitioning=by_month(), tidy=True)
         self._part_type = part_type
 
     def merge(self, movements: DataFrame, batch: str) -> None:
-        """Merge the rows of the named batch, unless that has been done; finish it if it was cut."""
-        if batch in self._days.labels():
-            return
+        """Merge the rows of the named batch once, after finishing any batch that was cut short."""
+        self._settle()
         self._ledger.append(self._bookings(movements, len(self._ledger.labels())), batch)
-        months = self._ledger.partitions_written(batch)
-        bookings = self._ledger.read(months)
-        if not self._days.exists():
-            self._days.replace(_sum_days(bookings), batch)
-            return
-        touched = self.touched_by(batch)
-        affected = join_parts(bookings, touched, "left_semi", ["process_date"])
-        kept = join_parts(self._days.read(months), touched, "left_anti", ["process_date"])
-        self._days.replace_partitions(_sum_days(_sum_movements(affected)).unionByName(kept), batch)
+        self._settle()
 
     def merge_by_arrival(self, movements: DataFrame, first_build_before: date) -> None:
         """Build from the rows loaded before a day, then merge one batch per month of arrival.
@@ -76,6 +66,24 @@ class DailyTable:
         )
         return self._days.read().withColumn("row_state", state).drop("first_batch", "last_batch")
 
+    def _settle(self) -> None:
+        """Bring the days up to the ledger, which is at most one batch ahead of them."""
+        for batch in self._ledger.labels()[len(self._days.labels()) :]:
+            self._days.replace_partitions(self._months_after(batch), batch)
+            self._ledger.compact()
+
+    def _months_after(self, batch: str) -> DataFrame:
+        """The new content of the months that a batch touches."""
+        months = self._ledger.partitions_written(batch)
+        bookings = self._ledger.read(months)
+        if not self._days.exists():
+            return _sum_days(bookings)
+        touched, key = self.touched_by(batch), list(DAY_KEY)
+        # Spark moves this join below the sums if the batch is small enough to broadcast. If not,
+        # the sums come first, so that the movements of a hot day never meet in one task.
+        merged = _sum_days(_sum_movements(bookings)).join(touched, key, "left_semi")
+        return merged.unionByName(self._days.read(months).join(touched, key, "left_anti"))
+
     def _bookings(self, movements: DataFrame, batch_number: int) -> DataFrame:
         return (
             attributable(movements)

@@ -24,9 +24,11 @@ def forecast_in_chunks(
 
     The first start stores the daily history in ``n_chunks`` chunks of parts, so that later starts
     see the same input and never read the movements again. A chunk counts as finished only once
-    all its forecasts are stored. ``stop_after`` limits the chunks that one start works on. The
-    forecaster must treat each part on its own, as it sees one chunk at a time.
+    all its forecasts are stored. ``stop_after`` limits the chunks that one start works on. A
+    forecaster that learns across parts sees only one chunk of them at a time.
     """
+    if n_chunks < 1:
+        raise ValueError(f"need at least one chunk, got {n_chunks}")
     spark, window = history.rows.sparkSession, history.window
     chunking = Partitioning("chunk", F.pmod(F.xxhash64("part_id"), F.lit(n_chunks)))
     inputs = ResultTable(spark, f"{folder}/history", partitioning=chunking)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partcast.analysis import audits, breaks, classes, sketches
+from partcast.analysis import audits, breaks, classes, holidays, sketches
 from partcast.analysis.clusters import shape_clusters
 from partcast.analysis.month_factors import month_factors
 from partcast.analysis.neighbours import similar_parts
@@ -14,6 +14,7 @@ from partcast.operators.consumption import daily_consumption
 from partcast.operators.series import period_totals, trailing_totals
 from partcast.queries.inputs import Inputs
 from partcast.session import scratch_folder
+from partcast.settings import TIMELINE
 from partcast.sources.result_table import save
 from partcast.sources.schemas import LOADED_MOVEMENTS
 
@@ -72,6 +73,12 @@ def idle_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return breaks.idle_spells(Inputs(spark, data_dir).history())
 
 
+def works_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history days on which far fewer parts moved than is usual for the weekday."""
+    daily = daily_consumption(Inputs(spark, data_dir).movements())
+    return holidays.works_holidays(daily, TIMELINE.history)
+
+
 def level_shift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day on which each part's level of consumption changed most."""
     return breaks.level_shifts(Inputs(spark, data_dir).history())

@@ -11,7 +11,7 @@ from partcast.forecasters.custom import cycle_last_weeks, series_forecaster
 from partcast.forecasters.global_model import global_model
 from partcast.forecasters.occurrence import demand_chances
 from partcast.forecasters.pooled import pooled_regression
-from partcast.forecasters.ranges import quantile_ranges
+from partcast.forecasters.ranges import conformal_ranges, quantile_ranges
 from partcast.forecasters.selection import best_rule
 from partcast.forecasters.state_space import auto_state_space
 from partcast.plans.resumable import forecast_in_chunks
@@ -107,6 +107,12 @@ def forecast_quantile_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantile_ranges(Inputs(spark, data_dir).demand(TIMELINE.span))
 
 
+def forecast_conformal_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moving average with 80% ranges, sized by its misses on the last 90 history days."""
+    history, _ = Inputs(spark, data_dir).history_and_holdout()
+    return conformal_ranges(history, simple.moving_average)
+
+
 def forecast_pooled_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast by one linear rule for all parts, whose coefficients are written to a table."""
     path = scratch_folder(spark, "coefficients")

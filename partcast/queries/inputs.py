@@ -8,7 +8,9 @@ from partcast.operators.baseline import stored_predictions
 from partcast.operators.consumption import Demand
 from partcast.operators.scoring import contest_entries, part_errors
 from partcast.operators.series import horizon_actuals
+from partcast.session import scratch_folder
 from partcast.settings import TIMELINE, DayRange
+from partcast.sources.result_table import save
 from partcast.sources.tables import Tables
 
 
@@ -27,6 +29,12 @@ class Inputs(Tables):
         """The demand for all eligible parts after the cutoff."""
         return self.demand(TIMELINE.holdout)
 
+    def history_and_holdout(self) -> tuple[Demand, Demand]:
+        """Both from one scan of the movements, stored so that they are cheap to read again."""
+        daily = save(self.demand(TIMELINE.span).daily(), scratch_folder(self.spark, "daily"))
+        history = Demand.from_daily(daily, TIMELINE.history)
+        return history, Demand.from_daily(daily, TIMELINE.holdout)
+
     def actuals(self) -> DataFrame:
         """What the eligible parts with holdout rows really consumed."""
         return horizon_actuals(self.holdout())

@@ -75,12 +75,12 @@ def task_count(spark: SparkSession) -> int:
     """The number of tasks for a step that does much work on few bytes.
 
     Adaptive execution sizes a stage by its input, which leaves too few tasks for steps that fit
-    models or expand sparse series. Such steps ask for this fixed number instead.
+    models or expand sparse series. Such steps ask for this fixed number instead. A cluster may
+    still gain executors, but a local session has no use for many more tasks than cores.
     """
     cores = spark.sparkContext.defaultParallelism
-    if _is_local(spark):
-        return cores
-    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(tasks, 2 * cores) if _is_local(spark) else tasks
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

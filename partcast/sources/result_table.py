@@ -21,6 +21,7 @@ from partcast.sources.folders import Folder
 
 _VERSIONS = "_versions"
 _WHOLE = "all"
+_LANES = 4
 
 # The sub-folders of each partition; a table without partitions has one entry.
 Layout = dict[str, list[str]]
@@ -43,13 +44,23 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return ResultTable(rows.sparkSession, path).replace(rows).read()
 
 
+class _Version(NamedTuple):
+    """The state of a table after its ``number``-th change, which added the folders ``written``."""
+
+    number: int
+    labels: dict[str, int]
+    schema: dict
+    written: Layout
+    layout: Layout
+
+
 class ResultTable:
     """A table in a folder, for one writer at a time.
 
     A change that carries a ``label`` is applied at most once, which makes reruns and replayed
     stream batches harmless. With a ``partitioning``, single partitions can be read and replaced.
-    With ``tidy``, sub-folders that this object wrote itself are removed once they are two versions
-    out of date; files of other runs are always left alone.
+    With ``tidy``, what this object wrote itself is removed once it is two versions out of date;
+    files of other runs are always left alone.
     """
 
     def __init__(
@@ -69,40 +80,41 @@ class ResultTable:
         self._tidy = tidy
         self._format = file_format
         self._options = dict(options or {})
-        self._own_folders: set[str] = set()
+        self._newest_seen = _Version(0, {}, {}, {}, {})
+        self._own_files: set[str] = set()
 
     def exists(self) -> bool:
         """Whether any change has been completed."""
-        return bool(self._folder.names(_VERSIONS))
+        return self._current().number > 0
 
-    def labels(self) -> dict[str, int]:
-        """The labels of the completed changes, oldest first, each with the version it made."""
-        return self._version()["labels"]
+    def labels(self) -> list[str]:
+        """The labels of the completed changes, oldest first."""
+        return list(self._current().labels)
 
     def folders(self) -> list[str]:
         """The folders that hold the current content, for readers other than this class."""
-        return self._paths(self._version()["layout"])
+        return self._paths(self._current().layout)
 
     def partitions(self) -> list[str]:
         """The partitions of the current content, sorted by name."""
-        return sorted(self._version()["layout"])
+        return sorted(self._current().layout)
 
     def partitions_written(self, label: str) -> list[str]:
         """The partitions for which a labelled change brought rows."""
-        return list(self._version(self.labels()[label])["written"])
+        return list(self._version(self._current().labels[label]).written)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current content, or only that of some partitions."""
-        version = self._version()
-        layout = version["layout"]
+        version = self._current()
+        layout = version.layout
         if partitions is not None:
             layout = {value: layout[value] for value in partitions if value in layout}
         return self._load(version, layout)
 
     def read_change(self, label: str) -> DataFrame:
         """The rows that a labelled change wrote."""
-        version = self._version(self.labels()[label])
-        return self._load(version, version["written"])
+        version = self._version(self._current().labels[label])
+        return self._load(version, version.written)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> ResultTable:
         """Make ``rows`` the whole content."""
@@ -127,27 +139,28 @@ class ResultTable:
             rows = rows.unionByName(kept)
         return self.replace(rows, label)
 
+    def compact(self, max_folders: int = 16) -> ResultTable:
+        """Rewrite the partitions that many appends have scattered over too many folders."""
+        layout = self._current().layout
+        scattered = [value for value, folders in layout.items() if len(folders) > max_folders]
+        return self.replace_partitions(self.read(scattered)) if scattered else self
+
     def _change(
         self, rows: DataFrame, label: str | None, combine: Callable[[Layout, Layout], Layout]
     ) -> ResultTable:
-        current = self._version()
-        if label in current["labels"]:
+        old = self._current()
+        if label in old.labels:
             return self
-        number = current["number"] + 1
+        number = old.number + 1
         written = self._write(rows, f"v{number:06d}-{uuid.uuid4().hex[:12]}")
-        version = {
-            "number": number,
-            "labels": current["labels"] | ({label: number} if label else {}),
-            "schema": rows.schema.jsonValue(),
-            "written": written,
-            "layout": combine(current["layout"], written),
-        }
-        self._folder.create_text(_version_file(number), json.dumps(version))
+        labels = old.labels if label is None else old.labels | {label: number}
+        layout = combine(old.layout, written)
+        new = _Version(number, labels, rows.schema.jsonValue(), written, layout)
+        self._folder.create_text(_version_file(number), json.dumps(new._asdict()))
+        self._newest_seen = new
         if self._tidy:
-            in_use = {*_sub_folders(current["layout"]), *_sub_folders(version["layout"])}
-            for unused in self._own_folders - in_use:
-                self._folder.remove(unused)
-            self._own_folders = (self._own_folders & in_use) | set(_sub_folders(written))
+            self._own_files |= {_version_file(number), *_sub_folders(written)}
+            self._remove_own_files(keep=(old, new))
         return self
 
     def _write(self, rows: DataFrame, folder: str) -> Layout:
@@ -156,24 +169,36 @@ class ResultTable:
             rows.write.save(path, self._format, **self._options)
             return {_WHOLE: [folder]}
         name, value = self._partitioning
-        # Rebalancing gives each partition few files, yet spreads a heavy one over many tasks.
-        arranged = rows.withColumn(name, value).hint("rebalance", name)
+        # A partition is written by a few tasks, and adaptive execution adds more for a heavy one.
+        in_lanes = rows.withColumns({name: value, "lane": F.spark_partition_id() % _LANES})
+        arranged = in_lanes.hint("rebalance", name, "lane").drop("lane")
         arranged.write.save(path, self._format, partitionBy=name, **self._options)
         children = self._folder.names(folder)
         return {child.removeprefix(f"{name}="): [f"{folder}/{child}"] for child in children}
 
-    def _version(self, number: int | None = None) -> dict:
-        if number is None:
-            names = self._folder.names(_VERSIONS)
-            if not names:
-                return {"number": 0, "labels": {}, "layout": {}}
-            number = int(names[-1].removesuffix(".json"))
-        return json.loads(self._folder.read_text(_version_file(number)))
-
-    def _load(self, version: dict, layout: Layout) -> DataFrame:
-        if not version["number"]:
+    def _remove_own_files(self, keep: Sequence[_Version]) -> None:
+        unused = set(self._own_files)
+        for version in keep:
+            unused -= {_version_file(version.number), *_sub_folders(version.layout)}
+        for name in unused:
+            self._folder.remove(name)
+        self._own_files -= unused
+
+    def _current(self) -> _Version:
+        names = self._folder.names(_VERSIONS)
+        number = int(names[-1].removesuffix(".json")) if names else 0
+        self._newest_seen = self._version(number)
+        return self._newest_seen
+
+    def _version(self, number: int) -> _Version:
+        if number == self._newest_seen.number:
+            return self._newest_seen
+        return _Version(**json.loads(self._folder.read_text(_version_file(number))))
+
+    def _load(self, version: _Version, layout: Layout) -> DataFrame:
+        if not version.number:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        schema = StructType.fromJson(version["schema"])
+        schema = StructType.fromJson(version.schema)
         # Spark reads a path as a pattern, though it writes to it literally.
         patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in self._paths(layout)]
         return self.spark.read.load(patterns, self._format, schema, **self._options)

@@ -78,19 +78,16 @@ def conform(
     columns, problems = [], []
     for declared in schema:
         name = (source_names or {}).get(declared.name, declared.name)
-        found = available.get(name.lower())
+        found, wanted = available.get(name.lower()), declared.dataType.simpleString()
         if found is None:
             problems.append(f"column {name} is missing")
         elif not _castable(found.dataType, declared.dataType):
-            problems.append(
-                f"column {name} is {found.dataType.simpleString()}, "
-                f"expected {declared.dataType.simpleString()}"
-            )
+            problems.append(f"column {name} is {found.dataType.simpleString()}, expected {wanted}")
         else:
-            columns.append(source[f"`{found.name}`"].cast(declared.dataType).alias(declared.name))
+            columns.append(f"CAST(`{found.name}` AS {wanted}) AS {declared.name}")
     if problems:
         raise SchemaError("; ".join(problems))
-    return source.select(columns)
+    return source.selectExpr(*columns)
 
 
 def _castable(found: T.DataType, declared: T.DataType) -> bool:

@@ -24,6 +24,17 @@ def test_backtest_with_options_from_a_file_and_an_imported_forecaster(spark, awk
     assert dict(forecast.collect()) == {"late start": 66, "constant": 30_003}
 
 
+def test_forecast_fills_its_table(spark, small_dir, tmp_path):
+    main(["forecast", "--data", small_dir, "--output", str(tmp_path), "--forecaster", "mean"])
+    stored = ResultTable(spark, f"{tmp_path}/forecasts").read()
+    assert_matches_sql(stored, duckdb_sql("forecast_resume"), small_dir)
+
+
+def test_backtests_take_any_forecaster(spark, small_dir, tmp_path):
+    main(["backtests", "--data", small_dir, "--output", str(tmp_path), "--forecaster", "croston"])
+    assert ResultTable(spark, f"{tmp_path}/verdict").read().dropna().count() > 1
+
+
 def test_query_stores_its_result(spark, small_dir, tmp_path):
     main(["query", "horizon_actuals", "--data", small_dir, "--output", str(tmp_path)])
     stored = ResultTable(spark, str(tmp_path)).read()

@@ -182,6 +182,17 @@ def test_automatic_models_beat_the_mean_and_survive_odd_parts(spark, large_dir,
     assert all(0 <= total < math.inf for own in awkward.values() for total in own)
 
 
+def test_conformal_ranges_hold_about_as_often_as_they_claim(spark, large_dir):
+    outcomes = sql_rows("SELECT part_id, horizon_days, actual FROM outcomes", large_dir)
+    actual = {(part_id, days): total for part_id, days, total in outcomes}
+    ranges = forecasts.forecast_conformal_ranges(spark, large_dir).collect()
+    assert len(ranges) == 3 * len(sql_series(large_dir))
+    for days in HORIZONS:
+        own = [row for row in ranges if row.horizon_days == days]
+        held = [row.lower <= actual.get((row.part_id, days), 0) <= row.upper for row in own]
+        assert np.mean(held) == pytest.approx(0.8, abs=0.08)
+
+
 def test_global_model_beats_the_mean_on_the_holdout(spark, large_dir):
     forecast = totals(forecasts.forecast_global_model(spark, large_dir))
     assert holdout_error(forecast, large_dir) < 0.85

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
@@ -16,11 +17,45 @@ STATED = sorted(file.name.removesuffix(".sql") for file in SQL_FILES if file.nam
 UNSTATED = sorted(set(QUERIES) - set(STATED))
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start all selected comparisons side by side, as one alone leaves most cores idle."""
+
+    def compare(name, data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), duckdb_sql(name), data_dir)
+
+    started, pool = {}, ThreadPoolExecutor(4)
+    for test in request.session.items:
+        if "comparisons" in test.fixturenames:
+            name, tables = test.callspec.params["name"], test.callspec.params["tables"]
+            started[name, tables] = pool.submit(compare, name, request.getfixturevalue(tables))
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), duckdb_sql(name), data_dir)
+def test_query_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "abc_xyz_classes",
+        "demand_pattern_classes",
+        "forecast_exponential_smoothing",
+        "forecast_linear_trend",
+        "forecast_quantile_ranges",
+        "forecast_tuned_smoothing",
+        "level_shift_detection",
+        "rolling_consumption",
+        "series_autocorrelation",
+    ],
+)
+def test_amounts_that_cancel_out_leave_no_residue(spark, awkward_dir, name):
+    sizes = QUERIES[name](spark, awkward_dir).toArrow().to_pandas().select_dtypes(float).abs()
+    assert not ((sizes > 0) & (sizes <= 1e-9)).any(axis=None)
 
 
 @pytest.mark.parametrize("name", UNSTATED)

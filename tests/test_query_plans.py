@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partcast.operators.cohort import cohort_movements
 from partcast.operators.joins import join_parts
 from partcast.queries.catalogue import all_queries
+from tests.building import table
 
 QUERIES = all_queries()
 
@@ -51,6 +53,12 @@ def test_a_date_window_reaches_the_scan_when_eligibility_is_not_needed(spark, sm
     assert "GreaterThanOrEqual(process_date,2023-03-17)" in plan
 
 
+def test_the_ids_of_a_small_cohort_reach_the_scan(spark, small_dir, plan_of):
+    movements = QUERIES["scan_movements"](spark, small_dir)
+    cohort = table(spark, [("007",), ("7",)], "part_id string")
+    assert "In(part_id, [007,7])" in plan_of(cohort_movements(movements, cohort), "formatted")
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(QUERIES["top_n_parts"](spark, small_dir))
     assert "20, Partial" in plan_of(QUERIES["worst_forecast_parts"](spark, small_dir))

@@ -12,9 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from partcast.operators.series import fill_gaps
-from partcast.plans.extract import extract_database
 from partcast.sources import schemas
 from partcast.sources.csv_export import export_history, read_history
+from partcast.sources.extract import extract_database
 from partcast.sources.folders import Folder
 from partcast.sources.jdbc import Database
 from partcast.sources.movement_text import HEADER, parse_movement_lines
@@ -65,6 +65,14 @@ def test_only_the_partitions_in_a_change_are_replaced(spark, tmp_path):
     assert result.read(["undated", "1999-01-01"]).collect() == [(None, 2)]
 
 
+def test_compacting_keeps_content_and_labels(spark, tmp_path):
+    result = ResultTable(spark, str(tmp_path))
+    for label in "abc":
+        result.append(spark.range(2), label).compact(max_folders=2)
+    assert len(result.folders()) == 1
+    assert result.append(spark.range(2), "a").read().count() == 6
+
+
 def test_tidying_spares_the_files_of_other_runs(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     ResultTable(spark, str(tmp_path)).replace(spark.range(1))
@@ -124,6 +132,7 @@ def test_extract_brings_every_row_once_from_a_database_with_its_own_names(spark,
     database = Database(url, *login, "moves", "plan", names, connections=4)
     totals = extract_database(spark, database, str(tmp_path))
     assert database.movements(spark).rdd.getNumPartitions() == 4
+    assert database.stored_forecasts(spark).rdd.getNumPartitions() == 4
     assert_same_rows(ResultTable(spark, f"{tmp_path}/movements").read(), movements)
     assert_same_rows(ResultTable(spark, f"{tmp_path}/stored_forecasts").read(), stored)
     counts = {row.part_id: (row.n_rows, row.n_stored) for row in totals.collect()}

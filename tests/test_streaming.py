@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from partcast.operators.arrivals import arrivals_per_day
-from partcast.queries import duckdb_sql, with_shared_views
+from partcast.operators.consumption import attributable, daily_consumption
+from partcast.operators.submissions import with_totals
+from partcast.queries import duckdb_sql
 from partcast.queries.inputs import Inputs
 from partcast.sources import schemas
 from partcast.sources.movement_text import HEADER
 from partcast.streaming import consumption, monitors
 from partcast.streaming.deliveries import ingest_deliveries
 from partcast.streaming.jobs import read_feed
-from tests.awkward import day
+from tests.awkward import awkward_tables, day
 from tests.building import table
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stopping import stop_before_completing
@@ -49,10 +51,11 @@ def run_with_a_stop(spark, awkward_dir, tmp_path):
     return run
 
 
-def test_daily_consumption(run_with_a_stop, awkward_dir):
+def test_daily_consumption(run_with_a_stop, inputs):
     result = run_with_a_stop(consumption.live_daily_consumption, "days")
-    expected = "SELECT part_id, process_date, n_rows, consumption FROM all_days"
-    assert_matches_sql(result, with_shared_views(expected), awkward_dir)
+    expected = daily_consumption(inputs.movements())
+    assert_same_rows(result.select(expected.columns), expected)
+    assert sum(row.n_rows for row in result.collect()) == attributable(inputs.movements()).count()
 
 
 def test_verdict(run_with_a_stop, inputs):
@@ -73,30 +76,36 @@ def test_overruns(run_with_a_stop, inputs):
     assert_same_rows(run_with_a_stop(job, "alerts"), expected)
 
 
-def test_eligibility(run_with_a_stop, awkward_dir):
-    expected = """
-        SELECT part_id, count(*) AS n_movements, list_sort(list(loaded_at))[50] AS eligible_since
-        FROM qualifying GROUP BY part_id
-    """
-    result = run_with_a_stop(monitors.live_eligibility, "parts")
-    assert_matches_sql(result, with_shared_views(expected), awkward_dir)
-
-
-def test_arrivals(run_with_a_stop, inputs):
-    expected = arrivals_per_day(inputs.movements(schemas.LOADED_MOVEMENTS))
-    assert_same_rows(run_with_a_stop(monitors.live_arrivals, "arrivals"), expected)
-
-
-def test_submissions(run_with_a_stop, awkward_dir):
-    expected = """
-        SELECT DISTINCT ON (model_name, part_id) model_name, part_id,
-            count(*) OVER (PARTITION BY model_name, part_id) AS n_submissions, submission_id,
-            totals[1] AS forecast_30d, totals[2] AS forecast_60d, totals[3] AS forecast_90d
-        FROM checked_paths WHERE part_id IS NOT NULL ORDER BY submitted_at DESC, submission_id DESC
-    """
+def test_eligibility(run_with_a_stop):
+    loads = defaultdict(list)
+    for part_id, part_type, _, movement_id, usage, loaded_at, _ in awkward_tables()["movements"]:
+        if part_type == 10 and None not in (part_id, movement_id, usage):
+            loads[part_id].append(loaded_at)
+    assert set(run_with_a_stop(monitors.live_eligibility, "parts").collect()) == {
+        (part_id, len(times), sorted(times)[49] if len(times) >= 50 else None)
+        for part_id, times in loads.items()
+    }
+
+
+def test_arrivals(run_with_a_stop):
+    arrived, expected = defaultdict(list), set()
+    for _, _, process_date, _, _, loaded_at, _ in awkward_tables()["movements"]:
+        arrived[loaded_at.date()].append(process_date)
+    for load_date, dates in arrived.items():
+        delays = [(load_date - process_date).days for process_date in dates if process_date]
+        late, early = sum(delay > 7 for delay in delays), sum(delay < 0 for delay in delays)
+        expected.add((load_date, len(dates), dates.count(None), late, early, max(delays)))
+    assert set(run_with_a_stop(monitors.live_arrivals, "arrivals").collect()) == expected
+
+
+def test_submissions(run_with_a_stop, inputs):
+    sent = defaultdict(list)
+    paths = with_totals(inputs.forecast_paths()).dropna(subset="part_id")
+    for path in paths.orderBy("submitted_at", "submission_id").collect():
+        sent[path.model_name, path.part_id].append((path.submission_id, *path[-3:]))
     feed = "forecast_paths", schemas.FORECAST_PATHS
     result = run_with_a_stop(monitors.live_submissions, "submissions", *feed)
-    assert_matches_sql(result, with_shared_views(expected), awkward_dir)
+    assert set(result.collect()) == {(*key, len(own), *own[-1]) for key, own in sent.items()}
 
 
 def test_late_rows_move_and_withdraw_an_alert_but_later_returns_do_not(spark, tmp_path):
