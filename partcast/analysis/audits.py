@@ -11,7 +11,7 @@ from partcast.functions.numeric import NOISE, or_zero
 from partcast.operators.arrivals import loaded_before
 from partcast.operators.baseline import PREDICTIONS
 from partcast.operators.cohort import qualifies
-from partcast.operators.consumption import DAY_KEY, movements_in
+from partcast.operators.consumption import DAY_KEY, MOVEMENT_KEY, seen_through
 from partcast.settings import (
     ELIGIBILITY,
     ONE_DAY,
@@ -112,9 +112,10 @@ def late_booking_impact(
     is_late = ~loaded_before(history.last + ONE_DAY)
     dated = F.col("process_date").isNotNull()
     return (
-        movements_in(movements, history)
+        seen_through(movements, history, eligibility.part_type)
+        .groupBy(*MOVEMENT_KEY)
         .agg(
-            F.count_if(qualifies(eligibility.part_type)).alias("n_movements"),
+            F.sum("n_movements").alias("n_movements"),
             F.count_if(is_late).alias("n_late_rows"),
             F.avg(F.when(~is_late, F.col("usage_qty"))).alias("known"),
             F.avg("usage_qty").alias("now"),

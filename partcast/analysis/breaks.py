@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partcast.functions.numeric import FLAT, NOISE, is_demand, or_zero, snap_to_zero
@@ -64,12 +64,34 @@ def level_shifts(history: Demand, min_days: int = 28) -> DataFrame:
     """Split each history where two means explain most of its variance; null if none does.
 
     Both stretches have at least ``min_days``, and of equally good splits the earliest is taken.
-    Along a run of idle days the gain is greatest at one of its ends, so only the splits next to a
-    day with rows, and the outermost two, have to be tried.
+    """
+    n_days, length = history.window.n_days, F.col("length")
+    mean_before = F.col("before") / length
+    mean_after = (F.col("total") - F.col("before")) / (n_days - length)
+    gain = or_zero((mean_before - mean_after) ** 2 * length * (n_days - length) / n_days)
+    shift = F.struct(
+        history.window.date_of(length + 1).alias("shift_date"),
+        snap_to_zero(mean_before).alias("mean_before"),
+        snap_to_zero(mean_after).alias("mean_after"),
+    )
+    is_best = (F.col("best") > FLAT) & (gain >= F.col("best") * (1 - NOISE))
+    return (
+        _splits(history, min_days)
+        .withColumn("best", F.max(gain).over(Window.partitionBy("part_id")))
+        .groupBy("part_id")
+        .agg(F.min(F.when(is_best, shift)).alias("shift"))
+        .select("part_id", "shift.*")
+    )
+
+
+def _splits(history: Demand, min_days: int) -> DataFrame:
+    """The splits worth trying: the first stretch's ``length``, its sum ``before``, the ``total``.
+
+    From one day with rows to the next, ``before`` stays the same, and along such a run the gain is
+    greatest at one of the two ends.
     """
     n_days, day = history.window.n_days, history.day
-    part = Window.partitionBy("part_id")
-    in_order = part.orderBy("process_date")
+    in_order = Window.partitionBy("part_id").orderBy("process_date")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     overall = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     days = history.daily().select(
@@ -81,7 +103,7 @@ def level_shifts(history: Demand, min_days: int = 28) -> DataFrame:
         F.sum("consumption").over(overall).alias("total"),
     )
 
-    def run(shortest, longest, before):
+    def run(shortest: Column, longest: Column, before: Column) -> Column:
         return F.struct(
             F.greatest(shortest, F.lit(min_days)).alias("shortest"),
             F.least(longest, F.lit(n_days - min_days)).alias("longest"),
@@ -93,21 +115,6 @@ def level_shifts(history: Demand, min_days: int = 28) -> DataFrame:
         F.when(F.col("is_first"), run(F.lit(0), F.col("day") - 1, F.lit(0.0))),
     )
     ends = F.when(F.col("shortest") <= F.col("longest"), F.array("shortest", "longest"))
-    length = F.col("length")
-    mean_before = F.col("before") / length
-    mean_after = (F.col("total") - F.col("before")) / (n_days - length)
-    gain = or_zero((mean_before - mean_after) ** 2 * length * (n_days - length) / n_days)
-    shift = F.struct(
-        history.window.date_of(length + 1).alias("shift_date"),
-        snap_to_zero(mean_before).alias("mean_before"),
-        snap_to_zero(mean_after).alias("mean_after"),
-    )
-    is_best = (F.col("best") > FLAT) & (gain >= F.col("best") * (1 - NOISE))
-    return (
-        days.select("part_id", "total", F.inline(runs))
-        .withColumn("length", F.explode_outer(ends))
-        .withColumn("best", F.max(gain).over(part))
-        .groupBy("part_id")
-        .agg(F.min(F.when(is_best, shift)).alias("shift"))
-        .select("part_id", "shift.*")
+    return days.select("*", F.inline(runs)).select(
+        "part_id", F.explode_outer(ends).alias("length"), "before", "total"
     )

@@ -44,8 +44,9 @@ def shape_clusters(history: Demand, n_groups: int = 8, seed: int = SEED) -> Clus
     if shapes.isEmpty():
         members = shapes.withColumn("cluster_id", F.lit(0))
     else:
-        learner = KMeans(predictionCol="cluster_id", k=n_groups, maxIter=100, seed=seed)
-        members = learner.fit(shapes).transform(shapes)
+        # The default block solver fails if it starts with fewer centres than groups.
+        learner = KMeans(k=n_groups, solver="row", maxIter=100, seed=seed)
+        members = learner.setPredictionCol("cluster_id").fit(shapes).transform(shapes)
     groups = _summarise(members, n_months)
     # K-means can leave a group empty; the shape that fits its group worst then founds it.
     for unused in sorted(set(range(n_groups)) - {group.cluster_id for group in groups}):

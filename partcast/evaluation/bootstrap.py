@@ -17,7 +17,7 @@ from partcast.functions.draws import lottery_ticket
 from partcast.functions.horizons import horizon_names, per_horizon
 from partcast.functions.numeric import FLAT
 from partcast.operators.ranking import rank_by_ticket
-from partcast.operators.scoring import BASELINE, CHALLENGER, mean_r2, of_model, part_errors
+from partcast.operators.scoring import BASELINE, MODELS, mean_r2, of_model, part_errors, winner
 from partcast.session import materialize, task_count
 from partcast.settings import HORIZONS, SEED, Horizons
 
@@ -64,10 +64,10 @@ def baseline_win_share(
         .agg(*per_horizon("r2", horizons, r2))
         .withColumn("score", mean_r2(horizons))
         .groupBy("resample")
-        .agg((of_model(BASELINE, "score") - of_model(CHALLENGER, "score")).alias("lead"))
+        .agg(*[of_model(model, "score").alias(f"r2_{model}") for model in MODELS])
         .agg(
             F.lit(n_parts).cast("long").alias("n_parts"),
-            (F.count_if(F.col("lead") > FLAT) / resamples).alias("baseline_win_share"),
+            (F.count_if(winner() == BASELINE) / resamples).alias("baseline_win_share"),
         )
     )
 

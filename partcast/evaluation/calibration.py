@@ -21,6 +21,7 @@ from partcast.settings import HORIZONS, SEED, Horizons
 
 _TRIALS_PER_PASS = 96
 _MAX_PASSES = 60
+_NO_LINE = (0, None, None, None, None)
 _SCHEMA = (
     "horizon_days int, n_rows bigint, intercept double, slope double, "
     "error_before double, error_after double"
@@ -55,7 +56,8 @@ def calibration_lines(
             searches[days].learn(trials[days], measured)
     else:
         raise RuntimeError(f"no line was proven good enough in {_MAX_PASSES} passes")
-    lines = [(days, *(searches[days].result() if days in searches else [0])) for days in horizons]
+    results = {days: search.result() for days, search in searches.items()}
+    lines = [(days, *results.get(days, _NO_LINE)) for days in horizons]
     return small_frame(points.sparkSession, lines, _SCHEMA)
 
 
@@ -84,15 +86,17 @@ class _LineSearch:
         self._line, self._error = np.array([0.0, 1.0]), summary.error_before
         self._planes = np.zeros((0, 3))
         self._random = np.random.default_rng(SEED)
-        # A better line misses the two outermost points by less than the whole present error.
         (left, left_actual), (right, right_actual) = summary.leftmost, summary.rightmost
         if left == right:
+            # With equal forecasts the slope is free, so any second point will do.
             right, right_actual = left + max(1.0, abs(left)), left_actual
+        # A better line misses the two outermost points by less than the whole present error.
         misses = self._error * np.array([[-1, -1], [1, -1], [1, 1], [-1, 1]])
         heights = misses + [left_actual, right_actual]
         self._corners = np.linalg.solve([[1, left], [1, right]], heights.T).T
 
     def is_open(self) -> bool:
+        """Whether a noticeably better line may still exist."""
         return len(self._corners) > 0 and self._error > FLAT * self._summary.volume
 
     def propose(self) -> np.ndarray:
@@ -106,6 +110,7 @@ class _LineSearch:
         return centre + outward * (along * spokes[edges] + (1 - along) * following[edges])
 
     def learn(self, lines: np.ndarray, measured: np.ndarray) -> None:
+        """Keep the best of the measured lines, and cut away what any tangent so far rules out."""
         errors, gradients = measured[:, 0], measured[:, 1:]
         if errors.min() < self._error:
             self._line, self._error = lines[errors.argmin()], float(errors.min())
@@ -116,6 +121,7 @@ class _LineSearch:
             self._corners = _clip(self._corners, self._corners @ plane[:2] + plane[2] - goal)
 
     def result(self) -> tuple:
+        """The number of points, the best line, and the errors before and after it."""
         return self._summary.n_rows, *self._line.tolist(), self._summary.error_before, self._error
 
 

@@ -30,9 +30,10 @@ def moving_average(
     history: Demand, horizons: Horizons = HORIZONS, days: int = RECENT_DAYS
 ) -> DataFrame:
     """Forecast every day by ``daily_rate``, the mean consumption of the last ``days`` days."""
-    days = min(days, history.window.n_days)
-    rate = total_where(history.day > history.window.n_days - days) / days
-    rates = history.per_part(rate.alias("daily_rate"))
+    today = history.window.n_days
+    recent = today - days + 1, today
+    rate = total_where(history.day.between(*recent)) / min(days, today)
+    rates = history.focus(*recent).per_part(rate.alias("daily_rate"))
     return rates.select("*", *rate_totals(F.col("daily_rate"), horizons))
 
 
@@ -45,11 +46,12 @@ def seasonal_naive(
     history: Demand, horizons: Horizons = HORIZONS, lag: int = YEAR_OF_WEEKS
 ) -> DataFrame:
     """Forecast each day by the history day ``lag`` days before it, or by 0 if there is none."""
-    lead = history.day - (history.window.n_days - lag)
+    origin = history.window.n_days - lag
+    lead = history.day - origin
     totals = per_horizon(
         "forecast", horizons, lambda days: round_total(total_where(lead.between(1, days)))
     )
-    return history.per_part(*totals)
+    return history.focus(origin + 1, origin + max(horizons)).per_part(*totals)
 
 
 def repeat_last(history: Demand, horizons: Horizons = HORIZONS) -> DataFrame:
@@ -61,12 +63,14 @@ def weekday_mean(history: Demand, horizons: Horizons = HORIZONS, weeks: int = 26
     """Forecast each day by its weekday's mean over the last ``weeks``; Monday is listed first."""
     window = history.window
     weeks = max(1, min(weeks, window.n_days // WEEK))
-    weekday = F.when(history.day > window.n_days - weeks * WEEK, F.weekday("process_date"))
+    recent = window.n_days - weeks * WEEK + 1, window.n_days
+    weekday = F.when(history.day.between(*recent), F.weekday("process_date"))
     means = F.array(*[total_where(weekday == number) / weeks for number in range(WEEK)])
     path = daily_path(
         horizons, lambda lead: F.get("weekday_means", (lead + window.last.weekday()) % WEEK)
     )
-    return with_path_totals(history.per_part(means.alias("weekday_means")), path, horizons)
+    rhythms = history.focus(*recent).per_part(means.alias("weekday_means"))
+    return with_path_totals(rhythms, path, horizons)
 
 
 def linear_trend(history: Demand, horizons: Horizons = HORIZONS) -> DataFrame:

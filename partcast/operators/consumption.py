@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from partcast.functions.literals import date_literal
 from partcast.functions.numeric import or_zero
 from partcast.operators.cohort import qualifies
 from partcast.session import task_count
@@ -41,39 +42,50 @@ def movement_usage(movements: DataFrame) -> DataFrame:
     )
 
 
-def movements_in(movements: DataFrame, window: DayRange) -> GroupedData:
-    """Group the rows in ``window`` by movement, and all other rows of a part under a null date."""
-    inside = window.contains()
-    return movements.where(F.col("part_id").isNotNull()).groupBy(
-        "part_id",
-        F.when(inside, F.col("process_date")).alias("process_date"),
-        F.when(inside, F.col("movement_id")).alias("movement"),
-    )
-
-
 def daily_consumption(movements: DataFrame) -> DataFrame:
     """The ``consumption`` of every part on every day with rows; 0 if they have no usage."""
     days = movement_usage(movements).groupBy("process_date", "part_id")
     return days.agg(or_zero(F.sum("usage_qty")).alias("consumption"))
 
 
+def seen_through(movements: DataFrame, window: DayRange, part_type: int) -> DataFrame:
+    """Blank the date and movement id of rows outside ``window``, so that they sum to one per part.
+
+    Before that, ``n_movements`` is set to 1 on the rows that count towards eligibility, else to 0.
+    """
+    inside = window.contains()
+    return movements.where(F.col("part_id").isNotNull()).withColumns(
+        {
+            "n_movements": F.when(qualifies(part_type), 1).otherwise(0),
+            "process_date": F.when(inside, F.col("process_date")),
+            "movement_id": F.when(inside, F.col("movement_id")),
+        }
+    )
+
+
 @dataclass(frozen=True)
 class Demand:
     """The consumption of a set of parts over a window of days, not yet summed to any grain.
 
-    Eligibility depends on all of a part's rows and consumption only on those in the window. To
-    get both from one scan, and without joining raw rows on a skewed part id, ``rows`` carries the
-    count of qualifying rows along as ``n_movements``, and all that lies outside the window shrinks
-    to rows with a null date and consumption. The threshold is applied once a part's rows meet,
-    which is only after they have been summed to at most one per day. ``sightings`` holds the same
-    without any amounts, for questions that do not need movements to be told apart.
+    Eligibility depends on all of a part's rows and consumption only on those in the window. Both
+    come from one scan, and without joining raw rows on a skewed part id, because the count of
+    qualifying rows travels along with the amounts. The threshold is applied once a part's rows
+    meet, which is only after they have been summed to at most one per day.
+
+    Attributes:
+        rows: ``part_id``, ``process_date``, ``consumption`` and ``n_movements``. Rows with a null
+            date and consumption stand for all that lies outside the window.
+        window: The days that the demand covers.
+        min_movements: Parts whose ``n_movements`` add up to less are left out of every result.
+        is_daily: Whether ``rows`` has at most one row per part and date.
+        source: The movement rows behind ``rows``, if they are at hand.
     """
 
     rows: DataFrame
     window: DayRange
     min_movements: int = 0
     is_daily: bool = False
-    sightings: DataFrame | None = None
+    source: DataFrame | None = None
 
     @classmethod
     def from_movements(
@@ -81,21 +93,12 @@ class Demand:
     ) -> Demand:
         """The demand for the eligible parts, or for all parts if ``eligibility`` is ``None``."""
         if eligibility is None:
-            usage = movement_usage(movements.where(window.contains()))
-            rows = usage.select(*DAY_KEY, or_zero("usage_qty").alias("consumption"))
-            return cls(rows.withColumn("n_movements", F.lit(0)), window)
-        counts = qualifies(eligibility.part_type)
-        rows = (
-            movements_in(movements, window)
-            .agg(F.avg("usage_qty").alias("usage_qty"), F.count_if(counts).alias("n_movements"))
-            .select(*DAY_KEY, _if_dated(or_zero("usage_qty")).alias("consumption"), "n_movements")
-        )
-        sightings = movements.where(F.col("part_id").isNotNull()).select(
-            "part_id",
-            F.when(window.contains(), F.col("process_date")).alias("process_date"),
-            counts.cast("int").alias("n_movements"),
-        )
-        return cls(rows, window, eligibility.min_movements, sightings=sightings)
+            inside = attributable(movements).where(window.contains())
+            source, threshold = inside.withColumn("n_movements", F.lit(0)), 0
+        else:
+            source = seen_through(movements, window, eligibility.part_type)
+            threshold = eligibility.min_movements
+        return cls(_per_movement(source), window, threshold, source=source)
 
     @classmethod
     def from_daily(cls, daily: DataFrame, window: DayRange) -> Demand:
@@ -108,6 +111,19 @@ class Demand:
         """A row's day number in the window, for use in aggregates."""
         return self.window.day_number()
 
+    def focus(self, first_day: int, last_day: int) -> Demand:
+        """The same parts, for a caller that needs the amounts of only these day numbers.
+
+        All other days may read as idle, which spares their movements the shuffle.
+        """
+        if self.source is None:
+            return self
+        needed = self.day.between(first_day, last_day)
+        kept = {name: F.when(needed, F.col(name)) for name in ("movement_id", "usage_qty")}
+        day = F.when(~needed, date_literal(self.window.first)).otherwise(F.col("process_date"))
+        source = self.source.withColumns({**kept, "process_date": day})
+        return replace(self, rows=_per_movement(source), is_daily=False, source=source)
+
     def per_part(self, *aggregates: Column, keep_idle: bool = False) -> DataFrame:
         """Aggregate to one row for each part with rows in the window, or for each part at all.
 
@@ -122,7 +138,7 @@ class Demand:
 
     def parts(self) -> DataFrame:
         """The ids of the parts with rows in the window, spread over tasks for further work."""
-        cheapest = self if self.sightings is None else replace(self, rows=self.sightings)
+        cheapest = self if self.source is None else replace(self, rows=self.source)
         return _gather_parts(cheapest.per_part())
 
     def by_period(self, first_day: Column) -> Demand:
@@ -166,6 +182,12 @@ def movement_counts(days: DataFrame) -> DataFrame:
     return days.groupBy("part_id").agg(F.sum("n_movements").alias("n_movements"))
 
 
+def _per_movement(source: DataFrame) -> DataFrame:
+    consumption = _if_dated(or_zero(F.avg("usage_qty"))).alias("consumption")
+    counted = F.sum("n_movements").alias("n_movements")
+    return source.groupBy(*MOVEMENT_KEY).agg(consumption, counted).drop("movement_id")
+
+
 def _if_dated(value: Column) -> Column:
     return F.when(F.col("process_date").isNotNull(), value)
 

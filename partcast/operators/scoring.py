@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from partcast.functions.aggregates import determination, squared_deviations
 from partcast.functions.horizons import horizon_names, per_horizon, unpivot_horizons
-from partcast.functions.numeric import is_finite
+from partcast.functions.numeric import FLAT, is_finite
 from partcast.operators.baseline import is_complete
 from partcast.operators.joins import join_parts
 from partcast.session import one_row
@@ -148,7 +148,9 @@ def of_model(model: str, column: str) -> Column:
 
 def winner() -> Column:
     """The baseline wins only with a strictly higher score: not on a tie or an undefined score."""
-    return F.when(F.col("r2_baseline") > F.col("r2_challenger"), BASELINE).otherwise(CHALLENGER)
+    baseline, challenger = F.col("r2_baseline"), F.col("r2_challenger")
+    # Equal forecasts can differ in the last digits of their errors, which are summed in any order.
+    return F.when(baseline - challenger > FLAT * (1 - baseline), BASELINE).otherwise(CHALLENGER)
 
 
 def verdict(

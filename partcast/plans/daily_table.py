@@ -12,7 +12,7 @@ from partcast.functions.numeric import or_zero
 from partcast.operators.arrivals import loaded_before
 from partcast.operators.cohort import qualifies
 from partcast.operators.consumption import DAY_KEY, MOVEMENT_KEY, attributable
-from partcast.session import scratch_folder
+from partcast.session import run_together, scratch_folder
 from partcast.settings import PART_TYPE
 from partcast.sources.result_table import ResultTable, by_month
 
@@ -42,12 +42,17 @@ class DailyTable:
 
         Batches that are merged already are skipped, so ``movements`` should end with a full month.
         """
-        self.merge(movements.where(loaded_before(first_build_before)), "first build")
-        # One more scan sorts all pending rows into their batches.
         spark, arrival = movements.sparkSession, by_month("loaded_at")
-        is_pending = ~loaded_before(first_build_before) & ~arrival.value.isin(*self._days.labels())
+        is_first = loaded_before(first_build_before)
+        is_pending = ~is_first & ~arrival.value.isin(self._days.labels())
         pending = ResultTable(spark, scratch_folder(spark, "pending"), partitioning=arrival)
-        for month in pending.replace(movements.where(is_pending)).partitions():
+        # Sorting the later rows into their batches once saves a scan of all movements per batch.
+        run_together(
+            spark,
+            lambda: self.merge(movements.where(is_first), "first build"),
+            lambda: pending.replace(movements.where(is_pending)),
+        )
+        for month in pending.partitions():
             self.merge(pending.read([month]), month)
 
     def touched_by(self, batch: str, keys: Sequence[str] = DAY_KEY) -> DataFrame:

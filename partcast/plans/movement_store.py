@@ -29,6 +29,7 @@ class MovementStore:
     def reload(self, export: DataFrame, since: date) -> None:
         """Replace, from the whole export, each month that has a row loaded on or after a day."""
         rows, month = schemas.conform(export, schemas.MOVEMENT_EXPORT), by_month().value
+        # The list is at most as long as the calendar has months.
         stale = rows.where(~loaded_before(since)).select(month).distinct().collect()
         fresh = rows.where(month.isin([name for (name,) in stale]))
         self.table.replace_partitions(fresh, f"reload {uuid.uuid4().hex}")

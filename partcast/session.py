@@ -22,6 +22,9 @@ _SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -67,8 +70,8 @@ def one_row(spark: SparkSession) -> DataFrame:
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few computed rows, such as fitted coefficients, as a table that lives in the JVM."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
-    return spark.createDataFrame(table)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
 
 
 def task_count(spark: SparkSession) -> int:
@@ -79,7 +82,8 @@ def task_count(spark: SparkSession) -> int:
     still gain executors, but a local session has no use for many more tasks than cores.
     """
     cores = spark.sparkContext.defaultParallelism
-    tasks = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    tasks = max(cores, int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
     return min(tasks, 2 * cores) if _is_local(spark) else tasks
 
 

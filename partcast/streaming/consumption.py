@@ -82,7 +82,10 @@ def overruns(daily: DataFrame, forecast: DataFrame, timeline: Timeline = TIMELIN
 def live_overruns(
     movements: DataFrame, forecast: DataFrame, folder: str, timeline: Timeline = TIMELINE
 ) -> StreamJob:
-    """Keep a table of ``overruns`` current; late rows can move or withdraw an alert."""
+    """Keep a table of ``overruns`` current; late rows can move or withdraw an alert.
+
+    Only the parts in a batch are looked at again, so a new ``forecast`` needs a new ``folder``.
+    """
     spark = movements.sparkSession
     days, alerts = DailyTable(spark, folder), ResultTable(spark, f"{folder}/alerts", tidy=True)
 

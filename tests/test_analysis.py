@@ -119,6 +119,13 @@ def test_clusters_are_tight_and_settled(spark, request, tables):
     assert np.sum(own**2) <= 0.85 * np.sum((shapes - shapes.mean(axis=0)) ** 2)
 
 
+@pytest.mark.parametrize("n_parts", [1, 3])
+def test_fewer_parts_than_groups_each_get_their_own(spark, n_parts):
+    amounts = np.random.default_rng(0).integers(5, size=(n_parts, 641))
+    clustering = shape_clusters(demand_of(spark, dict(zip("abc", amounts))))
+    assert sorted(row.cluster_id for row in clustering.parts.collect()) == list(range(n_parts))
+
+
 @pytest.mark.parametrize("n_shapes", [1, 3, 8])
 def test_rare_shapes_get_groups_of_their_own_while_groups_are_left(spark, n_shapes):
     common = [0] * 20 + [1e5] + [0] * 30 + [1] + [0] * 30

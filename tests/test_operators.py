@@ -150,6 +150,13 @@ def test_baseline_wins_only_with_a_strictly_higher_score(spark, baseline, challe
     assert verdict(spark, [1, 2], baseline=baseline, challenger=challenger).winner == winner
 
 
+def test_only_a_lead_in_the_last_digits_of_the_errors_is_a_tie(spark):
+    scores = [(0.1 + 0.2, 0.3), (1 - 1e-15, 1 - 2e-15), (0.3, -math.inf)]
+    contests = table(spark, scores, "r2_baseline double, r2_challenger double")
+    winners = [name for (name,) in contests.select(scoring.winner()).collect()]
+    assert winners == ["challenger", "baseline", "baseline"]
+
+
 @pytest.mark.parametrize("total", [None, math.nan, math.inf])
 def test_a_challenger_without_a_finite_total_is_an_error(spark, total):
     forecast = table(spark, [("007", total)], "part_id string, forecast_30d double")
