@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import pkgutil
 import shlex
+import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
@@ -164,9 +166,14 @@ def _forecaster(name: str) -> Forecaster:
     if name in FORECASTERS:
         return FORECASTERS[name]
     try:
-        return series_forecaster(pkgutil.resolve_name(name))
+        model = pkgutil.resolve_name(name)
     except (ImportError, AttributeError, ValueError) as error:
         raise ArgumentTypeError(f"{name} is neither built in nor importable ({error})") from error
+    if not callable(model):
+        raise ArgumentTypeError(f"{name} is not a function")
+    # The user's module travels with the job, as partcast does.
+    cloudpickle.register_pickle_by_value(sys.modules[model.__module__])
+    return series_forecaster(model)
 
 
 def _show(result: DataFrame) -> None:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partcast.forecasters.simple import repeat_last
+from partcast.functions.horizons import horizon_names
 from partcast.operators import cohort, scoring, series
 from partcast.operators.joins import restrict_to
 from partcast.plans.backtest import Backtest, run_backtest, set_aside_incomplete
 from partcast.plans.settings_batch import run_backtests
 from partcast.queries.inputs import Inputs
 from partcast.session import materialize, scratch_folder
-from partcast.settings import COHORT_SIZE, TIMELINE
+from partcast.settings import COHORT_SIZE, HORIZONS, TIMELINE
 from partcast.sources.csv_export import export_history, read_history
 
 
@@ -114,13 +115,13 @@ def backtest_as_configured(spark: SparkSession, data_dir: str) -> DataFrame:
         cohort_size=COHORT_SIZE,
         pins=inputs.pin_list(),
     )
-    verdict = [
-        result.verdict.select(name).scalar().alias(name)
-        for name in ("r2_baseline", "r2_challenger", "winner")
-    ]
-    totals = result.actuals.join(result.forecast.drop("daily_values"), "part_id", "full")
-    return result.cohort.join(totals, "part_id", "left").select(
-        "pick_order", "part_id", "pinned", *totals.drop("part_id").columns, *verdict
+    verdict = result.verdict.select(F.struct("r2_baseline", "r2_challenger", "winner")).scalar()
+    totals = horizon_names("actual", HORIZONS) + horizon_names("forecast", HORIZONS)
+    return (
+        result.cohort.join(result.actuals, "part_id", "left")
+        .join(result.forecast, "part_id", "left")
+        .withColumn("verdict", verdict)
+        .select("pick_order", "part_id", "pinned", *totals, "verdict.*")
     )
 
 

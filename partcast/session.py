@@ -17,16 +17,21 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_SESSION_DEFAULTS = {
+# Settings that must be made before a session starts. The last three shorten the planning of jobs.
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+# Settings that apply unless the cluster or the caller has made them.
+_FALLBACK_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -35,7 +40,10 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     builder = SparkSession.builder.appName("partcast")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+    spark = builder.config(map={**_START_SETTINGS, **(conf or {})}).getOrCreate()
+    for setting, value in _FALLBACK_SETTINGS.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

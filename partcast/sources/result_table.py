@@ -169,9 +169,11 @@ class ResultTable:
             rows.write.save(path, self._format, **self._options)
             return {_WHOLE: [folder]}
         name, value = self._partitioning
+        if name in rows.columns:
+            raise ValueError(f"the partitioning would take the place of the column {name}")
         # A partition is written by a few tasks, and adaptive execution adds more for a heavy one.
-        in_lanes = rows.withColumns({name: value, "lane": F.spark_partition_id() % _LANES})
-        arranged = in_lanes.hint("rebalance", name, "lane").drop("lane")
+        in_lanes = rows.withColumns({name: value, "_lane": F.spark_partition_id() % _LANES})
+        arranged = in_lanes.hint("rebalance", name, "_lane").drop("_lane")
         arranged.write.save(path, self._format, partitionBy=name, **self._options)
         children = self._folder.names(folder)
         return {child.removeprefix(f"{name}="): [f"{folder}/{child}"] for child in children}

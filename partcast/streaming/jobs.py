@@ -20,8 +20,11 @@ def read_feed(
     file_format: str = "parquet",
 ) -> DataFrame:
     """Stream the files that appear in or below ``folder``, oldest first."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.load(folder, file_format, schema, recursiveFileLookup=True, **limit)
+    # By default Spark would skip a late file whose time stamp is a week behind the newest one.
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+    if files_per_batch:
+        options["maxFilesPerTrigger"] = files_per_batch
+    return spark.readStream.load(folder, file_format, schema, **options)
 
 
 @dataclass(frozen=True)

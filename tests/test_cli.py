@@ -59,6 +59,7 @@ def test_list_describes_each_query(capsys):
         ("query nothing --data in", "no query nothing"),
         ("backtest --data in --output out --cutoff 2030-01-01", "start <= cutoff < end"),
         ("backtest --data in --output out --forecaster nothing", "neither built in nor importable"),
+        ("backtest --data in --output out --forecaster math:pi", "not a function"),
         ("stream verdict --feed in --output out", "needs --data"),
     ],
 )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 from pathlib import Path
 
@@ -135,6 +136,7 @@ def test_each_delivered_file_is_taken_in_once(spark, tmp_path):
     with stop_before_completing("quarantine", version=2), pytest.raises(StreamingQueryException):
         job.catch_up()
     (inbox / "tuesday.csv").write_text("007;10;2023-09-02;m;1\n" * 2)
+    os.utime(inbox / "tuesday.csv", (1e9, 1e9))  # copied in with a time stamp from years ago
     job.catch_up()
     rows = job.catch_up().collect()
     found = [(Path(r.source_file).stem, r.status, r.part_id or r.rejected_line) for r in rows]
