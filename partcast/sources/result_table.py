@@ -152,14 +152,15 @@ class ResultTable:
         if label in old.labels:
             return self
         number = old.number + 1
-        written = self._write(rows, f"v{number:06d}-{uuid.uuid4().hex[:12]}")
+        folder = f"v{number:06d}-{uuid.uuid4().hex[:12]}"
+        written = self._write(rows, folder)
         labels = old.labels if label is None else old.labels | {label: number}
         layout = combine(old.layout, written)
         new = _Version(number, labels, rows.schema.jsonValue(), written, layout)
         self._folder.create_text(_version_file(number), json.dumps(new._asdict()))
         self._newest_seen = new
         if self._tidy:
-            self._own_files |= {_version_file(number), *_sub_folders(written)}
+            self._own_files |= {_version_file(number), folder, *_sub_folders(written)}
             self._remove_own_files(keep=(old, new))
         return self
 
@@ -181,7 +182,9 @@ class ResultTable:
     def _remove_own_files(self, keep: Sequence[_Version]) -> None:
         unused = set(self._own_files)
         for version in keep:
-            unused -= {_version_file(version.number), *_sub_folders(version.layout)}
+            in_use = _sub_folders(version.layout)
+            parents = [name.partition("/")[0] for name in in_use]
+            unused -= {_version_file(version.number), *in_use, *parents}
         for name in unused:
             self._folder.remove(name)
         self._own_files -= unused

@@ -84,6 +84,14 @@ def test_tidying_spares_the_files_of_other_runs(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists() and tidy.read().count() == 5
 
 
+def test_tidying_keeps_a_folder_while_any_of_its_partitions_is_current(spark, tmp_path):
+    tidy = ResultTable(spark, str(tmp_path), partitioning=by_month(), tidy=True)
+    for days in ([1, 40], [41], [42], [43]):
+        tidy.replace_partitions(table(spark, [(day(n),) for n in days], "process_date date"))
+    assert sorted(folder.name[6] for folder in tmp_path.glob("v*")) == ["1", "3", "4"]
+    assert sorted(tidy.read().collect()) == [(day(1),), (day(43),)]
+
+
 def test_a_table_may_lie_in_a_folder_whose_name_looks_like_a_pattern(spark, tmp_path):
     assert ResultTable(spark, f"{tmp_path}/run [2]*").replace(spark.range(3)).read().count() == 3
 
