@@ -16,6 +16,9 @@ from partcast.session import run_together, scratch_folder
 from partcast.settings import PART_TYPE
 from partcast.sources.result_table import ResultTable, by_month
 
+# The days of a batch with at most this many movements are few enough to broadcast.
+SMALL_BATCH = 250_000
+
 
 class DailyTable:
     """Consumption per part and day, equal at all times to that of all merged rows at once.
@@ -83,10 +86,12 @@ class DailyTable:
         bookings = self._ledger.read(months)
         if not self._days.exists():
             return _sum_days(bookings)
-        touched, key = self.touched_by(batch), list(DAY_KEY)
-        # Spark moves this join below the sums if the batch is small enough to broadcast. If not,
-        # the sums come first, so that the movements of a hot day never meet in one task.
-        merged = _sum_days(_sum_movements(bookings)).join(touched, key, "left_semi")
+        if self._ledger.read_change(batch).count() > SMALL_BATCH:
+            # A shuffled join would bring all movements of a hot day into one task. Summing the
+            # whole months anew shuffles no more, and evenly.
+            return _sum_days(_sum_movements(bookings))
+        touched, key = F.broadcast(self.touched_by(batch)), list(DAY_KEY)
+        merged = _sum_days(_sum_movements(bookings.join(touched, key, "left_semi")))
         return merged.unionByName(self._days.read(months).join(touched, key, "left_anti"))
 
     def _bookings(self, movements: DataFrame, batch_number: int) -> DataFrame:
