@@ -8,7 +8,7 @@ judged by its posterior probability of being good, so one stray rule no longer c
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from partcast.llm.common_words import COMMON_WORDS
 from partcast.llm.documents import row_key, without
-from partcast.llm.expressions import WORD, let, or_empty, words
+from partcast.llm.expressions import let, or_empty, words
 from partcast.session import materialize
 
 MIN_WORDS = 50
@@ -102,9 +102,11 @@ def judge_quality(
     model = fit_label_model(voted, len(rules))
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
-    return voted.withColumns(
-        {"base_failed": (n_words < MIN_WORDS) | repetitive, "p_quality": model.posterior(F.col("votes"))}
-    ).withColumn("kept", ~F.col("base_failed") & (F.col("p_quality") >= min_probability))
+    return (
+        voted.withColumn("base_failed", (n_words < MIN_WORDS) | repetitive)
+        .withColumn("p_quality", model.posterior(F.col("votes")))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("p_quality") >= min_probability))
+    )
 
 
 def keep_quality(
@@ -172,35 +174,48 @@ def signals(text: Column | str) -> Column:
 
     parts = F.struct(
         words(text).alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
         F.regexp_replace(text, r"[a-z\s\p{Ll}\p{Lo}\p{M}]+", "").alias("unusual"),
     )
     return let(parts, measure)
 
 
 def _words_in_repeated_triples(tokens: Column) -> Column:
-    """Sorting the three-word windows, each followed by its position, puts equal ones together."""
+    """Sort the three-word windows, so that equal ones meet, and count the words that they cover.
+
+    All windows are sorted as numbers, with a hash in the upper half and the position in the lower.
+    Only the few that share their hash are then sorted by their words, which makes the count exact.
+    """
+
+    def window(i: Column) -> list[Column]:
+        return [tokens[i], tokens[i + 1], tokens[i + 2]]
+
+    def spelled_out(number: Column) -> Column:
+        return let(number.bitwiseAND(0xFFFFFFFF).cast("int"), lambda i: F.concat_ws(" ", *window(i), i))
+
+    def positions(entry: Column) -> Column:
+        return let(F.substring_index(entry, " ", -1).cast("int"), lambda i: F.array(i, i + 1, i + 2))
 
-    def covered(entries: Column, triples: Column) -> Column:
-        def has_twin(_: Column, i: Column) -> Column:
-            return (triples[i] == F.get(triples, i + 1)) | (triples[i] == F.get(triples, i - 1))
+    starts = F.sequence(F.lit(0), F.size(tokens) - 3)
+    numbers = F.transform(starts, lambda i: F.shiftleft(F.xxhash64(*window(i)), 32).bitwiseOR(i))
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, 32))
+    repeated = _with_twins(F.transform(suspects, spelled_out), lambda e: F.substring_index(e, " ", 3))
+    covered = F.array_distinct(F.flatten(F.transform(repeated, positions)))
+    return F.when(F.size(tokens) > 3, F.size(covered)).otherwise(0)
 
-        def positions(entry: Column) -> Column:
-            start = F.substring_index(entry, " ", -1).cast("int")
-            return let(start, lambda at: F.array(at, at + 1, at + 2))
 
-        repeated = F.filter(entries, has_twin)
-        return F.size(F.array_distinct(F.flatten(F.transform(repeated, positions))))
+def _with_twins(entries: Column, head_of: Callable[[Column], Column]) -> Column:
+    """The entries whose leading part, which ``head_of`` cuts out, is also that of another one."""
 
-    def with_triples(entries: Column) -> Column:
-        triples = F.transform(entries, lambda entry: F.substring_index(entry, " ", 3))
-        return let(triples, lambda bound: covered(entries, bound))
+    def among(ordered: Column, heads: Column) -> Column:
+        return F.filter(
+            ordered, lambda _, i: (heads[i] == F.get(heads, i + 1)) | (heads[i] == F.get(heads, i - 1))
+        )
 
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size(tokens) - 3),
-        lambda i: F.concat_ws(" ", tokens[i], tokens[i + 1], tokens[i + 2], i),
+    return let(
+        F.sort_array(entries),
+        lambda ordered: let(F.transform(ordered, head_of), lambda heads: among(ordered, heads)),
     )
-    return F.when(F.size(tokens) > 3, let(F.sort_array(windows), with_triples)).otherwise(0)
 
 
 def _evidence(on_good, on_bad):
