@@ -154,7 +154,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
 
 def _context_words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z\p{L}]+"), 0)
+    return F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
 
 
 def _patterns_ending_at(tokens: Column, last: Column) -> Column:
