@@ -9,20 +9,19 @@ so appending is exact, and an edit recomputes only the entries near it.
 from __future__ import annotations
 
 import base64
-import functools
 import itertools
 import os
-from array import array
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from partcast.llm.documents import unused_name
 from partcast.llm.expressions import or_empty
@@ -31,10 +30,11 @@ from partcast.llm.expressions import or_empty
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 STANDARD_RANKS = "byte_bpe_50k.tiktoken"
 
-_CACHE_ENTRIES = 1 << 18
-_CACHED_LENGTH = 32
-_NO_TOKEN = -1
-_EDITABLE_TYPE = "struct<text: string, ids: array<int>, last_tokens: array<int>>"
+_ID_TYPE = "<i4"
+_MEMO_ENTRIES = 1 << 19
+_MEMO_LENGTH = 48
+_ROWS_AT_ONCE = 256
+_EDITABLE_COLUMNS = "text string, ids array<int>, last_tokens array<int>"
 
 
 @dataclass(frozen=True)
@@ -62,14 +62,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     There are no special tokens. Rows are encoded on their own, repeats included, without a shuffle.
     """
 
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PrefixEncoder(vocabulary)
-        for texts in batches:
-            yield _int_lists(encoder.encode(text.as_py()) for text in texts)
+    def compute(codec: PrefixCodec, text: str) -> tuple:
+        return (np.frombuffer(codec.encode(text), _ID_TYPE),)
 
-    # Declared non-deterministic only so that Spark does not encode again for each use of the ids.
-    return docs.withColumn("ids", token_ids.asNondeterministic()(or_empty("text")))
+    return _per_row(docs, vocabulary, compute, [or_empty("text")], "ids array<int>")
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -78,20 +74,31 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The result is binary because a list may end inside a character. An unknown id is an error.
     """
 
-    @F.arrow_udf("binary")
-    def token_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = pa.array(vocabulary.tokens, pa.binary())
-        for ids in batches:
-            parts = type(ids).from_arrays(ids.offsets, tokens.take(ids.values))
-            yield pc.if_else(ids.is_valid(), pc.binary_join(parts, b""), None)
+    def compute(codec: PrefixCodec, ids: list | None) -> tuple:
+        return (None if ids is None or None in ids else codec.decode(ids),)
 
-    return docs.withColumn("decoded", token_bytes("ids"))
+    return _per_row(docs, vocabulary, compute, ["ids"], "decoded binary")
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Encode and decode each ``text`` in one pass, to write token shards that are known to be whole.
+
+    Adds ``packed_ids``, the ids as little-endian 32-bit integers, and the bytes ``decoded`` from
+    them. Both are empty for a null text.
+    """
+
+    def compute(codec: PrefixCodec, text: str) -> tuple:
+        packed = codec.encode(text)
+        return packed, codec.decode(np.frombuffer(packed, _ID_TYPE).tolist())
+
+    columns = "packed_ids binary, decoded binary"
+    return _per_row(docs, vocabulary, compute, [or_empty("text")], columns)
 
 
 def encode_editable(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``ids`` and ``last_tokens``, the table with one token per byte that edits build on."""
     blank = [F.lit(""), F.array().cast("array<int>"), F.lit(0), F.lit(0)]
-    return _splice(docs, vocabulary, [*blank, or_empty("text")])
+    return _per_row(docs, vocabulary, _edit, [*blank, or_empty("text")], _EDITABLE_COLUMNS)
 
 
 def apply_edits(
@@ -104,27 +111,39 @@ def apply_edits(
     is empty. The result equals a fresh encoding of the edited text.
     """
     positions = [F.coalesce(name, F.length("text")) for name in (start, end)]
-    return _splice(docs, vocabulary, ["text", "last_tokens", *positions, or_empty(replacement)])
+    inputs = ["text", "last_tokens", *positions, or_empty(replacement)]
+    return _per_row(docs, vocabulary, _edit, inputs, _EDITABLE_COLUMNS)
+
 
+class PrefixCodec:
+    """The dynamic programme of one task.
 
-class PrefixEncoder:
-    """The dynamic programme for one task, with bounded caches of pieces, prefixes and pairs."""
+    Words share their prefixes, so the last tokens of short prefixes go into one bounded memo and
+    are worked out only when asked for. A long piece, or one that is edited, has its own table.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._tokens = vocabulary.tokens
-        self._ranks = {token: rank for rank, token in enumerate(self._tokens) if token}
-        self._endings = {t[cut:]: _NO_TOKEN for t in self._tokens for cut in range(1, len(t))}
-        self._endings.update(self._ranks)
+        self._tokens = {rank: token for rank, token in enumerate(vocabulary.tokens) if token}
+        self._ranks = {token: rank for rank, token in self._tokens.items()}
+        self._longest_ending_in = {token[-2:]: len(token) for token in sorted(self._ranks, key=len)}
         self._splitter = regex.compile(vocabulary.pattern)
-        self._halves = functools.cache(self._find_halves)
-        self._stay_apart = functools.lru_cache(_CACHE_ENTRIES)(self._check_pair)
-        self._known_prefixes: dict[bytes, int] = {}
-        self._known_pieces: dict[str, bytes] = {}
+        self._halves = _Memo(self._find_halves)
+        self._stay_apart = _Memo(self._check_pair)
+        self._last_tokens = _Memo(lambda prefix: self._last_token(prefix, len(prefix)))
+        self._encodings = _Memo(self._encode_piece)
 
     def encode(self, text: str) -> bytes:
-        """The ids of a text, packed as 32-bit integers."""
-        known, pieces = self._known_pieces.get, self._splitter.findall(text)
-        return b"".join([known(piece) or self._encode_piece(piece) for piece in pieces])
+        """The ids of a text, packed as little-endian 32-bit integers."""
+        return b"".join(map(self._encodings.__getitem__, self._splitter.findall(text)))
+
+    def decode(self, ids: Iterable[int]) -> bytes:
+        """The bytes that ids stand for."""
+        return b"".join(map(self._tokens.__getitem__, ids))
+
+    def forget(self) -> None:
+        """Free the memos, which would otherwise wait for the garbage collector."""
+        for memo in (self._stay_apart, self._last_tokens, self._encodings):
+            memo.clear()
 
     def splice(
         self, text: str, table: Sequence[int], start: int, end: int, replacement: str
@@ -147,59 +166,58 @@ class PrefixEncoder:
             result += self._extend(list(table[at:reusable]), piece)
         return edited, result
 
-    def walk_back(self, table: Sequence[int]) -> bytes:
-        """The packed ids that a table of last tokens stands for."""
-        ids, end, tokens = array("i"), len(table), self._tokens
+    def walk_back(self, table: Sequence[int]) -> list[int]:
+        """The ids that a table of last tokens stands for."""
+        ids, end = [], len(table)
         while end:
-            ids.append(last := table[end - 1])
-            end -= len(tokens[last])
-        ids.reverse()
-        return ids.tobytes()
-
-    def _encode_piece(self, piece: str) -> bytes:
-        ids = self.walk_back(self._extend([], piece.encode()))
-        if len(piece) <= _CACHED_LENGTH:
-            _remember(self._known_pieces, piece, ids)
-        return ids
+            ids.append(table[end - 1])
+            end -= len(self._tokens[ids[-1]])
+        return ids[::-1]
+
+    def _encode_piece(self, text: str) -> bytes:
+        piece = text.encode()
+        if len(piece) > _MEMO_LENGTH:
+            return np.array(self.walk_back(self._extend([], piece)), _ID_TYPE).tobytes()
+        last = self._last_token(piece, len(piece))
+        packed = last.to_bytes(4, "little")
+        while piece := piece.removesuffix(self._tokens[last]):
+            last = self._last_tokens[piece]
+            packed = last.to_bytes(4, "little") + packed
+        return packed
 
     def _extend(self, table: list[int], piece: bytes) -> list[int]:
         """Complete the table of a prefix of ``piece`` to that of the whole piece."""
-        known = self._known_prefixes
         for end in range(len(table) + 1, len(piece) + 1):
-            if end > _CACHED_LENGTH:
-                last = self._last_token(table, piece, end)
-            elif (last := known.get(prefix := piece[:end])) is None:
-                _remember(known, prefix, last := self._last_token(table, piece, end))
-            table.append(last)
+            table.append(self._last_token(piece, end, table))
         return table
 
-    def _last_token(self, table: list[int], piece: bytes, end: int) -> int:
-        ending, candidates = self._endings.get, []
-        for start in range(end - 1, -1, -1):
-            if (token := ending(piece[start:end])) is None:
-                break
-            if token != _NO_TOKEN:
-                candidates.append((start, token))
-        # Exactly one candidate is valid, so the single byte needs no test once the others fail.
-        for start, token in candidates[:0:-1]:
-            if self._halves(token) and (not start or self._stay_apart(table[start - 1], token)):
-                return token
-        return candidates[0][1]
-
-    def _check_pair(self, left: int, right: int) -> bool:
+    def _last_token(self, piece: bytes, end: int, table: list[int] | None = None) -> int:
+        """The valid last token of ``piece[:end]``; shorter prefixes are in ``table`` or the memo."""
+        ranks = self._ranks
+        longest = self._longest_ending_in.get(piece[end - 2 : end], 1) if table else end
+        for start in range(end - longest if end > longest else 0, end - 1):
+            if (ending := piece[start:end]) in ranks and self._halves[token := ranks[ending]]:
+                if not start:
+                    return token
+                before = table[start - 1] if table else self._last_tokens[piece[:start]]
+                if self._stay_apart[before, token]:
+                    return token
+        # Exactly one ending is valid, so the single byte needs no test once the others have failed.
+        return ranks[piece[end - 1 : end]]
+
+    def _check_pair(self, pair: tuple[int, int]) -> bool:
         """Whether BPE turns the bytes of two tokens into just these two tokens."""
-        joined = self._tokens[left] + self._tokens[right]
-        return joined not in self._ranks and self._form_apart(left, right)
+        return self.decode(pair) not in self._ranks and self._form_apart(*pair)
 
     def _form_apart(self, left: int, right: int) -> bool:
         """Undo the merges of two tokens, latest first, and look for an earlier one between them."""
         tokens = self._tokens
         while len(tokens[left]) + len(tokens[right]) > 2:
             if len(tokens[right]) == 1 or (left > right and len(tokens[left]) > 1):
-                deadline, left = left, self._halves(left)[1]
+                deadline, left = left, self._halves[left][1]
             else:
                 # Among merges of equal rank the leftmost goes first, here the one across the gap.
-                deadline, right = right + 1, self._halves(right)[0]
+                deadline, right = right + 1, self._halves[right][0]
             if self._ranks.get(tokens[left] + tokens[right], deadline) < deadline:
                 return False
         return True
@@ -210,7 +228,7 @@ class PrefixEncoder:
         def is_earlier(half: int | None) -> bool:
             if half is None or len(self._tokens[half]) == 1:
                 return half is not None
-            return half < token and self._halves(half) is not None
+            return half < token and self._halves[half] is not None
 
         whole = self._tokens[token]
         for cut in range(1, len(whole)):
@@ -220,34 +238,48 @@ class PrefixEncoder:
         return None
 
 
-def _remember(cache: dict, key, value) -> None:
-    if len(cache) >= _CACHE_ENTRIES:
-        cache.clear()
-    cache[key] = value
-
-
-def _splice(docs: DataFrame, vocabulary: Vocabulary, arguments: list) -> DataFrame:
-    @F.arrow_udf(_EDITABLE_TYPE)
-    def spliced(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        encoder = PrefixEncoder(vocabulary)
-        for columns in batches:
-            texts, ids, tables = [], [], []
-            for row in zip(*columns):
-                text, table = encoder.splice(*(value.as_py() for value in row))
-                texts.append(text)
-                ids.append(encoder.walk_back(table))
-                tables.append(array("i", table).tobytes())
-            fields = [pa.array(texts, pa.string()), _int_lists(ids), _int_lists(tables)]
-            yield pa.StructArray.from_arrays(fields, ["text", "ids", "last_tokens"])
-
-    name = unused_name(docs, "edited")
-    result = docs.withColumn(name, spliced.asNondeterministic()(*arguments))
-    return result.withColumns({f: F.col(name)[f] for f in ("text", "ids", "last_tokens")}).drop(name)
-
-
-def _int_lists(packed: Iterable[bytes]) -> pa.ListArray:
-    values, offsets = bytearray(), [0]
-    for ids in packed:
-        values += ids
-        offsets.append(len(values) // 4)
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.frombuffer(values, np.int32))
+class _Memo(dict):
+    """The results of a function by argument. It starts afresh when full, and keeps no long text."""
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, key):
+        value = self._compute(key)
+        if len(self) >= _MEMO_ENTRIES:
+            self.clear()
+        if not isinstance(key, str) or len(key) <= _MEMO_LENGTH:
+            self[key] = value
+        return value
+
+
+def _edit(codec: PrefixCodec, *edit) -> tuple:
+    text, table = codec.splice(*edit)
+    return text, codec.walk_back(table), table
+
+
+def _per_row(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    compute: Callable[..., tuple],
+    inputs: Sequence[Column | str],
+    columns: str,
+) -> DataFrame:
+    """Add the ``columns`` that ``compute`` makes from a task's codec and each row's ``inputs``."""
+    schema = StructType.fromDDL(columns)
+    arrow_type = to_arrow_type(schema)
+
+    @F.arrow_udf(schema)
+    def with_codec(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        codec = PrefixCodec(vocabulary)
+        for batch in batches:
+            rows = zip(*batch) if isinstance(batch, tuple) else zip(batch)
+            results = (compute(codec, *(value.as_py() for value in row)) for row in rows)
+            for some in itertools.batched(results, _ROWS_AT_ONCE):
+                yield pa.array(some, arrow_type)
+        codec.forget()
+
+    # Declared non-deterministic only so that Spark does not run it again for each use of a column.
+    name = unused_name(docs, "coded")
+    coded = docs.withColumn(name, with_codec.asNondeterministic()(*inputs))
+    return coded.withColumns({field: F.col(name)[field] for field in schema.names}).drop(name)

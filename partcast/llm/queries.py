@@ -6,11 +6,9 @@ SQL can state a result, a DuckDB statement in ``sql/`` does so, and the tests co
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from importlib import resources
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,12 +103,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; report its token count and digests of ids and bytes."""
-    vocabulary = bpe.Vocabulary.load()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.round_trip(docs, bpe.Vocabulary.load()).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        _ids_sha256(F.col("ids")).alias("ids_sha256"),
+        (F.length("packed_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -126,15 +123,3 @@ def _span_report(found: DataFrame, detectors: Sequence[spans.Detector]) -> DataF
         F.sha2(spans.describe(of_kinds(*kinds)), 256).alias("base_sha256"),
         spans.describe(F.col("spans")).alias("spans"),
     )
-
-
-def _ids_sha256(ids: Column) -> Column:
-    """The digest of token ids written as little-endian 32-bit integers."""
-
-    @F.arrow_udf("string")
-    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            packed = (row.values.to_numpy().astype("<u4") for row in lists)
-            yield pa.array([hashlib.sha256(row).hexdigest() for row in packed], pa.string())
-
-    return digest(ids)
