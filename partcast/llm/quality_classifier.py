@@ -33,6 +33,8 @@ _COMMON_WORDS = frozenset(word.encode() for word in COMMON_WORDS)
 _NOT_LETTERS = (string.punctuation + string.digits).encode()
 N_FEATURES = len(_CHARACTER_KINDS) + 10
 
+_EXAMPLES_PER_TASK = 1_000_000
+_SUMMING_TASKS = 8
 _SCORE_BINS = 400
 _TOLERANCE = 1e-5
 
@@ -83,8 +85,12 @@ def fit_quality_model(
     if class_prior is not None and not 0 < class_prior < 1:
         raise ValueError("the class prior must lie between 0 and 1")
     weights = np.zeros(N_FEATURES)
-    if examples.where("is_trusted").isEmpty():
+    n_trusted, n_examples = examples.agg(F.count_if("is_trusted"), F.count("*")).first()
+    if not n_trusted:
         return QualityModel(tuple(weights.tolist()), class_prior or 0.5)
+    # Examples are far smaller than their texts, so a pass needs fewer tasks than the scan did.
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    examples = examples.coalesce(max(cores, n_examples // _EXAMPLES_PER_TASK))
     if class_prior is None:
         weights = _minimise_risk(examples, 0.5, ridge, weights)
         class_prior = _best_bin_prior(examples, QualityModel(tuple(weights.tolist()), 0.5))
@@ -184,11 +190,12 @@ def _measure_risk(examples: DataFrame, prior: float, ridge: float, weights: np.n
         return np.concatenate([totals, (score - 1) @ x, score @ x, curvature.ravel()])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = np.tile(sums(np.zeros((0, N_FEATURES))), 2)
         for batch in batches:
             x = batch["features"].flatten().to_numpy().reshape(-1, N_FEATURES).astype(float)
             is_trusted = batch["is_trusted"].to_numpy(zero_copy_only=False)
-            values = np.concatenate([sums(x[is_trusted]), sums(x)])
-            yield pa.record_batch({"place": np.arange(len(values)), "value": values})
+            values += np.concatenate([sums(x[is_trusted]), sums(x)])
+        yield pa.record_batch({"place": np.arange(len(values)), "value": values})
 
     def means(values: np.ndarray, weight: float) -> tuple:
         scaled = values * weight / values[0]
@@ -196,7 +203,7 @@ def _measure_risk(examples: DataFrame, prior: float, ridge: float, weights: np.n
         return scaled[1], scaled[2], vectors[0], vectors[1], vectors[2:]
 
     parts = examples.select("features", "is_trusted").mapInArrow(add_up, "place long, value double")
-    totals = sorted(parts.groupBy("place").sum("value").collect())
+    totals = sorted(parts.groupBy("place").sum("value").coalesce(_SUMMING_TASKS).collect())
     of_trusted, of_corpus = np.array([total for _, total in totals]).reshape(2, -1)
     as_good, as_bad, good_gradient, bad_gradient, trusted_hessian = means(of_trusted, prior)
     _, corpus_as_bad, _, corpus_gradient, corpus_hessian = means(of_corpus, 1.0)
