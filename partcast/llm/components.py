@@ -52,11 +52,16 @@ def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("new", column)).drop("old", "new")
 
 
-def with_component_ids(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
-    """Add the ``component`` of each row's ``node``, and ``component_id``, its least ``doc_id``."""
-    placed = materialize(relabel(rows.withColumn("component", F.col(node)), "component", components))
-    least = materialize(placed.groupBy("component").agg(F.min("doc_id").alias("component_id")))
-    return placed.join(least, "component")
+def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
+    """Add the ``component`` in which the links place each row's ``node``, and store the rows."""
+    alone = rows.withColumn("component", F.col(node))
+    return materialize(relabel(alone, "component", connected_components(links)))
+
+
+def with_least_ids(members: DataFrame) -> DataFrame:
+    """Add ``component_id``, the least ``doc_id`` in each row's ``component``."""
+    least = materialize(members.groupBy("component").agg(F.min("doc_id").alias("component_id")))
+    return members.join(least, "component")
 
 
 @contextmanager

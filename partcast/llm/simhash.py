@@ -17,8 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partcast.llm.components import connected_components, with_component_ids
-from partcast.llm.documents import ROW_KEY, join_decisions, row_key
+from partcast.llm.components import with_components, with_least_ids
+from partcast.llm.documents import ROW_KEY, join_decisions, row_key, without
 from partcast.llm.expressions import or_empty
 from partcast.session import materialize
 
@@ -51,31 +51,41 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     ``component`` tells the groups apart even then. Texts without words are linked like any others.
     Copies collapse into one fingerprint before the search, so their number does not matter.
     """
-    prints = materialize(docs.select(*row_key(), fingerprint("text", shingle_words).alias("fingerprint")))
-    components = connected_components(link_fingerprints(prints, max_distance))
-    return with_component_ids(prints, "fingerprint", components)
+    return with_least_ids(_grouped(docs, shingle_words, max_distance))
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
     """Exactly one row of each group of near duplicates, with all its columns.
 
     The row with the least ``doc_id`` stays, and a null id comes last. Rows that tie, such as
     repeated ones, are told apart by a hash of their content.
     """
-    precedence = F.struct(F.col("doc_id").isNull(), *ROW_KEY)
-    keepers = (
-        near_duplicates(docs, shingle_words, max_distance)
-        .groupBy("component")
-        .agg(F.min(precedence).alias("first"))
-        .select(*(f"first.{key}" for key in ROW_KEY))
+    precedence = F.struct(F.col("doc_id").isNull().alias("lacks_id"), *ROW_KEY)
+    members = _grouped(docs, shingle_words, max_distance)
+    firsts = materialize(members.groupBy("component").agg(F.min(precedence).alias("first")))
+    surplus = materialize(
+        members.join(firsts, "component")
+        .groupBy(*ROW_KEY, (precedence == F.col("first")).alias("stays"))
+        .count()
+        .where(~F.col("stays") | (F.col("count") > 1))
     )
-    chosen, place = join_decisions(docs, keepers, "left_semi")
-    repeats = Window.partitionBy("doc_id", F.xxhash64("text"))
-    by_content = repeats.orderBy(F.xxhash64(F.struct("*").cast("string")))
-    return chosen.withColumn(place, F.row_number().over(by_content)).where(F.col(place) == 1).drop(place)
+    single, repeated = without(docs, surplus), surplus.where("stays")
+    if repeated.isEmpty():
+        return single
+    # Spark cuts each task's rows to the first per key before it shuffles for this window.
+    repeats, place = join_decisions(docs, repeated, "left_semi")
+    by_content = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(place)
+    numbered = repeats.withColumn(place, F.xxhash64(F.struct("*").cast("string"))).withColumn(
+        place, F.row_number().over(by_content)
+    )
+    return single.union(numbered.where(F.col(place) == 1).drop(place))
 
 
-def link_fingerprints(prints: DataFrame, max_distance: int = 3, bucket_size: int = 4096) -> DataFrame:
+def link_fingerprints(
+    prints: DataFrame, max_distance: int = 3, bucket_size: int = 4096
+) -> DataFrame:
     """Pairs (``a``, ``b``) that connect the values of ``fingerprint`` exactly as all links would.
 
     Each bucket of candidates is verified in one task and yields a spanning forest, not all its
@@ -104,8 +114,14 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 3, bucket_size: int
         settled = members.where(fits) if settled is None else settled.union(members.where(fits))
         crowded = members.where(~fits)
         if crowded.isEmpty():
-            buckets = settled.groupBy("bucket").agg(F.collect_list("fingerprint").alias("members"))
-            return buckets.select(F.sort_array("members").alias("members")).mapInArrow(verify, "a bigint, b bigint")
+            gathered = F.sort_array(F.collect_list("fingerprint")).alias("members")
+            return settled.groupBy("bucket").agg(gathered).mapInArrow(verify, "a bigint, b bigint")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    simhash = fingerprint("text", shingle_words).alias("fingerprint")
+    prints = materialize(docs.select(*row_key(), simhash))
+    return with_components(prints, "fingerprint", link_fingerprints(prints, max_distance))
 
 
 def _candidate_buckets(members: DataFrame, n_segments: int, width: int) -> DataFrame:

@@ -7,6 +7,7 @@ page says rather than how it is framed. Two sets are compared by their Jaccard s
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 import re
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partcast.llm.common_words import ANCHOR_WORDS, COMMON_WORDS
-from partcast.llm.components import connected_components, relabel, with_component_ids
+from partcast.llm.components import connected_components, relabel, with_components, with_least_ids
 from partcast.llm.expressions import let, or_empty
 from partcast.session import materialize
 
@@ -51,12 +52,19 @@ class SpotSigs:
         In a text where no content word follows an anchor, every word is an anchor, so that such
         texts can still be told apart. A null text, or one of white space alone, has the empty set.
         """
+        return self.signatures_of_each(text)[0]
 
-        @F.arrow_udf("array<bigint>")
-        def spot_signatures(texts: pa.Array) -> pa.Array:
-            return pa.array([self._hashes(text.as_py()) for text in texts], pa.list_(pa.int64()))
+    def signatures_of_each(self, *texts: Column | str) -> Column:
+        """The fingerprints of several texts of a row; one that the row before had is not redone."""
+        n_recent = 2 * len(texts)
 
-        return spot_signatures(or_empty(text))
+        @F.arrow_udf("array<array<bigint>>")
+        def spot_signatures(*columns: pa.Array) -> pa.Array:
+            hashes = functools.lru_cache(n_recent)(self._hashes)
+            rows = [[hashes(text.as_py()) for text in row] for row in zip(*columns)]
+            return pa.array(rows, pa.list_(pa.list_(pa.int64())))
+
+        return spot_signatures(*map(or_empty, texts))
 
     def length_partition(self, length: Column) -> Column:
         """Numbers ranges of set lengths so that near duplicates are at most one range apart."""
@@ -103,9 +111,8 @@ class SpotSigs:
             & self._lengths_allow(F.col("length"), F.col("stray.length"))
         )
         links = links.union(self._verify(open_pairs.select("node", "stray.node"), sets))
-        members = fingerprints.select("doc_id", "node")
-        grouped = with_component_ids(members, "node", connected_components(links))
-        return grouped.select("doc_id", "component_id")
+        members = with_components(fingerprints.select("doc_id", "node"), "node", links)
+        return with_least_ids(members).select("doc_id", "component_id")
 
     def _lengths_allow(self, one: Column, other: Column) -> Column:
         return F.least(one, other) >= (self.threshold - _SLACK) * F.greatest(one, other)
