@@ -81,7 +81,7 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Encode and decode each ``text`` in one pass, to write token shards that are known to be whole.
+    """Encode and decode each ``text`` in one pass, for token shards that are known to be whole.
 
     Adds ``packed_ids``, the ids as little-endian 32-bit integers, and the bytes ``decoded`` from
     them. Both are empty for a null text.
@@ -192,7 +192,7 @@ class PrefixCodec:
         return table
 
     def _last_token(self, piece: bytes, end: int, table: list[int] | None = None) -> int:
-        """The valid last token of ``piece[:end]``; shorter prefixes are in ``table`` or the memo."""
+        """The last token of ``piece[:end]``; shorter prefixes are in ``table`` or the memo."""
         ranks = self._ranks
         longest = self._longest_ending_in.get(piece[end - 2 : end], 1) if table else end
         for start in range(end - longest if end > longest else 0, end - 1):

@@ -85,7 +85,8 @@ def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> C
     """The original turns of a formatted text, as structs of ``role`` and ``text``."""
 
     def turns_of(block: Column) -> Column:
-        texts = F.split(F.substring_index(block, template.separator, -1), re.escape(template.next_turn))
+        body = F.substring_index(block, template.separator, -1)
+        texts = F.split(body, re.escape(template.next_turn))
         header = F.substring_index(block, template.separator, 1)
         return let(
             template.unescape(F.substr(header, F.lit(len(template.start) + 1))),
@@ -113,7 +114,8 @@ def _merge_roles(turns: Column) -> Column:
 
     def add(blocks: Column, turn: Column) -> Column:
         def ending_in(earlier: Column, texts: Column) -> Column:
-            return F.concat(earlier, F.array(F.struct(turn["role"].alias("role"), texts.alias("texts"))))
+            block = F.struct(turn["role"].alias("role"), texts.alias("texts"))
+            return F.concat(earlier, F.array(block))
 
         last, text = F.try_element_at(blocks, F.lit(-1)), F.array(turn["text"])
         grown = ending_in(F.slice(blocks, 1, F.size(blocks) - 1), F.concat(last["texts"], text))

@@ -158,7 +158,7 @@ def _context_words(text: Column) -> Column:
 
 
 def _patterns_ending_at(tokens: Column, last: Column) -> Column:
-    """The word at a position and the pair of words that ends there; null where words are lacking."""
+    """The word at a position and the pair that ends there; null where words are lacking."""
     word = F.get(tokens, last)
     return F.array(word, F.concat(F.get(tokens, last - 1), F.lit(" "), word))
 
@@ -184,7 +184,8 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -
         .where(F.col("n_followed") >= bootstrap.min_confidence * F.col("n_occurrences"))
     )
     share = (F.col("n_mentions") / F.col("n_occurrences")).alias("share")
-    return materialize(edges.join(promising, "pattern").select("pattern", "instance", "is_seed", share))
+    graph = edges.join(promising, "pattern").select("pattern", "instance", "is_seed", share)
+    return materialize(graph)
 
 
 def _occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:

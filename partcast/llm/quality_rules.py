@@ -191,15 +191,18 @@ def _words_in_repeated_triples(tokens: Column) -> Column:
         return [tokens[i], tokens[i + 1], tokens[i + 2]]
 
     def spelled_out(number: Column) -> Column:
-        return let(number.bitwiseAND(0xFFFFFFFF).cast("int"), lambda i: F.concat_ws(" ", *window(i), i))
+        start = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return let(start, lambda i: F.concat_ws(" ", *window(i), i))
 
     def positions(entry: Column) -> Column:
-        return let(F.substring_index(entry, " ", -1).cast("int"), lambda i: F.array(i, i + 1, i + 2))
+        start = F.substring_index(entry, " ", -1).cast("int")
+        return let(start, lambda i: F.array(i, i + 1, i + 2))
 
     starts = F.sequence(F.lit(0), F.size(tokens) - 3)
     numbers = F.transform(starts, lambda i: F.shiftleft(F.xxhash64(*window(i)), 32).bitwiseOR(i))
     suspects = _with_twins(numbers, lambda number: F.shiftright(number, 32))
-    repeated = _with_twins(F.transform(suspects, spelled_out), lambda e: F.substring_index(e, " ", 3))
+    entries = F.transform(suspects, spelled_out)
+    repeated = _with_twins(entries, lambda entry: F.substring_index(entry, " ", 3))
     covered = F.array_distinct(F.flatten(F.transform(repeated, positions)))
     return F.when(F.size(tokens) > 3, F.size(covered)).otherwise(0)
 
@@ -209,7 +212,8 @@ def _with_twins(entries: Column, head_of: Callable[[Column], Column]) -> Column:
 
     def among(ordered: Column, heads: Column) -> Column:
         return F.filter(
-            ordered, lambda _, i: (heads[i] == F.get(heads, i + 1)) | (heads[i] == F.get(heads, i - 1))
+            ordered,
+            lambda _, i: (heads[i] == F.get(heads, i + 1)) | (heads[i] == F.get(heads, i - 1)),
         )
 
     return let(

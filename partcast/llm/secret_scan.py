@@ -117,5 +117,6 @@ def peak_entropy(value: Column, window: int) -> Column:
 
 def _with_count(counts: Column, symbol: Column, change: int) -> Column:
     return let(
-        symbol, lambda at: F.transform(counts, lambda n, i: F.when(i == at, n + change).otherwise(n))
+        symbol,
+        lambda at: F.transform(counts, lambda n, i: F.when(i == at, n + change).otherwise(n)),
     )

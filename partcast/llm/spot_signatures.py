@@ -79,7 +79,7 @@ class SpotSigs:
         return F.when(adjacent & self._lengths_allow(*sizes), similar).otherwise(False)
 
     def near_duplicates(self, docs: DataFrame) -> DataFrame:
-        """One row per input row: ``doc_id`` and ``component_id``, the least id that matches lead to.
+        """One row per input row: ``doc_id``, and ``component_id``, the least id that matches reach.
 
         The search is exact. Equal sets collapse first. The others meet in the lists of an inverted
         index that is split by length partition and holds only each set's rarest signatures. Each

@@ -63,7 +63,8 @@ def odd_rows() -> list[tuple]:
     """Rows with nulls in every column, odd texts, repeated rows and repeated ids."""
     rows = [(i, text, "en", "web", len(text or "")) for i, text in enumerate(ODD_TEXTS)]
     rows += [(100, prose(100), None, None, None)] * 3 + [(100, prose(101), "de", "", 1)]
-    return rows + [(None, prose(102), "en", "web", 0), (None,) * 5, (-(2**63), prose(103), *[None] * 3)]
+    rows += [(None, prose(102), "en", "web", 0), (None,) * 5]
+    return [*rows, (-(2**63), prose(103), None, None, None)]
 
 
 def odd_documents(spark: SparkSession) -> DataFrame:

@@ -18,7 +18,7 @@ from partcast.llm import bpe, queries
 from tests.building import table
 from tests.llm.corpus import odd_documents
 
-PARTS = ["a", "aa", "th", "e", " ", "  ", "\n", "'", "'ll", "l", "0", "=", "-", "é", "😀", "\x1c", "\x85"]
+PARTS = [*"ael0=-é😀' \n\x1c\x85", "aa", "th", "  ", "'ll"]
 TEXTS = st.text(st.characters(max_codepoint=0x7FF)) | st.lists(st.sampled_from(PARTS)).map("".join)
 
 
@@ -26,7 +26,9 @@ TEXTS = st.text(st.characters(max_codepoint=0x7FF)) | st.lists(st.sampled_from(P
 def codecs(file: str = bpe.STANDARD_RANKS) -> tuple[bpe.PrefixCodec, tiktoken.Encoding]:
     vocabulary = bpe.Vocabulary.load(Path(os.environ["TOKENIZER_DIR"]) / file)
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens)}
-    library = tiktoken.Encoding(file, pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        file, pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}
+    )
     return bpe.PrefixCodec(vocabulary), library
 
 
@@ -59,9 +61,11 @@ def test_an_edit_keeps_the_entries_away_from_it():
 
 
 def test_appends_and_edits_in_a_table(spark):
-    rows = [("token", None, None, "isation"), ("a 😀 b", 2, 3, "’"), (None, -5, 99, "x"), ("abc", 1, 2, None)]
+    rows = [("token", None, None, "isation"), ("a 😀 b", 2, 3, "’")]
+    rows += [(None, -5, 99, "x"), ("abc", 1, 2, None)]
     vocabulary = bpe.Vocabulary.load()
-    stored = bpe.encode_editable(table(spark, rows, "text string, s int, e int, new string"), vocabulary)
+    edits = table(spark, rows, "text string, s int, e int, new string")
+    stored = bpe.encode_editable(edits, vocabulary)
     edited = bpe.apply_edits(stored, vocabulary, "s", "e", "new").select("text", "ids").collect()
     assert edited == [(text, expected_ids(text)) for text in ("tokenisation", "a ’ b", "x", "ac")]
 

@@ -32,7 +32,7 @@ def test_adjacent_turns_of_one_role_share_a_block(spark):
 
 def test_hostile_texts_and_roles_come_back_unchanged(spark):
     draw = random.Random(1)
-    parts = ["<", "[", "\\", "/s>", "INST]", "|im_end|>", "<|im_next|>", "<|im_sep|>", "\n", "$1", "é"]
+    parts = [*"<[\\\né", "/s>", "INST]", "|im_end|>", "<|im_next|>", "<|im_sep|>", "$1"]
     roles = ["user", "assistant", "assistant", "", "<|im_sep|>\n"]
     turns = [
         (conv, turn, draw.choice(roles), "".join(draw.choices(parts, k=draw.randrange(9))))
@@ -53,7 +53,8 @@ def test_an_endless_conversation_is_spread_over_segments(spark):
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    turns = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (None,) * 4]
+    turns = [(1, None, "user", "last"), (1, 0, "user", "b"), (None,) * 4]
+    turns += [(1, 0, "user", "a")] * 2
     turns += [(2, turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)]
     rows = table(spark, turns, TURNS).selectExpr("*", "0 segment", "0 turns", "0 formatted")
     nameless, tied, unnumbered, odd = read_back(format_conversations(rows))

@@ -21,7 +21,7 @@ def reshared(sizes: dict, weights: dict) -> dict:
     while True:
         open_ones = {name: weights[name] for name in sizes if name not in capped}
         level = (sum(sizes.values()) - sum(capped.values())) / sum(open_ones.values())
-        over = {name: 3 * sizes[name] for name, w in open_ones.items() if level * w > 3 * sizes[name]}
+        over = {n: 3 * sizes[n] for n, weight in open_ones.items() if level * weight > 3 * sizes[n]}
         if not over:
             return capped | {name: level * weight for name, weight in open_ones.items()}
         capped |= over
@@ -40,14 +40,15 @@ def test_targets_are_capped_and_met_by_whole_epochs_first(spark):
     assert targets["a"] == 3 * sizes["a"] and targets["b"] == 3 * sizes["b"]
     for source, rows in by_source.items():
         epochs = targets[source] // sizes[source]
-        assert (rows[0].source_size, rows[0].target) == (sizes[source], pytest.approx(targets[source]))
+        assert rows[0].source_size == sizes[source]
+        assert rows[0].target == pytest.approx(targets[source])
         assert {row.copies for row in rows} <= {epochs, min(epochs + 1, 3)}
         assert abs(sum(row.taken for row in rows) - targets[source]) <= 9
     assert set(plan_mix(docs.repartition(3), cycling_weights([1, 2, 3])).collect()) == set(plan)
 
 
 def test_the_draw_follows_the_quality_weights(spark):
-    docs = spark.range(8000).selectExpr("id AS doc_id", "'w' AS text", "if(id < 6000, 's', 't') source")
+    docs = table(spark, [(i, "w", "s" if i < 6000 else "t") for i in range(8000)], ROWS)
     quality = F.when(F.col("doc_id") % 2 == 0, 300).otherwise(100)
     plan = plan_mix(docs, named_weights({"s": 1}), quality, budget_share=(813 + 300) / 8000)
     # Where a tenth of the light documents is drawn, 1 - 0.9 ** 3 of the heavy ones are.
@@ -59,7 +60,8 @@ def test_odd_rows_and_an_empty_table(spark):
     docs = odd_documents(spark)
     plan = queries.standard_mix(docs)
     rows, mixed = plan.collect(), apply_mix(docs, plan)
-    assert sum(row.size * row.n_rows for row in rows) == sum(len(plain_words(r[1])) for r in odd_rows())
+    all_words = sum(len(plain_words(row[1])) for row in odd_rows())
+    assert sum(row.size * row.n_rows for row in rows) == all_words
     assert mixed.columns == docs.columns
     assert sum(len(plain_words(row.text)) for row in mixed.collect()) == sum(r.taken for r in rows)
     assert queries.standard_mix(docs.limit(0)).collect() == []

@@ -43,7 +43,7 @@ def learned(found) -> set[str]:
 
 def test_seeds_match_plain_regular_expressions(spark):
     draw = random.Random(1)
-    parts = ["a", "_", "@", "@b.c", ".", ".1", ".0255", ".256", "+1", "4111", "0" * 7, " ", "-", "(", "😀"]
+    parts = [*"a_@. -(😀", "@b.c", ".1", ".0255", ".256", "+1", "4111", "0" * 7]
     texts = ["".join(draw.choices(parts, k=80)) for _ in range(600)] + ["a@b.c_d@e.f", None, ""]
     rows = documents(spark, texts).select("text", seed_spans(F.col("text"))).collect()
     assert {span.kind for _, spans in rows for span in spans} == {"email", "ip", "card", "phone"}

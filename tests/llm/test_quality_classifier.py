@@ -12,7 +12,8 @@ from tests.llm.corpus import documents, junk, odd_documents, prose
 
 def test_held_out_accuracy(spark, medium_dir):
     scored = queries.quality_scores(spark, medium_dir)
-    rows = scored.where("held_out").join(queries.read_table(spark, medium_dir, "labels"), "doc_id").collect()
+    labels = queries.read_table(spark, medium_dir, "labels")
+    rows = scored.where("held_out").join(labels, "doc_id").collect()
     for label in (0, 1):
         hits = [row.predicted == label for row in rows if row.quality == label]
         assert sum(hits) >= 0.85 * len(hits) > 0

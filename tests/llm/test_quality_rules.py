@@ -21,7 +21,7 @@ def plain_counts(text: str) -> tuple:
     words, lines = plain_words(text), [line for line in text.split("\n") if plain_words(line)]
     triples = list(zip(words, words[1:], words[2:]))
     seen = Counter(triples)
-    covered = {i + step for i, triple in enumerate(triples) if seen[triple] > 1 for step in range(3)}
+    covered = {i + n for i, triple in enumerate(triples) if seen[triple] > 1 for n in range(3)}
     symbols = re.findall(r"[#*$%&|<>]", text)
     return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(covered)
 
@@ -29,14 +29,16 @@ def plain_counts(text: str) -> tuple:
 def test_counts_match_plain_loops(spark):
     draw = random.Random(1)
     parts = ["a", "b", "a\x01", "1", "#", "😀", "\u00a0", " ", " ", " ", "\n", "\r\n", "\t"]
-    texts = ["".join(draw.choices(parts, k=n)) for n in range(300)] + ["a a a", "a a a a", *ODD_TEXTS]
+    texts = ["".join(draw.choices(parts, k=n)) for n in range(300)]
+    texts += ["a a a", "a a a a", *ODD_TEXTS]
     rows = judge_quality(documents(spark, texts)).orderBy("doc_id").select(*COUNTS).collect()
     assert rows == [plain_counts(text or "") for text in texts]
 
 
 def test_the_query_matches_its_statement_and_the_labels(spark, medium_dir):
     judged = queries.quality_verdicts(spark, medium_dir)
-    assert_matches_sql(judged.drop("kept", "p_quality"), queries.duckdb_sql("text_counts"), medium_dir)
+    statement = queries.duckdb_sql("text_counts")
+    assert_matches_sql(judged.drop("kept", "p_quality"), statement, medium_dir)
     labels = queries.read_table(spark, medium_dir, "labels")
     rows = judged.where("NOT base_failed").join(labels, "doc_id").collect()
     assert sum(row.kept == row.quality for row in rows) >= 0.98 * len(rows)
@@ -47,12 +49,13 @@ def test_expectation_maximisation_recovers_known_accuracies(spark):
 
     def votes(truth: int) -> list[int]:
         accuracies = on_good if truth > 0 else on_bad
-        return [(draw.random() < 0.8) * (truth if draw.random() < a else -truth) for a in accuracies]
+        return [(draw.random() < 0.8) * truth * (2 * (draw.random() < a) - 1) for a in accuracies]
 
     rows = [(votes(1 if n % 10 < 7 else -1),) for n in range(20_000)]
     model = fit_label_model(table(spark, rows, "votes array<int>"), 5)
     assert model.good_share == pytest.approx(0.7, abs=0.02)
-    assert model.accuracy_on_good + model.accuracy_on_bad == pytest.approx(on_good + on_bad, abs=0.03)
+    assert model.accuracy_on_good == pytest.approx(on_good, abs=0.03)
+    assert model.accuracy_on_bad == pytest.approx(on_bad, abs=0.03)
 
 
 @pytest.mark.parametrize("n_junk", [0, 30])

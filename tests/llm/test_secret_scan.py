@@ -24,13 +24,14 @@ FORMS = (
 
 def test_known_forms_match_plain_regular_expressions(spark):
     draw = random.Random(1)
-    parts = ["Token", "api_key", "paſswd", "=", ": ", '"', " ", "😀", "\n", "AKIA", "Q7" * 3, "0f" * 8]
+    parts = [*'=" 😀\n', ": ", "Token", "api_key", "paſswd", "AKIA", "Q7" * 3, "0f" * 8]
     texts = ["".join(draw.choices(parts, k=60)) for _ in range(300)] + ODD_TEXTS
     texts.append("token=12345678 " * 5000)
     rows = find_secrets(documents(spark, texts)).collect()
     assert {span.kind for row in rows for span in row.spans} >= {"assign", "access", "hex"}
     for row in rows:
-        assert [span for span in row.spans if span.kind != "entropy"] == plain_spans(row.text, FORMS)
+        known = [span for span in row.spans if span.kind != "entropy"]
+        assert known == plain_spans(row.text, FORMS)
 
 
 def test_incremental_entropy_equals_counting_each_window(spark):
@@ -39,7 +40,8 @@ def test_incremental_entropy_equals_counting_each_window(spark):
 
     draw = random.Random(2)
     texts = ["".join(draw.choices("aB3+/_-xyz0"[: 1 + n % 11], k=n)) for n in range(60)]
-    for text, peak in documents(spark, texts).select("text", peak_entropy(F.col("text"), 12)).collect():
+    peaks = documents(spark, texts).select("text", peak_entropy(F.col("text"), 12))
+    for text, peak in peaks.collect():
         windows = [text[start : start + 12] for start in range(len(text) - 11)]
         assert peak == pytest.approx(max(map(entropy, windows), default=0), abs=1e-9)
 
@@ -61,11 +63,13 @@ def test_random_strings_are_found_and_harmless_ones_are_not(spark):
     rows = find_secrets(documents(spark, [f"é😀 {s}." for s in secrets + harmless])).collect()
     found = [row.text[s.start : s.end] for row in rows for s in row.spans if s.kind == "entropy"]
     assert found == secrets
-    assert find_secrets(documents(spark, harmless[1:3]), allow_list=()).where("size(spans) = 1").count() == 2
+    unsuppressed = find_secrets(documents(spark, harmless[1:3]), allow_list=())
+    assert [len(row.spans) for row in unsuppressed.collect()] == [1, 1]
 
 
 def test_overlapping_spans_are_listed_apart_and_redacted_as_one(spark):
-    found = find_secrets(documents(spark, [f"😀 token={'ab' * 16}.x, AKIA{'A' * 12}", "clean", None]))
+    texts = [f"😀 token={'ab' * 16}.x, AKIA{'A' * 12}", "clean", None]
+    found = find_secrets(documents(spark, texts))
     spans = F.col("spans")
     assert found.select(describe(spans), redact(F.col("text"), spans)).collect() == [
         ("assign:2:42,hex:8:40,access:44:60", "😀 [ASSIGN], [ACCESS]"),

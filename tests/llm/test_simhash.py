@@ -55,7 +55,8 @@ def test_no_link_is_lost_in_sparse_or_crowded_buckets(spark, distance, bucket_si
 
 
 def test_a_long_chain_and_a_hub_each_become_one_component(spark):
-    links = spark.range(600).selectExpr("id AS a", "if(id < 100, id + 1, 1000) AS b").where("a != 100")
+    pairs = [(n, n + 1) for n in range(100)] + [(n, 1000) for n in range(101, 600)]
+    links = table(spark, pairs, "a long, b long")
     sizes = connected_components(links).groupBy("component").count()
     assert sorted(row["count"] for row in sizes.collect()) == [101, 500]
 

@@ -34,7 +34,8 @@ def test_chains_follow_anchors_and_skip_stop_words(spark):
 def test_likeness_ignores_framing_and_follows_the_shared_prose(spark):
     text, other = prose(1, 400), prose(2, 400)
     half = len(text) // 2
-    pairs = [(text, f"Home | Shop | Login\n{text}"), (text, text[:half] + other[:half]), (text, other)]
+    variants = [f"Home | Shop | Login\n{text}", text[:half] + other[:half], other]
+    pairs = [(text, variant) for variant in variants]
     rows = table(spark, [*pairs, (None, ""), (text, None)], "one string, two string")
     spots, sets = SpotSigs(), (F.col("sets")[0], F.col("sets")[1])
     framed, halved, unrelated, empty, lopsided = (

@@ -39,7 +39,8 @@ def test_the_longest_rule_wins_and_the_block_list_decides_the_rest(spark, capsys
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    pages = table(spark, [(url, "x", "x") for url in expected] * 2, "url string, rule string, key string")
+    urls = [(url, "x", "x") for url in expected] * 2
+    pages = table(spark, urls, "url string, rule string, key string")
     odd_rules = [("allow", "tie.io", "/"), ("block", "TIE.io", "/"), ("block", None, "/")]
     rules = table(spark, [*queries.URL_RULES, *odd_rules], RULES)
     judged = judge_urls(pages, rules, table(spark, [("bad.org",), (None,)], "host string"))
