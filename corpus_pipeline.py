@@ -15,7 +15,7 @@ from partcast.session import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the weighted quality rules reject, null and empty texts among them."""
+    """Drop the documents that the weighted quality rules reject, null and empty texts included."""
     return quality_rules.keep_quality(docs)
 
 
