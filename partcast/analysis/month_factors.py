@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partcast.functions.numeric import FLAT, NOISE
+from partcast.functions.numeric import FLAT, NOISE, TOLERANCE
 from partcast.operators.consumption import Demand
 from partcast.operators.series import monthly_totals
 from partcast.session import small_frame
@@ -70,5 +70,7 @@ def fit_factors(cells: np.ndarray, totals: np.ndarray) -> np.ndarray:
         curvature = np.eye(len(fitted)) - (shares.T * by_row) @ shares / fitted[:, None]
         step = np.linalg.lstsq(curvature, by_month / fitted - 1, rcond=FLAT)[0]
         weights *= np.exp(step / max(1.0, np.ptp(step)))
+    if not np.allclose(fitted, by_month, rtol=TOLERANCE, atol=0):
+        raise ArithmeticError(f"the month factors did not settle in {_MAX_STEPS} steps")
     factors[used] = weights / weights.sum()
     return factors

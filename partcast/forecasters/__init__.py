@@ -8,6 +8,7 @@ built-in ones, and ``series_forecaster`` makes one from code that handles a sing
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -42,9 +43,16 @@ FORECASTERS: dict[str, Forecaster] = {
     "fading_demand": intermittent.fading_demand,
     "autoregression": autoregression.autoregression,
     "auto_arima": arima.auto_arima,
-    "auto_state_space": state_space.auto_state_space,
+    "auto_state_space": partial(state_space.auto_state_space, coverage=None),
     "pooled_regression": pooled.pooled_regression,
     "global_model": global_model.global_model,
 }
 
-__all__ = ["FORECASTERS", "Forecaster", "series_forecaster"]
+# The forecasters that learn one model from all parts. Each saves it when given a ``model_path``,
+# and is listed with the function that forecasts any parts from the saved copy.
+SHARED_MODELS: dict[Forecaster, Callable[..., DataFrame]] = {
+    pooled.pooled_regression: pooled.saved_pooled_regression,
+    global_model.global_model: global_model.saved_global_model,
+}
+
+__all__ = ["FORECASTERS", "SHARED_MODELS", "Forecaster", "series_forecaster"]

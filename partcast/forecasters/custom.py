@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import cycle, islice
 
 import numpy as np
@@ -55,13 +56,15 @@ def series_forecaster(model: SeriesModel) -> Callable[[Demand, Horizons], DataFr
     A short answer is summed as far as it goes. A total that is null or not finite fails the job
     with the name of the part.
     """
+    return partial(_forecast_series, model=model)
 
-    def forecaster(history: Demand, horizons: Horizons = HORIZONS) -> DataFrame:
-        paths = series_paths(history, model, max(horizons))
-        totals = with_path_totals(paths, F.col("daily_values"), horizons)
-        return totals.select("part_id", *checked_forecasts(horizons))
 
-    return forecaster
+def _forecast_series(
+    history: Demand, horizons: Horizons = HORIZONS, *, model: SeriesModel
+) -> DataFrame:
+    paths = series_paths(history, model, max(horizons))
+    totals = with_path_totals(paths, F.col("daily_values"), horizons)
+    return totals.select("part_id", *checked_forecasts(horizons))
 
 
 def cycle_last_weeks(series: pd.Series, weeks: int = 4) -> Iterator[float]:

@@ -14,7 +14,6 @@ from partcast.session import materialize
 from partcast.settings import ONE_DAY, TIMELINE, DayRange
 
 _LOOKBACKS = (14, 30, 90, 180, 360)
-_TRAINING_ORIGINS = 6
 
 
 def demand_chances(
@@ -25,12 +24,12 @@ def demand_chances(
 ) -> DataFrame:
     """For each part with history, the ``demand_chance`` of a demand day in the next ``days``.
 
-    One logistic regression learns, at earlier origins inside the history, how recency and
-    frequency of demand bear on what follows. Later rows only fill ``had_demand``, the outcome.
-    The model is saved to ``model_path``, a new folder, if that is given.
+    One logistic regression learns, at origins ``days`` apart over the whole history, how
+    recency and frequency of demand bear on what follows. Later rows only fill ``had_demand``, the
+    outcome. The model is saved to ``model_path``, a new folder, if that is given.
     """
     today = history.n_days
-    origins = range(today, 0, -days)[: _TRAINING_ORIGINS + 1]
+    origins = range(today, 0, -days)
     window = DayRange(history.first, history.last + days * ONE_DAY)
     examples = materialize(_examples(Demand.from_movements(movements, window, None), origins, days))
     training = examples.where(F.col("origin") < today)
@@ -50,8 +49,14 @@ def _examples(demand: Demand, origins: range, days: int) -> DataFrame:
     age = F.col("age")
     was_demand = is_demand() & (age >= 0)
     idle_days = F.coalesce(F.min(F.when(was_demand, age)), F.col("origin"))
+
+    def frequency(lookback: int) -> Column:
+        """The demand days in a lookback, scaled up where the history is still shorter than it."""
+        known = F.least("origin", F.lit(lookback))
+        return F.count_if(was_demand & (age < lookback)) * lookback / known
+
     inputs = [
-        *(F.count_if(was_demand & (age < lookback)) for lookback in _LOOKBACKS),
+        *map(frequency, _LOOKBACKS),
         idle_days,
         days * F.count_if(was_demand) / (F.greatest(F.max(age), F.lit(0)) + days),
     ]

@@ -62,20 +62,23 @@ def conformal_ranges(
 
     The forecaster first predicts the last stretch of the history. The ranges are as wide as they
     would have had to be there to hold for the share ``coverage`` of the parts (split conformal
-    prediction), and widen with the size of the forecast. ``history`` is read three times.
+    prediction), and widen with the size of the forecast. Each side has its own width, and a limit
+    is negative only if the forecast is. ``history`` is read three times.
     """
     window, daily = history.window, history.daily()
     trial = Timeline(window.first, window.last - max(horizons) * ONE_DAY, window.last, horizons)
     scale = (1 + F.abs("forecast")) ** _ERROR_GROWTH
-    miss = F.abs(or_zero("actual") - F.col("forecast")) / scale
+    miss = (or_zero("actual") - F.col("forecast")) / scale
+    tails = [(1 - coverage) / 2, (1 + coverage) / 2]
     widths = (
         forecaster(Demand.from_daily(daily, trial.history), horizons)
         .join(horizon_actuals(Demand.from_daily(daily, trial.holdout), horizons), "part_id", "left")
         .select(unpivot_horizons(horizons, "actual", "forecast"))
         .groupBy("horizon_days")
-        .agg(F.percentile_approx(miss, coverage).alias("width"))
+        .agg(F.percentile_approx(miss, tails).alias("misses"))
     )
-    margin = F.col("width") * scale
+    lower, upper = (F.col("forecast") + F.get("misses", side) * scale for side in (0, 1))
+    floor = F.least("forecast", F.lit(0.0))
     return (
         forecaster(history, horizons)
         .select("part_id", unpivot_horizons(horizons, "forecast"))
@@ -85,7 +88,7 @@ def conformal_ranges(
             "part_id",
             "horizon_days",
             "forecast",
-            (F.col("forecast") - margin).alias("lower"),
-            (F.col("forecast") + margin).alias("upper"),
+            F.when(lower < floor, floor).otherwise(lower).alias("lower"),
+            F.when(upper < floor, floor).otherwise(upper).alias("upper"),
         )
     )

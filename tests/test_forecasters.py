@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.errors import PythonException, SparkRuntimeException
 
-from partcast.forecasters import FORECASTERS, arima, series_forecaster, state_space
+from partcast.forecasters import FORECASTERS, arima, likelihood, series_forecaster, state_space
 from partcast.forecasters.global_model import global_model, saved_global_model
 from partcast.forecasters.occurrence import demand_chances
 from partcast.forecasters.pooled import pooled_regression
@@ -118,7 +118,7 @@ def test_pooled_regression_matches_least_squares_on_all_rows(spark, request, tab
 
 def test_pooled_regression_spreads_weight_evenly_over_equal_inputs(spark, tmp_path):
     demand = demand_of(spark, {"a": [0, 1, 2], "b": [0, 3, 6]})
-    pooled_regression(demand, (1,), lookbacks=(1, 2), coefficients_path=str(tmp_path))
+    pooled_regression(demand, (1,), lookbacks=(1, 2), model_path=str(tmp_path))
     terms = ResultTable(spark, str(tmp_path)).read().collect()
     written = {term.input: term.coefficient for term in terms}
     assert written == pytest.approx({"last_1d": 1, "last_2d": 1, "constant": 0}, abs=1e-9)
@@ -154,6 +154,25 @@ def test_automatic_models_find_rhythm_and_follow_a_new_level(spark, name, withou
     assert found["shifted"] == pytest.approx((90, 900), rel=0.07)
 
 
+@pytest.mark.parametrize("fit", [arima.fit_orders, state_space.fit_forms])
+def test_a_longer_search_does_not_change_the_chosen_models(small_dir, monkeypatch, fit):
+    series = np.array(list(sql_series(small_dir).values()))
+    chosen = likelihood.best_fit(fit(series, np.array(HORIZONS)))
+    monkeypatch.setattr(likelihood, "TOLERANCE", likelihood.TOLERANCE / 100)
+    stricter = likelihood.best_fit(fit(series, np.array(HORIZONS)))
+    assert chosen["converged"].all() and list(chosen["model_name"]) == list(stricter["model_name"])
+    assert chosen["totals"] == pytest.approx(stricter["totals"], rel=0.01, abs=0.1)
+
+
+def test_state_space_intervals_hold_on_the_holdout(spark, large_dir):
+    actual = {part_id: own for part_id, *own in sql_rows("SELECT * FROM actuals", large_dir)}
+    fits = forecasts.forecast_auto_state_space(spark, large_dir)
+    lower, upper = totals(fits, "lower"), totals(fits, "upper")
+    table = np.array([(lower[part], actual.get(part, [0] * 3), upper[part]) for part in lower])
+    coverage = (np.diff(table, axis=1) >= 0).all(axis=1).mean(axis=0)
+    assert coverage == pytest.approx([0.955] * 3, abs=0.025)
+
+
 def test_state_space_extends_a_trend(spark):
     line = 10 + 0.1 * np.arange(641 + 90)
     days = line[:641] + np.random.default_rng(3).normal(size=641)
@@ -187,6 +206,7 @@ def test_conformal_ranges_hold_about_as_often_as_they_claim(spark, large_dir):
     actual = {(part_id, days): total for part_id, days, total in outcomes}
     ranges = forecasts.forecast_conformal_ranges(spark, large_dir).collect()
     assert len(ranges) == 3 * len(sql_series(large_dir))
+    assert all(row.lower >= min(row.forecast, 0) for row in ranges)
     for days in HORIZONS:
         own = [row for row in ranges if row.horizon_days == days]
         held = [row.lower <= actual.get((row.part_id, days), 0) <= row.upper for row in own]
