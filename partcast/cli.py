@@ -18,12 +18,15 @@ from partcast import settings
 from partcast.forecasters import FORECASTERS, Forecaster, series_forecaster
 from partcast.operators.consumption import Demand
 from partcast.plans.backtest import run_backtest
+from partcast.plans.refresh import refresh_forecasts
 from partcast.plans.resumable import forecast_in_chunks
 from partcast.plans.settings_batch import run_backtests
 from partcast.queries.catalogue import all_queries
 from partcast.queries.inputs import Inputs
+from partcast.queries.options import query_options
 from partcast.session import build_session, small_frame
 from partcast.sources import schemas
+from partcast.sources.database_totals import DatabaseTotals
 from partcast.sources.extract import extract_database
 from partcast.sources.jdbc import Database
 from partcast.sources.result_table import save
@@ -42,6 +45,7 @@ SETTINGS = {
     "--min-movements": (int, settings.MIN_MOVEMENTS, "valid rows that a part needs"),
     "--seed": (int, settings.SEED, "seed of the cohort and of the default forecaster"),
 }
+TERMS = ("--start", "--cutoff", "--end", "--part-type", "--min-movements")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -56,12 +60,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _backtest(options: Namespace) -> None:
     """Let a forecaster challenge the stored forecasts."""
-    timeline = settings.Timeline(options.start, options.cutoff, options.end)
-    eligibility = settings.Eligibility(options.part_type, options.min_movements)
+    timeline, eligibility = _terms(options)
     spark = build_session()
     if options.jdbc_url:
         database = _database(options)
-        sources = database.movements(spark, timeline.span), database.stored_forecasts(spark)
+        sources = DatabaseTotals(spark, database), database.stored_forecasts(spark)
     else:
         inputs = Inputs(spark, options.data)
         sources = inputs.movements(), inputs.stored_forecasts()
@@ -77,6 +80,7 @@ def _backtest(options: Namespace) -> None:
     )
     _show(result.comparison)
     _show(result.verdict)
+    print(f"The tables are in {result.folder}")
     print(f"The history for spreadsheets is in {result.history_folder}")
 
 
@@ -96,12 +100,27 @@ def _forecast(options: Namespace) -> None:
     _show(forecast_in_chunks(history, options.forecaster, options.output, n_chunks=options.chunks))
 
 
+def _refresh(options: Namespace) -> None:
+    """Take in new deliveries, forecast all eligible parts anew and publish the result."""
+    published = refresh_forecasts(
+        Inputs(build_session(), options.data).movements(),
+        options.inbox,
+        options.output,
+        settings.DayRange(options.start, options.cutoff),
+        forecaster=options.forecaster,
+        eligibility=settings.Eligibility(options.part_type, options.min_movements),
+    )
+    _show(published)
+
+
 def _query(options: Namespace) -> None:
-    """Run a ready-made query with the standard settings."""
+    """Run a ready-made query."""
     queries = all_queries()
     if options.name not in queries:
         raise ValueError(f"there is no query {options.name}; the command 'list' names them all")
-    result = queries[options.name](build_session(), options.data)
+    timeline, eligibility = _terms(options)
+    with query_options(timeline=timeline, eligibility=eligibility, output=options.output):
+        result = queries[options.name](build_session(), options.data)
     _show(save(result, options.output) if options.output else result)
 
 
@@ -112,8 +131,13 @@ def _list(options: Namespace) -> None:
 
 
 def _extract(options: Namespace) -> None:
-    """Copy movements and stored forecasts out of a SQL database."""
-    _show(extract_database(build_session(), _database(options), options.output))
+    """Copy movements and stored forecasts, or only daily totals, out of a SQL database."""
+    spark, database = build_session(), _database(options)
+    if options.daily_totals:
+        totals = DatabaseTotals(spark, database).report(*_terms(options))
+        _show(save(totals, f"{options.output}/daily_totals"))
+    else:
+        _show(extract_database(spark, database, options.output))
 
 
 def _stream(options: Namespace) -> None:
@@ -128,6 +152,7 @@ def _stream(options: Namespace) -> None:
 
 
 def _stream_job(options: Namespace) -> StreamJob:
+    timeline, eligibility = _terms(options)
     spark, folder = build_session(), options.output
     if options.job == "deliveries":
         return ingest_deliveries(spark, options.feed, folder)
@@ -138,18 +163,23 @@ def _stream_job(options: Namespace) -> StreamJob:
         case "daily":
             return consumption.live_daily_consumption(feed, folder)
         case "verdict":
-            forecast = inputs.challenger_forecasts()
-            return consumption.live_verdict(feed, inputs.baseline(), forecast, folder)
+            forecasts = inputs.baseline(), inputs.challenger_forecasts()
+            return consumption.live_verdict(feed, *forecasts, folder, timeline, eligibility)
         case "overruns":
-            return consumption.live_overruns(feed, inputs.challenger_forecasts(), folder)
+            return consumption.live_overruns(feed, inputs.challenger_forecasts(), folder, timeline)
         case "eligibility":
-            return monitors.live_eligibility(feed, folder)
+            return monitors.live_eligibility(feed, folder, eligibility)
         case "arrivals":
             return monitors.live_arrivals(feed, folder)
         case _:
             return monitors.live_submissions(feed, folder)
 
 
+def _terms(options: Namespace) -> tuple[settings.Timeline, settings.Eligibility]:
+    timeline = settings.Timeline(options.start, options.cutoff, options.end)
+    return timeline, settings.Eligibility(options.part_type, options.min_movements)
+
+
 def _database(options: Namespace) -> Database:
     return Database(
         options.jdbc_url,
@@ -159,6 +189,7 @@ def _database(options: Namespace) -> Database:
         options.forecasts_table,
         dict(options.column),
         options.connections,
+        slice_by=options.slice_by,
     )
 
 
@@ -203,23 +234,33 @@ def _parser() -> ArgumentParser:
 
     backtests = command("backtests", _backtests)
     forecast = command("forecast", _forecast)
-    for job in (backtests, forecast):
+    refresh = command("refresh", _refresh)
+    for job in (backtests, forecast, refresh):
         job.add_argument("--data", required=True, help="folder with the input tables")
         job.add_argument("--output", required=True, help="folder for the results")
         job.add_argument("--forecaster", required=True, type=_forecaster, help=FORECASTER_HELP)
-    _add_settings(forecast, "--start", "--cutoff", "--part-type", "--min-movements")
+    for job in (forecast, refresh):
+        _add_settings(job, "--start", "--cutoff", "--part-type", "--min-movements")
+    refresh.add_argument("--inbox", help="folder in which delivered text files appear")
     forecast.add_argument("--chunks", type=int, default=4, help="instalments to store (4)")
 
     query = command("query", _query)
     query.add_argument("name")
     query.add_argument("--data", required=True, help="folder with the input tables")
-    query.add_argument("--output", help="also store the result as a table in this folder")
+    query.add_argument("--output", help="folder for the result and all that the query writes")
+    _add_settings(query, *TERMS)
 
     command("list", _list)
 
     extract = command("extract", _extract)
     extract.add_argument("--jdbc-url", required=True)
-    extract.add_argument("--output", required=True, help="folder for the two tables")
+    extract.add_argument("--output", required=True, help="folder for the tables")
+    extract.add_argument(
+        "--daily-totals",
+        action="store_true",
+        help="let the database total the eligible parts' days on the timeline; copy only those",
+    )
+    _add_settings(extract, *TERMS)
     _add_database_options(extract)
 
     stream = command("stream", _stream)
@@ -229,6 +270,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--data", help="folder with the forecasts, for verdict and overruns")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", help="keep running, e.g. '5 minutes' (default: catch up, stop)")
+    _add_settings(stream, *TERMS)
     return parser
 
 
@@ -244,6 +286,7 @@ def _add_database_options(parser: ArgumentParser) -> None:
     group.add_argument("--movements-table", default=Database.movements_table)
     group.add_argument("--forecasts-table", default=Database.forecasts_table)
     group.add_argument("--connections", type=int, default=Database.connections)
+    group.add_argument("--slice-by", help="SQL for an integer that spreads movement rows evenly")
     group.add_argument(
         "--column",
         nargs=2,

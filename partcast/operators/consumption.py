@@ -79,6 +79,7 @@ class Demand:
         min_movements: Parts whose ``n_movements`` add up to less are left out of every result.
         is_daily: Whether ``rows`` has at most one row per part and date.
         source: The movement rows behind ``rows``, if they are at hand.
+        part_type: The kind of part whose rows ``n_movements`` counts, if it is known.
     """
 
     rows: DataFrame
@@ -86,6 +87,7 @@ class Demand:
     min_movements: int = 0
     is_daily: bool = False
     source: DataFrame | None = None
+    part_type: int | None = None
 
     @classmethod
     def from_movements(
@@ -94,11 +96,11 @@ class Demand:
         """The demand for the eligible parts, or for all parts if ``eligibility`` is ``None``."""
         if eligibility is None:
             inside = attributable(movements).where(window.contains())
-            source, threshold = inside.withColumn("n_movements", F.lit(0)), 0
-        else:
-            source = seen_through(movements, window, eligibility.part_type)
-            threshold = eligibility.min_movements
-        return cls(_per_movement(source), window, threshold, source=source)
+            source = inside.withColumn("n_movements", F.lit(0))
+            return cls(_per_movement(source), window, source=source)
+        part_type, threshold = eligibility.part_type, eligibility.min_movements
+        source = seen_through(movements, window, part_type)
+        return cls(_per_movement(source), window, threshold, source=source, part_type=part_type)
 
     @classmethod
     def from_daily(cls, daily: DataFrame, window: DayRange) -> Demand:

@@ -39,15 +39,26 @@ def fill_gaps(demand: Demand, filler: float | None = 0.0) -> DataFrame:
     Each existing row emits the idle days that follow it, and a part's first row also those before
     it. The filled rows, which are the great majority, are thus never joined, sorted or shuffled.
     """
+    return expand_stretches(idle_stretches(demand), demand.window, filler)
+
+
+def idle_stretches(demand: Demand) -> DataFrame:
+    """Each ``own_day`` with rows, and the days ``first_day`` to ``last_day`` that it stands for."""
     window, day = demand.window, demand.day
     in_order = Window.partitionBy("part_id").orderBy("process_date")
-    stretches = demand.daily().select(
+    return demand.daily().select(
         "part_id",
         "consumption",
         day.alias("own_day"),
         F.when(F.row_number().over(in_order) == 1, 1).otherwise(day).alias("first_day"),
         (F.lead(day, 1, window.n_days + 1).over(in_order) - 1).alias("last_day"),
     )
+
+
+def expand_stretches(
+    stretches: DataFrame, window: DayRange, filler: float | None = 0.0
+) -> DataFrame:
+    """One row for each day of the stretches, with ``filler`` on all but a stretch's own day."""
     filled = stretches.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
     consumption = F.when(F.col("day") == F.col("own_day"), F.col("consumption")).otherwise(filler)
     return filled.select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,12 +13,17 @@ from partcast.functions.numeric import or_zero
 from partcast.operators.arrivals import loaded_before
 from partcast.operators.cohort import qualifies
 from partcast.operators.consumption import DAY_KEY, MOVEMENT_KEY, attributable
+from partcast.operators.joins import restrict_to
 from partcast.session import run_together, scratch_folder
 from partcast.settings import PART_TYPE
+from partcast.sources.change_log import ChangeLog, newest_by
 from partcast.sources.result_table import ResultTable, by_month
 
-# The days of a batch with at most this many movements are few enough to broadcast.
-SMALL_BATCH = 250_000
+# The days of a batch are hashed into so many slots. That bounds their broadcast at any batch size.
+DAY_SLOTS = 2_000_000
+
+_FIRST_BUILD, _MERGED = "first build", "merged"
+_ARRIVALS = re.compile(r"(\d+) rows loaded through (.+)")
 
 
 class DailyTable:
@@ -25,74 +31,95 @@ class DailyTable:
 
     A late row changes the mean of its movement, which a day's total alone cannot tell. So each
     batch first adds its sums and counts per movement to a ledger, and the days that it touches are
-    then worked out anew from the ledger. Both tables are arranged by month, and a merge reads and
-    writes only the months in its batch.
+    then worked out anew from the ledger. A merge reads only the months in its batch, and writes
+    only its own movements and days.
     """
 
     def __init__(self, spark: SparkSession, folder: str, part_type: int = PART_TYPE):
         self._ledger = ResultTable(spark, f"{folder}/ledger", partitioning=by_month(), tidy=True)
-        self._days = ResultTable(spark, f"{folder}/days", partitioning=by_month(), tidy=True)
+        self._days = ChangeLog(spark, f"{folder}/days", newest_by(DAY_KEY), by_month())
         self._part_type = part_type
 
     def merge(self, movements: DataFrame, batch: str) -> None:
         """Merge the rows of the named batch once, after finishing any batch that was cut short."""
         self._settle()
-        self._ledger.append(self._bookings(movements, len(self._ledger.labels())), batch)
+        self._ledger.append(self._bookings(movements, self._ledger.n_changes()), batch)
         self._settle()
 
     def merge_by_arrival(self, movements: DataFrame, first_build_before: date) -> None:
         """Build from the rows loaded before a day, then merge one batch per month of arrival.
 
-        Batches that are merged already are skipped, so ``movements`` should end with a full month.
+        The table remembers the last ``loaded_at`` that it has merged and takes only later rows, so
+        ``movements`` may end anywhere. It raises if rows have turned up behind that time.
         """
+        self._settle()
         spark, arrival = movements.sparkSession, by_month("loaded_at")
-        is_first = loaded_before(first_build_before)
-        is_pending = ~is_first & ~arrival.value.isin(self._days.labels())
-        pending = ResultTable(spark, scratch_folder(spark, "pending"), partitioning=arrival)
-        # Sorting the later rows into their batches once saves a scan of all movements per batch.
-        run_together(
-            spark,
-            lambda: self.merge(movements.where(is_first), "first build"),
-            lambda: pending.replace(movements.where(is_pending)),
+        marks = [mark for label in self._ledger.labels() if (mark := _ARRIVALS.fullmatch(label))]
+        n_rows, through = (int(marks[-1][1]), marks[-1][2]) if marks else (0, None)
+        batch = (
+            F.when(F.col("loaded_at") <= F.lit(through).cast("timestamp_ntz"), _MERGED)
+            .when(loaded_before(first_build_before) & F.lit(not marks), _FIRST_BUILD)
+            .otherwise(arrival.value)
         )
+        # One row per month of arrival.
+        sizes = movements.groupBy(batch).agg(F.count("*"), F.max("loaded_at").alias("last"))
+        labels = {_FIRST_BUILD: _FIRST_BUILD}
+        for name, size, last in sorted(sizes.collect(), key=lambda row: row.last):
+            if name != _MERGED:
+                n_rows += size
+                labels[name] = f"{n_rows} rows loaded through {last}"
+            elif size > n_rows:
+                raise ValueError(f"{size - n_rows} new rows lie in the time merged, to {through}")
+
+        def build() -> None:
+            if not marks:
+                self.merge(movements.where(loaded_before(first_build_before)), labels[_FIRST_BUILD])
+
+        # Sorting the later rows into their batches once saves a scan of all movements per batch.
+        pending = ResultTable(spark, scratch_folder(spark, "pending"), partitioning=arrival)
+        later = movements.where(~batch.isin(_MERGED, _FIRST_BUILD))
+        run_together(spark, build, lambda: pending.replace(later))
         for month in pending.partitions():
-            self.merge(pending.read([month]), month)
+            self.merge(pending.read([month]), labels[month])
 
     def touched_by(self, batch: str, keys: Sequence[str] = DAY_KEY) -> DataFrame:
-        """The parts and days for which a batch had rows."""
+        """The parts and days for which the latest batch had rows."""
         return self._ledger.read_change(batch).select(*keys).distinct()
 
-    def read(self) -> DataFrame:
+    def read(self, parts: DataFrame | None = None) -> DataFrame:
         """Each day's ``n_rows``, qualifying ``n_movements``, ``consumption`` and ``row_state``.
 
-        Since the first batch, a day has been ``kept``, ``updated`` or ``inserted``.
+        Since the first batch, a day has been ``kept``, ``updated`` or ``inserted``. With ``parts``
+        only the days of those parts are returned.
         """
         state = (
             F.when(F.col("last_batch") == 0, "kept")
             .when(F.col("first_batch") == 0, "updated")
             .otherwise("inserted")
         )
-        return self._days.read().withColumn("row_state", state).drop("first_batch", "last_batch")
+        days = self._days.read(lambda rows: rows if parts is None else restrict_to(rows, parts))
+        return days.withColumn("row_state", state).drop("first_batch", "last_batch")
 
     def _settle(self) -> None:
         """Bring the days up to the ledger, which is at most one batch ahead of them."""
-        for batch in self._ledger.labels()[len(self._days.labels()) :]:
-            self._days.replace_partitions(self._months_after(batch), batch)
+        for batch in set(self._ledger.labels()[-1:]) - set(self._days.changes.labels()):
+            self._days.update(self._days_after(batch), batch)
             self._ledger.compact()
 
-    def _months_after(self, batch: str) -> DataFrame:
-        """The new content of the months that a batch touches."""
-        months = self._ledger.partitions_written(batch)
+    def _days_after(self, batch: str) -> DataFrame:
+        """The new totals of the days that the ledger's last change touches."""
+        number, months = self._ledger.n_changes() - 1, self._ledger.partitions_written(batch)
         bookings = self._ledger.read(months)
-        if not self._days.exists():
+        if not number or not months:
             return _sum_days(bookings)
-        if self._ledger.read_change(batch).count() > SMALL_BATCH:
-            # A shuffled join would bring all movements of a hot day into one task. Summing the
-            # whole months anew shuffles no more, and evenly.
-            return _sum_days(_sum_movements(bookings))
-        touched, key = F.broadcast(self.touched_by(batch)), list(DAY_KEY)
-        merged = _sum_days(_sum_movements(bookings.join(touched, key, "left_semi")))
-        return merged.unionByName(self._days.read(months).join(touched, key, "left_anti"))
+        # A join on the day itself would bring all movements of a hot day into one task. Each month
+        # has its own slots, so a full new month does not draw in old ones that have few late rows.
+        per_month = max(1, DAY_SLOTS // len(months))
+        month = F.unix_date(F.trunc("process_date", "month")).cast("bigint")
+        slot = (month * per_month + F.pmod(F.xxhash64(*DAY_KEY), F.lit(per_month))).alias("slot")
+        touched = F.broadcast(self._ledger.read_change(batch).select(slot).distinct())
+        nearby = bookings.select("*", slot).join(touched, "slot", "left_semi")
+        return _sum_days(_sum_movements(nearby)).where(F.col("last_batch") == number)
 
     def _bookings(self, movements: DataFrame, batch_number: int) -> DataFrame:
         return (

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partcast.forecasters import Forecaster
+from partcast.forecasters import SHARED_MODELS, Forecaster
 from partcast.operators.consumption import Demand
 from partcast.operators.scoring import checked_forecasts
 from partcast.settings import HORIZONS, Horizons
+from partcast.sources.folders import Folder
 from partcast.sources.result_table import Partitioning, ResultTable
+from partcast.sources.runs import current_run, new_run
 
 
 def forecast_in_chunks(
@@ -24,8 +28,10 @@ def forecast_in_chunks(
 
     The first start stores the daily history in ``n_chunks`` chunks of parts, so that later starts
     see the same input and never read the movements again. A chunk counts as finished only once
-    all its forecasts are stored. ``stop_after`` limits the chunks that one start works on. A
-    forecaster that learns across parts sees only one chunk of them at a time.
+    all its forecasts are stored. ``stop_after`` limits the chunks that one start works on.
+
+    A forecaster in ``SHARED_MODELS`` is fitted once, on all parts. A start with another history,
+    eligibility, forecaster or set of horizons than the first is refused.
     """
     if n_chunks < 1:
         raise ValueError(f"need at least one chunk, got {n_chunks}")
@@ -33,10 +39,18 @@ def forecast_in_chunks(
     chunking = Partitioning("chunk", F.pmod(F.xxhash64("part_id"), F.lit(n_chunks)))
     inputs = ResultTable(spark, f"{folder}/history", partitioning=chunking)
     results = ResultTable(spark, f"{folder}/forecasts")
-    prepared = f"{window.first} to {window.last}"
-    if inputs.exists() and prepared not in inputs.labels():
-        raise ValueError(f"{folder} belongs to a run with another history than {prepared}")
-    inputs.replace(history.daily(), prepared)
+    Folder(spark, folder).claim(
+        {
+            "history": f"{window.first} to {window.last}",
+            "eligibility": f"{history.min_movements} rows of type {history.part_type}",
+            "forecaster": _describe(forecaster),
+            "set of horizons": list(horizons),
+        }
+    )
+    inputs.replace(history.daily(), "prepared")
+    if inputs.partitions():
+        everything = Demand.from_daily(inputs.read(), window)
+        forecaster = _fitted_once(forecaster, everything, horizons, f"{folder}/model")
 
     # An empty catalogue still gets one chunk, so that the result table exists.
     chunks = inputs.partitions() or ["0"]
@@ -45,3 +59,27 @@ def forecast_in_chunks(
         forecast = forecaster(Demand.from_daily(inputs.read([chunk]), window), horizons)
         results.append(forecast.select("part_id", *checked_forecasts(horizons)), chunk)
     return results.read()
+
+
+def _fitted_once(
+    forecaster: Forecaster, history: Demand, horizons: Horizons, folder: str
+) -> Forecaster:
+    """A forecaster whose answer for a part does not depend on the other parts in its chunk."""
+    function = forecaster.func if isinstance(forecaster, partial) else forecaster
+    if function not in SHARED_MODELS:
+        return forecaster
+    spark = history.rows.sparkSession
+    if (run := current_run(spark, folder)) is None:
+        with new_run(spark, folder) as run:
+            forecaster(history, horizons, model_path=run.folder)
+    return partial(SHARED_MODELS[function], model_path=run.folder)
+
+
+def _describe(value: object) -> str:
+    """A function with its bound arguments, in words that are the same in every process."""
+    if isinstance(value, partial):
+        named = [f"{name}={_describe(given)}" for name, given in sorted(value.keywords.items())]
+        return f"{_describe(value.func)}({', '.join([*map(_describe, value.args), *named])})"
+    if hasattr(value, "__qualname__"):
+        return f"{value.__module__}.{value.__qualname__}"
+    return _describe(type(value)) if type(value).__repr__ is object.__repr__ else repr(value)

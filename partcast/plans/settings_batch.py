@@ -7,11 +7,13 @@ from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.errors import PythonException, SparkRuntimeException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from partcast.forecasters import Forecaster
 from partcast.forecasters.simple import repeat_last
+from partcast.functions.horizons import horizon_names
 from partcast.functions.literals import array_literal
 from partcast.operators import scoring
 from partcast.operators.baseline import stored_predictions
@@ -32,8 +34,9 @@ _RUN_PART = ["run_id", "part_id"]
 _RESULTS = ("cohort", "comparison", "verdict")
 _VERDICT = (
     "run_id bigint, n_eligible bigint, n_cohort bigint, n_pinned bigint, "
-    "r2_baseline double, r2_challenger double, winner string"
+    "r2_baseline double, r2_challenger double, winner string, failure string"
 )
+_FAILURE_CHARS = 2_000
 
 
 def is_usable() -> Column:
@@ -57,6 +60,8 @@ def run_backtests(
     """Run each usable row of ``settings`` and report on all; an unusable one is not ``valid``.
 
     The tables ``cohort``, ``comparison`` and ``verdict`` under ``output`` get a folder per run.
+    Where the forecaster fails on a run's dates, the run has its ``failure`` in place of a winner,
+    and the other runs go on.
     """
     spark = movements.sparkSession
     movements = schemas.conform(movements, schemas.MOVEMENTS)
@@ -95,17 +100,26 @@ def _run_wave(
     forecaster: Forecaster,
     seed: int,
 ) -> dict[str, DataFrame]:
+    failures: dict[Timeline, str] = {}
+
     def actuals_for(timeline: Timeline) -> DataFrame:
         return horizon_actuals(Demand.from_daily(days, timeline.holdout))
 
     def forecast_for(timeline: Timeline) -> DataFrame:
-        return forecaster(Demand.from_daily(days, timeline.history), timeline.horizons)
+        horizons = timeline.horizons
+        try:
+            forecast = forecaster(Demand.from_daily(days, timeline.history), horizons)
+            return materialize(forecast.select("part_id", *scoring.checked_forecasts(horizons)))
+        except (ValueError, ArithmeticError, PythonException, SparkRuntimeException) as error:
+            failures[timeline] = f"{type(error).__name__}: {str(error).strip()[-_FAILURE_CHARS:]}"
+            no_totals = dict.fromkeys(horizon_names("forecast", horizons), F.lit(0.0))
+            return days.select("part_id").withColumns(no_totals).limit(0)
 
     eligible, actuals, forecast = run_together(
         days.sparkSession,
         lambda: materialize(_draw_cohorts(runs, days, pins, seed)),
-        lambda: materialize(_per_timeline(runs, actuals_for)),
-        lambda: materialize(_per_timeline(runs, forecast_for)),
+        lambda: materialize(_per_timeline(days.sparkSession, runs, actuals_for)),
+        lambda: _per_timeline(days.sparkSession, runs, forecast_for),
     )
     cohort = eligible.where("drawn").drop("drawn")
     actuals = actuals.join(cohort, _RUN_PART, "left_semi")
@@ -118,13 +132,15 @@ def _run_wave(
         F.count_if("drawn").alias("n_cohort"),
         F.count_if(F.col("drawn") & F.col("pinned")).alias("n_pinned"),
     )
+    outcomes = [(run.run_id, failures.get(_timeline(run))) for run in runs]
     verdict = (
-        small_frame(days.sparkSession, [(run.run_id,) for run in runs], "run_id bigint")
+        small_frame(days.sparkSession, outcomes, "run_id bigint, reason string")
         .join(tallies, "run_id", "left")
         .fillna(0)
         .join(scoring.verdict(errors, keys=["run_id"]), "run_id", "left")
-        .withColumn("winner", scoring.winner())
-        .drop("n_baseline", "n_challenger")
+        .withColumn("winner", F.when(F.isnull("reason"), scoring.winner()))
+        .withColumn("failure", F.col("reason"))
+        .drop("n_baseline", "n_challenger", "reason")
     )
     comparison = scoring.comparison_table(actuals, baseline, forecast, keys=["run_id"])
     return {"cohort": cohort, "comparison": comparison, "verdict": verdict}
@@ -154,13 +170,21 @@ def _draw_cohorts(runs: Sequence[Row], days: DataFrame, pins: DataFrame, seed: i
     )
 
 
-def _per_timeline(runs: Sequence[Row], compute: Callable[[Timeline], DataFrame]) -> DataFrame:
+def _per_timeline(
+    spark: SparkSession, runs: Sequence[Row], compute: Callable[[Timeline], DataFrame]
+) -> DataFrame:
     """Compute a table once for each different timeline, and list it under each of its runs."""
     run_ids = defaultdict(list)
     for run in runs:
-        run_ids[Timeline(run.date_min, run.date_end, run.date_pred)].append(run.run_id)
-    tables = [
-        compute(timeline).withColumn("run_id", F.explode(array_literal(ids, "long")))
-        for timeline, ids in run_ids.items()
-    ]
-    return reduce(DataFrame.unionByName, tables)
+        run_ids[_timeline(run)].append(run.run_id)
+
+    def listed(timeline: Timeline) -> DataFrame:
+        ids = array_literal(run_ids[timeline], "long")
+        return compute(timeline).withColumn("run_id", F.explode(ids))
+
+    actions = [partial(listed, timeline) for timeline in run_ids]
+    return reduce(DataFrame.unionByName, run_together(spark, *actions))
+
+
+def _timeline(run: Row) -> Timeline:
+    return Timeline(run.date_min, run.date_end, run.date_pred)

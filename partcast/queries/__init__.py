@@ -1,7 +1,8 @@
 """Ready-made queries with the standard settings, each a function of a session and a data folder.
 
-Queries that write keep their tables in a new folder under ``spark.checkpoint.dir``. Where plain SQL
-can state a query's result, ``sql/<query>.sql`` does so for DuckDB, and the tests compare the two.
+``options.query_options`` changes their timeline and eligibility, and names the folder for what they
+write, which is otherwise a new one under ``spark.checkpoint.dir``. Where plain SQL can state a
+query's result, ``sql/<query>.sql`` does so for DuckDB, and the tests compare the two.
 """
 
 from __future__ import annotations

@@ -9,19 +9,19 @@ from partcast.analysis.clusters import shape_clusters
 from partcast.analysis.month_factors import month_factors
 from partcast.analysis.neighbours import similar_parts
 from partcast.forecasters.autoregression import autocorrelation
-from partcast.operators.cohort import eligible_parts, stratified_sample
+from partcast.operators.cohort import stratified_sample
 from partcast.operators.consumption import daily_consumption
 from partcast.operators.series import period_totals, trailing_totals
 from partcast.queries.inputs import Inputs
-from partcast.session import scratch_folder
-from partcast.settings import TIMELINE
+from partcast.queries.options import chosen, output_folder
 from partcast.sources.result_table import save
 from partcast.sources.schemas import LOADED_MOVEMENTS
 
 
 def movement_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, negative and repeated values in the movement export, per month."""
-    return audits.audit_movements(Inputs(spark, data_dir).movements())
+    movements = Inputs(spark, data_dir).movements()
+    return audits.audit_movements(movements, chosen().eligibility.part_type)
 
 
 def stored_forecast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,13 +34,19 @@ def part_coverage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each known part reaches the comparison, or where it drops out."""
     inputs = Inputs(spark, data_dir)
     return audits.coverage_funnel(
-        inputs.movements(), inputs.baseline(), inputs.challenger_forecasts(), inputs.pin_list()
+        inputs.movements(),
+        inputs.baseline(),
+        inputs.challenger_forecasts(),
+        inputs.pin_list(),
+        chosen().timeline,
+        chosen().eligibility,
     )
 
 
 def late_booking_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each part's history was not yet known at the cutoff."""
-    return audits.late_booking_impact(Inputs(spark, data_dir).movements(LOADED_MOVEMENTS))
+    movements = Inputs(spark, data_dir).movements(LOADED_MOVEMENTS)
+    return audits.late_booking_impact(movements, chosen().timeline.history, chosen().eligibility)
 
 
 def consumption_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +82,7 @@ def idle_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def works_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history days on which far fewer parts moved than is usual for the weekday."""
     daily = daily_consumption(Inputs(spark, data_dir).movements())
-    return holidays.works_holidays(daily, TIMELINE.history)
+    return holidays.works_holidays(daily, chosen().timeline.history)
 
 
 def level_shift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +103,7 @@ def pooled_month_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the parts into eight groups by monthly shape; the groups are written to a table."""
     clustering = shape_clusters(Inputs(spark, data_dir).history())
-    save(clustering.groups, scratch_folder(spark, "shape-groups"))
+    save(clustering.groups, output_folder(spark, "shape-groups"))
     return clustering.parts
 
 
@@ -118,4 +124,4 @@ def approx_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_cohort_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select a repeatable tenth of the eligible parts from each band of activity."""
-    return stratified_sample(eligible_parts(Inputs(spark, data_dir).movements()))
+    return stratified_sample(Inputs(spark, data_dir).eligible_parts())

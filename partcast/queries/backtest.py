@@ -12,16 +12,16 @@ from partcast.operators.joins import restrict_to
 from partcast.plans.backtest import Backtest, run_backtest, set_aside_incomplete
 from partcast.plans.settings_batch import run_backtests
 from partcast.queries.inputs import Inputs
-from partcast.session import materialize, scratch_folder
-from partcast.settings import COHORT_SIZE, HORIZONS, TIMELINE
+from partcast.queries.options import chosen, output_folder
+from partcast.session import materialize
+from partcast.settings import COHORT_SIZE, HORIZONS
 from partcast.sources.csv_export import export_history, read_history
 
 
 def select_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the eligible parts; those drawn into the cohort, pins first, have a pick order."""
     inputs = Inputs(spark, data_dir)
-    eligible = cohort.eligible_parts(inputs.movements())
-    parts = materialize(cohort.flag_pinned(eligible, inputs.pin_list()))
+    parts = materialize(cohort.flag_pinned(inputs.eligible_parts(), inputs.pin_list()))
     return parts.join(cohort.draw_cohort(parts).select("part_id", "pick_order"), "part_id", "left")
 
 
@@ -43,7 +43,7 @@ def horizon_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored forecast of an eligible part, unchanged."""
     inputs = Inputs(spark, data_dir)
-    return restrict_to(inputs.baseline(), cohort.eligible_parts(inputs.movements()))
+    return restrict_to(inputs.baseline(), inputs.eligible_parts())
 
 
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +53,8 @@ def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the gap-free history for spreadsheets, and return the lines as read back."""
-    folder = scratch_folder(spark, "history")
-    export_history(fill_gaps(spark, data_dir), folder, split_by_days=TIMELINE.history)
+    folder = output_folder(spark, "history")
+    export_history(Inputs(spark, data_dir).history(), folder)
     return read_history(spark, folder)
 
 
@@ -97,24 +97,18 @@ def pick_winner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the repeat of the last 90 days on all eligible parts; return the comparison."""
-    return _whole_catalogue(spark, data_dir).comparison
+    return _backtest(Inputs(spark, data_dir), forecaster=repeat_last).comparison
 
 
 def backtest_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the repeat of the last 90 days on all eligible parts; return the verdict."""
-    return _whole_catalogue(spark, data_dir).verdict
+    return _backtest(Inputs(spark, data_dir), forecaster=repeat_last).verdict
 
 
 def backtest_as_configured(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the random placeholder on a cohort of eleven; each part's row has the verdict."""
     inputs = Inputs(spark, data_dir)
-    result = run_backtest(
-        inputs.movements(),
-        inputs.stored_forecasts(),
-        scratch_folder(spark, "backtest"),
-        cohort_size=COHORT_SIZE,
-        pins=inputs.pin_list(),
-    )
+    result = _backtest(inputs, cohort_size=COHORT_SIZE, pins=inputs.pin_list())
     verdict = result.verdict.select(F.struct("r2_baseline", "r2_challenger", "winner")).scalar()
     totals = horizon_names("actual", HORIZONS) + horizon_names("forecast", HORIZONS)
     return (
@@ -127,18 +121,23 @@ def backtest_as_configured(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_settings_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one backtest per usable row of the settings table, and report on every row."""
-    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "backtests")
-    settings = inputs.run_settings()
-    return run_backtests(inputs.movements(), inputs.stored_forecasts(), settings, folder)
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, "backtests")
+    tables = inputs.movements(), inputs.stored_forecasts(), inputs.run_settings()
+    return run_backtests(*tables, folder, part_type=chosen().eligibility.part_type).drop("failure")
 
 
-def _whole_catalogue(spark: SparkSession, data_dir: str) -> Backtest:
-    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "backtest")
-    stored = inputs.stored_forecasts()
-    return run_backtest(inputs.movements(), stored, folder, forecaster=repeat_last)
+def _backtest(inputs: Inputs, **settings) -> Backtest:
+    return run_backtest(
+        inputs.movements(),
+        inputs.stored_forecasts(),
+        output_folder(inputs.spark, "backtest"),
+        timeline=chosen().timeline,
+        eligibility=chosen().eligibility,
+        **settings,
+    )
 
 
 def _audited_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    set_aside_incomplete(inputs.baseline(), scratch_folder(spark, "scoring"))
+    set_aside_incomplete(inputs.baseline(), output_folder(spark, "scoring"))
     return inputs.errors()

@@ -16,8 +16,8 @@ from partcast.forecasters.selection import best_rule
 from partcast.forecasters.state_space import auto_state_space
 from partcast.plans.resumable import forecast_in_chunks
 from partcast.queries.inputs import Inputs
-from partcast.session import scratch_folder
-from partcast.settings import TIMELINE
+from partcast.queries.options import chosen, output_folder
+from partcast.sources.runs import new_run
 
 
 def random_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def custom_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast by the history's mean in two sittings; the second finishes what the first left."""
-    history, folder = Inputs(spark, data_dir).history(), scratch_folder(spark, "forecast")
+    history, folder = Inputs(spark, data_dir).history(), output_folder(spark, "forecast")
     forecast_in_chunks(history, simple.history_mean, folder, stop_after=2)
     return forecast_in_chunks(history, simple.history_mean, folder)
 
@@ -104,7 +104,8 @@ def best_model_per_part(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_quantile_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """A low, middle and high total per horizon from each part's past, and whether it held."""
-    return quantile_ranges(Inputs(spark, data_dir).demand(TIMELINE.span))
+    timeline = chosen().timeline
+    return quantile_ranges(Inputs(spark, data_dir).demand(timeline.span), timeline)
 
 
 def forecast_conformal_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,20 +116,21 @@ def forecast_conformal_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_pooled_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast by one linear rule for all parts, whose coefficients are written to a table."""
-    path = scratch_folder(spark, "coefficients")
-    return pooled_regression(Inputs(spark, data_dir).history(), coefficients_path=path)
+    path = output_folder(spark, "coefficients")
+    return pooled_regression(Inputs(spark, data_dir).history(), model_path=path)
 
 
 def forecast_global_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train one random forest on all parts, save it, and forecast from the saved copy."""
-    path = scratch_folder(spark, "forest")
-    return global_model(Inputs(spark, data_dir).history(), model_path=path)
+    with new_run(spark, output_folder(spark, "forest")) as run:
+        return global_model(Inputs(spark, data_dir).history(), model_path=run.folder)
 
 
 def demand_occurrence_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each part, eligible or not, is needed in the next thirty days."""
-    path = scratch_folder(spark, "occurrence")
-    return demand_chances(Inputs(spark, data_dir).movements(), model_path=path)
+    movements = Inputs(spark, data_dir).movements()
+    with new_run(spark, output_folder(spark, "occurrence")) as run:
+        return demand_chances(movements, chosen().timeline.history, model_path=run.folder)
 
 
 def forecast_median_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:

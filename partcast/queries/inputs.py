@@ -1,15 +1,17 @@
-"""What most queries start from, under the standard timeline and eligibility."""
+"""What most queries start from, under the chosen timeline and eligibility."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from partcast.operators.baseline import stored_predictions
+from partcast.operators.cohort import eligible_parts
 from partcast.operators.consumption import Demand
 from partcast.operators.scoring import contest_entries, part_errors
 from partcast.operators.series import horizon_actuals
+from partcast.queries.options import chosen
 from partcast.session import scratch_folder
-from partcast.settings import TIMELINE, DayRange
+from partcast.settings import DayRange
 from partcast.sources.result_table import save
 from partcast.sources.tables import Tables
 
@@ -17,23 +19,28 @@ from partcast.sources.tables import Tables
 class Inputs(Tables):
     """The tables of a data folder, and the first things that are derived from them."""
 
+    def eligible_parts(self) -> DataFrame:
+        """The parts with enough qualifying rows, each with its ``n_movements``."""
+        return eligible_parts(self.movements(), chosen().eligibility)
+
     def demand(self, window: DayRange) -> Demand:
         """The demand for all eligible parts in a window."""
-        return Demand.from_movements(self.movements(), window)
+        return Demand.from_movements(self.movements(), window, chosen().eligibility)
 
     def history(self) -> Demand:
         """The demand for all eligible parts up to the cutoff."""
-        return self.demand(TIMELINE.history)
+        return self.demand(chosen().timeline.history)
 
     def holdout(self) -> Demand:
         """The demand for all eligible parts after the cutoff."""
-        return self.demand(TIMELINE.holdout)
+        return self.demand(chosen().timeline.holdout)
 
     def history_and_holdout(self) -> tuple[Demand, Demand]:
         """Both from one scan of the movements, stored so that they are cheap to read again."""
-        daily = save(self.demand(TIMELINE.span).daily(), scratch_folder(self.spark, "daily"))
-        history = Demand.from_daily(daily, TIMELINE.history)
-        return history, Demand.from_daily(daily, TIMELINE.holdout)
+        timeline = chosen().timeline
+        daily = save(self.demand(timeline.span).daily(), scratch_folder(self.spark, "daily"))
+        history = Demand.from_daily(daily, timeline.history)
+        return history, Demand.from_daily(daily, timeline.holdout)
 
     def actuals(self) -> DataFrame:
         """What the eligible parts with holdout rows really consumed."""

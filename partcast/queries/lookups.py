@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from partcast.queries.options import chosen
 from partcast.scripts import listed_ids, run_script
-from partcast.settings import MIN_MOVEMENTS, PART_TYPE, SEED, TIMELINE, DayRange
+from partcast.settings import SEED, DayRange
 from partcast.sources.tables import Tables
 
 TRIAL_SIZE = 5
@@ -18,8 +19,8 @@ def sql_select_parts(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         "trial_parts",
         movements=tables.movements(),
-        part_type=PART_TYPE,
-        more_than=MIN_MOVEMENTS,
+        part_type=chosen().eligibility.part_type,
+        more_than=chosen().eligibility.min_movements,
         pins=listed_ids(tables.pin_list()),
         size=TRIAL_SIZE,
         seed=SEED,
@@ -28,17 +29,17 @@ def sql_select_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_part_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the daily history and holdout of the named parts."""
-    return _consumption(Tables(spark, data_dir), TIMELINE.span)
+    return _consumption(Tables(spark, data_dir), chosen().timeline.span)
 
 
 def sql_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the daily history of the named parts."""
-    return _consumption(Tables(spark, data_dir), TIMELINE.history).drop("period_name")
+    return _consumption(Tables(spark, data_dir), chosen().timeline.history).drop("period_name")
 
 
 def sql_daily_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the daily holdout of the named parts."""
-    return _consumption(Tables(spark, data_dir), TIMELINE.holdout).drop("period_name")
+    return _consumption(Tables(spark, data_dir), chosen().timeline.holdout).drop("period_name")
 
 
 def sql_part_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,5 +61,5 @@ def _consumption(tables: Tables, window: DayRange) -> DataFrame:
         part_ids=listed_ids(tables.pin_list()),
         first_day=window.first,
         last_day=window.last,
-        cutoff=TIMELINE.cutoff,
+        cutoff=chosen().timeline.cutoff,
     )

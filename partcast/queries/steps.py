@@ -26,8 +26,9 @@ from partcast.operators.scoring import part_errors, score_models
 from partcast.operators.series import calendar_days, calendar_grid, fill_gaps, horizon_actuals
 from partcast.operators.submissions import path_fault
 from partcast.queries.inputs import Inputs
+from partcast.queries.options import chosen
 from partcast.session import one_row
-from partcast.settings import HORIZONS, SEED, TIMELINE
+from partcast.settings import COHORT_SIZE, HORIZONS, SEED
 from partcast.sources.schemas import LOADED_MOVEMENTS
 
 
@@ -48,7 +49,7 @@ def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_part_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movement rows of the kind of part to forecast."""
-    return scan_movements(spark, data_dir).where(cohort.has_type())
+    return scan_movements(spark, data_dir).where(cohort.has_type(chosen().eligibility.part_type))
 
 
 def filter_valid_movements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,18 +59,18 @@ def filter_valid_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_history_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movement rows dated in the history."""
-    return scan_movements(spark, data_dir).where(TIMELINE.history.contains())
+    return scan_movements(spark, data_dir).where(chosen().timeline.history.contains())
 
 
 def filter_holdout_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movement rows dated in the holdout."""
-    return scan_movements(spark, data_dir).where(TIMELINE.holdout.contains())
+    return scan_movements(spark, data_dir).where(chosen().timeline.holdout.contains())
 
 
 def filter_part(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the movement rows of the parts on the pin list."""
     inputs = Inputs(spark, data_dir)
-    return restrict_to(inputs.movements(), inputs.pin_list())
+    return cohort.cohort_movements(inputs.movements(), inputs.pin_list().dropna())
 
 
 def distinct_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,42 +80,44 @@ def distinct_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each part's number of rows that count towards eligibility."""
-    return cohort.count_movements(scan_movements(spark, data_dir))
+    return cohort.count_movements(scan_movements(spark, data_dir), chosen().eligibility.part_type)
 
 
 def having_min_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parts whose count reaches the threshold."""
-    return cohort.eligible_parts(scan_movements(spark, data_dir))
+    return Inputs(spark, data_dir).eligible_parts()
 
 
 def case_pinned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each eligible part's priority in the draw: 0 if pinned, else 1."""
     inputs = Inputs(spark, data_dir)
-    flagged = cohort.flag_pinned(cohort.eligible_parts(inputs.movements()), inputs.pin_list())
+    flagged = cohort.flag_pinned(inputs.eligible_parts(), inputs.pin_list())
     return flagged.select("part_id", cohort.pin_priority().alias("priority"))
 
 
 def sort_random(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eligible parts numbered in seeded random order."""
-    return cohort.select_parts(scan_movements(spark, data_dir), size=None).drop("pinned")
+    movements = scan_movements(spark, data_dir)
+    return cohort.select_parts(movements, None, None, chosen().eligibility).drop("pinned")
 
 
 def sort_pinned_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eligible parts numbered in the order of the draw, pinned ones first."""
     inputs = Inputs(spark, data_dir)
-    return cohort.select_parts(inputs.movements(), inputs.pin_list(), size=None)
+    return cohort.select_parts(inputs.movements(), inputs.pin_list(), None, chosen().eligibility)
 
 
 def top_n_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort: the first eleven parts of the draw."""
     inputs = Inputs(spark, data_dir)
-    return cohort.select_parts(inputs.movements(), inputs.pin_list())
+    movements, pins = inputs.movements(), inputs.pin_list()
+    return cohort.select_parts(movements, pins, COHORT_SIZE, chosen().eligibility)
 
 
 def semi_join_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """All movement rows of the eligible parts."""
     movements = scan_movements(spark, data_dir)
-    return restrict_to(movements, cohort.eligible_parts(movements))
+    return restrict_to(movements, cohort.eligible_parts(movements, chosen().eligibility))
 
 
 def avg_per_movement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +153,7 @@ def date_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day of the history with its number of movement rows, which shows gaps in the export."""
-    calendar = one_row(spark).select(calendar_days(TIMELINE.history))
+    calendar = one_row(spark).select(calendar_days(chosen().timeline.history))
     rows = filter_history_window(spark, data_dir)
     counts = rows.groupBy("process_date").agg(F.count("*").alias("n_rows"))
     return calendar.join(counts, "process_date", "left").fillna(0)
@@ -168,7 +171,7 @@ def history_on_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regular_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each part's gap-free values in date order, exactly as a user's forecaster receives them."""
-    return series_paths(Inputs(spark, data_dir).history(), list, TIMELINE.history.n_days)
+    return series_paths(Inputs(spark, data_dir).history(), list, chosen().timeline.history.n_days)
 
 
 def random_int(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,13 +197,14 @@ def date_add_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each of the challenger's totals with the last day that it covers."""
     forecast = Inputs(spark, data_dir).challenger_forecasts()
     totals = forecast.select("part_id", unpivot_horizons(HORIZONS, "forecast"))
-    return totals.withColumn("last_date", TIMELINE.holdout.date_of(F.col("horizon_days")))
+    return totals.withColumn("last_date", chosen().timeline.holdout.date_of(F.col("horizon_days")))
 
 
 def conditional_horizon_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The horizon actuals of every part with holdout rows, eligible or not."""
     movements = scan_movements(spark, data_dir)
-    return horizon_actuals(Demand.from_movements(movements, TIMELINE.holdout, eligibility=None))
+    holdout = Demand.from_movements(movements, chosen().timeline.holdout, eligibility=None)
+    return horizon_actuals(holdout)
 
 
 def union_results(spark: SparkSession, data_dir: str) -> DataFrame:

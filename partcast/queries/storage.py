@@ -11,8 +11,8 @@ from partcast.operators.submissions import with_totals
 from partcast.plans.daily_table import DailyTable
 from partcast.plans.forecast_store import archive_forecasts, publish_forecasts
 from partcast.plans.movement_store import MovementStore
-from partcast.session import scratch_folder
-from partcast.settings import HORIZONS, TIMELINE
+from partcast.queries.options import chosen, output_folder
+from partcast.settings import HORIZONS
 from partcast.sources import schemas
 from partcast.sources.result_table import save
 from partcast.sources.tables import Tables
@@ -21,23 +21,23 @@ from partcast.sources.tables import Tables
 def movement_usage_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per movement, flagging those whose repeated rows disagree."""
     usage = movement_usage(Tables(spark, data_dir).movements())
-    return save(usage, scratch_folder(spark, "movement-usage"))
+    return save(usage, output_folder(spark, "movement-usage"))
 
 
 def movement_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the movements known at the cutoff by month, then reload the months with later rows."""
     export = Tables(spark, data_dir).movements(schemas.MOVEMENT_EXPORT)
-    store = MovementStore(spark, scratch_folder(spark, "movement-store"))
-    store.load(export, before=TIMELINE.holdout.first)
-    store.reload(export, since=TIMELINE.holdout.first)
+    store = MovementStore(spark, output_folder(spark, "movement-store"))
+    store.load(export, before=chosen().timeline.holdout.first)
+    store.reload(export, since=chosen().timeline.holdout.first)
     return store.report()
 
 
 def daily_consumption_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily table as known at the cutoff, then merge each later month of arrivals."""
     movements = Tables(spark, data_dir).movements(schemas.LOADED_MOVEMENTS)
-    table = DailyTable(spark, scratch_folder(spark, "daily-consumption"))
-    table.merge_by_arrival(movements, first_build_before=TIMELINE.holdout.first)
+    table = DailyTable(spark, output_folder(spark, "daily-consumption"))
+    table.merge_by_arrival(movements, first_build_before=chosen().timeline.holdout.first)
     return table.read().select(*DAY_KEY, "consumption", "row_state")
 
 
@@ -46,7 +46,7 @@ def path_horizon_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = Tables(spark, data_dir).forecast_paths()
     checked, usable = with_totals(paths), F.col("fault").isNull()
     unusable = checked.where(~usable).select(*paths.columns, "fault")
-    save(unusable, scratch_folder(spark, "unusable-paths"))
+    save(unusable, output_folder(spark, "unusable-paths"))
     return checked.select(
         "submission_id",
         "model_name",
@@ -59,7 +59,7 @@ def path_horizon_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_publish_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the challenger's totals into a copy of the stored forecasts."""
-    tables, path = Tables(spark, data_dir), scratch_folder(spark, "published")
+    tables, path = Tables(spark, data_dir), output_folder(spark, "published")
     return publish_forecasts(tables.stored_forecasts(), tables.challenger_forecasts(), path)
 
 
@@ -70,6 +70,6 @@ def forecast_archive_union(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.stored_forecasts(),
         tables.challenger_forecasts(),
         tables.forecast_paths(),
-        scratch_folder(spark, "archive"),
-        edition=TIMELINE.cutoff.isoformat(),
+        output_folder(spark, "archive"),
+        edition=chosen().timeline.cutoff.isoformat(),
     )

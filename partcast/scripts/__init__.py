@@ -1,10 +1,12 @@
 """Look-ups as plain Spark SQL with named parameters, for people who would rather not use Python.
 
 Each ``.sql`` file here works on its own in ``spark.sql(text, args)`` or ``EXECUTE IMMEDIATE``.
+There the range of the listed ids prunes the scan; through ``run_script`` each single id does.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from importlib import resources
 
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 # Lists of ids are typed by hand; a longer one belongs in a table and a join.
 MAX_LISTED_IDS = 10_000
 
+_IS_LISTED = re.compile(r"array_contains\(CAST\(:part_ids AS ARRAY<STRING>\), (\w+)\)")
+
 
 def script_text(name: str) -> str:
     """The SQL text of a script."""
@@ -21,13 +25,16 @@ def script_text(name: str) -> str:
 
 def run_script(spark: SparkSession, name: str, **parameters) -> DataFrame:
     """Run a script. A table parameter is a table's name or a DataFrame."""
-    views = {}
+    text, views = script_text(name), {}
+    # Spark hands an IN list to the source, but not a search in an array.
+    if ids := {f"part_id_{n}": value for n, value in enumerate(parameters.get("part_ids", ()))}:
+        text = _IS_LISTED.sub(rf"\1 IN ({', '.join(f':{marker}' for marker in ids)})", text)
     try:
         for parameter, value in parameters.items():
             if isinstance(value, DataFrame):
                 views[parameter] = f"{parameter}_{uuid.uuid4().hex}"
                 value.createTempView(views[parameter])
-        return spark.sql(script_text(name), args=parameters | views)
+        return spark.sql(text, args=parameters | ids | views)
     finally:
         for view in views.values():
             spark.catalog.dropTempView(view)

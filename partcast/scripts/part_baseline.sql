@@ -7,4 +7,5 @@ SELECT
     prediction_2_value AS forecast_60d,
     prediction_3_value AS forecast_90d
 FROM IDENTIFIER(:stored_forecasts)
-WHERE array_contains(CAST(:part_ids AS ARRAY<STRING>), group_by_value)
+WHERE group_by_value BETWEEN array_min(:part_ids) AND array_max(:part_ids)
+    AND array_contains(CAST(:part_ids AS ARRAY<STRING>), group_by_value)

@@ -12,7 +12,8 @@ FROM (
     SELECT part_id, process_date, avg(usage_qty) AS usage_qty
     FROM IDENTIFIER(:movements)
     WHERE process_date BETWEEN :first_day AND :last_day
-        AND part_id IN (SELECT explode(CAST(:part_ids AS ARRAY<STRING>)))
+        AND part_id BETWEEN array_min(:part_ids) AND array_max(:part_ids)
+        AND array_contains(CAST(:part_ids AS ARRAY<STRING>), part_id)
     GROUP BY part_id, process_date, movement_id
 )
 GROUP BY part_id, process_date

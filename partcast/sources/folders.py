@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import json
+import re
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = "_settings.json"
+
+
+def literal_path(path: str) -> str:
+    """Escape a path for Spark, which reads it as a pattern though it writes to it literally."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
 
 class Folder:
-    """A thin handle on Hadoop's file system API, for bookkeeping files and never for data."""
+    """A thin handle on Hadoop's file system API, for bookkeeping; it never reads data."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -16,9 +26,17 @@ class Folder:
         self._root = self._path_class(path)
         self._files = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def exists(self, child: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._files.exists(self._path(child))
+
+    def size(self, child: str) -> int:
+        """The bytes in a child folder."""
+        return self._files.getContentSummary(self._path(child)).getLength()
+
     def names(self, child: str) -> list[str]:
         """The sorted names inside a child folder, without hidden ones; none if it is missing."""
-        if not self._files.exists(self._path(child)):
+        if not self.exists(child):
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(child)))
         return sorted(name for name in names if not name.startswith((".", "_")))
@@ -33,15 +51,32 @@ class Folder:
 
     def create_text(self, child: str, text: str) -> None:
         """Make a new file appear with its whole content; raise if the name is taken."""
-        draft = self._path(f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        target = self._path(child)
+        self.move(draft, child)
+
+    def claim(self, settings: Mapping[str, object]) -> None:
+        """Note the settings of the job that fills this folder, and refuse a job with other ones."""
+        given = {name: str(value) for name, value in settings.items()}
+        if not self.exists(_SETTINGS):
+            self.create_text(_SETTINGS, json.dumps(given))
+        noted = json.loads(self.read_text(_SETTINGS))
+        for name, value in given.items():
+            if noted.get(name) != value:
+                raise ValueError(
+                    f"{self.path} belongs to a run with another {name}: "
+                    f"{noted.get(name)}, not {value}"
+                )
+
+    def move(self, child: str, new_name: str) -> None:
+        """Rename a child; raise if the new name is taken."""
+        target = self._path(new_name)
         self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self._files.exists(target) or not self._files.rename(self._path(child), target):
             raise FileExistsError(target.toString())
 
     def remove(self, child: str) -> None:

@@ -8,7 +8,6 @@ change may read the table that it replaces, and a half-written sub-folder is nev
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
@@ -17,11 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from partcast.sources.folders import Folder
+from partcast.sources.folders import Folder, literal_path
 
 _VERSIONS = "_versions"
 _WHOLE = "all"
 _LANES = 4
+_OF_STREAM = " of stream "
+
+# A tidy table forgets the labels of all but so many of its latest changes.
+LABELS_KEPT = 256
 
 # The sub-folders of each partition; a table without partitions has one entry.
 Layout = dict[str, list[str]]
@@ -39,6 +42,11 @@ def by_month(day: str = "process_date") -> Partitioning:
     return Partitioning("month", F.coalesce(F.trunc(day, "month").cast("string"), F.lit("undated")))
 
 
+def batch_label(stream_id: str, number: int) -> str:
+    """The label of a stream's batch. A table that has one refuses the batches of other streams."""
+    return f"batch {number}{_OF_STREAM}{stream_id}"
+
+
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the content of the table at ``path``, and read them back from there."""
     return ResultTable(rows.sparkSession, path).replace(rows).read()
@@ -59,8 +67,8 @@ class ResultTable:
 
     A change that carries a ``label`` is applied at most once, which makes reruns and replayed
     stream batches harmless. With a ``partitioning``, single partitions can be read and replaced.
-    With ``tidy``, what this object wrote itself is removed once it is two versions out of date;
-    files of other runs are always left alone.
+    With ``tidy``, only the latest labels are kept, and what this object wrote itself is removed
+    once it is two versions out of date; files of other runs are always left alone.
     """
 
     def __init__(
@@ -85,7 +93,11 @@ class ResultTable:
 
     def exists(self) -> bool:
         """Whether any change has been completed."""
-        return self._current().number > 0
+        return self.n_changes() > 0
+
+    def n_changes(self) -> int:
+        """The number of completed changes."""
+        return self._current().number
 
     def labels(self) -> list[str]:
         """The labels of the completed changes, oldest first."""
@@ -120,9 +132,12 @@ class ResultTable:
         """Make ``rows`` the whole content."""
         return self._change(rows, label, lambda old, new: new)
 
-    def replace_partitions(self, rows: DataFrame, label: str | None = None) -> ResultTable:
-        """Replace the partitions that occur in ``rows``; the files of the others stay untouched."""
-        return self._change(rows, label, lambda old, new: old | new)
+    def replace_partitions(
+        self, rows: DataFrame, label: str | None = None, also_emptied: Collection[str] = ()
+    ) -> ResultTable:
+        """Replace the partitions that occur in ``rows`` or are named; others stay untouched."""
+        emptied = {value: [] for value in also_emptied}
+        return self._change(rows, label, lambda old, new: old | emptied | new)
 
     def append(self, rows: DataFrame, label: str | None = None) -> ResultTable:
         """Add ``rows`` to the content."""
@@ -139,11 +154,28 @@ class ResultTable:
             rows = rows.unionByName(kept)
         return self.replace(rows, label)
 
-    def compact(self, max_folders: int = 16) -> ResultTable:
-        """Rewrite the partitions that many appends have scattered over too many folders."""
-        layout = self._current().layout
-        scattered = [value for value, folders in layout.items() if len(folders) > max_folders]
-        return self.replace_partitions(self.read(scattered)) if scattered else self
+    def compact(
+        self, max_folders: int = 16, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> ResultTable:
+        """Rewrite the newest folders of each partition that has too many, passing on ``combine``.
+
+        An older folder joins in only once the newer ones outweigh it, so small appends do not
+        make a large table move.
+        """
+        version, newest = self._current(), {}
+        for value, folders in version.layout.items():
+            if len(folders) > max_folders:
+                sizes, start = [self._folder.size(name) for name in folders], max_folders * 3 // 4
+                while start and sizes[start - 1] <= sum(sizes[start:]):
+                    start -= 1
+                newest[value] = folders[start:]
+
+        def exchange(old: Layout, new: Layout) -> Layout:
+            return old | {v: old[v][: -len(gone)] + new.get(v, []) for v, gone in newest.items()}
+
+        if not newest:
+            return self
+        return self._change(combine(self._load(version, newest)), None, exchange)
 
     def _change(
         self, rows: DataFrame, label: str | None, combine: Callable[[Layout, Layout], Layout]
@@ -151,10 +183,18 @@ class ResultTable:
         old = self._current()
         if label in old.labels:
             return self
+        streams = {known.partition(_OF_STREAM)[2] for known in [*old.labels, label or ""]} - {""}
+        if len(streams) > 1:
+            raise ValueError(
+                f"{self.path} was filled under another checkpoint; "
+                "restore that checkpoint, or start afresh in a new folder"
+            )
         number = old.number + 1
         folder = f"v{number:06d}-{uuid.uuid4().hex[:12]}"
         written = self._write(rows, folder)
         labels = old.labels if label is None else old.labels | {label: number}
+        if self._tidy:
+            labels = dict(list(labels.items())[-LABELS_KEPT:])
         layout = combine(old.layout, written)
         new = _Version(number, labels, rows.schema.jsonValue(), written, layout)
         self._folder.create_text(_version_file(number), json.dumps(new._asdict()))
@@ -204,8 +244,7 @@ class ResultTable:
         if not version.number:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         schema = StructType.fromJson(version.schema)
-        # Spark reads a path as a pattern, though it writes to it literally.
-        patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in self._paths(layout)]
+        patterns = [literal_path(path) for path in self._paths(layout)]
         return self.spark.read.load(patterns, self._format, schema, **self._options)
 
     def _paths(self, layout: Layout) -> list[str]:

@@ -9,11 +9,12 @@ from partcast.functions.horizons import unpivot_horizons
 from partcast.functions.literals import date_literal
 from partcast.functions.numeric import TOLERANCE
 from partcast.operators.consumption import DAY_KEY, Demand
-from partcast.operators.joins import restrict_to
 from partcast.operators.scoring import pick_winner
 from partcast.operators.series import horizon_actuals
 from partcast.plans.daily_table import DailyTable
 from partcast.settings import ELIGIBILITY, TIMELINE, Eligibility, Timeline
+from partcast.sources.change_log import ChangeLog, newest_by
+from partcast.sources.folders import Folder
 from partcast.sources.result_table import ResultTable
 from partcast.streaming.jobs import StreamJob
 
@@ -37,10 +38,13 @@ def live_verdict(
     """Score baseline and challenger anew after each batch.
 
     The holdout days of all parts are kept, so a part that becomes eligible late counts in full.
+    Only the parts in a batch are totalled again.
     """
     spark, holdout, horizons = movements.sparkSession, timeline.holdout, timeline.horizons
+    Folder(spark, folder).claim({"timeline": timeline, "eligibility": eligibility})
     days = DailyTable(spark, folder, eligibility.part_type)
-    standing = ResultTable(spark, f"{folder}/verdict")
+    parts = ChangeLog(spark, f"{folder}/actuals", newest_by(["part_id"]))
+    standing = ResultTable(spark, f"{folder}/verdict", tidy=True)
     holdout_date = F.when(holdout.contains(), F.col("process_date"))
     holdout_id = F.when(holdout.contains(), F.col("movement_id"))
     # All other rows only count towards eligibility, so they are booked on one day under one id.
@@ -53,9 +57,12 @@ def live_verdict(
 
     def apply(batch: DataFrame, label: str) -> None:
         days.merge(batch, label)
-        rows = days.read().withColumn("process_date", holdout_date)
-        actuals = horizon_actuals(Demand(rows, holdout, eligibility.min_movements), horizons)
-        standing.replace(pick_winner(actuals, baseline, forecast, horizons), label)
+        rows = days.read(days.touched_by(label, ["part_id"]))
+        demand = Demand(
+            rows.withColumn("process_date", holdout_date), holdout, eligibility.min_movements
+        )
+        parts.update(horizon_actuals(demand, horizons), label)
+        standing.replace(pick_winner(parts.read(), baseline, forecast, horizons), label)
 
     return StreamJob(bookings, folder, apply, standing.read)
 
@@ -87,14 +94,19 @@ def live_overruns(
     Only the parts in a batch are looked at again, so a new ``forecast`` needs a new ``folder``.
     """
     spark = movements.sparkSession
-    days, alerts = DailyTable(spark, folder), ResultTable(spark, f"{folder}/alerts", tidy=True)
+    Folder(spark, folder).claim({"timeline": timeline})
+    days = DailyTable(spark, folder)
+    parts = ChangeLog(spark, f"{folder}/alerts", newest_by(["part_id"]))
 
     def apply(batch: DataFrame, label: str) -> None:
         days.merge(batch, label)
         touched = days.touched_by(label, ["part_id"])
-        current = overruns(restrict_to(days.read(), touched), forecast, timeline)
-        if alerts.exists():
-            current = current.unionByName(alerts.read().join(touched, "part_id", "left_anti"))
-        alerts.replace(current, label)
+        current = overruns(days.read(touched), forecast, timeline)
+        alerts = F.collect_list(F.struct(*current.drop("part_id").columns)).alias("alerts")
+        # A part without an overrun gets null, which withdraws its earlier alerts.
+        parts.update(touched.join(current.groupBy("part_id").agg(alerts), "part_id", "left"), label)
+
+    def read() -> DataFrame:
+        return parts.read().select("part_id", F.inline("alerts"))
 
-    return StreamJob(movements.where(timeline.holdout.contains()), folder, apply, alerts.read)
+    return StreamJob(movements.where(timeline.holdout.contains()), folder, apply, read)

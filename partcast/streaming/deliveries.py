@@ -17,16 +17,16 @@ def ingest_deliveries(spark: SparkSession, inbox: str, folder: str) -> StreamJob
 
     Both name each row's ``source_file``. The result lists the rows of both with their ``status``.
     """
-    accepted = ResultTable(spark, f"{folder}/movements")
-    quarantine = ResultTable(spark, f"{folder}/quarantine")
+    accepted = ResultTable(spark, f"{folder}/movements", tidy=True)
+    quarantine = ResultTable(spark, f"{folder}/quarantine", tidy=True)
     lines = read_feed(spark, inbox, "value string", file_format="text").select(
         "value", F.col("_metadata.file_path").alias("source_file")
     )
 
     def apply(batch: DataFrame, label: str) -> None:
         parsed, ok = materialize(parse_movement_lines(batch)), F.col("status") == "ok"
-        accepted.append(parsed.where(ok).select(*MOVEMENTS.names, "source_file"), label)
-        quarantine.append(parsed.where(~ok).drop(*MOVEMENTS.names), label)
+        accepted.append(parsed.where(ok).select(*MOVEMENTS.names, "source_file"), label).compact()
+        quarantine.append(parsed.where(~ok).drop(*MOVEMENTS.names), label).compact()
 
     def read() -> DataFrame:
         good = accepted.read().select(F.lit("ok").alias("status"), "*")

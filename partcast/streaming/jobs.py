@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from partcast.session import materialize, small_frame
+from partcast.sources.folders import Folder
+from partcast.sources.result_table import batch_label
 
 
 def read_feed(
@@ -18,10 +21,14 @@ def read_feed(
     schema: StructType | str,
     files_per_batch: int | None = None,
     file_format: str = "parquet",
+    remember_days: int = 36_500,
 ) -> DataFrame:
-    """Stream the files that appear in or below ``folder``, oldest first."""
-    # By default Spark would skip a late file whose time stamp is a week behind the newest one.
-    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+    """Stream the files that appear in or below ``folder``, oldest first.
+
+    Spark keeps the name of each file for ``remember_days``, and skips a file whose time stamp lies
+    further behind the newest one. The default loses nothing; lower it for millions of files.
+    """
+    options = {"recursiveFileLookup": True, "maxFileAge": f"{remember_days}d"}
     if files_per_batch:
         options["maxFilesPerTrigger"] = files_per_batch
     return spark.readStream.load(folder, file_format, schema, **options)
@@ -33,6 +40,7 @@ class StreamJob:
 
     Spark's checkpoint in ``folder`` replays an unfinished batch under the same name after a stop,
     and ``apply`` uses that name as the label of its table changes, which are applied only once.
+    The tables refuse a new checkpoint, whose batches would repeat or skip rows.
     """
 
     stream: DataFrame
@@ -64,4 +72,5 @@ class StreamJob:
         # An aggregation stores its state only when its output is computed. That must happen once,
         # whether ``apply`` reads the rows twice or skips them as already applied.
         is_stateful = self.output_mode != "append"
-        self.apply(materialize(rows) if is_stateful else rows, f"batch {number}")
+        stream = json.loads(Folder(rows.sparkSession, self.folder).read_text("checkpoint/metadata"))
+        self.apply(materialize(rows) if is_stateful else rows, batch_label(stream["id"], number))

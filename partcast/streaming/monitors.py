@@ -10,9 +10,14 @@ from partcast.operators.arrivals import arrivals_per_day
 from partcast.operators.cohort import qualifies
 from partcast.operators.submissions import SUBMISSION_KEY, SUBMISSION_ORDER, with_totals
 from partcast.settings import ELIGIBILITY, HORIZONS, Eligibility, Horizons
+from partcast.sources.change_log import ChangeLog, newest_by
+from partcast.sources.folders import Folder
 from partcast.sources.result_table import ResultTable
 from partcast.streaming.jobs import StreamJob
 
+# A hot part's rows are ranked in so many tasks.
+_LANES = 32
+
 
 def live_eligibility(
     movements: DataFrame, folder: str, eligibility: Eligibility = ELIGIBILITY
@@ -21,30 +26,36 @@ def live_eligibility(
 
     Rows may come in any order, so a part's earliest load times are kept, as many as it needs.
     """
-    parts = ResultTable(movements.sparkSession, f"{folder}/parts", tidy=True)
-    needed = eligibility.min_movements
+    spark, needed = movements.sparkSession, eligibility.min_movements
+    Folder(spark, folder).claim({"eligibility": eligibility})
+
+    def combine(evidence: DataFrame) -> DataFrame:
+        load_times = F.sort_array(F.flatten(F.collect_list("earliest")))
+        return evidence.groupBy("part_id").agg(
+            F.sum("n_movements").alias("n_movements"),
+            F.slice(load_times, 1, needed).alias("earliest"),
+        )
+
+    parts = ChangeLog(spark, f"{folder}/parts", combine)
 
     def apply(batch: DataFrame, label: str) -> None:
-        # Spark applies a limit on the row number in every task before it shuffles for this window.
-        place = F.row_number().over(Window.partitionBy("part_id").orderBy("loaded_at"))
+        # Spark applies a small limit on the row number in every task before it shuffles.
+        place = F.row_number().over(Window.partitionBy("part_id", "lane").orderBy("loaded_at"))
         earliest = (
-            batch.withColumn("place", place)
+            batch.withColumn("lane", F.spark_partition_id() % _LANES)
+            .withColumn("place", place)
             .where(F.col("place") <= needed)
             .select("part_id", F.array("loaded_at").alias("earliest"))
         )
         counts = batch.groupBy("part_id").agg(F.count("*").alias("n_movements"))
-        evidence = counts.unionByName(earliest, allowMissingColumns=True)
-        if parts.exists():
-            evidence = evidence.unionByName(parts.read().drop("eligible_since"))
-        load_times = F.sort_array(F.flatten(F.collect_list("earliest")))
-        merged = evidence.groupBy("part_id").agg(
-            F.sum("n_movements").alias("n_movements"),
-            F.slice(load_times, 1, needed).alias("earliest"),
-        )
-        parts.replace(merged.withColumn("eligible_since", F.get("earliest", needed - 1)), label)
+        parts.update(combine(counts.unionByName(earliest, allowMissingColumns=True)), label)
+
+    def read() -> DataFrame:
+        since = F.get("earliest", needed - 1).alias("eligible_since")
+        return parts.read().select("part_id", "n_movements", since)
 
     qualifying = movements.where(qualifies(eligibility.part_type)).select("part_id", "loaded_at")
-    return StreamJob(qualifying, folder, apply, lambda: parts.read().drop("earliest"))
+    return StreamJob(qualifying, folder, apply, read)
 
 
 def live_arrivals(movements: DataFrame, folder: str) -> StreamJob:
@@ -55,7 +66,7 @@ def live_arrivals(movements: DataFrame, folder: str) -> StreamJob:
 
 def live_submissions(paths: DataFrame, folder: str, horizons: Horizons = HORIZONS) -> StreamJob:
     """Keep each model's ``n_submissions`` per part and the totals of the last; null if unusable."""
-    current = ResultTable(paths.sparkSession, f"{folder}/submissions", tidy=True)
+    current = ChangeLog(paths.sparkSession, f"{folder}/submissions", newest_by(SUBMISSION_KEY))
     submission = F.struct(*SUBMISSION_ORDER, *horizon_names("forecast", horizons))
     updates = (
         with_totals(paths.where(F.col("part_id").isNotNull()), horizons)
@@ -64,8 +75,4 @@ def live_submissions(paths: DataFrame, folder: str, horizons: Horizons = HORIZON
         .select(*SUBMISSION_KEY, "n_submissions", "last.*")
         .drop("submitted_at")
     )
-
-    def apply(changed: DataFrame, label: str) -> None:
-        current.upsert(changed, SUBMISSION_KEY, label)
-
-    return StreamJob(updates, folder, apply, current.read, "update")
+    return StreamJob(updates, folder, current.update, current.read, "update")

@@ -9,7 +9,7 @@ import pytest
 from partcast.cli import main
 from partcast.queries import duckdb_sql
 from partcast.sources.result_table import ResultTable
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 
 
 def test_backtest_with_options_from_a_file_and_an_imported_forecaster(spark, awkward_dir, tmp_path):
@@ -48,6 +48,28 @@ def test_stream_catches_up_and_shows_its_table(spark, small_dir, tmp_path, capsy
     assert "max_delay_days" in capsys.readouterr().out
 
 
+def test_stream_and_query_agree_at_another_cutoff_and_threshold(spark, small_dir, tmp_path):
+    (tmp_path / "feed").mkdir()
+    shutil.copy(f"{small_dir}/movements.parquet", tmp_path / "feed")
+    terms = ["--data", small_dir, *"--cutoff 2022-09-30 --end 2022-12-29 --min-movements 9".split()]
+    main(["stream", "verdict", "--feed", f"{tmp_path}/feed", "--output", f"{tmp_path}/job", *terms])
+    main(["query", "pick_winner", "--output", f"{tmp_path}/once", *terms])
+    live = ResultTable(spark, f"{tmp_path}/job/verdict").read()
+    assert_same_rows(live, ResultTable(spark, f"{tmp_path}/once").read())
+    standard = run_sql(duckdb_sql("pick_winner"), small_dir).to_pylist()[0]
+    assert live.first().n_challenger > standard["n_challenger"]
+
+
+def test_unusable_paths_are_set_aside_under_the_output(spark, awkward_dir, tmp_path):
+    main(["query", "path_horizon_totals", "--data", awkward_dir, "--output", str(tmp_path)])
+    set_aside = ResultTable(spark, f"{tmp_path}/unusable-paths").read().collect()
+    unusable = ResultTable(spark, str(tmp_path)).read().where("NOT usable").collect()
+    assert {row.submission_id for row in set_aside} == {row.submission_id for row in unusable}
+    reasons = {str(row.daily_values): row.fault for row in set_aside}
+    expected = {"None": "no_values", "[None]": "null_value", "[2.0, inf]": "non_finite_value"}
+    assert expected.items() <= reasons.items()
+
+
 def test_list_describes_each_query(capsys):
     main(["list"])
     assert "Decide whether the handed-in challenger beats the baseline." in capsys.readouterr().out

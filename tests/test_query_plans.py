@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 from partcast.operators.cohort import cohort_movements
 from partcast.operators.joins import join_parts
 from partcast.queries.catalogue import all_queries
+from partcast.queries.inputs import Inputs
+from partcast.sources.csv_export import history_lines
 from tests.building import table
 
 QUERIES = all_queries()
@@ -59,6 +63,32 @@ def test_the_ids_of_a_small_cohort_reach_the_scan(spark, small_dir, plan_of):
     assert "In(part_id, [007,7])" in plan_of(cohort_movements(movements, cohort), "formatted")
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "filter_part",
+        "sql_part_consumption",
+        "sql_daily_history",
+        "sql_daily_holdout",
+        "sql_part_baseline",
+    ],
+)
+def test_the_ids_of_a_look_up_reach_the_scan(spark, small_dir, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, small_dir), "formatted")
+    assert re.search(r"PushedFilters: .*In\((part_id|group_by_value), ", plan)
+
+
+def test_the_export_is_not_shuffled_once_its_gaps_are_filled(spark, small_dir, plan_of):
+    plan = plan_of(history_lines(Inputs(spark, small_dir).history()))
+    after_filling, filling, _ = plan.partition("Generate explode(sequence(first_day")
+    assert filling and "Sort [process_date" in after_filling and "Exchange" not in after_filling
+
+
+def test_the_sorted_history_comes_in_date_order(spark, small_dir):
+    days = [row.process_date for row in QUERIES["sort_by_date"](spark, small_dir).collect()]
+    assert days == sorted(days) and days[0] < days[-1]
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(QUERIES["top_n_parts"](spark, small_dir))
     assert "20, Partial" in plan_of(QUERIES["worst_forecast_parts"](spark, small_dir))

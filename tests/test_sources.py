@@ -6,13 +6,13 @@ import csv
 import uuid
 from datetime import date, datetime
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from partcast.operators.series import fill_gaps
 from partcast.sources import schemas
+from partcast.sources.change_log import ChangeLog, newest_by
 from partcast.sources.csv_export import export_history, read_history
 from partcast.sources.extract import extract_database
 from partcast.sources.folders import Folder
@@ -73,6 +73,18 @@ def test_compacting_keeps_content_and_labels(spark, tmp_path):
     assert result.append(spark.range(2), "a").read().count() == 6
 
 
+def test_a_change_log_stays_small_and_leaves_its_large_start_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("partcast.sources.result_table.LABELS_KEPT", 5)
+    log = ChangeLog(spark, str(tmp_path), newest_by(["id"]))
+    log.update(spark.range(20_000).withColumn("value", F.lit(0)), "start")
+    (start,) = log.changes.folders()
+    for number in range(1, 19):
+        log.update(table(spark, [(number % 3, number)], "id long, value int"), str(number))
+    assert log.changes.labels() == ["14", "15", "16", "17", "18"]
+    assert log.changes.folders()[0] == start and len(list(tmp_path.glob("v*"))) == 4
+    assert sorted(log.read().where("id < 4").collect()) == [(0, 18), (1, 16), (2, 17), (3, 0)]
+
+
 def test_tidying_spares_the_files_of_other_runs(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     ResultTable(spark, str(tmp_path)).replace(spark.range(1))
@@ -112,11 +124,11 @@ def test_a_bookkeeping_file_is_never_overwritten(spark, tmp_path):
 def test_csv_export_keeps_odd_ids_and_is_in_date_order(spark, tmp_path):
     ids = [*ODD_IDS, '""', "back\\slash", "a\r\nb", "#"]
     demand = demand_of(spark, {part_id: [1e7, 0, -0.25, 0, 1 / 3] for part_id in ids})
-    folder = export_history(fill_gaps(demand), str(tmp_path), split_by_days=demand.window)
+    export_history(demand, str(tmp_path))
     assert_same_rows(read_history(spark, str(tmp_path)), fill_gaps(demand))
 
     lines = []
-    for file in sorted(Path(folder).glob("*.csv")):
+    for file in sorted(tmp_path.glob("*.csv")):
         with file.open(encoding="utf-8", newline="") as text:
             header, *body = csv.reader(text, delimiter=";")
         assert header == ["process_date", "part_id", "consumption"]
@@ -125,6 +137,27 @@ def test_csv_export_keeps_odd_ids_and_is_in_date_order(spark, tmp_path):
     assert {line[1] for line in lines} == set(ids)
 
 
+def test_a_plain_reader_sees_only_the_last_export_and_other_files_survive(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("")
+    for series in ({"old": range(40)}, {"new": [1, 2]}):
+        export_history(demand_of(spark, series), str(tmp_path))
+    lines = spark.read.csv(str(tmp_path), sep=";", header=True).collect()
+    assert [line.part_id for line in lines] == ["new", "new"]
+    assert (tmp_path / "history-00001.csv").exists() and (tmp_path / "notes.txt").exists()
+
+
+def test_a_heavy_day_is_read_through_several_connections(spark, tmp_path):
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    rows = [("a", n, day(7) if n % 10 else None, "m", n % 16 or None) for n in range(400)]
+    movements = table(spark, rows, schemas.MOVEMENTS)
+    movements.coalesce(1).write.jdbc(url, "movements")
+    for slice_by in (None, '"part_type"'):
+        read = Database(url, connections=5, slice_by=slice_by).movements(spark)
+        assert_same_rows(read, movements)
+        assert max(n for _, n in read.groupBy(F.spark_partition_id()).count().collect()) <= 130
+
+
 def test_extract_brings_every_row_once_from_a_database_with_its_own_names(spark, tmp_path):
     # The embedded in-memory database opens no port. Its user and password are made up for the test.
     spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
@@ -132,7 +165,8 @@ def test_extract_brings_every_row_once_from_a_database_with_its_own_names(spark,
     days = [None, date(1970, 1, 1), date(2099, 12, 31), *map(day, range(1, 732, 30))]
     rows = [(part_id, 10, when, None, 1.5) for part_id in ("007", "7 ", None) for when in days]
     movements = table(spark, rows * 2, schemas.MOVEMENTS)
-    stored = table(spark, [("007", 1, None, 3), ("7", 1, 2, 3)], schemas.STORED_FORECASTS)
+    forecasts = [("007", 1, None, None), *(("7", 1, 2, total) for total in (-3, 3, 300))]
+    stored = table(spark, forecasts, schemas.STORED_FORECASTS)
     names = {"part_id": "ITEM", "process_date": "BOOKED_ON"}
     for name, source in {"moves": movements.withColumnsRenamed(names), "plan": stored}.items():
         source.write.jdbc(url, name, properties=dict(zip(("user", "password"), login)))
@@ -144,7 +178,7 @@ def test_extract_brings_every_row_once_from_a_database_with_its_own_names(spark,
     assert_same_rows(ResultTable(spark, f"{tmp_path}/movements").read(), movements)
     assert_same_rows(ResultTable(spark, f"{tmp_path}/stored_forecasts").read(), stored)
     counts = {row.part_id: (row.n_rows, row.n_stored) for row in totals.collect()}
-    assert counts == {"007": (56, 1), "7 ": (56, 0), None: (56, 0), "7": (0, 1)}
+    assert counts == {"007": (56, 1), "7 ": (56, 0), None: (56, 0), "7": (0, 3)}
     assert login[1] not in repr(database)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -125,6 +126,17 @@ def test_late_rows_move_and_withdraw_an_alert_but_later_returns_do_not(spark, tm
     assert alerts_after(645, "late", -20) == []
 
 
+def test_tables_refuse_the_batches_of_a_new_checkpoint(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "monday.csv").write_text("007;10;2023-09-01;m;1\n")
+    job = ingest_deliveries(spark, str(inbox), str(tmp_path / "job"))
+    job.catch_up()
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        replace(job, folder=str(tmp_path / "fresh")).catch_up()
+    assert job.read().count() == 1
+
+
 def test_each_delivered_file_is_taken_in_once(spark, tmp_path):
     # The deliveries and their corrupted lines are made up for the test.
     inbox = tmp_path / "inbox"
