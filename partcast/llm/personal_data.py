@@ -8,6 +8,7 @@ further patterns. So "call me on" is learned from valid phone numbers and then f
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -58,6 +59,18 @@ SEED_FORMS = (
     ),
 )
 
+
+def _has_seed(value: Column) -> Column:
+    return F.exists(F.split(value, " "), lambda part: F.size(detect(part, SEED_FORMS)) > 0)
+
+
+# Numbers that stand side by side spoil each other's checks, so one valid part marks them all.
+_ADJOINING = Detector(
+    "adjoining",
+    r"[+0-9][\x20().0-9-]{18,}[0-9]",
+    lambda run: run.contains(" ") & _has_seed(run),
+)
+
 # Anything shaped like an identifier: a token with a digit or an @, and any digit groups after it.
 _IDENTIFIER = (
     r"(?<![A-Za-z0-9._%+@/\p{L}-])[+(]?(?=[A-Za-z._%+/-]*+[0-9@])[A-Za-z0-9]++"
@@ -89,7 +102,8 @@ def find_personal_data(
     """Add the spans of personal data in each whole ``text``, by start and then by kind.
 
     The kinds ``email``, ``ip``, ``card`` and ``phone`` are the seeds and are always reported. The
-    kind ``learned`` marks every mention of an identifier that the bootstrap has discovered.
+    kind ``learned`` marks every mention of an identifier that the bootstrap has discovered, and
+    ``adjoining`` a run of numbers of which one is a seed.
 
     A null or empty text has no spans. Repeated rows get the same spans and all count as evidence.
     A corpus without seeds teaches nothing.
@@ -103,7 +117,8 @@ def find_personal_data(
     )
     per_document = learned.groupBy(*ROW_KEY).agg(F.collect_list("span").alias("spans"))
     joined, found = join_decisions(docs, broadcast_if_few(per_document, learned.count()), "left")
-    spans = in_order(seed_spans(F.col("text")), F.coalesce(F.col(found)["spans"], no_spans()))
+    by_form = seed_spans(F.col("text"), (*SEED_FORMS, _ADJOINING))
+    spans = in_order(by_form, F.coalesce(F.col(found)["spans"], no_spans()))
     return joined.withColumn(output, spans).drop(found)
 
 
@@ -126,9 +141,9 @@ def redact_personal_data(
     return found.withColumn(name, redact(text, F.col(name))).withColumns(changes).drop(name)
 
 
-def seed_spans(text: Column) -> Column:
+def seed_spans(text: Column, forms: Sequence[Detector] = SEED_FORMS) -> Column:
     """The spans of the identifiers that their form alone gives away."""
-    return F.when(text.rlike(_HAS_IDENTIFIER), detect(text, SEED_FORMS)).otherwise(no_spans())
+    return F.when(text.rlike(_HAS_IDENTIFIER), detect(text, forms)).otherwise(no_spans())
 
 
 def _mentions(docs: DataFrame) -> DataFrame:

@@ -76,6 +76,12 @@ def test_redaction_touches_only_rows_with_personal_data(spark):
     assert redacted.collect() == [(None, "Mail [EMAIL] from [IP]!", None, None, 23)] * 2 + rows[2:]
 
 
+def test_numbers_side_by_side_do_not_hide_each_other(spark):
+    texts = ["a +1 (202) 555-0100 4111111111111111 b", "Years 1990 1991 1992 1993 1994 1995"]
+    redacted = redact_personal_data(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text for row in redacted] == ["a [ADJOINING] b", texts[1]]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = odd_documents(spark)
     assert_same_rows(redact_personal_data(docs), docs)
