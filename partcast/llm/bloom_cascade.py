@@ -8,14 +8,13 @@ key tells whether it is listed. That test is a plain column expression and needs
 
 from __future__ import annotations
 
-import functools
 import math
-import operator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partcast.llm.expressions import let
 from partcast.session import materialize
 
 _WORD_BITS = 64
@@ -33,9 +32,12 @@ class BloomLevel:
         """True for every key of the level and for a few others."""
         # One string, which the optimiser folds into an array, travels faster than many literals.
         words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<bigint>")
-        bits = _bit_positions(key, self.depth, self.n_hashes, len(self.words))
-        are_set = (F.getbit(words[_word_of(bit)], _place_of(bit)) == 1 for bit in bits)
-        return functools.reduce(operator.and_, are_set)
+
+        def is_set(number: Column) -> Column:
+            position = _bit_position(key, self.depth, number, len(self.words))
+            return let(position, lambda bit: F.getbit(words[_word_of(bit)], _place_of(bit)) == 1)
+
+        return F.forall(_hash_numbers(self.n_hashes), is_set)
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ class BloomCascade:
 
 
 def build_cascade(
-    listed: DataFrame, universe: DataFrame, bits_per_key: float = 10, max_bytes: int = 32 << 20
+    listed: DataFrame, universe: DataFrame, bits_per_key: float = 10, max_bytes: int = 8 << 20
 ) -> BloomCascade:
     """Build the cascade for the strings in the column ``key`` of both tables.
 
@@ -89,16 +91,21 @@ def build_cascade(
 
 def _fill(keys: DataFrame, depth: int, n_hashes: int, n_words: int) -> BloomLevel:
     bit = F.col("bit")
-    positions = F.array(*_bit_positions(F.col("key"), depth, n_hashes, n_words))
+    positions = F.transform(
+        _hash_numbers(n_hashes), lambda number: _bit_position(F.col("key"), depth, number, n_words)
+    )
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), _place_of(bit))
     filled = keys.select(F.explode(positions).alias("bit")).groupBy(_word_of(bit))
     words = dict(filled.agg(F.bit_or(mask)).collect())
     return BloomLevel(depth, n_hashes, tuple(words.get(index, 0) for index in range(n_words)))
 
 
-def _bit_positions(key: Column, depth: int, n_hashes: int, n_words: int) -> list[Column]:
-    hashes = (F.xxhash64(F.lit(depth), F.lit(number), key) for number in range(n_hashes))
-    return [F.pmod(value, F.lit(n_words * _WORD_BITS)) for value in hashes]
+def _hash_numbers(n_hashes: int) -> Column:
+    return F.sequence(F.lit(1), F.lit(n_hashes))
+
+
+def _bit_position(key: Column, depth: int, number: Column, n_words: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(depth), number, key), F.lit(n_words * _WORD_BITS))
 
 
 def _word_of(bit: Column) -> Column:
