@@ -9,6 +9,7 @@ import pytest
 from partcast.cli import main
 from partcast.queries import duckdb_sql
 from partcast.sources.result_table import ResultTable
+from partcast.sources.runs import current_run
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 
 
@@ -20,7 +21,7 @@ def test_backtest_with_options_from_a_file_and_an_imported_forecaster(spark, awk
         "--cohort-size 2 --pin 'late start' constant\n"
     )
     main(["backtest", "--data", awkward_dir, "--output", str(tmp_path), f"@{options}"])
-    forecast = ResultTable(spark, f"{tmp_path}/forecast").read().select("part_id", "forecast_30d")
+    forecast = current_run(spark, str(tmp_path)).read("forecast").select("part_id", "forecast_30d")
     assert dict(forecast.collect()) == {"late start": 66, "constant": 30_003}
 
 
@@ -32,7 +33,7 @@ def test_forecast_fills_its_table(spark, small_dir, tmp_path):
 
 def test_backtests_take_any_forecaster(spark, small_dir, tmp_path):
     main(["backtests", "--data", small_dir, "--output", str(tmp_path), "--forecaster", "croston"])
-    assert ResultTable(spark, f"{tmp_path}/verdict").read().dropna().count() > 1
+    assert ResultTable(spark, f"{tmp_path}/verdict").read().drop("failure").dropna().count() > 1
 
 
 def test_query_stores_its_result(spark, small_dir, tmp_path):
