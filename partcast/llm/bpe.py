@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import itertools
 import os
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -89,7 +89,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def compute(codec: PrefixCodec, text: str) -> tuple:
         packed = codec.encode(text)
-        return packed, codec.decode(np.frombuffer(packed, _ID_TYPE).tolist())
+        return packed, codec.decode(np.frombuffer(packed, _ID_TYPE))
 
     columns = "packed_ids binary, decoded binary"
     return _per_row(docs, vocabulary, compute, [or_empty("text")], columns)
@@ -118,32 +118,35 @@ def apply_edits(
 class PrefixCodec:
     """The dynamic programme of one task.
 
-    Words share their prefixes, so the last tokens of short prefixes go into one bounded memo and
-    are worked out only when asked for. A long piece, or one that is edited, has its own table.
+    Words share their prefixes, so short prefixes go into one bounded memo, each with its last token
+    behind those that lead up to it, and are worked out only when asked for. A long piece, or one
+    that is edited, has a table of its own.
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._tokens = {rank: token for rank, token in enumerate(vocabulary.tokens) if token}
-        self._ranks = {token: rank for rank, token in self._tokens.items()}
+        self._tokens = vocabulary.tokens
+        self._token_array = pa.array(self._tokens, pa.binary())
+        self._ranks = {token: rank for rank, token in enumerate(self._tokens) if token}
         self._longest_ending_in = {token[-2:]: len(token) for token in sorted(self._ranks, key=len)}
         self._splitter = regex.compile(vocabulary.pattern)
         self._halves = _Memo(self._find_halves)
-        self._stay_apart = _Memo(self._check_pair)
-        self._last_tokens = _Memo(lambda prefix: self._last_token(prefix, len(prefix)))
-        self._encodings = _Memo(self._encode_piece)
+        self._may_end = _Memo(self._check_ending)
+        self._encodings = _Memo(self._encode_prefix)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, packed as little-endian 32-bit integers."""
-        return b"".join(map(self._encodings.__getitem__, self._splitter.findall(text)))
+        pieces = self._splitter.findall(text, concurrent=False)
+        return b"".join(map(self._encodings.__getitem__, pieces))
 
-    def decode(self, ids: Iterable[int]) -> bytes:
+    def decode(self, ids: Sequence[int]) -> bytes:
         """The bytes that ids stand for."""
-        return b"".join(map(self._tokens.__getitem__, ids))
+        parts = self._token_array.take(np.asarray(ids, _ID_TYPE))
+        return parts.buffers()[2].to_pybytes()[: parts.total_values_length]
 
     def forget(self) -> None:
         """Free the memos, which would otherwise wait for the garbage collector."""
-        for memo in (self._stay_apart, self._last_tokens, self._encodings):
-            memo.clear()
+        self._may_end.clear()
+        self._encodings.clear()
 
     def splice(
         self, text: str, table: Sequence[int], start: int, end: int, replacement: str
@@ -174,40 +177,37 @@ class PrefixCodec:
             end -= len(self._tokens[ids[-1]])
         return ids[::-1]
 
-    def _encode_piece(self, text: str) -> bytes:
-        piece = text.encode()
-        if len(piece) > _MEMO_LENGTH:
-            return np.array(self.walk_back(self._extend([], piece)), _ID_TYPE).tobytes()
-        last = self._last_token(piece, len(piece))
-        packed = last.to_bytes(4, "little")
-        while piece := piece.removesuffix(self._tokens[last]):
-            last = self._last_tokens[piece]
-            packed = last.to_bytes(4, "little") + packed
-        return packed
+    def _encode_prefix(self, text: str) -> bytes:
+        """The packed ids of a piece, or of a prefix whose cut character is kept as surrogates."""
+        prefix, ranks = text.encode("utf-8", "surrogateescape"), self._ranks
+        if len(prefix) <= _MEMO_LENGTH:
+            for start in range(len(prefix)):
+                if prefix[start:] in ranks:
+                    before = self._encodings[prefix[:start].decode("utf-8", "surrogateescape")]
+                    packed = before + ranks[prefix[start:]].to_bytes(4, "little")
+                    if self._may_end[packed[-8:]]:
+                        return packed
+        return np.array(self.walk_back(self._extend([], prefix)), _ID_TYPE).tobytes()
 
     def _extend(self, table: list[int], piece: bytes) -> list[int]:
         """Complete the table of a prefix of ``piece`` to that of the whole piece."""
         for end in range(len(table) + 1, len(piece) + 1):
-            table.append(self._last_token(piece, end, table))
+            longest = self._longest_ending_in.get(piece[max(end - 2, 0) : end], 1)
+            for start in range(max(end - longest, 0), end):
+                if (token := self._ranks.get(piece[start:end])) is not None:
+                    before = table[start - 1].to_bytes(4, "little") if start else b""
+                    if self._may_end[before + token.to_bytes(4, "little")]:
+                        break
+            table.append(token)
         return table
 
-    def _last_token(self, piece: bytes, end: int, table: list[int] | None = None) -> int:
-        """The last token of ``piece[:end]``; shorter prefixes are in ``table`` or the memo."""
-        ranks = self._ranks
-        longest = self._longest_ending_in.get(piece[end - 2 : end], 1) if table else end
-        for start in range(end - longest if end > longest else 0, end - 1):
-            if (ending := piece[start:end]) in ranks and self._halves[token := ranks[ending]]:
-                if not start:
-                    return token
-                before = table[start - 1] if table else self._last_tokens[piece[:start]]
-                if self._stay_apart[before, token]:
-                    return token
-        # Exactly one ending is valid, so the single byte needs no test once the others have failed.
-        return ranks[piece[end - 1 : end]]
-
-    def _check_pair(self, pair: tuple[int, int]) -> bool:
-        """Whether BPE turns the bytes of two tokens into just these two tokens."""
-        return self.decode(pair) not in self._ranks and self._form_apart(*pair)
+    def _check_ending(self, packed: bytes) -> bool:
+        """Whether BPE turns the bytes of one or two packed tokens into just these tokens."""
+        left, right = int.from_bytes(packed[:4], "little"), int.from_bytes(packed[-4:], "little")
+        if len(self._tokens[right]) > 1 and not self._halves[right]:
+            return False
+        joined = self._tokens[left] + self._tokens[right]
+        return len(packed) == 4 or (joined not in self._ranks and self._form_apart(left, right))
 
     def _form_apart(self, left: int, right: int) -> bool:
         """Undo the merges of two tokens, latest first, and look for an earlier one between them."""
