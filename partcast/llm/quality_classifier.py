@@ -170,7 +170,7 @@ def _minimise_risk(
         gain = risk.total - (risk.on_good + risk.good_gradient @ step + expected_on_bad)
         while gain > _TOLERANCE:
             trial = _measure_risk(examples, prior, ridge, weights + step)
-            if trial.total < risk.total:
+            if trial.total < risk.total - gain / 100:
                 break
             step, gain = step / 2, gain / 2
         else:

@@ -29,6 +29,8 @@ _MAX_ACCURACY = 0.99
 # Before any data, a rule is thought to pass most good texts and to catch half of the bad ones.
 _PRIOR_ON_GOOD, _PRIOR_ON_BAD, _PRIOR_DOCUMENTS = 0.95, 0.5, 4.0
 _TOLERANCE = 1e-9
+# Only votes that barely tell two classes apart keep the fit creeping for so many steps.
+_MAX_STEPS = 20_000
 
 
 @dataclass(frozen=True)
@@ -132,7 +134,7 @@ def fit_label_model(voted: DataFrame, n_rules: int) -> LabelModel:
         return (weights @ right + prior * _PRIOR_DOCUMENTS) / cast
 
     p_good = 0.5 ** against.sum(axis=1)
-    while True:
+    for _ in range(_MAX_STEPS):
         good, bad = counts * p_good, counts * (1 - p_good)
         good_share = (good.sum() + 1) / (counts.sum() + 2)
         # Rules are no worse than chance, which fixes which of the two classes is the good one.
@@ -142,7 +144,8 @@ def fit_label_model(voted: DataFrame, n_rules: int) -> LabelModel:
         log_odds = np.log(good_share / (1 - good_share)) + in_favour @ for_good + against @ for_bad
         previous, p_good = p_good, 1 / (1 + np.exp(-log_odds))
         if np.abs(p_good - previous).max(initial=0) < _TOLERANCE:
-            return LabelModel(float(good_share), tuple(on_good.tolist()), tuple(on_bad.tolist()))
+            break
+    return LabelModel(float(good_share), tuple(on_good.tolist()), tuple(on_bad.tolist()))
 
 
 def signals(text: Column | str) -> Column:
