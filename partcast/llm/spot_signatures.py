@@ -71,12 +71,22 @@ class SpotSigs:
         growth = -math.log(self.threshold) + 1e-6
         return F.floor(F.log(F.greatest(length, F.lit(1))) / growth)
 
-    def is_match(self, left: Column, right: Column) -> Column:
-        """Whether two fingerprints reach the threshold; only those of like length are compared."""
+    def likeness(self, left: Column, right: Column) -> Column:
+        """The pruned Jaccard similarity of two fingerprints, which is 1 if both are empty.
+
+        Where their lengths alone keep them below the threshold, it is 0 without a comparison.
+        """
         sizes = F.size(left), F.size(right)
         adjacent = F.abs(self.length_partition(sizes[0]) - self.length_partition(sizes[1])) <= 1
-        similar = jaccard(left, right) >= self.threshold
-        return F.when(adjacent & self._lengths_allow(*sizes), similar).otherwise(False)
+        jaccard = let(
+            F.size(F.array_intersect(left, right)),
+            lambda shared: F.coalesce(F.try_divide(shared, sum(sizes) - shared), F.lit(1.0)),
+        )
+        return F.when(adjacent & self._lengths_allow(*sizes), jaccard).otherwise(0.0)
+
+    def is_match(self, left: Column, right: Column) -> Column:
+        """Whether two fingerprints reach the threshold."""
+        return self.likeness(left, right) >= self.threshold
 
     def near_duplicates(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, and ``component_id``, the least id that matches reach.
@@ -159,15 +169,6 @@ class SpotSigs:
         return np.sort(np.frombuffer(digests, "<i8"))
 
 
-def jaccard(left: Column, right: Column) -> Column:
-    """The share of two fingerprints' signatures that both have; 1 if neither has any."""
-
-    def share(shared: Column) -> Column:
-        return F.coalesce(F.try_divide(shared, F.size(left) + F.size(right) - shared), F.lit(1.0))
-
-    return let(F.size(F.array_intersect(left, right)), share)
-
-
 def as_hex(signatures: Column) -> Column:
     """A fingerprint as text, with 16 hexadecimal digits for each signature."""
     return F.lower(F.array_join(F.transform(signatures, lambda s: F.lpad(F.hex(s), 16, "0")), ""))

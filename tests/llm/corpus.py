@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections.abc import Callable, Iterable, Sequence
@@ -96,3 +97,15 @@ def plain_components(items: Sequence, linked: Callable) -> list[int]:
         joined = {labels[earlier] for earlier in range(later) if linked(items[earlier], item)}
         labels = [min(joined) if joined and n in joined | {later} else n for n in labels]
     return labels
+
+
+def assert_span_report(report: DataFrame, docs: DataFrame, forms: Sequence[tuple]) -> None:
+    """Require each document's counts and digest of ``forms``, and their spans among all spans."""
+    rows = {row.doc_id: row for row in report.collect()}
+    for doc in docs.collect():
+        base = [f"{kind}:{start}:{end}" for start, end, kind in plain_spans(doc.text, forms)]
+        counts = [sum(span.startswith(f"{kind}:") for span in base) for kind, _, _ in forms]
+        *found, spans = rows.pop(doc.doc_id)
+        assert found == [doc.doc_id, *counts, hashlib.sha256(",".join(base).encode()).hexdigest()]
+        assert [span for span in spans.split(",") if span in base] == base
+    assert not rows

@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from partcast.llm import queries
 from partcast.llm.personal_data import (
     Bootstrap,
     find_personal_data,
@@ -15,7 +16,7 @@ from partcast.llm.personal_data import (
 )
 from tests.building import table
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import DOCUMENTS, documents, odd_documents, plain_spans
+from tests.llm.corpus import DOCUMENTS, assert_span_report, documents, odd_documents, plain_spans
 
 
 def digits(match: re.Match) -> list[int]:
@@ -82,6 +83,11 @@ def test_numbers_side_by_side_do_not_hide_each_other(spark):
     assert [row.text for row in redacted] == ["a [ADJOINING] b", texts[1]]
 
 
+def test_the_query_reports_what_plain_loops_find(spark, medium_dir):
+    docs = queries.read_table(spark, medium_dir, "documents")
+    assert_span_report(queries.personal_data_report(spark, medium_dir), docs, FORMS)
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = odd_documents(spark)
     assert_same_rows(redact_personal_data(docs), docs)

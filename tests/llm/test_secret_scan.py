@@ -10,9 +10,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from partcast.llm import queries
 from partcast.llm.secret_scan import find_secrets, peak_entropy
 from partcast.llm.spans import describe, redact
-from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, plain_spans
+from tests.llm.corpus import ODD_TEXTS, assert_span_report, documents, odd_documents, plain_spans
 
 _ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 FORMS = (
@@ -78,6 +79,11 @@ def test_overlapping_spans_are_listed_apart_and_redacted_as_one(spark):
     ]
 
 
+def test_the_query_reports_what_plain_loops_find(spark, medium_dir):
+    docs = queries.read_table(spark, medium_dir, "documents")
+    assert_span_report(queries.secret_report(spark, medium_dir), docs, FORMS)
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = odd_documents(spark)
     rows = find_secrets(docs).collect()

@@ -6,7 +6,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from partcast.llm.spot_signatures import SpotSigs, as_hex, jaccard
+from partcast.llm.spot_signatures import SpotSigs, as_hex
 from tests.building import table
 from tests.llm.corpus import documents, odd_documents, plain_components, prose
 
@@ -36,11 +36,11 @@ def test_likeness_ignores_framing_and_follows_the_shared_prose(spark):
     half = len(text) // 2
     variants = [f"Home | Shop | Login\n{text}", text[:half] + other[:half], other]
     pairs = [(text, variant) for variant in variants]
-    rows = table(spark, [*pairs, (None, ""), (text, None)], "one string, two string")
-    spots, sets = SpotSigs(), (F.col("sets")[0], F.col("sets")[1])
+    rows = table(spark, [*pairs, (None, ""), (text, text[:300])], "one string, two string")
+    spots, sets = SpotSigs(threshold=0.6), (F.col("sets")[0], F.col("sets")[1])
     framed, halved, unrelated, empty, lopsided = (
         rows.select(spots.signatures_of_each("one", "two").alias("sets"))
-        .select(jaccard(*sets), spots.is_match(*sets), as_hex(sets[0]) == as_hex(sets[1]))
+        .select(spots.likeness(*sets), spots.is_match(*sets), as_hex(sets[0]) == as_hex(sets[1]))
         .collect()
     )
     assert framed == empty == (1.0, True, True) and lopsided == (0.0, False, False)
