@@ -59,24 +59,28 @@ def build_cascade(
 ) -> BloomCascade:
     """Build the cascade for the strings in the column ``key`` of both tables.
 
-    Nulls and repeats are ignored, and an empty list gives a cascade that contains nothing. The
-    universe is scanned once, and only the keys that pass the first level are shuffled. The cascade
-    travels to every task, so one that would outgrow ``max_bytes`` raises a ``ValueError``.
+    The first level is sized to let through no more unlisted keys than there are listed ones, so
+    the cascade grows with the list and only with the logarithm of the universe. Only the keys that
+    pass that level are shuffled. The cascade travels to every task, so one that would outgrow
+    ``max_bytes`` raises a ``ValueError``.
+
+    Nulls and repeats are ignored, and an empty list gives a cascade that contains nothing.
     """
-    n_hashes = max(1, round(bits_per_key * math.log(2)))
     levels: list[BloomLevel] = []
 
-    def add_level(keys: DataFrame) -> bool:
-        n_words = math.ceil(keys.count() * bits_per_key / _WORD_BITS)
+    def add_level(keys: DataFrame, n_others: int = 0) -> bool:
+        if not (n_keys := keys.count()):
+            return False
+        bits = max(bits_per_key, math.log2(1 + n_others / n_keys) / math.log(2))
+        n_words = math.ceil(n_keys * bits / _WORD_BITS)
         if 8 * (n_words + sum(len(level.words) for level in levels)) > max_bytes:
             raise ValueError(f"the cascade needs more than max_bytes={max_bytes}")
-        if n_words:
-            levels.append(_fill(keys, len(levels), n_hashes, n_words))
-        return n_words > 0
+        levels.append(_fill(keys, len(levels), max(1, round(bits * math.log(2))), n_words))
+        return True
 
     key = F.col("key")
     listed = materialize(listed.select(key).dropna().distinct())
-    if add_level(listed):
+    if add_level(listed, universe.count()):
         passing = universe.select(key).where(key.isNotNull() & levels[0].might_contain(key))
         undecided = materialize(
             passing.withColumn("is_listed", F.lit(False))

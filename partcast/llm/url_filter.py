@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partcast.llm.bloom_cascade import build_cascade
+from partcast.llm.bloom_cascade import BloomCascade, build_cascade
 from partcast.llm.expressions import ascii_lower, or_empty
 from partcast.session import materialize
 
@@ -29,6 +31,7 @@ def judge_urls(
     rules: DataFrame,
     blocked_domains: DataFrame | None = None,
     bits_per_key: float = 10,
+    keys_per_cascade: int = 1_000_000,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` for the ``url`` of every page.
 
@@ -39,6 +42,8 @@ def judge_urls(
 
     Each page spells out the list entries that could fit it. These keys of all pages are the
     universe of one cascade, so the answers are exact and the pages are never joined or shuffled.
+    Lists of over ``keys_per_cascade`` entries take several cascades, each with its own pass over
+    the pages, so that a task never holds more than one.
 
     A URL that is null or lacks ``://`` has an empty host and path and is allowed. Repeated pages
     are judged alike, and list rows with a null are ignored.
@@ -47,28 +52,38 @@ def judge_urls(
     if blocked_domains is not None:
         entries = entries.union(blocked_domains.select(F.lit(_BLOCKED_DOMAIN), "host", F.lit("")))
     entries = materialize(entries.dropna().withColumn("host", ascii_lower(F.col("host"))))
-    most_labels, path_lengths = entries.agg(
-        F.max(_label_count(F.col("host"))), F.sort_array(F.collect_set(F.length("path")))
+    listed = entries.select(_key(_entry(F.concat("host", "path"), F.col("verdict"))).alias("key"))
+    n_entries, most_labels, path_lengths = entries.agg(
+        F.count("*"), F.max(_label_count(F.col("host"))), F.collect_set(F.length("path"))
     ).first()
 
     located = pages.withColumns({"host": host_of("url"), "path": path_of("url")})
     domains = _domains(F.col("host"), most_labels or 1)
-    rule_entries = _possible_rules(domains, F.col("path"), path_lengths)
-    domain_entries = F.transform(domains, lambda name: _entry(name, F.lit(_BLOCKED_DOMAIN)))
-    possible = located.select(F.explode(F.concat(rule_entries, domain_entries)).alias("entry"))
-    cascade = build_cascade(
-        entries.select(_key(_entry(F.concat("host", "path"), F.col("verdict"))).alias("key")),
-        possible.select(_key(F.col("entry")).alias("key")),
-        bits_per_key,
+    possible = F.concat(
+        _possible_rules(domains, F.col("path"), path_lengths),
+        F.transform(domains, lambda name: _entry(name, F.lit(_BLOCKED_DOMAIN))),
+    )
+    universe = located.select(F.explode(F.transform(possible, _key)).alias("key"))
+
+    judged = located.withColumn("rule", F.lit(None))
+    n_cascades = max(1, math.ceil(n_entries / keys_per_cascade))
+    for number in range(n_cascades):
+        share = listed.where(F.pmod(F.hash("key"), F.lit(n_cascades)) == number)
+        best = _best_listed(possible, build_cascade(share, universe, bits_per_key))
+        so_far = materialize(judged) if number else judged
+        judged = so_far.withColumn("rule", F.greatest("rule", best))
+
+    verdict = F.col("rule.verdict")
+    return judged.withColumns(
+        {
+            "rule": F.when(verdict != _BLOCKED_DOMAIN, F.col("rule.name")),
+            "verdict": F.when(verdict != ALLOW, BLOCK).otherwise(ALLOW),
+        }
     )
 
-    def is_listed(entry: Column) -> Column:
-        return cascade.contains(_key(entry))
 
-    by_domain = F.when(F.exists(domain_entries, is_listed), BLOCK).otherwise(ALLOW)
-    return located.withColumn("rule", F.array_max(F.filter(rule_entries, is_listed))).withColumns(
-        {"rule": F.col("rule.name"), "verdict": F.coalesce("rule.verdict", by_domain)}
-    )
+def _best_listed(entries: Column, cascade: BloomCascade) -> Column:
+    return F.array_max(F.filter(entries, lambda entry: cascade.contains(_key(entry))))
 
 
 def _label_count(host: Column) -> Column:
@@ -92,8 +107,9 @@ def _possible_rules(domains: Column, path: Column, path_lengths: list[int]) -> C
 
 
 def _entry(name: Column, verdict: Column) -> Column:
-    """A list entry; the greater of two takes precedence."""
-    return F.struct(F.length(name).alias("length"), verdict.alias("verdict"), name.alias("name"))
+    """A list entry; the greater of two takes precedence, and any rule over a blocked domain."""
+    rank = F.when(verdict == _BLOCKED_DOMAIN, -1).otherwise(F.length(name))
+    return F.struct(rank.alias("rank"), verdict.alias("verdict"), name.alias("name"))
 
 
 def _key(entry: Column) -> Column:

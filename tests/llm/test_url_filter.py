@@ -24,7 +24,14 @@ def test_a_cascade_of_poor_filters_is_exact_on_its_universe(spark):
         build_cascade(universe, universe, max_bytes=100)
 
 
-def test_the_longest_rule_wins_and_the_block_list_decides_the_rest(spark, capsys):
+def test_a_short_list_stays_small_in_a_large_universe(spark):
+    universe = spark.range(300_000).withColumn("key", F.col("id").cast("string"))
+    cascade = build_cascade(universe.where("id < 6"), universe, max_bytes=100)
+    assert universe.where(cascade.contains(F.col("key"))).count() == 6
+
+
+@pytest.mark.parametrize("n_keys", [1000, 3])
+def test_the_longest_rule_wins_and_the_block_list_decides_the_rest(spark, capsys, n_keys):
     expected = {
         "https://A.Example.NET/en/x?q#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
@@ -33,6 +40,7 @@ def test_the_longest_rule_wins_and_the_block_list_decides_the_rest(spark, capsys
         "http://internet/": ("internet", "/", None, "allow"),
         "x://bad.org/fr/a://b.net/": ("bad.org", "/fr/a://b.net/", "org/fr/", "allow"),
         "http://É.bad.org/de/\n": ("É.bad.org", "/de/\n", None, "block"),
+        "http://very.bad.org/fr/": ("very.bad.org", "/fr/", "org/fr/", "allow"),
         "http://tie.io/": ("tie.io", "/", "tie.io/", "block"),
         f"://{'a.' * 20_000}net/": ("a." * 20_000 + "net", "/", "net/", "block"),
         "example.net/": ("", "", None, "allow"),
@@ -43,7 +51,8 @@ def test_the_longest_rule_wins_and_the_block_list_decides_the_rest(spark, capsys
     pages = table(spark, urls, "url string, rule string, key string")
     odd_rules = [("allow", "tie.io", "/"), ("block", "TIE.io", "/"), ("block", None, "/")]
     rules = table(spark, [*queries.URL_RULES, *odd_rules], RULES)
-    judged = judge_urls(pages, rules, table(spark, [("bad.org",), (None,)], "host string"))
+    blocked = table(spark, [("bad.org",), ("very.bad.org",), (None,)], "host string")
+    judged = judge_urls(pages, rules, blocked, keys_per_cascade=n_keys)
     rows = judged.select("url", "host", "path", "rule", "verdict").collect()
     assert rows == [(url, *answer) for url, answer in expected.items()] * 2
     judged.explain()
