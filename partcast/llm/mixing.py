@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partcast.llm.documents import ROW_KEY, join_decisions, row_key
+from partcast.llm.documents import broadcast_if_few, row_key, unused_name
 from partcast.llm.expressions import or_empty, words
 from partcast.operators.ranking import running_total
 from partcast.session import materialize, task_count
@@ -33,72 +34,105 @@ def prose_share(text: Column | str = "text") -> Column:
     return 1 - F.try_divide(F.length(rest), F.length(text))
 
 
-def plan_mix(
-    docs: DataFrame,
-    source_weight: Column,
-    quality: Column | None = None,
-    budget_share: float = 1.0,
-    max_epochs: int = 3,
-    seed: int = 42,
-) -> DataFrame:
-    """Decide how many ``copies`` of each document the mix takes.
+@dataclass(frozen=True, eq=False)
+class Mix:
+    """How many copies of each document a training mix takes.
 
     The budget is ``budget_share`` of all words. Sources share it by ``source_weight``, but no
-    ``target`` exceeds ``max_epochs`` times the ``source_size``; the excess goes to the others by
+    target exceeds ``max_epochs`` times the size of its source; the excess goes to the others by
     weight. A source is first repeated for as many complete epochs as fit. For the remainder, each
     document draws an exponential key divided by its ``quality`` (default: equal), and whole
-    documents are taken in key order while that brings the total closer to the target. ``taken`` is
-    the number of words that a document contributes. Keys are hashes, so reruns agree.
+    documents are taken in key order while that brings the total closer to the target. Keys are
+    hashes, so reruns agree.
 
-    There is one row per distinct id, source and text. Its ``n_rows`` repeats all count and share
-    one fate. Null is a source like any other, a null text has ``size`` 0, and a quality that is
-    null, NaN or lower counts as ``LEAST_QUALITY``.
+    Repeated rows all count, and rows whose keys tie share one fate. Null is a source like any
+    other, a null text has no words, and a quality that is null, NaN or lower counts as
+    ``LEAST_QUALITY``. An empty table gives an empty mix.
     """
-    quality = F.lit(1.0) if quality is None else F.nanvl(quality.cast("double"), F.lit(0.0))
-    sized = materialize(
-        docs.select(
-            *row_key(),
+
+    source_weight: Column
+    quality: Column | None = None
+    budget_share: float = 1.0
+    max_epochs: int = 3
+    seed: int = 42
+
+    def plan(self, docs: DataFrame) -> DataFrame:
+        """One row per input row, with its ``size``, its ``copies`` and the words ``taken``.
+
+        ``doc_id`` and ``source`` come along, and so do the ``source_size`` and its ``target``.
+        """
+        drawn = self._draw(docs)
+        joined, name = _with_quota(drawn, self._quotas(drawn))
+        quota = F.col(name)
+        copies = _copies(F.col("key"), quota)
+        return joined.select(
+            "doc_id",
             "source",
-            F.size(words("text")).cast("bigint").alias("size"),
-            F.greatest(quality, F.lit(LEAST_QUALITY)).alias("quality"),
+            "size",
+            quota["source_size"].alias("source_size"),
+            quota["target"].alias("target"),
+            copies.alias("copies"),
+            (copies * F.col("size")).alias("taken"),
         )
-        .groupBy(*ROW_KEY, "source", "size")
-        .agg(F.max("quality").alias("quality"), F.count("*").alias("n_rows"))
-    )
-    targets = materialize(_source_targets(sized, source_weight, budget_share, max_epochs))
 
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *ROW_KEY), 12) + 0.5) / 2.0**52
-    drawn = sized.join(targets, F.col("source").eqNullSafe(F.col("source_name"))).withColumn(
-        "key", -F.log(uniform) / F.col("quality")
-    )
-    # The keys' distribution function cuts a source into even bands, which are sorted apart.
-    n_bands = _BANDS_PER_TASK * task_count(docs.sparkSession)
-    band = F.floor(-F.expm1(-F.col("key") * F.col("mean_quality")) * n_bands)
-    all_words = F.col("size") * F.col("n_rows")
-    order = [F.col(name) for name in ("key", *ROW_KEY)]
-    ranked = running_total(drawn, ["source_rank"], band, order, all_words)
-
-    epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
-    remainder = F.col("target") - epochs * F.col("source_size")
-    copies = epochs + (F.col("preceding") + all_words / 2 < remainder).cast("int")
-    return ranked.select(
-        *ROW_KEY,
-        "source",
-        "n_rows",
-        "size",
-        "source_size",
-        "target",
-        copies.cast("int").alias("copies"),
-        (copies * all_words).alias("taken"),
-    )
+    def apply(self, docs: DataFrame) -> DataFrame:
+        """The mix itself: every row of ``docs`` as often as ``plan`` says, which may be never.
+
+        Each row draws its key again and holds it against the last key that its source takes, so
+        the texts are not shuffled unless there are too many sources to broadcast.
+        """
+        joined, name = _with_quota(docs, self._quotas(self._draw(docs)))
+        counted = joined.withColumn(name, _copies(self._key(), F.col(name)))
+        return counted.withColumn(name, F.explode(F.array_repeat(F.lit(0), name))).drop(name)
+
+    def _quality(self) -> Column:
+        given = F.lit(1.0) if self.quality is None else self.quality.cast("double")
+        return F.greatest(F.nanvl(given, F.lit(0.0)), F.lit(LEAST_QUALITY))
+
+    def _key(self) -> Column:
+        ticket = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), *row_key()), 12)
+        return -F.log((ticket + 0.5) / 2.0**52) / self._quality()
+
+    def _draw(self, docs: DataFrame) -> DataFrame:
+        size = F.size(words("text")).cast("bigint").alias("size")
+        quality, key = self._quality().alias("quality"), self._key().alias("key")
+        return materialize(docs.select("doc_id", "source", size, quality, key))
+
+    def _quotas(self, drawn: DataFrame) -> DataFrame:
+        """Each source's target, its complete ``epochs``, and the ``last_key`` taken beyond them."""
+        targets = materialize(
+            _source_targets(drawn, self.source_weight, self.budget_share, self.max_epochs)
+        )
+        key, size = F.col("key"), F.col("size")
+        keys = drawn.groupBy("source", key).agg(F.sum(size).alias("size"))
+        keys = keys.join(
+            broadcast_if_few(targets, targets.count()),
+            F.col("source").eqNullSafe(F.col("source_name")),
+        )
+        # The keys' distribution function cuts a source into even bands, which are sorted apart.
+        n_bands = _BANDS_PER_TASK * task_count(drawn.sparkSession)
+        band = F.floor(-F.expm1(-key * F.col("mean_quality")) * n_bands)
+        ranked = running_total(keys, ["source_rank"], band, [key], size)
+
+        epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
+        remainder = F.col("target") - epochs * F.col("source_size")
+        last_key = F.max(F.when(F.col("preceding") + size / 2 < remainder, key))
+        return materialize(
+            ranked.groupBy("source_name", "source_size", "target")
+            .agg(last_key.alias("last_key"))
+            .withColumn("epochs", epochs.cast("int"))
+        )
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mix itself: every row of ``docs`` as often as ``plan`` says, which may be never."""
-    wanted = plan.where(F.col("copies") > 0).select(*ROW_KEY, "source", "copies")
-    joined, decision = join_decisions(docs, wanted, "inner", also_on=["source"])
-    repeats = F.explode(F.array_repeat(F.lit(0), F.col(decision)["copies"]))
-    return joined.withColumn(decision, repeats).drop(decision)
+def _with_quota(rows: DataFrame, quotas: DataFrame) -> tuple[DataFrame, str]:
+    """Add the quota of each row's source as one struct column, whose name is returned."""
+    name = unused_name(rows, "quota")
+    packed = broadcast_if_few(quotas.select(F.struct("*").alias(name)), quotas.count())
+    return rows.join(packed, F.col("source").eqNullSafe(F.col(name)["source_name"])), name
+
+
+def _copies(key: Column, quota: Column) -> Column:
+    return quota["epochs"] + F.when(key <= quota["last_key"], 1).otherwise(0)
 
 
 def _source_targets(
@@ -112,10 +146,7 @@ def _source_targets(
     weight, cap = F.col("weight"), F.col("source_size") * float(max_epochs)
     sources = (
         sized.groupBy("source")
-        .agg(
-            F.sum(F.col("size") * F.col("n_rows")).alias("source_size"),
-            F.avg("quality").alias("mean_quality"),
-        )
+        .agg(F.sum("size").alias("source_size"), F.avg("quality").alias("mean_quality"))
         .withColumn("source_rank", F.rank().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
         .withColumn("weight", F.greatest(source_weight, F.lit(0.0)))
     )

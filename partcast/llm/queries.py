@@ -51,14 +51,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(pages, rules, unwanted).drop("url")
 
 
-def standard_mix(docs: DataFrame) -> DataFrame:
-    """Plan a mix as large as the corpus, with sources weighted 1, 2, 3 in turn and prose first."""
-    return mixing.plan_mix(docs, mixing.cycling_weights(SOURCE_WEIGHT_CYCLE), mixing.prose_share())
+def standard_mix() -> mixing.Mix:
+    """A mix as large as the corpus, with sources weighted 1, 2, 3 in turn and prose first."""
+    return mixing.Mix(mixing.cycling_weights(SOURCE_WEIGHT_CYCLE), mixing.prose_share())
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the standard mix takes from each document, beside its source's target."""
-    plan = standard_mix(read_table(spark, data_dir, "documents"))
+    plan = standard_mix().plan(read_table(spark, data_dir, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 

@@ -14,7 +14,8 @@ from tests.building import table
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that operators use for their outputs or on the way.
 CLASHING_NAMES = (
-    "text_hash decision_0 Redacted_0 spans size key count component fingerprint votes ids score"
+    "text_hash decision_0 Redacted_0 spans size key count component fingerprint votes ids score "
+    "quota_0 quality"
 ).split()
 
 _SYLLABLES = "ka lo mi ren tu sha ver din ol pe".split()

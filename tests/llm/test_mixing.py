@@ -7,8 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from partcast.llm import queries
-from partcast.llm.mixing import apply_mix, cycling_weights, named_weights, plan_mix
+from partcast.llm import documents, queries
+from partcast.llm.mixing import Mix, cycling_weights, named_weights
 from tests.building import table
 from tests.llm.corpus import odd_documents, odd_rows, plain_words
 
@@ -31,7 +31,8 @@ def test_targets_are_capped_and_met_by_whole_epochs_first(spark):
     counts = {"B": 400, "a": 3, "b": 45, "c": 200, "\uffff": 90, "😀": 150, None: 60}
     sources = [source for source, count in counts.items() for _ in range(count)]
     docs = table(spark, [(i, "w " * (i % 19), source) for i, source in enumerate(sources)], ROWS)
-    plan = plan_mix(docs, cycling_weights([1, 2, 3])).collect()
+    mix = Mix(cycling_weights([1, 2, 3]))
+    plan = mix.plan(docs).collect()
     by_source = defaultdict(list)
     for row in plan:
         by_source[row.source].append(row)
@@ -44,26 +45,37 @@ def test_targets_are_capped_and_met_by_whole_epochs_first(spark):
         assert rows[0].target == pytest.approx(targets[source])
         assert {row.copies for row in rows} <= {epochs, min(epochs + 1, 3)}
         assert abs(sum(row.taken for row in rows) - targets[source]) <= 9
-    assert set(plan_mix(docs.repartition(3), cycling_weights([1, 2, 3])).collect()) == set(plan)
+    assert set(mix.plan(docs.repartition(3)).collect()) == set(plan)
 
 
 def test_the_draw_follows_the_quality_weights(spark):
     docs = table(spark, [(i, "w", "s" if i < 6000 else "t") for i in range(8000)], ROWS)
     quality = F.when(F.col("doc_id") % 2 == 0, 300).otherwise(100)
-    plan = plan_mix(docs, named_weights({"s": 1}), quality, budget_share=(813 + 300) / 8000)
+    mix = Mix(named_weights({"s": 1}), quality, budget_share=(813 + 300) / 8000)
     # Where a tenth of the light documents is drawn, 1 - 0.9 ** 3 of the heavy ones are.
-    drawn = Counter((row.source, row.doc_id % 2) for row in apply_mix(docs, plan).collect())
+    drawn = Counter((row.source, row.doc_id % 2) for row in mix.apply(docs).collect())
     assert drawn == {("s", 0): pytest.approx(813, abs=45), ("s", 1): pytest.approx(300, abs=45)}
 
 
+@pytest.mark.parametrize("broadcast_rows", [documents.BROADCAST_ROWS, 0])
+def test_the_mix_holds_what_the_plan_says(spark, small_dir, monkeypatch, capsys, broadcast_rows):
+    monkeypatch.setattr(documents, "BROADCAST_ROWS", broadcast_rows)
+    mixed = queries.standard_mix().apply(queries.read_table(spark, small_dir, "documents"))
+    planned = Counter({r.doc_id: r.copies for r in queries.source_mix(spark, small_dir).collect()})
+    assert Counter(row.doc_id for row in mixed.collect()) == planned
+    if broadcast_rows:
+        mixed.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_odd_rows_and_an_empty_table(spark):
-    docs = odd_documents(spark)
-    plan = queries.standard_mix(docs)
-    rows, mixed = plan.collect(), apply_mix(docs, plan)
-    all_words = sum(len(plain_words(row[1])) for row in odd_rows())
-    assert sum(row.size * row.n_rows for row in rows) == all_words
+    docs, mix = odd_documents(spark), queries.standard_mix()
+    rows, mixed = mix.plan(docs).collect(), mix.apply(docs)
+    sizes = Counter((row[0], len(plain_words(row[1]))) for row in odd_rows())
+    assert Counter((row.doc_id, row.size) for row in rows) == sizes
+    assert all(row.taken <= 3 * row.size for row in rows)
     assert mixed.columns == docs.columns
     assert sum(len(plain_words(row.text)) for row in mixed.collect()) == sum(r.taken for r in rows)
-    assert queries.standard_mix(docs.limit(0)).collect() == []
-    wordless = queries.standard_mix(docs.where("text IS NULL")).select("target", "taken")
+    assert mix.plan(docs.limit(0)).collect() == []
+    wordless = mix.plan(docs.where("text IS NULL")).select("target", "taken")
     assert set(wordless.collect()) == {(0.0, 0)}
