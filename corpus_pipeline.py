@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partcast.llm import bpe, mixing, personal_data, quality_rules, queries, simhash
+from partcast.llm import bpe, personal_data, quality_rules, queries, simhash
 from partcast.session import scratch_folder
 
 
@@ -31,7 +31,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row 0 to 3 times, so that every source, null included, meets its target."""
-    return mixing.apply_mix(docs, queries.standard_mix(docs))
+    return queries.standard_mix().apply(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
