@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import operator
 import string
 from collections.abc import Callable
@@ -35,6 +36,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def stretches(text: Column, ranges: Column) -> Column:
+    """The part of a text from each range's ``start`` to its ``end``; empty unless that is later.
+
+    Cutting a string walks it from its beginning, so the cuts are made in a fixed-width encoding.
+    """
+
+    def cut(wide: Column, part: Column) -> Column:
+        cut_out = F.substring(wide, 4 * part["start"] + 1, 4 * (part["end"] - part["start"]))
+        # The decoder swallows a leading byte order mark, so each part gets one to spare.
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut_out), "UTF-32")
+
+    return let(F.encode(text, "UTF-32"), lambda wide: F.transform(ranges, lambda r: cut(wide, r)))
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
     """The running sums of an array, or its running results under another associative ``combine``.
 

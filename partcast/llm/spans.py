@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from partcast.llm.expressions import let, running
+from partcast.llm.expressions import let, running, stretches
 
 SPANS_TYPE = "array<struct<start: int, end: int, kind: string>>"
 
@@ -91,16 +91,18 @@ def redact(text: Column, spans: Column) -> Column:
     """
 
     def rewrite(found: Column, covered: Column) -> Column:
-        def up_to(current: Column, i: Column) -> Column:
-            done = F.zeroifnull(F.get(covered, i - 1))
-            kept = F.substring(text, done + 1, current["start"] - done)
-            marker = F.concat(F.lit("["), F.upper(current["kind"]), F.lit("]"))
-            return F.when(current["start"] >= done, F.concat(kept, marker))
-
-        tail = F.substr(text, F.zeroifnull(F.array_max(covered)) + 1)
-        return F.concat(F.array_join(F.transform(found, up_to), ""), tail)
-
-    return let(
-        spans,
-        lambda found: let(running(found["end"], F.greatest), lambda ends: rewrite(found, ends)),
-    )
+        def marker(current: Column, i: Column) -> Column:
+            name = F.concat(F.lit("["), F.upper(current["kind"]), F.lit("]"))
+            return F.when(current["start"] >= covered[i], name)
+
+        gap_ends = F.array_append(found["start"], F.length(text))
+        kept = stretches(text, F.zip_with(covered, gap_ends, lambda a, b: span(a, b, "gap")))
+        pairs = F.zip_with(kept, F.transform(found, marker), lambda a, b: F.concat_ws("", a, b))
+        return F.array_join(pairs, "")
+
+    def blank(found: Column) -> Column:
+        covered = running(F.concat(F.array(F.lit(0)), found["end"]), F.greatest)
+        rewritten = let(covered, lambda bound: rewrite(found, bound))
+        return F.when(text.isNotNull() & (F.size(found) > 0), rewritten).otherwise(text)
+
+    return let(spans, blank)
