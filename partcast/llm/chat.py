@@ -17,9 +17,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partcast.llm.expressions import let, or_empty, running
+from partcast.llm.documents import broadcast_if_few
+from partcast.llm.expressions import let, or_empty, running, stretches
+from partcast.session import materialize
 
 _BLOCKS_TYPE = "array<struct<role: string, texts: array<string>>>"
+# A segment is crowded once ties give it so many times the rows that it is meant for.
+_CROWDING = 8
 
 
 @dataclass(frozen=True)
@@ -62,22 +66,23 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    Returns ``conv_id``, ``segment``, ``formatted`` and ``loss_spans``, the code point ranges of the
-    texts of ``trained_roles``. A segment covers ``turns_per_segment`` turn numbers, so an ordinary
-    conversation is one row, and an endless one is spread over many rows and tasks.
+    Returns ``conv_id``, ``segment``, ``part``, ``formatted`` and ``loss_spans``, the code point
+    ranges of the texts of ``trained_roles``. A segment covers ``turns_per_segment`` turn numbers,
+    so an ordinary conversation is one row, and an endless one is spread over many rows and tasks.
+    A segment in which very many rows tie, as under a missing id, is cut into parts in turn order.
 
-    No turn is dropped. Turns that tie are ordered by role and text, and repeated rows are repeated
-    turns. A null role or text is empty, null ids form one conversation, and turns without a number
-    form a null segment, which belongs after the others.
+    No turn is dropped. Turns that tie are ordered by part, role and text, and repeated rows are
+    repeated turns. A null role or text is empty, null ids form one conversation, and turns without
+    a number form a null segment, which belongs after the others. An empty table gives no rows.
     """
     turn = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    segment = F.floor(F.col("turn") / turns_per_segment).alias("segment")
+    place = F.struct("conv_id", F.floor(F.col("turn") / turns_per_segment).alias("segment"))
     pieces = _pieces(_merge_roles(F.col("turns")), template, trained_roles)
     return (
-        turns.select("conv_id", segment, turn.alias("turn"))
-        .groupBy("conv_id", "segment")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        .select("conv_id", "segment", F.inline(F.array(let(pieces, _assemble))))
+        _in_parts(turns.select(place.alias("place"), turn.alias("turn")), turns_per_segment)
+        .groupBy("place", "part")
+        .agg(F.sort_array(F.flatten(F.collect_list("turns"))).alias("turns"))
+        .select("place.*", "part", F.inline(F.array(let(pieces, _assemble))))
     )
 
 
@@ -103,10 +108,34 @@ def masked_texts(
     formatted: Column, loss_spans: Column, template: ChatTemplate = ChatTemplate()
 ) -> Column:
     """The unescaped texts under the loss mask, in order."""
-    return F.transform(
-        loss_spans,
-        lambda s: template.unescape(F.substring(formatted, s["start"] + 1, s["end"] - s["start"])),
-    )
+    return F.transform(stretches(formatted, loss_spans), template.unescape)
+
+
+def _in_parts(rows: DataFrame, size: int) -> DataFrame:
+    """Lists of equal ``turns``, each with the ``part`` of its ``place`` that it goes to.
+
+    An ordinary place has the one part 0. In a crowded one, each turn number has parts of its own,
+    and its rows are dealt to them by hash, so that a part gets about ``size`` rows at most.
+    """
+    whole = rows.select("place", F.lit(0).cast("bigint").alias("part"), F.array("turn"))
+    crowded = materialize(rows.groupBy("place").count().where(F.col("count") > _CROWDING * size))
+    if n_crowded := crowded.count():
+        crowded = broadcast_if_few(crowded, n_crowded)
+        n_parts, n_left = F.ceil(F.col("count") / size), F.col("n_left")
+        first_part = F.zeroifnull(F.pmod("turn.turn", F.lit(size))) * n_parts
+        dealt = (
+            rows.join(crowded, "place")
+            .groupBy("place", "count", "turn")
+            .agg(F.count("*").alias("n_equal"))
+            .withColumn("n_left", F.explode(F.sequence("n_equal", F.lit(1), F.lit(-size))))
+            .select(
+                "place",
+                first_part + F.pmod(F.xxhash64("turn", n_left), n_parts),
+                F.array_repeat("turn", F.least(n_left, F.lit(size)).cast("int")),
+            )
+        )
+        whole = whole.join(crowded, "place", "left_anti").union(dealt)
+    return whole.toDF("place", "part", "turns")
 
 
 def _merge_roles(turns: Column) -> Column:

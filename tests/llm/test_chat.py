@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ TURNS = "conv_id long, turn long, role string, text string"
 def read_back(formatted):
     text = F.col("formatted")
     columns = {"turns": parse_turns(text), "trained": masked_texts(text, F.col("loss_spans"))}
-    return formatted.withColumns(columns).orderBy("conv_id", F.asc_nulls_last("segment")).collect()
+    order = ["conv_id", F.asc_nulls_last("segment"), "part"]
+    return formatted.withColumns(columns).orderBy(order).collect()
 
 
 def test_adjacent_turns_of_one_role_share_a_block(spark):
@@ -52,6 +54,18 @@ def test_an_endless_conversation_is_spread_over_segments(spark):
     assert [turn.text for row in rows for turn in row.turns] == [str(n) for n in range(2500)]
 
 
+def test_a_crowd_of_tied_and_repeated_turns_is_spread_over_parts(spark):
+    crowd = [(None, n % 3, "user", f"{n % 3} {n}") for n in range(600)]
+    crowd += [(None, 1, "assistant", "1 again")] * 505
+    turns = table(spark, [*crowd, (5, 1, "assistant", "b"), (5, 0, "user", "a")], TURNS)
+    *parts, ordinary = read_back(format_conversations(turns, turns_per_segment=10))
+    found = [tuple(turn) for row in parts for turn in row.turns]
+    assert Counter(found) == Counter(turn[2:] for turn in crowd)
+    assert [text[0] for _, text in found] == sorted(text[0] for _, text in found)
+    assert max(len(row.turns) for row in parts) <= 50
+    assert (ordinary.part, ordinary.turns) == (0, [("user", "a"), ("assistant", "b")])
+
+
 def test_odd_rows_and_an_empty_table(spark):
     turns = [(1, None, "user", "last"), (1, 0, "user", "b"), (None,) * 4]
     turns += [(1, 0, "user", "a")] * 2
