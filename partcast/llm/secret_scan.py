@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -74,7 +75,7 @@ def find_secrets(
         value = F.btrim(candidate, F.lit("="))
         verdict = F.lit(False)
         for kind in reversed(classes):
-            is_random = peak_entropy(value, kind.window) >= kind.min_bits
+            is_random = peak_entropy(value, kind.window, kind.min_bits) >= kind.min_bits
             verdict = F.when(value.rlike(f"^(?:{kind.pattern})$"), is_random).otherwise(verdict)
         for harmless in allow_list:
             verdict = ~value.rlike(harmless) & verdict
@@ -84,11 +85,12 @@ def find_secrets(
     return docs.withColumn("spans", detect(or_empty("text"), detectors))
 
 
-def peak_entropy(value: Column, window: int) -> Column:
+def peak_entropy(value: Column, window: int, enough: float = math.inf) -> Column:
     """The greatest Shannon entropy, in bits, of any ``window`` key characters; 0 if too short.
 
     The entropy of a window is log2(window) - mass / window, where the mass sums c log2(c) over the
     counts of its characters. A step moves two counts by one, and so changes two terms of the mass.
+    Counting ends at the first window that reaches ``enough``, so a long random string is cheap.
     """
 
     def term(count: Column) -> Column:
@@ -106,7 +108,8 @@ def peak_entropy(value: Column, window: int) -> Column:
             mass = before["mass"] - lost.otherwise(0.0) + term(present + 1) - term(present)
             entropy = F.when(i >= window - 1, F.log2(F.lit(window)) - mass / window)
             moved = _with_count(_with_count(counts, leaves, -1), enters, 1)
-            return state(moved, mass, F.greatest(before["peak"], entropy))
+            after = state(moved, mass, F.greatest(before["peak"], entropy))
+            return F.when(before["peak"] < enough, after).otherwise(before)
 
         start = state(F.array_repeat(F.lit(0), len(_ALPHABET)), F.lit(0.0), F.lit(0.0))
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), start, slide)["peak"]
