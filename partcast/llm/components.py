@@ -6,6 +6,7 @@ import itertools
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +14,16 @@ from partcast.session import materialize, scratch_folder
 from partcast.sources.folders import Folder
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, last_links: int = 100_000) -> DataFrame:
     """Give each ``node`` of the links (``a``, ``b``) a ``component``, which is one of its nodes.
 
     In each step every node merges into the neighbour, or itself, that comes first in a fresh hash
     order. That shrinks any graph by a constant factor, so even a chain takes logarithmically many
     steps. A node's neighbours are reduced on the map side, and joins are between stored tables, so
     adaptive execution can split a hub. Nodes that are linked only to themselves are left out.
+
+    The last steps would be all overhead, so one task finishes the graph once contraction has left
+    at most ``last_links`` links.
     """
     a, b = F.col("a"), F.col("b")
 
@@ -29,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     with _scratch_tables(links.sparkSession) as store:
         links, merges = store(simplified(links)), []
-        while not links.isEmpty():
+        while not merges or links.count() > last_links:
             draws = (F.struct(F.xxhash64(F.lit(len(merges)), n), n.alias("node")) for n in (a, b))
             merged = store(
                 links.select(F.explode(F.array(a, b)).alias("node"), F.least(*draws).alias("draw"))
@@ -39,7 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             merges.append(merged)
             links = store(simplified(relabel(relabel(links, "a", merged), "b", merged)))
 
-        labels = merges.pop() if merges else links.toDF("node", "component")
+        labels = store(links.coalesce(1).mapInArrow(_union_find, merges[-1].schema))
         for merged in reversed(merges):
             labels = relabel(merged, "component", labels)
         return materialize(labels)
@@ -64,6 +68,25 @@ def with_least_ids(members: DataFrame) -> DataFrame:
     return members.join(least, "component")
 
 
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each node of a small graph the least node that links lead to."""
+    parents = {}
+
+    def root(node):
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parent
+        return node
+
+    for batch in batches:
+        for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            least, other = sorted(map(root, ends))
+            parents[other] = least
+    if nodes := list(parents):
+        columns = [pa.array(values, batch["a"].type) for values in (nodes, [*map(root, nodes)])]
+        yield pa.record_batch(columns, names=["node", "component"])
+
+
 @contextmanager
 def _scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Store frames in a new shared folder, which is removed on leaving.

@@ -54,10 +54,11 @@ def test_no_link_is_lost_in_sparse_or_crowded_buckets(spark, distance, bucket_si
     assert found == plain_components(prints, lambda a, b: (a ^ b).bit_count() <= distance)
 
 
-def test_a_long_chain_and_a_hub_each_become_one_component(spark):
+@pytest.mark.parametrize("last_links", [0, 30, 1000])
+def test_a_long_chain_and_a_hub_each_become_one_component(spark, last_links):
     pairs = [(n, n + 1) for n in range(100)] + [(n, 1000) for n in range(101, 600)]
     links = table(spark, pairs, "a long, b long")
-    sizes = connected_components(links).groupBy("component").count()
+    sizes = connected_components(links, last_links).groupBy("component").count()
     assert sorted(row["count"] for row in sizes.collect()) == [101, 500]
 
 
