@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partcast.llm import bpe, mixing, personal_data, secret_scan, simhash, spans, url_filter
+from partcast.llm.centroid_clustering import SubvectorKMeans
+from partcast.llm.license_scan import LICENSE_NAMES, find_licenses
 from partcast.llm.quality_classifier import score_quality
 from partcast.llm.quality_rules import judge_quality
+from partcast.llm.source_divergence import DivergenceAudit
 from partcast.session import one_row
 
 # The crawl policy, as verdict, host and path.
@@ -112,6 +115,46 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses of every document, and where it names a common one without any error."""
+    names = [notice.phrase for notice in LICENSE_NAMES]
+    base = F.filter("notices", lambda find: find["phrase"].isin(names) & (find["edits"] == 0))
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return find_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["word"]).alias("first_word"),
+        F.array_max(base["word"]).alias("last_word"),
+        listed(base["label"]).alias("base_labels"),
+        listed(F.concat(base["label"], "licenses")).alias("labels"),
+        F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's cluster and distance, with inertias and a digest of its centroid."""
+    members, clusters = SubvectorKMeans().fit(read_table(spark, data_dir, "embeddings"))
+    whole = clusters.agg(F.when(F.every(F.col("inertia").isNotNull()), F.try_sum("inertia")))
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    per_cluster = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        whole.scalar().alias("inertia"),
+        F.sha2(components, 256).alias("centroid_sha256"),
+    )
+    joined = members.join(F.broadcast(per_cluster), "cluster")
+    return joined.select(*members.columns, "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source lies from the others of its language, and the terms that mark it."""
+    return DivergenceAudit().report(read_table(spark, data_dir, "documents"))
+
+
 def _span_report(found: DataFrame, detectors: Sequence[spans.Detector]) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
