@@ -9,6 +9,7 @@ import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from partcast import settings
 from partcast.forecasters import FORECASTERS, Forecaster, series_forecaster
 from partcast.operators.consumption import Demand
-from partcast.plans.backtest import run_backtest
+from partcast.plans.backtest import run_backtest, run_database_backtest
 from partcast.plans.refresh import refresh_forecasts
 from partcast.plans.resumable import forecast_in_chunks
 from partcast.plans.settings_batch import run_backtests
@@ -29,6 +30,7 @@ from partcast.sources import schemas
 from partcast.sources.database_totals import DatabaseTotals
 from partcast.sources.extract import extract_database
 from partcast.sources.jdbc import Database
+from partcast.sources.published import recover
 from partcast.sources.result_table import save
 from partcast.streaming import consumption, monitors
 from partcast.streaming.deliveries import ingest_deliveries
@@ -63,13 +65,11 @@ def _backtest(options: Namespace) -> None:
     timeline, eligibility = _terms(options)
     spark = build_session()
     if options.jdbc_url:
-        database = _database(options)
-        sources = DatabaseTotals(spark, database), database.stored_forecasts(spark)
+        run = partial(run_database_backtest, spark, _database(options))
     else:
         inputs = Inputs(spark, options.data)
-        sources = inputs.movements(), inputs.stored_forecasts()
-    result = run_backtest(
-        *sources,
+        run = partial(run_backtest, inputs.movements(), inputs.stored_forecasts())
+    result = run(
         options.output,
         forecaster=options.forecaster,
         timeline=timeline,
@@ -113,6 +113,12 @@ def _refresh(options: Namespace) -> None:
     _show(published)
 
 
+def _recover(options: Namespace) -> None:
+    """Make a published folder whole again after a job was killed, without running the job."""
+    outcome = recover(build_session(), options.folder)
+    print(f"The open swap has been {outcome}" if outcome else "No swap is open in this folder")
+
+
 def _query(options: Namespace) -> None:
     """Run a ready-made query."""
     queries = all_queries()
@@ -190,6 +196,7 @@ def _database(options: Namespace) -> Database:
         dict(options.column),
         options.connections,
         slice_by=options.slice_by,
+        ids_per_statement=options.ids_per_statement,
     )
 
 
@@ -244,6 +251,9 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--inbox", help="folder in which delivered text files appear")
     forecast.add_argument("--chunks", type=int, default=4, help="instalments to store (4)")
 
+    repair = command("recover", _recover)
+    repair.add_argument("folder", help="the published folder, such as out/history")
+
     query = command("query", _query)
     query.add_argument("name")
     query.add_argument("--data", required=True, help="folder with the input tables")
@@ -286,6 +296,7 @@ def _add_database_options(parser: ArgumentParser) -> None:
     group.add_argument("--movements-table", default=Database.movements_table)
     group.add_argument("--forecasts-table", default=Database.forecasts_table)
     group.add_argument("--connections", type=int, default=Database.connections)
+    group.add_argument("--ids-per-statement", type=int, default=Database.ids_per_statement)
     group.add_argument("--slice-by", help="SQL for an integer that spreads movement rows evenly")
     group.add_argument(
         "--column",

@@ -98,8 +98,8 @@ def select_parts(
 def cohort_movements(movements: DataFrame, cohort: DataFrame) -> DataFrame:
     """The movement rows of a stored cohort.
 
-    The ids of a small cohort also go to the source as a filter, so that a database sends only those
-    rows. The join stays, because a database may take ``k`` for ``K`` or ignore trailing spaces.
+    A join selects them. The ids of a small cohort also go to the scan, which can then skip parts of
+    its files. To restrict a database to a cohort of any size, see ``DatabaseTotals``.
     """
     members = cohort.select("part_id").take(TOP_K_LIMIT + 1)
     if len(members) <= TOP_K_LIMIT:

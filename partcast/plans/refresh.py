@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partcast.forecasters import Forecaster
@@ -12,9 +12,8 @@ from partcast.operators.consumption import Demand
 from partcast.operators.scoring import checked_forecasts
 from partcast.settings import ELIGIBILITY, HORIZONS, DayRange, Eligibility, Horizons
 from partcast.sources import schemas
-from partcast.sources.folders import literal_path
-from partcast.sources.result_table import Partitioning, ResultTable
-from partcast.sources.runs import replacing_files
+from partcast.sources.published import PublishedFiles
+from partcast.sources.runs import Run, new_run, successful_runs
 from partcast.streaming.deliveries import ingest_deliveries
 
 
@@ -30,38 +29,49 @@ def refresh_forecasts(
 ) -> DataFrame:
     """Forecast from ``movements`` and all files delivered to ``inbox``, and publish the result.
 
-    ``output/forecasts`` always holds the plain Parquet files of the last run that succeeded. Each
-    part also gets ``n_delivered``, its accepted lines, and its longest total at the cutoff before.
-    Rejected lines go to ``output/deliveries/quarantine``. Each file is taken in once, so repeating
-    a run changes nothing.
+    ``output/forecasts`` holds the plain Parquet files of the last run that succeeded. Each part
+    also gets ``n_delivered``, its accepted lines, and its longest total as published at the cutoff
+    before; a run that failed never counts as that. Rejected lines go to
+    ``output/deliveries/quarantine``. Each file is taken in once, so repeating a run changes nothing.
     """
     spark, cutoff, longest = movements.sparkSession, history.last.isoformat(), max(horizons)
     movements = schemas.conform(movements, schemas.MOVEMENTS)
-    delivered = movements.limit(0)
-    if inbox:
-        lines = ingest_deliveries(spark, inbox, f"{output}/deliveries").catch_up()
-        delivered = lines.where(F.col("status") == "ok").select(schemas.MOVEMENTS.names)
+    published = published_forecasts(spark, output)
 
-    demand = Demand.from_movements(movements.union(delivered), history, eligibility)
-    forecast = forecaster(demand, horizons).select("part_id", *checked_forecasts(horizons))
-    by_cutoff = Partitioning("cutoff", F.lit(cutoff))
-    editions = ResultTable(spark, f"{output}/editions", partitioning=by_cutoff)
-    editions.replace_partitions(forecast, also_emptied=[cutoff])
+    with published.new_edition() as edition, new_run(spark, output, edition) as run:
+        delivered = movements.limit(0)
+        if inbox:
+            lines = ingest_deliveries(spark, inbox, f"{output}/deliveries").catch_up()
+            delivered = lines.where(F.col("status") == "ok").select(schemas.MOVEMENTS.names)
 
-    earlier = [edition for edition in editions.partitions() if edition < cutoff]
-    previous = F.col(f"forecast_{longest}d").alias(f"previous_{longest}d")
-    report = (
-        editions.read([cutoff])
-        .join(editions.read(earlier[-1:]).select("part_id", previous), "part_id", "left")
-        .join(delivered.groupBy("part_id").count(), "part_id", "left")
-        .select(
-            "part_id",
-            F.zeroifnull("count").alias("n_delivered"),
-            f"previous_{longest}d",
-            *horizon_names("forecast", horizons),
+        demand = Demand.from_movements(movements.union(delivered), history, eligibility)
+        totals = forecaster(demand, horizons).select("part_id", *checked_forecasts(horizons))
+        forecast = run.save(totals, "forecast")
+        run.note("cutoff", cutoff)
+
+        run_before = _run_before(spark, output, cutoff)
+        earlier = run_before.read("forecast") if run_before else forecast.limit(0)
+        previous = F.col(f"forecast_{longest}d").alias(f"previous_{longest}d")
+        report = (
+            forecast.join(earlier.select("part_id", previous), "part_id", "left")
+            .join(delivered.groupBy("part_id").count(), "part_id", "left")
+            .select(
+                "part_id",
+                F.zeroifnull("count").alias("n_delivered"),
+                f"previous_{longest}d",
+                *horizon_names("forecast", horizons),
+            )
         )
-    )
-    published = f"{output}/forecasts"
-    with replacing_files(spark, published, "forecasts", "parquet") as staged:
-        report.write.parquet(staged)
-    return spark.read.parquet(literal_path(published), pathGlobFilter="forecasts-*.parquet")
+        report.write.parquet(edition.target)
+    return published.read()
+
+
+def published_forecasts(spark: SparkSession, output: str) -> PublishedFiles:
+    """The fixed place to which the runs under ``output`` publish."""
+    return PublishedFiles(spark, f"{output}/forecasts", "forecasts", "parquet")
+
+
+def _run_before(spark: SparkSession, output: str, cutoff: str) -> Run | None:
+    """The last run that was published for the latest cutoff before the given one."""
+    cutoffs = {run: run.noted("cutoff") for run in successful_runs(spark, output)}
+    return max((run for run in cutoffs if cutoffs[run] < cutoff), key=cutoffs.get, default=None)

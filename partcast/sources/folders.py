@@ -6,10 +6,15 @@ import json
 import re
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _SETTINGS = "_settings.json"
+# On an object store a rename is a copy, so many of them run side by side.
+_RENAMES_AT_ONCE = 32
 
 
 def literal_path(path: str) -> str:
@@ -79,9 +84,19 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(self._path(child), target):
             raise FileExistsError(target.toString())
 
+    def move_all(self, new_names: Mapping[str, str]) -> None:
+        """Rename children side by side. If one fails, this raises once no rename is under way."""
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(self.move, new_names, new_names.values()))
+
     def remove(self, child: str) -> None:
         """Remove a child with everything in it."""
         self._files.delete(self._path(child), True)
 
+    def discard(self, child: str) -> None:
+        """Remove a child that is no longer needed; failing to do so does not fail the job."""
+        with suppress(Py4JJavaError):
+            self.remove(child)
+
     def _path(self, child: str):
         return self._path_class(self._root, child)

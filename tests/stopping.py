@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
+import shutil
+from collections.abc import Callable
 from contextlib import AbstractContextManager
+from pathlib import Path
 from unittest import mock
 
 from partcast.sources.folders import Folder
@@ -22,3 +26,29 @@ def stop_before_completing(table: str, version: int) -> AbstractContextManager:
         create_text(folder, child, text)
 
     return mock.patch.object(Folder, "create_text", create_or_stop)
+
+
+def stop_at_rename(
+    chosen: int | Callable[[str], bool], *, for_good: bool = False, effect: str = "none"
+) -> AbstractContextManager:
+    """Within this context a rename fails: the one with this number, or the first to such a name.
+
+    With ``for_good`` all later ones fail too, as if the job had been killed. The ``effect`` of the
+    failing rename is ``none``, ``copied`` as on an object store, or ``moved`` with a lost answer.
+    """
+    move, numbers, failed = Folder.move, itertools.count(), []
+
+    def move_or_stop(folder: Folder, child: str, new_name: str) -> None:
+        is_chosen = chosen(new_name) if callable(chosen) else next(numbers) == chosen
+        if is_chosen and not failed:
+            failed.append(new_name)
+            if effect == "moved":
+                move(folder, child, new_name)
+            elif effect == "copied":
+                Path(folder.path, new_name).parent.mkdir(parents=True, exist_ok=True)
+                shutil.copy(Path(folder.path, child), Path(folder.path, new_name))
+        elif not (failed and for_good):
+            return move(folder, child, new_name)
+        raise Stopped("stopped for the test")
+
+    return mock.patch.object(Folder, "move", move_or_stop)
