@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partcast.analysis import audits, breaks, classes, holidays, sketches
 from partcast.analysis.clusters import shape_clusters
+from partcast.analysis.decomposition import decompose
 from partcast.analysis.month_factors import month_factors
 from partcast.analysis.neighbours import similar_parts
 from partcast.forecasters.autoregression import autocorrelation
@@ -95,6 +96,11 @@ def series_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     return autocorrelation(Inputs(spark, data_dir).history())
 
 
+def series_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each part's daily history, split into trend, weekly season and the noise that remains."""
+    return decompose(Inputs(spark, data_dir).history())
+
+
 def pooled_month_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A demand factor per month for the whole catalogue."""
     return month_factors(Inputs(spark, data_dir).history())

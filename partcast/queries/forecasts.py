@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partcast.forecasters import ensemble, intermittent, simple, smoothing
+from partcast.forecasters import ensemble, intermittent, rare_parts, simple, smoothing
 from partcast.forecasters.arima import auto_arima
 from partcast.forecasters.autoregression import autoregression
 from partcast.forecasters.custom import cycle_last_weeks, series_forecaster
@@ -82,6 +82,12 @@ def forecast_fading_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return intermittent.fading_demand(Inputs(spark, data_dir).history())
 
 
+def forecast_rare_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the parts below the threshold, each by its own demand rate and that of them all."""
+    movements, terms = Inputs(spark, data_dir).movements(), chosen()
+    return rare_parts.forecast_rare_parts(movements, terms.timeline.history, terms.eligibility)
+
+
 def forecast_autoregression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each day from the seven before it, with coefficients fitted per part."""
     return autoregression(Inputs(spark, data_dir).history())
