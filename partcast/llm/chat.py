@@ -10,20 +10,21 @@ backslashes there already gets one more, so escaping can always be undone.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partcast.llm.documents import broadcast_if_few
 from partcast.llm.expressions import let, or_empty, running, stretches
-from partcast.session import materialize
+from partcast.session import materialize, task_count
 
 _BLOCKS_TYPE = "array<struct<role: string, texts: array<string>>>"
-# A segment is crowded once ties give it so many times the rows that it is meant for.
-_CROWDING = 8
+# In sizing a piece, a text counts as one more turn for each so many bytes.
+_TURN_BYTES = 16_384
 
 
 @dataclass(frozen=True)
@@ -62,32 +63,63 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     trained_roles: Sequence[str] = ("assistant",),
-    turns_per_segment: int = 1024,
+    turns_per_piece: int = 1024,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    Returns ``conv_id``, ``segment``, ``part``, ``formatted`` and ``loss_spans``, the code point
-    ranges of the texts of ``trained_roles``. A segment covers ``turns_per_segment`` turn numbers,
-    so an ordinary conversation is one row, and an endless one is spread over many rows and tasks.
-    A segment in which very many rows tie, as under a missing id, is cut into parts in turn order.
+    Returns ``conv_id``, ``piece``, ``n_pieces``, ``formatted`` and ``loss_spans``, the code point
+    ranges of the texts of ``trained_roles``. An ordinary conversation is one row and takes one
+    shuffle. One of over ``turns_per_piece`` turns is spread over many tasks and rows. Its pieces
+    are only a way of storing it: in order they join to the same text, whatever their size.
 
-    No turn is dropped. Turns that tie are ordered by part, role and text, and repeated rows are
-    repeated turns. A null role or text is empty, null ids form one conversation, and turns without
-    a number form a null segment, which belongs after the others. An empty table gives no rows.
+    No turn is dropped or cut. Turns go by number, those without one last, and then by role and
+    text; repeated rows are repeated turns. A null role or text is empty, null ids form one
+    conversation, and an empty table gives no rows.
     """
-    turn = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    place = F.struct("conv_id", F.floor(F.col("turn") / turns_per_segment).alias("segment"))
-    pieces = _pieces(_merge_roles(F.col("turns")), template, trained_roles)
-    return (
-        _in_parts(turns.select(place.alias("place"), turn.alias("turn")), turns_per_segment)
-        .groupBy("place", "part")
-        .agg(F.sort_array(F.flatten(F.collect_list("turns"))).alias("turns"))
-        .select("place.*", "part", F.inline(F.array(let(pieces, _assemble))))
-    )
+    texts = or_empty("role").alias("role"), or_empty("text").alias("text")
+    turn = F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", *texts)
+    rows = turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
+    sizes = rows.groupBy("conversation").agg(F.sum(_size_of_turn()).alias("size"))
+    long = materialize(sizes.where(F.col("size") > turns_per_piece))
+    n_long, total_size = long.agg(F.count("*"), F.sum("size")).first()
+
+    if n_long:
+        long = broadcast_if_few(long, n_long)
+        pieces = _in_one_piece(rows.join(long, "conversation", "left_anti")).unionByName(
+            _in_pieces(rows.join(long, "conversation", "left_semi"), turns_per_piece, total_size)
+        )
+    else:
+        pieces = _in_one_piece(rows)
+    blocks = _merge_roles(F.col("turns"))
+    fragments = let(blocks, lambda merged: _fragments(merged, template, trained_roles))
+    assembled = F.inline(F.array(let(fragments, _assemble)))
+    return pieces.select("conversation.conv_id", "piece", "n_pieces", assembled)
+
+
+def join_pieces(pieces: DataFrame) -> DataFrame:
+    """One row of ``conv_id``, ``formatted`` and ``loss_spans`` for each formatted conversation.
+
+    Only those in several pieces are shuffled. Each of them must fit into one row.
+    """
+
+    def moved(piece: Column, end: Column) -> Column:
+        def by(offset: Column) -> Column:
+            return F.transform(
+                piece["loss_spans"], lambda own: _range(own["start"] + offset, own["end"] + offset)
+            )
+
+        return let(end - F.length(piece["formatted"]), by)
+
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "formatted", "loss_spans")))
+    ends = running(F.transform("pieces.formatted", lambda text: F.length(text)))
+    spans = F.flatten(F.zip_with("pieces", ends, moved))
+    gathered = pieces.where(F.col("n_pieces") > 1).groupBy("conv_id").agg(in_order.alias("pieces"))
+    whole = pieces.where(F.col("n_pieces") == 1).select("conv_id", "formatted", "loss_spans")
+    return whole.union(gathered.select("conv_id", F.array_join("pieces.formatted", ""), spans))
 
 
 def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """The original turns of a formatted text, as structs of ``role`` and ``text``."""
+    """The original turns of a whole formatted conversation, as structs of ``role`` and ``text``."""
 
     def turns_of(block: Column) -> Column:
         body = F.substring_index(block, template.separator, -1)
@@ -111,31 +143,51 @@ def masked_texts(
     return F.transform(stretches(formatted, loss_spans), template.unescape)
 
 
-def _in_parts(rows: DataFrame, size: int) -> DataFrame:
-    """Lists of equal ``turns``, each with the ``part`` of its ``place`` that it goes to.
+def _size_of_turn() -> Column:
+    return 1 + F.floor(F.octet_length("turn.text") / _TURN_BYTES)
+
 
-    An ordinary place has the one part 0. In a crowded one, each turn number has parts of its own,
-    and its rows are dealt to them by hash, so that a part gets about ``size`` rows at most.
+def _in_one_piece(rows: DataFrame) -> DataFrame:
+    place = {"piece": 0, "n_pieces": 1, "resumes_block": False, "leaves_block_open": False}
+    whole = rows.groupBy("conversation").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    return whole.withColumns({name: F.lit(value) for name, value in place.items()})
+
+
+def _in_pieces(rows: DataFrame, size: int, total_size: int) -> DataFrame:
+    """Cut conversations along ranges of their turn order, and tell each piece of its neighbours.
+
+    Equal rows are counted and dealt out in runs, so that a crowd of them is spread too. Only the
+    roles at the two ends of each piece meet by conversation.
     """
-    whole = rows.select("place", F.lit(0).cast("bigint").alias("part"), F.array("turn"))
-    crowded = materialize(rows.groupBy("place").count().where(F.col("count") > _CROWDING * size))
-    if n_crowded := crowded.count():
-        crowded = broadcast_if_few(crowded, n_crowded)
-        n_parts, n_left = F.ceil(F.col("count") / size), F.col("n_left")
-        first_part = F.zeroifnull(F.pmod("turn.turn", F.lit(size))) * n_parts
-        dealt = (
-            rows.join(crowded, "place")
-            .groupBy("place", "count", "turn")
-            .agg(F.count("*").alias("n_equal"))
-            .withColumn("n_left", F.explode(F.sequence("n_equal", F.lit(1), F.lit(-size))))
-            .select(
-                "place",
-                first_part + F.pmod(F.xxhash64("turn", n_left), n_parts),
-                F.array_repeat("turn", F.least(n_left, F.lit(size)).cast("int")),
-            )
-        )
-        whole = whole.join(crowded, "place", "left_anti").union(dealt)
-    return whole.toDF("place", "part", "turns")
+    n_ranges = min(task_count(rows.sparkSession), math.ceil(total_size / size))
+    longest_run = F.ceil(size / _size_of_turn())
+    in_range = Window.partitionBy("conversation", "range").orderBy("turn", "n_left")
+    filled = F.sum(F.col("n_turns") * _size_of_turn()).over(in_range)
+    turns = F.flatten(F.collect_list(F.array_repeat("turn", F.col("n_turns"))))
+    keys = ["conversation", "range", "slot"]
+    pieces = materialize(
+        rows.groupBy("conversation", "turn")
+        .agg(F.count("*").alias("n_equal"))
+        .withColumn("n_left", F.explode(F.sequence("n_equal", F.lit(1), -longest_run)))
+        .withColumn("n_turns", F.least("n_left", longest_run).cast("int"))
+        .repartitionByRange(n_ranges, "conversation", "turn", "n_left")
+        .withColumn("range", F.spark_partition_id())
+        .withColumn("slot", F.ceil(filled / size))
+        .groupBy(keys)
+        .agg(F.sort_array(turns).alias("turns"))
+    )
+
+    of_conversation = Window.partitionBy("conversation")
+    in_order = of_conversation.orderBy("range", "slot")
+    ends = {"first": F.element_at("turns.role", 1), "last": F.element_at("turns.role", -1)}
+    places = pieces.withColumns(ends).select(
+        *keys,
+        (F.row_number().over(in_order) - 1).alias("piece"),
+        F.count("*").over(of_conversation).cast("int").alias("n_pieces"),
+        F.col("first").eqNullSafe(F.lag("last").over(in_order)).alias("resumes_block"),
+        F.col("last").eqNullSafe(F.lead("first").over(in_order)).alias("leaves_block_open"),
+    )
+    return pieces.join(broadcast_if_few(places, pieces.count()), keys).drop("range", "slot")
 
 
 def _merge_roles(turns: Column) -> Column:
@@ -153,32 +205,39 @@ def _merge_roles(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast(_BLOCKS_TYPE), add)
 
 
-def _pieces(blocks: Column, template: ChatTemplate, trained_roles: Sequence[str]) -> Column:
+def _fragments(blocks: Column, template: ChatTemplate, trained_roles: Sequence[str]) -> Column:
     """The markers and escaped texts in order, each flagged if it lies under the loss mask."""
 
-    def piece(text: Column, trained: Column | bool = False) -> Column:
+    def fragment(text: Column, trained: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(trained).alias("trained"))
 
-    def of_block(block: Column) -> Column:
+    def of_block(block: Column, number: Column) -> Column:
         role, texts = block["role"], block["texts"]
+        is_resumed = F.col("resumes_block") & (number == 0)
+        stays_open = F.col("leaves_block_open") & (number == F.size(blocks) - 1)
 
         def of_text(text: Column, i: Column) -> Column:
-            closing = F.when(i < F.size(texts) - 1, template.next_turn).otherwise(template.end)
-            return F.array(piece(template.escape(text), role.isin(*trained_roles)), piece(closing))
+            goes_on = stays_open | (i < F.size(texts) - 1)
+            closing = fragment(F.when(goes_on, template.next_turn).otherwise(template.end))
+            return F.array(fragment(template.escape(text), role.isin(*trained_roles)), closing)
 
         header = F.concat(F.lit(template.start), template.escape(role), F.lit(template.separator))
-        return F.concat(F.array(piece(header)), F.flatten(F.transform(texts, of_text)))
+        opening = fragment(F.when(is_resumed, "").otherwise(header))
+        return F.concat(F.array(opening), F.flatten(F.transform(texts, of_text)))
 
     return F.flatten(F.transform(blocks, of_block))
 
 
-def _assemble(pieces: Column) -> Column:
-    def loss_span(piece: Column, end: Column) -> Column:
-        start = end - F.length(piece["text"])
-        return F.when(piece["trained"], F.struct(start.alias("start"), end.alias("end")))
+def _assemble(fragments: Column) -> Column:
+    def loss_span(fragment: Column, end: Column) -> Column:
+        return F.when(fragment["trained"], _range(end - F.length(fragment["text"]), end))
 
-    ends = running(F.transform(pieces["text"], lambda text: F.length(text)))
+    ends = running(F.transform(fragments["text"], lambda text: F.length(text)))
     return F.struct(
-        F.array_join(pieces["text"], "").alias("formatted"),
-        F.array_compact(F.zip_with(pieces, ends, loss_span)).alias("loss_spans"),
+        F.array_join(fragments["text"], "").alias("formatted"),
+        F.array_compact(F.zip_with(fragments, ends, loss_span)).alias("loss_spans"),
     )
+
+
+def _range(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
-from collections import Counter
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from partcast.llm.chat import ChatTemplate, format_conversations, masked_texts, parse_turns
+from partcast.llm import queries
+from partcast.llm.chat import (
+    ChatTemplate,
+    format_conversations,
+    join_pieces,
+    masked_texts,
+    parse_turns,
+)
 from tests.building import table
 from tests.llm.corpus import ODD_TEXTS
 
@@ -18,8 +26,20 @@ TURNS = "conv_id long, turn long, role string, text string"
 def read_back(formatted):
     text = F.col("formatted")
     columns = {"turns": parse_turns(text), "trained": masked_texts(text, F.col("loss_spans"))}
-    order = ["conv_id", F.asc_nulls_last("segment"), "part"]
-    return formatted.withColumns(columns).orderBy(order).collect()
+    return join_pieces(formatted).withColumns(columns).orderBy("conv_id").collect()
+
+
+def plain_conversations(turns) -> dict:
+    """Each conversation's roles and texts in order."""
+    conversations = {}
+    for conv_id, _, role, text in sorted(turns, key=lambda row: row[1:]):
+        conversations.setdefault(conv_id, []).append((role, text))
+    return conversations
+
+
+def plain_text(turns) -> str:
+    blocks = ((role, [text for _, text in own]) for role, own in groupby(turns, lambda t: t[0]))
+    return "".join(f"<|im_start|>{r}<|im_sep|>{'<|im_next|>'.join(t)}<|im_end|>" for r, t in blocks)
 
 
 def test_adjacent_turns_of_one_role_share_a_block(spark):
@@ -47,33 +67,56 @@ def test_hostile_texts_and_roles_come_back_unchanged(spark):
         assert row.trained == [text for role, text in own if role == "assistant"]
 
 
-def test_an_endless_conversation_is_spread_over_segments(spark):
-    turns = spark.range(2500).selectExpr("1 conv_id", "id turn", "'user' role", "string(id) text")
-    rows = read_back(format_conversations(turns))
-    assert [len(row.turns) for row in rows] == [1024, 1024, 452]
-    assert [turn.text for row in rows for turn in row.turns] == [str(n) for n in range(2500)]
+def test_an_ordinary_conversation_is_one_row_wherever_its_turn_numbers_lie(spark):
+    turns = [(first, first + n, "user", "ab"[n]) for first in (-1, 1023, 2**40) for n in (0, 1)]
+    rows = format_conversations(table(spark, turns, TURNS)).collect()
+    assert [row.formatted for row in rows] == [plain_text([("user", "a"), ("user", "b")])] * 3
+
+
+@pytest.mark.parametrize("size", [1, 10, 1024])
+def test_pieces_of_any_size_join_to_the_same_text(spark, size):
+    draw = random.Random(2)
+    endless = [(1, n - 9, draw.choice(["user", "assistant"]), str(n)) for n in range(2500)]
+    crowd = [(None, n % 3, "user", f"{draw.random()}") for n in range(8193)]
+    crowd += [(None, 1, "assistant", "again")] * 3000
+    turns = [*endless, *crowd, (5, 1, "assistant", "b"), (5, 0, "user", "a")]
+    pieces, expected = format_conversations(table(spark, turns, TURNS), turns_per_piece=size), {}
+    for row in read_back(pieces):
+        own = plain_conversations(turns)[row.conv_id]
+        assert row.turns == own and row.trained == [t for role, t in own if role == "assistant"]
+        expected[row.conv_id] = plain_text(own)
+
+    found = dict.fromkeys([None, 1, 5], "")
+    for row in sorted(pieces.collect(), key=lambda row: row.piece):
+        assert row.formatted.count("<|im_next|>") + row.formatted.count("<|im_end|>") < 2 * size
+        found[row.conv_id] += row.formatted
+    assert found == expected
+
 
+def test_the_digests_are_those_of_plain_loops_after_one_shuffle(spark, medium_dir):
+    def digests(conv_id, own):
+        whole = "".join(f"{role}\n{text}\n" for role, text in own)
+        trained = "".join(text for role, text in own if role == "assistant")
+        hashes = [hashlib.sha256(text.encode()).hexdigest() for text in (whole, trained)]
+        return conv_id, len(own), hashes[0], len(trained), hashes[1]
 
-def test_a_crowd_of_tied_and_repeated_turns_is_spread_over_parts(spark):
-    crowd = [(None, n % 3, "user", f"{n % 3} {n}") for n in range(600)]
-    crowd += [(None, 1, "assistant", "1 again")] * 505
-    turns = table(spark, [*crowd, (5, 1, "assistant", "b"), (5, 0, "user", "a")], TURNS)
-    *parts, ordinary = read_back(format_conversations(turns, turns_per_segment=10))
-    found = [tuple(turn) for row in parts for turn in row.turns]
-    assert Counter(found) == Counter(turn[2:] for turn in crowd)
-    assert [text[0] for _, text in found] == sorted(text[0] for _, text in found)
-    assert max(len(row.turns) for row in parts) <= 50
-    assert (ordinary.part, ordinary.turns) == (0, [("user", "a"), ("assistant", "b")])
+    turns = queries.read_table(spark, medium_dir, "conversations")
+    report, expected = queries.chat_digests(turns), plain_conversations(turns.collect())
+    after_the_scan, _ = report._jdf.queryExecution().executedPlan().toString().split("FileScan")
+    assert after_the_scan.count("Exchange") == 1
+    found = sorted(row[:5] for row in report.collect())
+    assert found == sorted(map(digests, expected, expected.values()))
 
 
 def test_odd_rows_and_an_empty_table(spark):
     turns = [(1, None, "user", "last"), (1, 0, "user", "b"), (None,) * 4]
     turns += [(1, 0, "user", "a")] * 2
     turns += [(2, turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)]
-    rows = table(spark, turns, TURNS).selectExpr("*", "0 segment", "0 turns", "0 formatted")
-    nameless, tied, unnumbered, odd = read_back(format_conversations(rows))
-    assert nameless.turns == [("", "")] and unnumbered.turns == [("user", "last")]
-    assert [turn.text for turn in tied.turns] == ["a", "a", "b"]
+    rows = table(spark, turns, TURNS).selectExpr("*", "0 piece", "0 turns", "0 formatted")
+    nameless, tied, odd = read_back(format_conversations(rows))
+    assert nameless.turns == [("", "")]
+    assert [turn.text for turn in tied.turns] == ["a", "a", "b", "last"]
+    assert read_back(format_conversations(rows, turns_per_piece=2)) == [nameless, tied, odd]
     assert odd.trained == [text or "" for text in ODD_TEXTS]
     assert format_conversations(rows.limit(0)).collect() == []
 
