@@ -1,4 +1,4 @@
-"""The text operators with their production settings, each a function of a session and a folder.
+"""The text operators with their production settings, most as functions of a session and a folder.
 
 Every query covers its whole table and reports counts and digests in place of bulky outputs. Where
 SQL can state a result, a DuckDB statement in ``sql/`` does so, and the tests compare the two.
@@ -12,12 +12,14 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partcast.llm import bpe, mixing, personal_data, secret_scan, simhash, spans, url_filter
+from partcast.llm import bpe, chat, mixing, personal_data, secret_scan, simhash, spans, url_filter
 from partcast.llm.centroid_clustering import SubvectorKMeans
+from partcast.llm.expressions import or_empty
 from partcast.llm.license_scan import LICENSE_NAMES, find_licenses
 from partcast.llm.quality_classifier import score_quality
 from partcast.llm.quality_rules import judge_quality
 from partcast.llm.source_divergence import DivergenceAudit
+from partcast.llm.spot_signatures import SpotSigs, as_hex
 from partcast.session import one_row
 
 # The crawl policy, as verdict, host and path.
@@ -31,6 +33,8 @@ URL_RULES = (
 UNWANTED_HOST_WORDS = ("adult", "betting", "casino", "gambling", "porn", "spam", "warez", "xxx")
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
 GOOD_SCORE = 0.7
+# Fingerprints whose lengths keep them below this likeness count as unrelated.
+LEAST_LIKENESS = 0.05
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,6 +58,56 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(pages, rules, unwanted).drop("url")
 
 
+def fingerprint_report(versions: DataFrame) -> DataFrame:
+    """Fingerprint each ``text``, and give its likeness to its ``edited_text`` and ``next_text``.
+
+    Each row, repeated or not, gives one row with its ``doc_id``. Texts count in full, a null text
+    is empty, and two empty texts have the likeness 1.
+    """
+    spots, related = SpotSigs(), SpotSigs(threshold=LEAST_LIKENESS)
+    own, of_edited, of_next = (F.col("sets")[i] for i in range(3))
+    return versions.select(
+        "doc_id",
+        F.length(or_empty("text")).cast("bigint").alias("n_chars"),
+        F.sha2(or_empty("edited_text"), 256).alias("edited_sha256"),
+        spots.signatures_of_each("text", "edited_text", "next_text").alias("sets"),
+    ).select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        as_hex(own).alias("fingerprint"),
+        as_hex(of_edited).alias("edited_fingerprint"),
+        related.likeness(own, of_edited).alias("near_edited"),
+        related.likeness(own, of_next).alias("near_next"),
+        spots.length_partition(F.size(own)).alias("length_partition"),
+        spots.is_match(own, of_edited).alias("matches_edited"),
+        spots.is_match(own, of_next).alias("matches_next"),
+    )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Counts and digests of each conversation, taken from its formatted text and mask alone.
+
+    Nulls, ties and repeated rows are read as ``chat.format_conversations`` reads them. A digest
+    needs its whole text, so a conversation must fit into one row here.
+    """
+    formatted, line_end = F.col("formatted"), F.lit("\n")
+    read_back = {
+        "turns": chat.parse_turns(formatted),
+        "trained": F.array_join(chat.masked_texts(formatted, F.col("loss_spans")), ""),
+    }
+    lines = F.transform("turns", lambda t: F.concat(t["role"], line_end, t["text"], line_end))
+    conversations = chat.join_pieces(chat.format_conversations(turns))
+    return conversations.withColumns(read_back).select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("bigint").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length(formatted).cast("bigint").alias("formatted_chars"),
+    )
+
+
 def standard_mix() -> mixing.Mix:
     """A mix as large as the corpus, with sources weighted 1, 2, 3 in turn and prose first."""
     return mixing.Mix(mixing.cycling_weights(SOURCE_WEIGHT_CYCLE), mixing.prose_share())

@@ -11,6 +11,7 @@ import functools
 import itertools
 import math
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,9 @@ from partcast.session import materialize
 
 _WORD = re.compile(r"\w+")
 _SLACK = 1e-9
+# One word in so many of a bare stretch stands in for an anchor, and more do in a short text.
+_WORDS_PER_STAND_IN = 8
+_LEAST_STAND_INS = 8
 
 
 @dataclass(frozen=True)
@@ -33,7 +37,8 @@ class SpotSigs:
     """How signatures are made, and the similarity from which two documents are near duplicates.
 
     A chain has ``chain_length`` content words, starting with the first after the anchor and
-    ``spot_distance`` apart; ``stop_words`` are skipped.
+    ``spot_distance`` apart; ``stop_words`` are skipped. A stretch without an anchor is bare if it
+    has ``bare_words`` words or makes up half of its text.
     """
 
     anchors: frozenset[str] = ANCHOR_WORDS
@@ -41,6 +46,7 @@ class SpotSigs:
     chain_length: int = 2
     spot_distance: int = 1
     threshold: float = 0.8
+    bare_words: int = 32
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or min(self.chain_length, self.spot_distance) < 1:
@@ -49,8 +55,9 @@ class SpotSigs:
     def signatures(self, text: Column | str) -> Column:
         """The fingerprint of a whole text: the sorted set of its signatures' 64-bit hashes.
 
-        In a text where no content word follows an anchor, every word is an anchor, so that such
-        texts can still be told apart. A null text, or one of white space alone, has the empty set.
+        In each bare stretch of any text, the words whose chains have the least hashes stand in for
+        anchors. So tables, code and other languages weigh about as much as prose of their length,
+        and a short frame weighs nothing. A null text, or one of white space, has the empty set.
         """
         return self.signatures_of_each(text)[0]
 
@@ -159,14 +166,29 @@ class SpotSigs:
         reach = self.chain_length * step
         is_content = [word not in stop_words for word in words]
         content = list(itertools.compress(words, is_content))
-        spots = zip(words, itertools.accumulate(is_content))
-        chains = {
-            " ".join([anchor, *content[at : at + reach : step]])
-            for anchor, at in itertools.compress(spots, map(anchors.__contains__, words))
-            if at < len(content)
-        } or {" ".join(words[at : at + reach + 1 : step]) for at in range(len(words))}
-        digests = b"".join(map(xxhash.xxh3_64_digest, map(str.encode, chains)))
-        return np.sort(np.frombuffer(digests, "<i8"))
+        following = list(itertools.accumulate(is_content))
+
+        def signatures(spots: Iterable[int]) -> set[bytes]:
+            chains = (
+                " ".join([words[at], *content[following[at] : following[at] + reach : step]])
+                for at in spots
+            )
+            return set(map(xxhash.xxh3_64_digest, map(str.encode, chains)))
+
+        anchored = itertools.compress(itertools.count(), map(anchors.__contains__, words))
+        spots = [at for at in anchored if following[at] < len(content)]
+        digests = signatures(spots)
+        for stretch, n_stand_ins in self._bare_stretches(spots, len(words)):
+            digests.update(sorted(signatures(stretch))[:n_stand_ins])
+        return np.sort(np.frombuffer(b"".join(digests), "<i8"))
+
+    def _bare_stretches(self, spots: list[int], n_words: int) -> Iterator[tuple[range, int]]:
+        """The positions of each bare stretch, and how many of them stand in for anchors."""
+        shortest = min(self.bare_words, n_words / 2)
+        share = max(1 / _WORDS_PER_STAND_IN, _LEAST_STAND_INS / max(n_words, 1))
+        for before, after in itertools.pairwise([-1, *spots, n_words]):
+            if (length := after - before - 1) >= shortest:
+                yield range(before + 1, after), math.ceil(share * length)
 
 
 def as_hex(signatures: Column) -> Column:

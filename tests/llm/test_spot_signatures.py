@@ -6,6 +6,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from partcast.llm import queries
+from partcast.llm.neighbours import with_next_text
 from partcast.llm.spot_signatures import SpotSigs, as_hex
 from tests.building import table
 from tests.llm.corpus import documents, odd_documents, plain_components, prose
@@ -27,8 +29,46 @@ def test_chains_follow_anchors_and_skip_stop_words(spark):
     }
     found = documents(spark, expected).select("text", SpotSigs().signatures("text"))
     assert dict(found.collect()) == expected
-    spaced = SpotSigs(chain_length=3, spot_distance=2).signatures(F.lit("the b c d e f g"))
-    assert spark.range(1).select(spaced).first()[0] == hashed("the b d f")
+    spaced = SpotSigs(chain_length=3, spot_distance=2).signatures(F.lit("the b c d a e f g"))
+    assert spark.range(1).select(spaced).first()[0] == hashed("the b d f", "a e g")
+
+
+def test_one_anchor_does_not_outweigh_a_text_that_has_no_other(spark):
+    def bare(stem: str, n_words: int) -> str:
+        return " ".join(f"{stem}{n}" for n in range(n_words))
+
+    rows = [(n, f"{bare('x', n)} The end.", bare("x", n), f"{bare('y', n)} The end.") for n in (20, 1000)]
+    rows.append((2000, bare("x", 1000) + prose(1, 1000), bare("x", 1000), prose(1, 1000)))
+    versions = table(spark, rows, "doc_id long, text string, edited_text string, next_text string")
+    short, long, mixed = queries.fingerprint_report(versions).collect()
+    assert long.near_edited > 0.95 and long.near_next < 0.01
+    assert short.near_edited > 0.5 and short.near_next < 0.1
+    assert 0.3 < mixed.near_edited < 0.7 and 0.3 < mixed.near_next < 0.7
+
+
+def test_the_report_gives_the_plain_jaccard_of_neighbouring_texts(spark, small_dir):
+    def jaccard(one: set, other: set) -> float:
+        if min(len(one), len(other)) < queries.LEAST_LIKENESS * max(len(one), len(other)) - 1e-6:
+            return 0.0
+        return len(one & other) / len(one | other) if one else 1.0
+
+    def signatures(digits: str) -> set[str]:
+        return {digits[at : at + 16] for at in range(0, len(digits), 16)}
+
+    paired = with_next_text(queries.read_table(spark, small_dir, "documents"))
+    versions = paired.withColumn("edited_text", F.concat_ws(" ", "next_text", "text"))
+    rows = sorted(queries.fingerprint_report(versions).collect(), reverse=True)
+    for row, following in zip(rows, rows[1:] + rows[:1]):
+        own = signatures(row.fingerprint)
+        assert row.near_next == pytest.approx(jaccard(own, signatures(following.fingerprint)))
+        assert row.near_edited == pytest.approx(jaccard(own, signatures(row.edited_fingerprint)))
+
+
+def test_neighbours_with_null_and_repeated_ids(spark):
+    rows = [(None, "z"), (2, "b"), (2, "a"), (2, "a"), (9, None), (-5, "c"), (None, "y")]
+    paired = with_next_text(table(spark, rows, "doc_id long, text string").selectExpr("*", "0 band"))
+    ring = ["", "a", "a", "b", "c", "y", "z", ""]
+    assert sorted(row[1:] for row in paired.collect()) == list(zip(ring, ring[1:]))
 
 
 def test_likeness_ignores_framing_and_follows_the_shared_prose(spark):
