@@ -11,13 +11,12 @@ from __future__ import annotations
 import base64
 import itertools
 import os
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -25,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from partcast.llm.documents import unused_name
 from partcast.llm.expressions import or_empty
+from partcast.llm.splitting import Splitter, find_stand_ins
 
 # How the standard vocabulary cuts a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -39,10 +39,11 @@ _EDITABLE_COLUMNS = "text string, ids array<int>, last_tokens array<int>"
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each token, in the order of their merge ranks, and the split pattern."""
+    """The bytes of each token, in the order of their merge ranks, and how texts are split."""
 
     tokens: tuple[bytes, ...]
-    pattern: str = SPLIT_PATTERN
+    pattern: str
+    stand_ins: Mapping[int, str]
 
     @classmethod
     def load(cls, path: str | Path | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -53,7 +54,7 @@ class Vocabulary:
         tokens = tuple(by_rank.get(rank, b"") for rank in range(max(by_rank, default=-1) + 1))
         if len({token for token in tokens if len(token) == 1}) < 256:
             raise ValueError(f"{path} lacks a token for some byte")
-        return cls(tokens, pattern)
+        return cls(tokens, pattern, find_stand_ins(pattern))
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -128,15 +129,14 @@ class PrefixCodec:
         self._token_array = pa.array(self._tokens, pa.binary())
         self._ranks = {token: rank for rank, token in enumerate(self._tokens) if token}
         self._longest_ending_in = {token[-2:]: len(token) for token in sorted(self._ranks, key=len)}
-        self._splitter = regex.compile(vocabulary.pattern)
+        self._splitter = Splitter(vocabulary.pattern, vocabulary.stand_ins)
         self._halves = _Memo(self._find_halves)
         self._may_end = _Memo(self._check_ending)
         self._encodings = _Memo(self._encode_prefix)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, packed as little-endian 32-bit integers."""
-        pieces = self._splitter.findall(text, concurrent=False)
-        return b"".join(map(self._encodings.__getitem__, pieces))
+        return b"".join(map(self._encodings.__getitem__, self._splitter.pieces(text)))
 
     def decode(self, ids: Sequence[int]) -> bytes:
         """The bytes that ids stand for."""
@@ -157,12 +157,12 @@ class PrefixCodec:
         edited = head + replacement + tail
         unchanged, shift = len(head.encode()), len(edited.encode()) - len(table)
         tail_start = len(table) - len(tail.encode())
-        sizes = (len(piece.encode()) for piece in self._splitter.findall(text))
+        sizes = (len(piece.encode()) for piece in self._splitter.pieces(text))
         old_ends = dict(itertools.pairwise(itertools.accumulate(sizes, initial=0)))
 
         result: list[int] = []
-        for match in self._splitter.finditer(edited):
-            at, piece = len(result), match[0].encode()
+        for piece in map(str.encode, self._splitter.pieces(edited)):
+            at = len(result)
             if at - shift >= tail_start and at - shift in old_ends:
                 return edited, result + list(table[at - shift :])
             reusable = min(old_ends.get(at, at), at + len(piece), unchanged)

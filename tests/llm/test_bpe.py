@@ -15,6 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from partcast.llm import bpe, queries
+from partcast.llm.splitting import Splitter, every_character
 from tests.building import table
 from tests.llm.corpus import odd_documents
 
@@ -45,6 +46,22 @@ def test_every_token_and_long_runs_of_tokens(file):
         assert np.frombuffer(own.encode(text), "<i4").tolist() == library.encode_ordinary(text)
 
 
+def test_every_code_point_is_split_off_where_the_library_does():
+    # With one token for "'s" and none for other pairs, the ids show just where a text was cut.
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"'s": 256}
+    cuts = tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    text = "'s".join(every_character())
+    pieces = Splitter(bpe.SPLIT_PATTERN, bpe.Vocabulary.load().stand_ins).pieces(text)
+    ids = [token for piece in pieces for token in ([256] if piece == "'s" else piece.encode())]
+    assert np.array_equal(ids, cuts.encode_ordinary(text))
+
+
+def test_characters_that_unicode_versions_class_differently_get_the_library_ids():
+    disputed = ["\u0558", *map(chr, bpe.Vocabulary.load().stand_ins)]
+    text = "".join(f"a{character}'s 1{character}0 " for character in disputed)
+    assert np.array_equal(np.frombuffer(codecs()[0].encode(text), "<i4"), expected_ids(text))
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(TEXTS, TEXTS, st.integers(0, 20), st.integers(0, 20))
 def test_an_edited_table_equals_a_fresh_one(text, replacement, start, end):
