@@ -36,23 +36,32 @@ class CharacterClass:
     min_bits: float
 
 
-# A string belongs to the first class that it fits. Each threshold lies a little below the entropy
-# of a typical random window; that of plain letters lies above the entropy of words.
+# A string belongs to the first class that it fits. Over nine in ten random windows reach their
+# threshold. That of plain letters must also lie above the entropy of long words, so for them it
+# takes a string of 40 characters to do as well.
 CHARACTER_CLASSES = (
-    CharacterClass("digits", "[0-9_/+-]+", window=40, min_bits=3.1),
+    CharacterClass("digits", "[0-9_/+-]+", window=40, min_bits=2.97),
     CharacterClass("hex", "[0-9a-fA-F]+", window=20, min_bits=3.0),
-    CharacterClass("letters", "[A-Z]?[a-z_/+-]+|[A-Z_/+-]+", window=32, min_bits=4.1),
-    CharacterClass("base64", ".+", window=20, min_bits=3.8),
+    CharacterClass("letters", "[A-Z]?[a-z_/+-]+|[A-Z_/+-]+", window=32, min_bits=3.92),
+    CharacterClass("base32", "[A-Z2-7]+|[a-z2-7]+", window=20, min_bits=3.38),
+    CharacterClass("base36", "[A-Z0-9]+|[a-z0-9]+", window=20, min_bits=3.5),
+    CharacterClass("base64", ".+", window=20, min_bits=3.7),
 )
 
 # Strings that look random and are harmless: UUIDs, integrity hashes of web resources, placeholders,
-# spelled-out alphabets, and names or paths made of words and short numbers.
+# spelled-out alphabets, a year between words, names of constants, and names or paths in which a
+# separator or a capital parts words and short numbers.
 ALLOW_LIST = (
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     r"^sha(1|256|384|512)-",
     r"(?i)example|sample|placeholder|changeme|dummy|x{6}",
     r"(?i)abcdefgh|01234567",
-    r"^(?:[A-Z]?[a-z]{3,16}+|[_/+-](?:[a-z]{1,2}+|[0-9]{1,4}+)(?![A-Za-z0-9])|[_/+-])++$",
+    r"(?i)^[a-z]{0,24}(19|20)[0-9]{2}[a-z]{0,24}$",
+    r"^[A-Z]{1,24}+(?:[_/+-][A-Z]{1,24}+)++$",
+    (
+        r"^(?:[A-Z]?[a-z]{3,24}+(?![a-z])"
+        r"|[_/+-](?:[a-z]{1,2}+|[0-9]{1,4}+)(?![A-Za-z0-9])|[_/+-])++$"
+    ),
 )
 
 
@@ -70,6 +79,13 @@ def find_secrets(
 
     Rows are scanned on their own, without a shuffle. A null or empty text has no spans.
     """
+    return docs.withColumn("spans", detect(or_empty("text"), secret_detectors(classes, allow_list)))
+
+
+def secret_detectors(
+    classes: Sequence[CharacterClass] = CHARACTER_CLASSES, allow_list: Sequence[str] = ALLOW_LIST
+) -> list[Detector]:
+    """The detectors of the known forms, and that of random strings."""
 
     def is_secret(candidate: Column) -> Column:
         value = F.btrim(candidate, F.lit("="))
@@ -81,8 +97,7 @@ def find_secrets(
             verdict = ~value.rlike(harmless) & verdict
         return verdict
 
-    detectors = [*KNOWN_FORMS, Detector("entropy", _CANDIDATE, is_secret)]
-    return docs.withColumn("spans", detect(or_empty("text"), detectors))
+    return [*KNOWN_FORMS, Detector("entropy", _CANDIDATE, is_secret)]
 
 
 def peak_entropy(value: Column, window: int, enough: float = math.inf) -> Column:

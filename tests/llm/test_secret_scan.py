@@ -60,6 +60,8 @@ def test_random_strings_are_found_and_harmless_ones_are_not(spark):
         "org/blog/2023/why-quick-brown-foxes-jump",
         "Donaudampfschifffahrtsgesellschaftskapitaen",
         "4111111111111111222233334444",
+        "MAX_NUMBER_OF_QUICK_BROWN_FOXES_THAT_JUMP",
+        "summerholiday2023photos",
     ]
     rows = find_secrets(documents(spark, [f"é😀 {s}." for s in secrets + harmless])).collect()
     found = [row.text[s.start : s.end] for row in rows for s in row.spans if s.kind == "entropy"]
@@ -68,6 +70,18 @@ def test_random_strings_are_found_and_harmless_ones_are_not(spark):
     assert [len(row.spans) for row in unsuppressed.collect()] == [1, 1]
 
 
+def test_nine_in_ten_random_keys_of_each_class_are_found_at_its_least_length(spark):
+    lower, upper, digits = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    lengths = {digits: 40, lower: 40, upper: 40, "0123456789abcdef": 20, upper + "234567": 20}
+    lengths |= dict.fromkeys([lower + digits, upper + digits, lower + upper], 20)
+    lengths[lower + upper + digits + "+/"] = 20
+    draw = random.Random(4)
+    keys = [["".join(draw.choices(own, k=n)) for _ in range(1000)] for own, n in lengths.items()]
+    rows = find_secrets(documents(spark, map(" ".join, keys))).collect()
+    found = [sum(span.kind == "entropy" for span in row.spans) for row in rows]
+    assert min(found) >= 900, dict(zip(lengths, found))
+
+
 def test_overlapping_spans_are_listed_apart_and_redacted_as_one(spark):
     texts = [f"😀 token={'ab' * 16}.x, AKIA{'A' * 12}", "clean", None]
     found = find_secrets(documents(spark, texts))
