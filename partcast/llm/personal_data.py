@@ -8,21 +8,15 @@ further patterns. So "call me on" is learned from valid phone numbers and then f
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partcast.llm.documents import (
-    BROADCAST_ROWS,
-    ROW_KEY,
-    broadcast_if_few,
-    join_decisions,
-    row_key,
-    unused_name,
-)
-from partcast.llm.expressions import let
+from partcast.llm.documents import ROW_KEY, broadcast_if_few, join_decisions, row_key, unused_name
+from partcast.llm.expressions import let, or_empty
 from partcast.llm.spans import Detector, detect, in_order, matches, no_spans, redact, span
 from partcast.session import materialize
 
@@ -79,6 +73,10 @@ _IDENTIFIER = (
 _HAS_IDENTIFIER = "[0-9@]"
 _MIN_DIGITS = 5
 _CONTEXT_CHARS = 64
+# Reliabilities are rounded down to so many steps. They only ever rise, so they come to rest.
+_RELIABILITY_STEPS = 1_000
+# The Bloom filter of the patterns to count has at most so many words, however many they are.
+_FILTER_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -87,13 +85,14 @@ class Bootstrap:
 
     A pattern's confidence is the share of all its occurrences in the corpus that a known
     identifier follows, each weighted by the confidence in that identifier. A pattern is accepted
-    at ``min_confidence`` if ``min_support`` different identifiers back it. ``iterations`` is how
-    many steps trust may travel from the seeds; it guards against drifting off the subject.
+    at ``min_confidence`` if ``min_support`` different identifiers back it. Trust weakens with each
+    step from the seeds, so these two guard against drifting off the subject. The scoring goes on
+    until no confidence rises any more, unless ``iterations`` is given to stop it earlier.
     """
 
     min_confidence: float = 0.6
     min_support: int = 3
-    iterations: int = 4
+    iterations: int | None = None
 
 
 def find_personal_data(
@@ -109,7 +108,8 @@ def find_personal_data(
     A corpus without seeds teaches nothing.
     """
     mentions = materialize(_mentions(docs))
-    discovered = _discover(_pattern_graph(docs, mentions, bootstrap), bootstrap)
+    graph = _pattern_graph(docs, mentions, bootstrap)
+    discovered = _vouched_for(graph, _accepted_patterns(graph, bootstrap))
     learned = materialize(
         mentions.join(discovered, "instance", "left_semi")
         .select(*ROW_KEY, span(F.col("start"), F.col("end"), "learned").alias("span"))
@@ -122,13 +122,23 @@ def find_personal_data(
     return joined.withColumn(output, spans).drop(found)
 
 
+def learn_patterns(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+    """Each accepted ``pattern`` that has discovered an identifier, with its ``reliability``."""
+    graph = _pattern_graph(docs, _mentions(docs), bootstrap)
+    return _accepted_patterns(graph, bootstrap)
+
+
 def redact_personal_data(
-    docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), length_column: str | None = None
+    docs: DataFrame,
+    bootstrap: Bootstrap = Bootstrap(),
+    length_column: str | None = None,
+    also: Sequence[Detector] = (),
 ) -> DataFrame:
     """Every row and column of ``docs``, with markers such as ``[EMAIL]`` for personal data.
 
-    Where a text changes, ``length_column`` is set to its new length, if ``docs`` has that column.
-    A row without personal data, such as one with a null text, stays as it is.
+    What the detectors in ``also`` find is replaced in the same pass. Where a text changes,
+    ``length_column`` is set to its new length, if ``docs`` has that column. A row without any
+    span, such as one with a null text, stays as it is.
     """
     name = unused_name(docs, "redacted")
     redacted, text = F.col(name), F.col("text")
@@ -138,7 +148,8 @@ def redact_personal_data(
             F.col(length_column)
         )
     found = find_personal_data(docs, bootstrap, name)
-    return found.withColumn(name, redact(text, F.col(name))).withColumns(changes).drop(name)
+    spans = in_order(F.col(name), *(detector.spans(or_empty(text)) for detector in also))
+    return found.withColumn(name, redact(text, spans)).withColumns(changes).drop(name)
 
 
 def seed_spans(text: Column, forms: Sequence[Detector] = SEED_FORMS) -> Column:
@@ -182,62 +193,80 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -
     """The edges between patterns and identifiers, for the patterns that could be accepted.
 
     An edge's ``share`` is the part of its pattern's occurrences that the identifier follows.
+    Counting those takes a pass over the corpus. So the bootstrap is first tried as if patterns
+    stood nowhere but before identifiers, and only the few that it reaches even then are counted.
     """
     edges = materialize(
         mentions.select(F.explode("patterns").alias("pattern"), "instance", "is_seed")
         .groupBy("pattern", "instance", "is_seed")
         .agg(F.count("*").alias("n_mentions"))
     )
+    could_teach = (F.count("*") >= bootstrap.min_support) & ~F.every("is_seed")
     supported = materialize(
         edges.groupBy("pattern")
-        .agg(F.count("*").alias("support"), F.sum("n_mentions").alias("n_followed"))
-        .where(F.col("support") >= bootstrap.min_support)
+        .agg(F.sum("n_mentions").alias("n_followed"), could_teach.alias("could_teach"))
+        .where("could_teach")
     )
-    promising = materialize(
-        supported.join(_occurrences(docs, supported.select("pattern")), "pattern")
-        .withColumn("n_occurrences", F.greatest("count", "n_followed"))
-        .where(F.col("n_followed") >= bootstrap.min_confidence * F.col("n_occurrences"))
-    )
-    share = (F.col("n_mentions") / F.col("n_occurrences")).alias("share")
-    graph = edges.join(promising, "pattern").select("pattern", "instance", "is_seed", share)
-    return materialize(graph)
+    n_mentions, n_followed = F.col("n_mentions"), F.col("n_followed")
+    at_best = edges.join(supported, "pattern").withColumn("share", n_mentions / n_followed)
+    at_best = materialize(at_best)
+    reachable = _accepted_patterns(at_best, bootstrap, trusting=True)
+    if reachable.isEmpty():
+        return at_best.limit(0)
+    counted = at_best.join(materialize(_occurrences(docs, reachable)), "pattern")
+    return materialize(counted.withColumn("share", n_mentions / F.greatest("count", n_followed)))
 
 
 def _occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
-    """How often each of the patterns occurs anywhere in the corpus."""
-    everywhere = (
+    """How often each of the patterns occurs anywhere in the corpus.
+
+    A Bloom filter that sets three bits of one word for each pattern keeps nearly all other words
+    and word pairs out of the shuffle.
+    """
+    digest, one = F.xxhash64("pattern"), F.lit(1).cast("bigint")
+    word = F.pmod(digest, F.lit(_FILTER_WORDS)).alias("word")
+    places = [F.shiftrightunsigned(digest, shift).cast("int") for shift in (40, 48, 56)]
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = F.broadcast(patterns.groupBy(word).agg(F.bit_or(mask).alias("bits")))
+    return (
         docs.select(_context_words(F.col("text")).alias("tokens"))
         .select("tokens", F.posexplode_outer("tokens"))
         .select(F.explode(_patterns_ending_at(F.col("tokens"), F.col("pos"))).alias("pattern"))
+        .select("pattern", word)
+        .join(bloom, "word")
+        .where(mask.bitwiseAND(F.col("bits")) == mask)
+        .groupBy("pattern")
+        .count()
     )
-    if patterns.count() <= BROADCAST_ROWS:
-        everywhere = everywhere.join(F.broadcast(patterns), "pattern", "left_semi")
-    return everywhere.groupBy("pattern").count()
 
 
-def _discover(graph: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """Score patterns and identifiers in turn; return the accepted identifiers that are no seeds."""
-    discovered = graph.select("instance", F.lit(0.0).alias("confidence")).limit(0)
-    total = 0.0
-    for _ in range(bootstrap.iterations):
-        known = F.when(F.col("is_seed"), 1.0).otherwise(F.col("confidence"))
+def _accepted_patterns(graph: DataFrame, bootstrap: Bootstrap, trusting: bool = False) -> DataFrame:
+    """Score patterns and identifiers in turn; with ``trusting``, a discovery counts as a seed."""
+    patterns, total = graph.select("pattern", F.lit(0.0).alias("reliability")).limit(0), 0.0
+    confidence = F.ceil("confidence") if trusting else F.col("confidence")
+    known = F.when(F.col("is_seed"), 1.0).otherwise(confidence)
+    steps = F.floor(F.round(F.sum(known * F.col("share")) * _RELIABILITY_STEPS, 6))
+    for _ in itertools.islice(itertools.count(), bootstrap.iterations):
         patterns = materialize(
-            graph.join(discovered, "instance", "left")
+            graph.join(_vouched_for(graph, patterns), "instance", "left")
             .groupBy("pattern")
-            .agg(
-                F.round(F.sum(known * F.col("share")), 9).alias("reliability"),
-                F.count(known).alias("support"),
-            )
+            .agg((steps / _RELIABILITY_STEPS).alias("reliability"), F.count(known).alias("support"))
             .where(F.col("reliability") >= bootstrap.min_confidence)
             .where(F.col("support") >= bootstrap.min_support)
+            .drop("support")
         )
-        discovered = materialize(
-            graph.where(~F.col("is_seed"))
-            .join(patterns, "pattern")
-            .groupBy("instance")
-            .agg((1 - F.product(1 - F.col("reliability"))).alias("confidence"))
-        )
-        previous, total = total, discovered.agg(F.sum("confidence")).first()[0] or 0.0
-        if total - previous < 1e-6:
+        previous, total = total, patterns.agg(F.sum("reliability")).first()[0] or 0.0
+        if total - previous < 0.5 / _RELIABILITY_STEPS:
             break
-    return discovered
+    return patterns
+
+
+def _vouched_for(graph: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The identifiers that are no seeds and follow an accepted pattern, with their confidence."""
+    return materialize(
+        graph.where(~F.col("is_seed"))
+        .join(patterns, "pattern")
+        .groupBy("instance")
+        .agg((1 - F.product(1 - F.col("reliability"))).alias("confidence"))
+    )

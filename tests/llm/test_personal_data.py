@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from partcast.llm import queries
 from partcast.llm.personal_data import (
     Bootstrap,
     find_personal_data,
+    learn_patterns,
     redact_personal_data,
     seed_spans,
 )
@@ -70,6 +74,39 @@ def test_trust_travels_from_seeds_through_patterns_to_new_identifiers(spark):
     assert learned(find_personal_data(docs, Bootstrap(iterations=2))) == {*local, "X99-1234"}
 
 
+def test_a_chain_of_seven_cue_words_is_followed_to_its_end(spark):
+    numbers = [[f"+1 202 555 010{n}" for n in range(3)]]
+    numbers += [[f"555-{step}10{n}" for n in range(3)] for step in range(7)]
+    cues = "ring dial call page fax beep telex".split()
+    texts = [f"{cue} {n}" for at, cue in enumerate(cues) for n in numbers[at] * 30 + numbers[at + 1]]
+    assert learned(find_personal_data(documents(spark, texts))) == set(sum(numbers[1:], []))
+
+
+def test_reliabilities_are_the_fixed_point_of_a_plain_loop(spark):
+    seeds, others = [f"10.0.0.{n}" for n in range(20)], [f"555-010{n}" for n in range(5)]
+    followers = {"ring": seeds * 2 + others[:3], "dial": others[:3] * 9 + others[3:4]}
+    followers |= {"the": seeds + others[4:]}
+    elsewhere = {"ring": 4, "dial": 1, "the": 50}
+    texts = [f"{cue} {value}" for cue, values in followers.items() for value in values]
+    texts += [f"{cue} again" for cue in Counter(elsewhere).elements()]
+
+    accepted = {}
+    for _ in range(100):
+        doubt = {v: math.prod(1 - r for c, r in accepted.items() if v in followers[c]) for v in others}
+        known = {c: sum(1 - doubt.get(v, 0) for v in values) for c, values in followers.items()}
+        scores = {cue: known[cue] / (len(followers[cue]) + elsewhere[cue]) for cue in followers}
+        accepted = {cue: score for cue, score in scores.items() if score >= 0.6}
+    assert set(accepted) == {"ring", "dial"}
+    assert dict(learn_patterns(documents(spark, texts)).collect()) == pytest.approx(accepted, abs=0.003)
+
+
+def test_discoveries_that_are_too_many_to_broadcast_reach_their_texts(spark, without_broadcasts):
+    texts = [f"Please ring +1 202 555 01{n:02}." for n in range(40)] + ["Please ring 555-0100."] * 2
+    redacted = redact_personal_data(documents(spark, texts), Bootstrap(iterations=1))
+    counts = Counter(row.text for row in redacted.collect())
+    assert counts == {"Please ring [PHONE].": 40, "Please ring [LEARNED].": 2}
+
+
 def test_redaction_touches_only_rows_with_personal_data(spark):
     rows = [(None, "Mail jo@example.com from 10.0.0.1!", None, None, None)] * 2
     rows += [(1, "Version 1.2.3 of 2020", "en", "web", -1)]
