@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partcast.functions.horizons import unpivot_horizons
-from partcast.functions.literals import date_literal
 from partcast.functions.numeric import TOLERANCE
-from partcast.operators.consumption import DAY_KEY, Demand
+from partcast.operators.cohort import cohort_movements
+from partcast.operators.consumption import DAY_KEY
 from partcast.operators.scoring import pick_winner
-from partcast.operators.series import horizon_actuals
+from partcast.operators.series import actual_totals
 from partcast.plans.daily_table import DailyTable
 from partcast.settings import ELIGIBILITY, TIMELINE, Eligibility, Timeline
 from partcast.sources.change_log import ChangeLog, newest_by
 from partcast.sources.folders import Folder
 from partcast.sources.result_table import ResultTable
+from partcast.streaming.changes import added_demand, with_running_usage
 from partcast.streaming.jobs import StreamJob
 
+# Totals cannot go on from a folder whose checkpoint lacks the state of the earlier movements.
+_LAYOUT = {"layout": "totals per part"}
+
 
 def live_daily_consumption(movements: DataFrame, folder: str) -> StreamJob:
     """Keep ``n_rows`` and ``consumption`` current for every part and day."""
@@ -37,34 +41,24 @@ def live_verdict(
 ) -> StreamJob:
     """Score baseline and challenger anew after each batch.
 
-    The holdout days of all parts are kept, so a part that becomes eligible late counts in full.
-    Only the parts in a batch are totalled again.
+    A batch adds its changes to one row of totals per part, and no stored day is read. All parts
+    have such totals, so one that becomes eligible late counts in full.
     """
     spark, holdout, horizons = movements.sparkSession, timeline.holdout, timeline.horizons
-    Folder(spark, folder).claim({"timeline": timeline, "eligibility": eligibility})
-    days = DailyTable(spark, folder, eligibility.part_type)
-    parts = ChangeLog(spark, f"{folder}/actuals", newest_by(["part_id"]))
+    Folder(spark, folder).claim({"timeline": timeline, "eligibility": eligibility, **_LAYOUT})
+    parts = ChangeLog(spark, f"{folder}/actuals", _summed_by_part)
     standing = ResultTable(spark, f"{folder}/verdict", tidy=True)
-    holdout_date = F.when(holdout.contains(), F.col("process_date"))
-    holdout_id = F.when(holdout.contains(), F.col("movement_id"))
-    # All other rows only count towards eligibility, so they are booked on one day under one id.
-    bookings = movements.withColumns(
-        {
-            "process_date": holdout_date.otherwise(date_literal(timeline.cutoff)),
-            "movement_id": holdout_id.when(F.col("movement_id").isNotNull(), ""),
-        }
-    )
+    counts = F.sum("n_movements").alias("n_movements"), F.count("process_date").alias("n_changes")
+    is_scored = (F.col("n_movements") >= eligibility.min_movements) & (F.col("n_changes") > 0)
 
     def apply(batch: DataFrame, label: str) -> None:
-        days.merge(batch, label)
-        rows = days.read(days.touched_by(label, ["part_id"]))
-        demand = Demand(
-            rows.withColumn("process_date", holdout_date), holdout, eligibility.min_movements
-        )
-        parts.update(horizon_actuals(demand, horizons), label)
-        standing.replace(pick_winner(parts.read(), baseline, forecast, horizons), label)
+        totals = *actual_totals(holdout, horizons), *counts
+        parts.update(added_demand(batch, holdout).per_part(*totals, keep_idle=True), label)
+        actuals = parts.read().where(is_scored).drop("n_movements", "n_changes")
+        standing.replace(pick_winner(actuals, baseline, forecast, horizons), label)
 
-    return StreamJob(bookings, folder, apply, standing.read)
+    stream = with_running_usage(movements, holdout, eligibility.part_type)
+    return StreamJob(stream, folder, apply, standing.read, output_mode="update")
 
 
 def overruns(daily: DataFrame, forecast: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
@@ -91,22 +85,37 @@ def live_overruns(
 ) -> StreamJob:
     """Keep a table of ``overruns`` current; late rows can move or withdraw an alert.
 
-    Only the parts in a batch are looked at again, so a new ``forecast`` needs a new ``folder``.
+    Each part has one row, with its holdout days and its alerts. A batch looks up and rewrites only
+    the rows of its own parts, so a new ``forecast`` needs a new ``folder``.
     """
-    spark = movements.sparkSession
-    Folder(spark, folder).claim({"timeline": timeline})
-    days = DailyTable(spark, folder)
+    spark, holdout = movements.sparkSession, timeline.holdout
+    Folder(spark, folder).claim({"timeline": timeline, **_LAYOUT})
     parts = ChangeLog(spark, f"{folder}/alerts", newest_by(["part_id"]))
 
     def apply(batch: DataFrame, label: str) -> None:
-        days.merge(batch, label)
-        touched = days.touched_by(label, ["part_id"])
-        current = overruns(days.read(touched), forecast, timeline)
-        alerts = F.collect_list(F.struct(*current.drop("part_id").columns)).alias("alerts")
+        amounts = added_demand(batch, holdout).rows.select(*DAY_KEY, "consumption")
+        if parts.changes.exists():
+            touched = batch.select("part_id").distinct()
+            known = parts.read(lambda rows: cohort_movements(rows, touched))
+            amounts = amounts.unionByName(known.select("part_id", F.inline("days")))
+        days = amounts.groupBy(*DAY_KEY).agg(F.sum("consumption").alias("consumption"))
+        alerts = _listed_by_part(overruns(days, forecast, timeline), "alerts")
         # A part without an overrun gets null, which withdraws its earlier alerts.
-        parts.update(touched.join(current.groupBy("part_id").agg(alerts), "part_id", "left"), label)
+        updated = _listed_by_part(days, "days").join(alerts, "part_id", "left")
+        parts.update(updated.sortWithinPartitions("part_id"), label)
 
     def read() -> DataFrame:
         return parts.read().select("part_id", F.inline("alerts"))
 
-    return StreamJob(movements.where(timeline.holdout.contains()), folder, apply, read)
+    stream = with_running_usage(movements.where(holdout.contains()), holdout)
+    return StreamJob(stream, folder, apply, read, output_mode="update")
+
+
+def _summed_by_part(rows: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in rows.drop("part_id").columns]
+    return rows.groupBy("part_id").agg(*sums)
+
+
+def _listed_by_part(rows: DataFrame, name: str) -> DataFrame:
+    entry = F.struct(*rows.drop("part_id").columns)
+    return rows.groupBy("part_id").agg(F.collect_list(entry).alias(name))

@@ -6,6 +6,7 @@ import os
 from collections import defaultdict
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +18,7 @@ from partcast.queries import duckdb_sql
 from partcast.queries.inputs import Inputs
 from partcast.sources import schemas
 from partcast.sources.movement_text import HEADER
+from partcast.sources.result_table import ResultTable
 from partcast.streaming import consumption, monitors
 from partcast.streaming.deliveries import ingest_deliveries
 from partcast.streaming.jobs import read_feed
@@ -158,3 +160,26 @@ def test_each_delivered_file_is_taken_in_once(spark, tmp_path):
         ("tuesday", "ok", "007"),
         ("tuesday", "ok", "007"),
     ]
+
+
+@pytest.mark.parametrize("job", ["verdict", "overruns"])
+def test_a_batch_reads_one_stored_row_per_part_however_many_days_there_are(spark, tmp_path, job):
+    forecast = table(spark, [("a", 1, 2, 3), ("b", 4, 5, 6)], schemas.CHALLENGER_FORECASTS)
+    baseline = forecast.toDF("part_id", "baseline_30d", "baseline_60d", "baseline_90d")
+    opened, read = [], ResultTable.read
+
+    def counting_read(stored, *partitions):
+        opened.append(read(stored, *partitions).count())
+        return read(stored, *partitions)
+
+    def take_in(rows):
+        table(spark, rows, schemas.MOVEMENTS).write.parquet(f"{tmp_path}/feed", mode="append")
+        feed = read_feed(spark, f"{tmp_path}/feed", schemas.MOVEMENTS)
+        if job == "verdict":
+            return consumption.live_verdict(feed, baseline, forecast, f"{tmp_path}/job").catch_up()
+        return consumption.live_overruns(feed, forecast, f"{tmp_path}/job").catch_up()
+
+    take_in([("a", 10, day(n), movement, 1) for n in range(642, 732) for movement in "xyz"])
+    with mock.patch.object(ResultTable, "read", counting_read):
+        take_in([("b", 10, day(650), "m", 9)])
+    assert opened and max(opened) <= 2
