@@ -11,19 +11,25 @@ work on a large source or language is spread over all tasks.
 
 from __future__ import annotations
 
+import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partcast.llm.documents import broadcast_if_few
-from partcast.llm.expressions import ascii_lower, or_empty
+from partcast.llm.expressions import or_empty
 from partcast.session import materialize, task_count
 
-# Terms are made of the letters A to Z, in either case, and of all that lies beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 GROUP = ["lang", "source"]
 
+# Terms are made of the letters A to Z, folded to lower case, and of all that lies beyond ASCII.
+_TERM_BYTES = {*string.ascii_letters.encode(), *range(128, 256)}
+_FOLDED_BYTES = bytes(n if n in _TERM_BYTES else ord(" ") for n in range(256)).lower()
 _WORD_BITS = 64
 
 
@@ -123,21 +129,10 @@ class DivergenceAudit:
 
 def term_counts(docs: DataFrame) -> DataFrame:
     """The ``count`` of each ``term`` in each source, and the ``n_documents`` that have it."""
-    terms = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(TERM), 0)
-    # A document lists all its terms and then each of them once more, so one pass gives both counts.
-    listed = F.posexplode_outer(F.concat("terms", F.array_distinct("terms"))).alias("place", "term")
-    is_occurrence = F.col("place") < F.col("length")
-    return (
-        docs.select(*GROUP, terms.alias("terms"))
-        .withColumn("length", F.size("terms"))
-        .select(*GROUP, "length", listed)
-        .where(F.col("term").isNotNull())
-        .groupBy(*GROUP, "term")
-        .agg(
-            F.count_if(is_occurrence).alias("count"),
-            F.count_if(~is_occurrence).alias("n_documents"),
-        )
-    )
+    columns = "lang string, source string, term string, count bigint, n_documents bigint"
+    partial = docs.select(*GROUP, "text").mapInArrow(_count_batches, columns)
+    sums = [F.sum(name).alias(name) for name in ("count", "n_documents")]
+    return partial.where(F.col("term") != "").groupBy(*GROUP, "term").agg(*sums)
 
 
 def level_bitmaps(counts: DataFrame) -> DataFrame:
@@ -148,6 +143,39 @@ def level_bitmaps(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*GROUP, "count", word).agg(F.bit_or(bit).alias("bits"))
 
 
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sort a batch's occurrences by term, group and document; both counts are then run lengths."""
+    for batch in filter(len, batches):
+        lang, source, texts = batch.sort_by([(name, "ascending") for name in GROUP]).columns
+        folded = [text.as_py().translate(_FOLDED_BYTES) for text in texts.cast(pa.large_binary())]
+        lists = pc.ascii_split_whitespace(pa.array(folded, pa.string()))
+        terms = lists.flatten().dictionary_encode()
+
+        keys = terms.indices.to_numpy().astype(np.int64) << 32
+        keys |= lists.value_parent_indices().to_numpy()
+        keys.sort()
+        codes, documents = (keys >> 32).astype(np.int32), keys.astype(np.int32)
+        names = [column.dictionary_encode().indices.to_numpy() for column in (lang, source)]
+        groups = np.cumsum(_starts_a_run(*names), dtype=np.int32)
+        starts = np.flatnonzero(_starts_a_run(codes, groups[documents]))
+        yield pa.record_batch(
+            {
+                "lang": lang.take(documents[starts]),
+                "source": source.take(documents[starts]),
+                "term": terms.dictionary.take(codes[starts]),
+                "count": np.diff(starts, append=len(keys)),
+                "n_documents": np.add.reduceat(_starts_a_run(keys), starts, dtype=np.int64),
+            }
+        )
+
+
+def _starts_a_run(*columns: np.ndarray) -> np.ndarray:
+    """Whether a row is the first, or differs in some column from the row before."""
+    starts = np.ones(len(columns[0]), bool)
+    starts[1:] = np.logical_or.reduce([values[1:] != values[:-1] for values in columns])
+    return starts
+
+
 def _pair_divergence(bitmaps: DataFrame, groups: DataFrame, lookup: DataFrame) -> DataFrame:
     """Sum the divergence over each pair's table of terms by their two counts.
 
