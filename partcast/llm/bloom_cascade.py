@@ -55,24 +55,28 @@ class BloomCascade:
 
 
 def build_cascade(
-    listed: DataFrame, universe: DataFrame, bits_per_key: float = 10, max_bytes: int = 8 << 20
+    listed: DataFrame,
+    universe: DataFrame,
+    bits_per_key: float = 10,
+    max_bytes: int = 8 << 20,
+    n_keys: int | None = None,
 ) -> BloomCascade:
     """Build the cascade for the strings in the column ``key`` of both tables.
 
     The first level is sized to let through no more unlisted keys than there are listed ones, so
     the cascade grows with the list and only with the logarithm of the universe. Only the keys that
     pass that level are shuffled. The cascade travels to every task, so one that would outgrow
-    ``max_bytes`` raises a ``ValueError``.
+    ``max_bytes`` raises a ``ValueError``. ``n_keys`` is the size of the universe, if it is known.
 
     Nulls and repeats are ignored, and an empty list gives a cascade that contains nothing.
     """
     levels: list[BloomLevel] = []
 
     def add_level(keys: DataFrame, n_others: int = 0) -> bool:
-        if not (n_keys := keys.count()):
+        if not (n_own := keys.count()):
             return False
-        bits = max(bits_per_key, math.log2(1 + n_others / n_keys) / math.log(2))
-        n_words = math.ceil(n_keys * bits / _WORD_BITS)
+        bits = max(bits_per_key, math.log2(1 + n_others / n_own) / math.log(2))
+        n_words = math.ceil(n_own * bits / _WORD_BITS)
         if 8 * (n_words + sum(len(level.words) for level in levels)) > max_bytes:
             raise ValueError(f"the cascade needs more than max_bytes={max_bytes}")
         levels.append(_fill(keys, len(levels), max(1, round(bits * math.log(2))), n_words))
@@ -80,7 +84,7 @@ def build_cascade(
 
     key = F.col("key")
     listed = materialize(listed.select(key).dropna().distinct())
-    if add_level(listed, universe.count()):
+    if add_level(listed, universe.count() if n_keys is None else n_keys):
         passing = universe.select(key).where(key.isNotNull() & levels[0].might_contain(key))
         undecided = materialize(
             passing.withColumn("is_listed", F.lit(False))

@@ -42,7 +42,7 @@ def judge_urls(
 
     Each page spells out the list entries that could fit it. These keys of all pages are the
     universe of one cascade, so the answers are exact and the pages are never joined or shuffled.
-    Lists of over ``keys_per_cascade`` entries take several cascades, each with its own pass over
+    Over ``keys_per_cascade`` different entries take several cascades, each with its own pass over
     the pages, so that a task never holds more than one.
 
     A URL that is null or lacks ``://`` has an empty host and path and is allowed. Repeated pages
@@ -51,7 +51,8 @@ def judge_urls(
     entries = rules.select("verdict", "host", "path")
     if blocked_domains is not None:
         entries = entries.union(blocked_domains.select(F.lit(_BLOCKED_DOMAIN), "host", F.lit("")))
-    entries = materialize(entries.dropna().withColumn("host", ascii_lower(F.col("host"))))
+    entries = entries.dropna().withColumn("host", ascii_lower(F.col("host")))
+    entries = materialize(entries.distinct())
     listed = entries.select(_key(_entry(F.concat("host", "path"), F.col("verdict"))).alias("key"))
     n_entries, most_labels, path_lengths = entries.agg(
         F.count("*"), F.max(_label_count(F.col("host"))), F.collect_set(F.length("path"))
@@ -66,10 +67,10 @@ def judge_urls(
     universe = located.select(F.explode(F.transform(possible, _key)).alias("key"))
 
     judged = located.withColumn("rule", F.lit(None))
-    n_cascades = max(1, math.ceil(n_entries / keys_per_cascade))
+    n_cascades, n_keys = max(1, math.ceil(n_entries / keys_per_cascade)), universe.count()
     for number in range(n_cascades):
         share = listed.where(F.pmod(F.hash("key"), F.lit(n_cascades)) == number)
-        best = _best_listed(possible, build_cascade(share, universe, bits_per_key))
+        best = _best_listed(possible, build_cascade(share, universe, bits_per_key, n_keys=n_keys))
         so_far = materialize(judged) if number else judged
         judged = so_far.withColumn("rule", F.greatest("rule", best))
 

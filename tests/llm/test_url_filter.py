@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +71,28 @@ def test_without_rules_or_pages(spark):
 def test_the_query_matches_its_statement(spark, medium_dir):
     statement = queries.duckdb_sql("url_verdicts")
     assert_matches_sql(queries.url_verdicts(spark, medium_dir), statement, medium_dir)
+
+
+def test_the_query_matches_a_plain_loop(spark, small_dir):
+    def judge(page):
+        host, path = re.search("://([^/?#]*)([^?#]*)", page.url).groups()
+        host = host.encode().lower().decode()
+        fitting = [
+            (len(own + prefix), own + prefix, verdict)
+            for verdict, own, prefix in queries.URL_RULES
+            if f".{host}".endswith(f".{own}") and path.startswith(prefix)
+        ]
+        is_unwanted = set(re.split("[^a-z]+", host)) & set(queries.UNWANTED_HOST_WORDS)
+        _, *decision = max(fitting, default=(0, None, "block" if is_unwanted else "allow"))
+        return page.page_id, host, path, *decision
+
+    pages = queries.read_table(spark, small_dir, "pages").collect()
+    assert sorted(queries.url_verdicts(spark, small_dir).collect()) == sorted(map(judge, pages))
+
+
+def test_any_number_of_pages_on_a_few_blocked_hosts_takes_one_cascade(spark):
+    hosts = spark.range(3000).select(F.concat(F.col("id") % 3, F.lit(".org")).alias("host"))
+    pages = hosts.select(F.concat(F.lit("http://"), "host").alias("url"))
+    with mock.patch("partcast.llm.url_filter.build_cascade", wraps=build_cascade) as build:
+        judged = judge_urls(pages, table(spark, [], RULES), hosts, keys_per_cascade=10)
+    assert build.call_count == 1 and judged.where("verdict = 'block'").count() == 3000
