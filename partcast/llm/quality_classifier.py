@@ -61,7 +61,8 @@ def score_quality(
     """One row per row of ``docs``: ``doc_id``, its ``score`` from 0 to 1, and the ``class_prior``.
 
     ``trusted`` lists the ``doc_id`` of documents known to be good; nulls, repeats and unknown ids
-    in it are ignored. A score depends on the text alone, and a null text is scored as an empty one.
+    in it are ignored. Trust goes by the id alone, so it covers every text under a trusted id.
+    A score depends on the text alone, and a null text is scored as an empty one.
     Without any trusted document nothing can be learned, and every score is 0.5.
     """
     flags = materialize(trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct())

@@ -8,6 +8,7 @@ judged by its posterior probability of being good, so one stray rule no longer c
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -122,7 +123,8 @@ def fit_label_model(voted: DataFrame, n_rules: int) -> LabelModel:
     """Run expectation-maximisation on the ``votes`` of all rows until it settles.
 
     Spark counts the rows of each vote pattern. Those counts are all that the fit needs, and there
-    are at most 3 to the power of ``n_rules`` of them, whatever the size of the corpus.
+    are at most 3 to the power of ``n_rules`` of them, whatever the size of the corpus. Votes that
+    barely tell two classes apart may keep the fit from settling, which gives a warning.
     """
     patterns = sorted(voted.groupBy("votes").count().collect())
     votes = np.array([row["votes"] for row in patterns]).reshape(len(patterns), n_rules)
@@ -145,6 +147,8 @@ def fit_label_model(voted: DataFrame, n_rules: int) -> LabelModel:
         previous, p_good = p_good, 1 / (1 + np.exp(-log_odds))
         if np.abs(p_good - previous).max(initial=0) < _TOLERANCE:
             break
+    else:
+        warnings.warn(f"the rules' accuracies had not settled in {_MAX_STEPS} steps", stacklevel=2)
     return LabelModel(float(good_share), tuple(on_good.tolist()), tuple(on_bad.tolist()))
 
 

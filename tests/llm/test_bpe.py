@@ -49,9 +49,9 @@ def test_every_token_and_long_runs_of_tokens(file):
 def test_every_code_point_is_split_off_where_the_library_does():
     # With one token for "'s" and none for other pairs, the ids show just where a text was cut.
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"'s": 256}
-    cuts = tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    text = "'s".join(every_character())
-    pieces = Splitter(bpe.SPLIT_PATTERN, bpe.Vocabulary.load().stand_ins).pieces(text)
+    pattern, text = bpe.SPLIT_PATTERN, "'s".join(every_character())
+    cuts = tiktoken.Encoding("cuts", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    pieces = Splitter(pattern, bpe.Vocabulary.load().stand_ins).pieces(text)
     ids = [token for piece in pieces for token in ([256] if piece == "'s" else piece.encode())]
     assert np.array_equal(ids, cuts.encode_ordinary(text))
 

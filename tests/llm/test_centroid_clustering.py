@@ -66,7 +66,8 @@ def test_the_dictionaries_hold_each_subvector_once_and_lose_nothing(spark):
     means = SubvectorKMeans(5)
     points = means.quantize(table(spark, coarse_rows(12_000), EMBEDDINGS)).coalesce(1)
     (chunk,) = means.encode(points).collect()
-    entries = [np.frombuffer(s, np.int64).reshape(-1, n) for s, n in zip(chunk.subvectors, [2, 2, 1])]
+    packed = zip(chunk.subvectors, [2, 2, 1])
+    entries = [np.frombuffer(own, np.int64).reshape(-1, width) for own, width in packed]
     assert [len(dictionary) for dictionary in entries] == [36, 36, 6]
     blocks = [own[np.frombuffer(codes, np.uint16)] for own, codes in zip(entries, chunk.codes)]
     assert list(zip(chunk.vec_ids, np.hstack(blocks).tolist())) == points.collect()

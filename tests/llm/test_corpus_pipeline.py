@@ -1,13 +1,17 @@
-"""The pipeline from end to end. The address and the spoilt texts are made up for the test."""
+"""The pipeline from end to end. Address, password and spoilt texts are made up for the test."""
 
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pytest
 
 import corpus_pipeline
 from partcast.llm import bpe
 from tests.building import table
-from tests.llm.corpus import DOCUMENTS, junk, odd_documents, prose
+from tests.llm.corpus import DOCUMENTS, junk, odd_documents, odd_rows, prose
 
 
 def run_on(docs, folder):
@@ -17,7 +21,8 @@ def run_on(docs, folder):
 
 def test_every_stage_takes_effect(spark, tmp_path):
     original = prose(1, 3000)
-    planted = [original, original, f"{original} More.", f"{prose(2)} Ask jo@example.com now."]
+    private = f"{prose(2)} Use password=made-up-123 or ask jo@example.com now."
+    planted = [original, original, f"{original} More.", private]
     rows = [(i, text, "en", "small", len(text)) for i, text in enumerate(planted)]
     rows += [(i, junk(i), "en", "small", 0) for i in range(10, 25)]
     rows += [(i, prose(i, 500), "en", "large", 0) for i in range(100, 160)]
@@ -26,7 +31,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert Counter(row.doc_id for row in result if row.source == "small") == {0: 3, 3: 3}
     assert 40 < sum(row.source == "large" for row in result) < 60
     scrubbed = next(row for row in result if row.doc_id == 3)
-    assert scrubbed.text.endswith("Ask [EMAIL] now.") and scrubbed.n_chars == len(scrubbed.text)
+    assert scrubbed.text.endswith("Use [ASSIGN] or ask [EMAIL] now.")
+    assert scrubbed.n_chars == len(scrubbed.text)
     codec = bpe.PrefixCodec(bpe.Vocabulary.load())
     assert all(codec.decode(r.ids).decode() == r.text and r.n_tokens == len(r.ids) for r in result)
 
@@ -38,5 +44,29 @@ def test_odd_rows_keep_their_columns(spark, tmp_path):
     assert {(row.spans, row["with.dot"]) for row in result.collect()} == {("extra", "extra")}
 
 
-def test_an_empty_table(spark, tmp_path):
-    assert run_on(table(spark, [], DOCUMENTS), tmp_path).collect() == []
+# The ids of the odd rows that each stage gives back; the mix may repeat any of them.
+ALL_IDS = [*range(10), 100, 100, 100, 100, None, None, -(2**63)]
+SURVIVORS = {
+    "quality_rules": [9, 100, 100, 100, 100, None, -(2**63)],
+    "simhash_near_dedup": [0, *range(3, 10), 100, 100, None, -(2**63)],
+    "pii": ALL_IDS,
+    "byte_bpe": ALL_IDS,
+}
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_through_shuffle_joins(spark, without_broadcasts, name, stage):
+    docs = odd_documents(spark)
+    result = stage(spark, docs, "")
+    assert result.columns[: len(docs.columns)] == docs.columns
+    rows = [row[:5] for row in result.collect()]
+    assert rows and set(rows) <= set(odd_rows())
+    if name in SURVIVORS:
+        assert Counter(row[0] for row in rows) == Counter(SURVIVORS[name])
+
+
+def test_an_empty_table_and_only_the_last_result_stays(spark, tmp_path):
+    result = run_on(table(spark, [], DOCUMENTS), tmp_path)
+    assert result.collect() == []
+    last = Path(urlparse(result.inputFiles()[0]).path).parent
+    assert list(last.parent.iterdir()) == [last]

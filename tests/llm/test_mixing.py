@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 
 import pytest
@@ -79,3 +80,20 @@ def test_odd_rows_and_an_empty_table(spark):
     assert mix.plan(docs.limit(0)).collect() == []
     wordless = mix.plan(docs.where("text IS NULL")).select("target", "taken")
     assert set(wordless.collect()) == {(0.0, 0)}
+
+
+def test_the_remainder_is_the_prefix_that_sorting_by_exponential_keys_gives(spark):
+    rows = [(n, "word " * (1 + n % 9), "ab"[n % 3 == 0]) for n in range(300)]
+    docs, quality = table(spark, rows, ROWS), 1 + F.col("doc_id") % 4
+    tickets = dict(docs.select("doc_id", F.xxhash64(F.lit(42), *documents.row_key())).collect())
+    plan = Mix(cycling_weights([1, 2]), quality).plan(docs).collect()
+
+    def key(row) -> float:
+        return -math.log(tickets[row.doc_id] % 2**64 / 2**64) / (1 + row.doc_id % 4)
+
+    preceding = Counter()
+    for row in sorted(plan, key=key):
+        epochs, remainder = divmod(row.target, row.source_size)
+        assert row.copies == epochs + (preceding[row.source] + row.size / 2 < remainder)
+        preceding[row.source] += row.size
+    assert {row.copies for row in plan} == {0, 1, 2, 3}

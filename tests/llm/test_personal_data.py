@@ -78,7 +78,7 @@ def test_a_chain_of_seven_cue_words_is_followed_to_its_end(spark):
     numbers = [[f"+1 202 555 010{n}" for n in range(3)]]
     numbers += [[f"555-{step}10{n}" for n in range(3)] for step in range(7)]
     cues = "ring dial call page fax beep telex".split()
-    texts = [f"{cue} {n}" for at, cue in enumerate(cues) for n in numbers[at] * 30 + numbers[at + 1]]
+    texts = [f"{cue} {n}" for i, cue in enumerate(cues) for n in numbers[i] * 30 + numbers[i + 1]]
     assert learned(find_personal_data(documents(spark, texts))) == set(sum(numbers[1:], []))
 
 
@@ -90,14 +90,18 @@ def test_reliabilities_are_the_fixed_point_of_a_plain_loop(spark):
     texts = [f"{cue} {value}" for cue, values in followers.items() for value in values]
     texts += [f"{cue} again" for cue in Counter(elsewhere).elements()]
 
+    def confidence(value: str) -> float:
+        doubts = (1 - score for cue, score in accepted.items() if value in followers[cue])
+        return 1 if value in seeds else 1 - math.prod(doubts)
+
     accepted = {}
     for _ in range(100):
-        doubt = {v: math.prod(1 - r for c, r in accepted.items() if v in followers[c]) for v in others}
-        known = {c: sum(1 - doubt.get(v, 0) for v in values) for c, values in followers.items()}
+        known = {cue: sum(map(confidence, values)) for cue, values in followers.items()}
         scores = {cue: known[cue] / (len(followers[cue]) + elsewhere[cue]) for cue in followers}
         accepted = {cue: score for cue, score in scores.items() if score >= 0.6}
     assert set(accepted) == {"ring", "dial"}
-    assert dict(learn_patterns(documents(spark, texts)).collect()) == pytest.approx(accepted, abs=0.003)
+    found = dict(learn_patterns(documents(spark, texts)).collect())
+    assert found == pytest.approx(accepted, abs=0.003)
 
 
 def test_discoveries_that_are_too_many_to_broadcast_reach_their_texts(spark, without_broadcasts):

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import zlib
+from unittest import mock
+
+import numpy as np
 import pytest
 
 from partcast.llm import queries
-from partcast.llm.quality_classifier import score_quality
+from partcast.llm.quality_classifier import N_FEATURES, fit_quality_model, score_quality
 from tests.building import table
 from tests.llm.corpus import documents, junk, odd_documents, prose
 
@@ -26,6 +30,34 @@ def test_the_prior_is_recovered_where_most_documents_are_bad(spark):
     assert sum((row.score >= 0.7) == (row.doc_id < 400) for row in rows) >= 980
 
 
+def test_the_fit_reaches_the_risk_that_a_plain_search_finds(spark):
+    dice, prior, ridge = np.random.default_rng(1), 0.5, 0.01
+    features = dice.normal(size=(400, N_FEATURES)).astype(np.float32)
+    features[:200, :3] += 1
+    features[:, -1] = 1
+
+    def risk(weights: np.ndarray) -> float:
+        as_bad, as_good = (np.log1p(np.exp(sign * features @ weights)) for sign in (1, -1))
+        on_bad = max(0, as_bad.mean() - prior * as_bad[:80].mean())
+        return prior * as_good[:80].mean() + on_bad + ridge * weights @ weights / 2
+
+    searched = np.zeros(N_FEATURES)
+    for reach in np.geomspace(0.1, 0.001, 5000):
+        searched = min(searched, searched + dice.normal(0, reach, N_FEATURES), key=risk)
+    rows = [(own, number < 80) for number, own in enumerate(features.tolist())]
+    examples = table(spark, rows, "features array<float>, is_trusted boolean").coalesce(1)
+    fitted = np.array(fit_quality_model(examples, prior, ridge).weights)
+    assert risk(fitted) <= risk(searched) + 1e-4 < risk(np.zeros(N_FEATURES))
+
+
+def test_no_held_out_label_reaches_the_classifier(spark, medium_dir):
+    with mock.patch.object(queries, "score_quality") as score:
+        queries.quality_scores(spark, medium_dir)
+    trusted = {row.doc_id for row in score.call_args.args[1].collect()}
+    good = queries.read_table(spark, medium_dir, "labels").where("quality = 1").collect()
+    assert trusted == {row.doc_id for row in good if zlib.crc32(b"%d" % row.doc_id) % 4 != 2}
+
+
 def test_odd_rows_and_tables_with_nothing_to_learn_from(spark):
     docs = odd_documents(spark)
     trusted = table(spark, [(9,), (100,), (100,), (None,), (555,)], "doc_id long")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -73,3 +74,30 @@ def test_odd_rows_and_an_empty_table(spark):
     assert kept.columns == docs.columns
     assert Counter(row.doc_id for row in kept.collect()) == {9: 1, 100: 4, None: 1, -(2**63): 1}
     assert keep_quality(docs.limit(0)).collect() == []
+
+
+def test_the_posterior_is_bayes_rule_and_the_fit_reproduces_itself(spark):
+    draw = random.Random(5)
+    truths = [draw.choice([1, 1, -1]) for _ in range(3000)]
+    votes = [[truth * draw.choice([1] * n + [0, -1]) for n in (3, 5, 9)] for truth in truths]
+    voted = table(spark, [(own,) for own in votes], "votes array<int>")
+    model = fit_label_model(voted, 3)
+
+    def likelihood(own: list[int], truth: int, accuracies: tuple[float, ...]) -> float:
+        return math.prod(a if v == truth else 1 - a for v, a in zip(own, accuracies) if v)
+
+    def bayes(own: list[int]) -> float:
+        good = model.good_share * likelihood(own, 1, model.accuracy_on_good)
+        return good / (good + (1 - model.good_share) * likelihood(own, -1, model.accuracy_on_bad))
+
+    found = [row[0] for row in voted.select(model.posterior(voted["votes"])).collect()]
+    assert found == pytest.approx(list(map(bayes, votes)))
+    for rule, accuracy in enumerate(model.accuracy_on_good):
+        right, wrong = (sum(bayes(own) for own in votes if own[rule] == v) for v in (1, -1))
+        assert right / (right + wrong) == pytest.approx(accuracy, abs=0.002)
+
+
+def test_a_fit_that_does_not_settle_says_so(spark, monkeypatch):
+    monkeypatch.setattr("partcast.llm.quality_rules._MAX_STEPS", 1)
+    with pytest.warns(UserWarning, match="not settled"):
+        fit_label_model(table(spark, [([1, -1],), ([1, 1],)], "votes array<int>"), 2)

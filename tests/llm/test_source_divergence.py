@@ -74,8 +74,8 @@ def test_groups_that_are_too_many_to_broadcast_give_the_same_report(spark, witho
 
 def test_a_bitset_holds_the_terms_of_one_count_in_words_of_64(spark):
     rows = [("en", "web", term_id, 2 if term_id == 1 else 1) for term_id in (0, 1, 63, 64, 2**32)]
-    bitmaps = level_bitmaps(table(spark, rows, "lang string, source string, term_id long, count long"))
-    found = sorted(bitmaps.select("count", "word", "bits").collect())
+    counts = table(spark, rows, "lang string, source string, term_id long, count long")
+    found = sorted(level_bitmaps(counts).select("count", "word", "bits").collect())
     assert found == [(1, 0, 1 - 2**63), (1, 1, 1), (1, 2**26, 1), (2, 0, 2)]
 
 

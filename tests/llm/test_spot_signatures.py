@@ -37,7 +37,8 @@ def test_one_anchor_does_not_outweigh_a_text_that_has_no_other(spark):
     def bare(stem: str, n_words: int) -> str:
         return " ".join(f"{stem}{n}" for n in range(n_words))
 
-    rows = [(n, f"{bare('x', n)} The end.", bare("x", n), f"{bare('y', n)} The end.") for n in (20, 1000)]
+    ending = " The end."
+    rows = [(n, bare("x", n) + ending, bare("x", n), bare("y", n) + ending) for n in (20, 1000)]
     rows.append((2000, bare("x", 1000) + prose(1, 1000), bare("x", 1000), prose(1, 1000)))
     versions = table(spark, rows, "doc_id long, text string, edited_text string, next_text string")
     short, long, mixed = queries.fingerprint_report(versions).collect()
@@ -66,7 +67,8 @@ def test_the_report_gives_the_plain_jaccard_of_neighbouring_texts(spark, small_d
 
 def test_neighbours_with_null_and_repeated_ids(spark):
     rows = [(None, "z"), (2, "b"), (2, "a"), (2, "a"), (9, None), (-5, "c"), (None, "y")]
-    paired = with_next_text(table(spark, rows, "doc_id long, text string").selectExpr("*", "0 band"))
+    docs = table(spark, rows, "doc_id long, text string")
+    paired = with_next_text(docs.selectExpr("*", "0 AS band"))
     ring = ["", "a", "a", "b", "c", "y", "z", ""]
     assert sorted(row[1:] for row in paired.collect()) == list(zip(ring, ring[1:]))
 
