@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns that they were
 given, whatever their names. Every stage accepts nulls in any column, repeated rows and an empty
-table.
+table. It reads each text to its end, however long; a text only has to fit into one task.
 """
 
 from __future__ import annotations
@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partcast.llm import bpe, personal_data, quality_rules, queries, simhash
+from partcast.llm import bpe, personal_data, quality_rules, queries, secret_scan, simhash
 from partcast.session import scratch_folder
+from partcast.sources.folders import Folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,13 +21,21 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of SimHash near duplicates or repeats."""
+    """Keep one row, that with the least id, of each group of SimHash near duplicates or repeats.
+
+    Null texts and texts without a word form one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, put markers in place of personal data, and bring ``n_chars`` up to date."""
-    return personal_data.redact_personal_data(docs, length_column="n_chars")
+    """Keep every row, put markers in place of personal data, and bring ``n_chars`` up to date.
+
+    Credentials are replaced in the same pass. Null and empty texts stay as they are.
+    """
+    # Any long number has the form of a hex key, so such runs are left to the test for randomness.
+    secrets = [detector for detector in secret_scan.secret_detectors() if detector.kind != "hex"]
+    return personal_data.redact_personal_data(docs, length_column="n_chars", also=secrets)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +44,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the ``ids`` of every row's text and their number, ``n_tokens``; a null text has none."""
+    """Add the ``ids`` of every row's text and their number, ``n_tokens``; a null text has none.
+
+    Input columns with these two names are replaced.
+    """
     encoded = bpe.encode(docs, bpe.Vocabulary.load())
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
@@ -50,10 +62,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages, storing each result under ``spark.checkpoint.dir``."""
-    folder = scratch_folder(spark, "corpus")
+    """Take ``documents`` through all stages, storing each result under ``spark.checkpoint.dir``.
+
+    A stage's result is removed once that of the next is stored, so only the last one stays.
+    """
+    folder, stored = Folder(spark, scratch_folder(spark, "corpus")), None
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{name}")
+        if stored:
+            folder.discard(stored)
+        docs, stored = spark.read.parquet(f"{folder.path}/{name}"), name
     return docs
