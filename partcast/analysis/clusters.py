@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -16,6 +17,8 @@ from partcast.operators.series import monthly_totals
 from partcast.session import materialize, small_frame
 from partcast.settings import SEED
 
+_MAX_STEPS = 100
+
 
 class Clustering(NamedTuple):
     """Each part's ``cluster_id`` and ``distance``; each group's ``n_parts`` and ``mean_shape``."""
@@ -45,8 +48,11 @@ def shape_clusters(history: Demand, n_groups: int = 8, seed: int = SEED) -> Clus
         members = shapes.withColumn("cluster_id", F.lit(0))
     else:
         # The default block solver fails if it starts with fewer centres than groups.
-        learner = KMeans(k=n_groups, solver="row", maxIter=100, seed=seed)
-        members = learner.setPredictionCol("cluster_id").fit(shapes).transform(shapes)
+        learner = KMeans(k=n_groups, solver="row", maxIter=_MAX_STEPS, seed=seed)
+        model = learner.setPredictionCol("cluster_id").fit(shapes)
+        if model.summary.numIter == _MAX_STEPS:
+            warnings.warn(f"the groups had not settled in {_MAX_STEPS} steps", stacklevel=2)
+        members = model.transform(shapes)
     groups = _summarise(members, n_months)
     # K-means can leave a group empty; the shape that fits its group worst then founds it.
     for unused in sorted(set(range(n_groups)) - {group.cluster_id for group in groups}):
