@@ -52,7 +52,7 @@ def forecast_rare_parts(
 
 
 def demand_records(movements: DataFrame, history: DayRange, eligibility: Eligibility) -> DataFrame:
-    """Each rare part's ``age`` in days since its first row, ``n_demands`` and their mean ``size``."""
+    """Each rare part's ``age`` since its first row, its ``n_demands`` and their mean ``size``."""
     days = Demand.from_movements(movements, history, replace(eligibility, min_movements=1)).by_day()
     records = days.per_part(
         F.sum("n_movements").alias("n_movements"),

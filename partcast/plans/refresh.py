@@ -31,8 +31,8 @@ def refresh_forecasts(
 
     ``output/forecasts`` holds the plain Parquet files of the last run that succeeded. Each part
     also gets ``n_delivered``, its accepted lines, and its longest total as published at the cutoff
-    before; a run that failed never counts as that. Rejected lines go to
-    ``output/deliveries/quarantine``. Each file is taken in once, so repeating a run changes nothing.
+    before; a run that failed never counts as that. Each file is taken in once, so repeating a run
+    changes nothing. Rejected lines go to ``output/deliveries/quarantine``.
     """
     spark, cutoff, longest = movements.sparkSession, history.last.isoformat(), max(horizons)
     movements = schemas.conform(movements, schemas.MOVEMENTS)

@@ -34,8 +34,8 @@ def with_running_usage(
 def added_demand(batch: DataFrame, window: DayRange) -> Demand:
     """What a batch of ``with_running_usage`` adds; summed over all batches, the whole demand."""
     total, n_usages = F.sum("usage_so_far"), F.sum("n_so_far")
-    earlier_mean = F.try_divide(total - or_zero(F.sum("usage_qty")), n_usages - F.count("usage_qty"))
-    change = or_zero(F.try_divide(total, n_usages)) - or_zero(earlier_mean)
+    earlier, n_earlier = total - or_zero(F.sum("usage_qty")), n_usages - F.count("usage_qty")
+    change = or_zero(F.try_divide(total, n_usages)) - or_zero(F.try_divide(earlier, n_earlier))
     changes = batch.groupBy(*MOVEMENT_KEY).agg(
         F.when(F.col("process_date").isNotNull(), change).alias("consumption"),
         F.sum("n_movements").alias("n_movements"),
