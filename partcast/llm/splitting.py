@@ -15,7 +15,8 @@ import numpy as np
 import regex
 import tiktoken
 
-_UNICODE_CLASS = re.compile(r"\\p\{\w+\}|\\[dsw]", re.IGNORECASE)
+# A class's letter and its name. A capital letter negates the class, which keeps the same disputes.
+_UNICODE_CLASS = re.compile(r"(\\[dpsw])((?<=p)(?:\{.+?\}|\w))?", re.IGNORECASE)
 _FIRST_ASTRAL = 0x10000
 
 
@@ -41,7 +42,7 @@ def find_stand_ins(pattern: str) -> dict[int, str]:
     """For each disputed code point, an undisputed character that tiktoken puts in its classes."""
     every = every_character()
     classes, disputed = [], set()
-    for name in set(_UNICODE_CLASS.findall(pattern)):
+    for name in {letter.lower() + rest for letter, rest in _UNICODE_CLASS.findall(pattern)}:
         classes.append(_matched_by_tiktoken(name, every))
         disputed |= classes[-1].symmetric_difference(regex.findall(name, every))
 
