@@ -77,6 +77,8 @@ _CONTEXT_CHARS = 64
 _RELIABILITY_STEPS = 1_000
 # The Bloom filter of the patterns to count has at most so many words, however many they are.
 _FILTER_WORDS = 1 << 20
+# Patterns are first counted in one of so many documents, which already rules out ordinary words.
+_FIRST_LOOK = 64
 
 
 @dataclass(frozen=True)
@@ -194,7 +196,9 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -
 
     An edge's ``share`` is the part of its pattern's occurrences that the identifier follows.
     Counting those takes a pass over the corpus. So the bootstrap is first tried as if patterns
-    stood nowhere but before identifiers, and only the few that it reaches even then are counted.
+    stood nowhere but before identifiers. Of those that it reaches even then, most prove too common
+    in a small part of the corpus, and more occurrences cannot save them. The rest are counted in
+    all documents. Neither step loses a pattern that counting everything would accept.
     """
     edges = materialize(
         mentions.select(F.explode("patterns").alias("pattern"), "instance", "is_seed")
@@ -210,11 +214,19 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -
     n_mentions, n_followed = F.col("n_mentions"), F.col("n_followed")
     at_best = edges.join(supported, "pattern").withColumn("share", n_mentions / n_followed)
     at_best = materialize(at_best)
-    reachable = _accepted_patterns(at_best, bootstrap, trusting=True)
-    if reachable.isEmpty():
-        return at_best.limit(0)
-    counted = at_best.join(materialize(_occurrences(docs, reachable)), "pattern")
-    return materialize(counted.withColumn("share", n_mentions / F.greatest("count", n_followed)))
+    hopeful = _accepted_patterns(at_best, bootstrap, trusting=True)
+    n_occurrences = F.greatest("count", n_followed)
+    for texts in (docs.where(F.xxhash64("text") % _FIRST_LOOK == 0), docs):
+        if hopeful.isEmpty():
+            return at_best.limit(0)
+        hopeful = materialize(
+            supported.join(hopeful, "pattern", "left_semi")
+            .join(_occurrences(texts, hopeful), "pattern", "left")
+            .where(F.round(n_followed / n_occurrences, 9) >= bootstrap.min_confidence)
+            .select("pattern", "count")
+        )
+    counted = at_best.join(hopeful.dropna(), "pattern")
+    return materialize(counted.withColumn("share", n_mentions / n_occurrences))
 
 
 def _occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -224,18 +236,17 @@ def _occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     and word pairs out of the shuffle.
     """
     digest, one = F.xxhash64("pattern"), F.lit(1).cast("bigint")
-    word = F.pmod(digest, F.lit(_FILTER_WORDS)).alias("word")
+    word = F.pmod(digest, F.lit(_FILTER_WORDS))
     places = [F.shiftrightunsigned(digest, shift).cast("int") for shift in (40, 48, 56)]
     first, second, third = (F.call_function("shiftleft", one, place) for place in places)
     mask = first.bitwiseOR(second).bitwiseOR(third)
-    bloom = F.broadcast(patterns.groupBy(word).agg(F.bit_or(mask).alias("bits")))
+    bloom = F.broadcast(patterns.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")))
+    passes = (word == F.col("word")) & (mask.bitwiseAND(F.col("bits")) == mask)
     return (
         docs.select(_context_words(F.col("text")).alias("tokens"))
         .select("tokens", F.posexplode_outer("tokens"))
         .select(F.explode(_patterns_ending_at(F.col("tokens"), F.col("pos"))).alias("pattern"))
-        .select("pattern", word)
-        .join(bloom, "word")
-        .where(mask.bitwiseAND(F.col("bits")) == mask)
+        .join(bloom, passes, "left_semi")
         .groupBy("pattern")
         .count()
     )
