@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partcast.llm.documents import broadcast_if_few, row_key, unused_name
@@ -19,7 +19,8 @@ _BANDS_PER_TASK = 8
 
 def cycling_weights(cycle: Sequence[float]) -> Column:
     """Source weights that repeat ``cycle`` over the sources in code point order, null last."""
-    return F.lit([float(weight) for weight in cycle])[F.col("source_rank") % len(cycle)]
+    place = (F.col("source_rank") % len(cycle)).cast("int")
+    return F.lit([float(weight) for weight in cycle])[place]
 
 
 def named_weights(weights: Mapping[str, float]) -> Column:
@@ -100,9 +101,7 @@ class Mix:
 
     def _quotas(self, drawn: DataFrame) -> DataFrame:
         """Each source's target, its complete ``epochs``, and the ``last_key`` taken beyond them."""
-        targets = materialize(
-            _source_targets(drawn, self.source_weight, self.budget_share, self.max_epochs)
-        )
+        targets = _source_targets(drawn, self.source_weight, self.budget_share, self.max_epochs)
         key, size = F.col("key"), F.col("size")
         keys = drawn.groupBy("source", key).agg(F.sum(size).alias("size"))
         keys = keys.join(
@@ -138,28 +137,48 @@ def _copies(key: Column, quota: Column) -> Column:
 def _source_targets(
     sized: DataFrame, source_weight: Column, budget_share: float, max_epochs: int
 ) -> DataFrame:
-    """One row per source with its target.
-
-    Sources fill up in the order of cap per weight. Supposing that all before a source are full
-    gives a lower bound on the words per unit of weight, and the greatest bound is the true level.
-    """
-    weight, cap = F.col("weight"), F.col("source_size") * float(max_epochs)
-    sources = (
-        sized.groupBy("source")
-        .agg(F.sum("size").alias("source_size"), F.avg("quality").alias("mean_quality"))
-        .withColumn("source_rank", F.rank().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
-        .withColumn("weight", F.greatest(source_weight, F.lit(0.0)))
+    """One row per source with its target. No step gathers the sources, which may be many."""
+    sources = sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.avg("quality").alias("mean_quality")
     )
-    everything = Window.partitionBy()
-    filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source_rank")
-    budget = F.sum("source_size").over(everything) * float(budget_share)
-    spent = F.zeroifnull(F.sum(cap).over(filling.rowsBetween(Window.unboundedPreceding, -1)))
-    emptying = Window.orderBy(F.try_divide(cap, weight).desc_nulls_first(), F.desc("source_rank"))
-    bounds = sources.withColumn("level", F.try_divide(budget - spent, F.sum(weight).over(emptying)))
-    return bounds.select(
+    limits = {
+        "weight": F.greatest(source_weight, F.lit(0.0)),
+        "cap": F.col("source_size") * float(max_epochs),
+    }
+    sources = materialize(_with_source_ranks(sources).withColumns(limits))
+    share = _words_per_weight(sources, budget_share) * F.col("weight")
+    return sources.select(
         F.col("source").alias("source_name"),
         "source_rank",
         "source_size",
         "mean_quality",
-        F.least(cap, F.zeroifnull(F.max("level").over(everything)) * weight).alias("target"),
+        F.least("cap", share).alias("target"),
     )
+
+
+def _with_source_ranks(sources: DataFrame) -> DataFrame:
+    """Number the sources from 0 by code point, null last; each range of names is sorted apart."""
+    order = F.asc_nulls_last("source")
+    ranges = sources.repartitionByRange(order)
+    counted = running_total(ranges, [], F.spark_partition_id(), [order], F.lit(1))
+    return counted.withColumnRenamed("preceding", "source_rank").drop("group_total")
+
+
+def _words_per_weight(sources: DataFrame, budget_share: float) -> float:
+    """The level at which the sources, each stopped at its ``cap``, use up the budget.
+
+    Each pass reshares what the full sources leave among the others, until no more fill up. This is
+    Newton's method on a concave function with straight pieces, so a few passes end it exactly.
+    """
+    level = 0.0
+    while True:
+        is_full = F.col("cap") <= level * F.col("weight")
+        total, spent, open_weight = sources.agg(
+            F.sum("source_size"),
+            F.sum(F.when(is_full, F.col("cap")).otherwise(0.0)),
+            F.sum(F.when(~is_full, F.col("weight"))),
+        ).first()
+        raised = (total * budget_share - spent) / open_weight if open_weight else level
+        if not raised > level:
+            return level
+        level = raised

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 _THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+_COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 @pytest.fixture
@@ -14,3 +15,11 @@ def without_broadcasts(spark, monkeypatch):
     spark.conf.set(_THRESHOLD, "-1")
     yield
     spark.conf.unset(_THRESHOLD)
+
+
+@pytest.fixture
+def without_coalescing(spark):
+    """Leave a small table spread over all shuffle partitions, as a large one is."""
+    spark.conf.set(_COALESCING, "false")
+    yield
+    spark.conf.unset(_COALESCING)

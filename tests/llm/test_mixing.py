@@ -49,6 +49,26 @@ def test_targets_are_capped_and_met_by_whole_epochs_first(spark):
     assert set(mix.plan(docs.repartition(3)).collect()) == set(plan)
 
 
+def test_many_sources_are_ranked_and_capped_across_tasks(spark, without_coalescing):
+    names = [*(f"host-{n:04d}" for n in range(1500)), None]
+    sizes = {name: 1 + 4000 // (1 + n * 7 % len(names)) for n, name in enumerate(names)}
+    docs = table(spark, [(n, "w " * sizes[name], name) for n, name in enumerate(names)], ROWS)
+    targets = reshared(sizes, {name: 1 + n % 3 for n, name in enumerate(names)})
+    assert 100 < sum(targets[name] == 3 * sizes[name] for name in names) < len(names)
+    plan = Mix(cycling_weights([1, 2, 3])).plan(docs)
+    assert dict(plan.select("source", "target").collect()) == pytest.approx(targets)
+
+
+def test_a_budget_beyond_all_caps_fills_every_source_that_has_a_weight(spark):
+    docs = table(spark, [(1, "w w", "a"), (2, "w", "b"), (3, "w", "unnamed")], ROWS)
+    plan = Mix(named_weights({"a": 1, "b": 50}), budget_share=10).plan(docs)
+    assert sorted(plan.select("doc_id", "target", "copies").collect()) == [
+        (1, 6.0, 3),
+        (2, 3.0, 3),
+        (3, 0.0, 0),
+    ]
+
+
 def test_the_draw_follows_the_quality_weights(spark):
     docs = table(spark, [(i, "w", "s" if i < 6000 else "t") for i in range(8000)], ROWS)
     quality = F.when(F.col("doc_id") % 2 == 0, 300).otherwise(100)
