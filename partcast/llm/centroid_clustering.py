@@ -93,6 +93,20 @@ class SubvectorKMeans:
             _members(chunks, centroids), small_frame(points.sparkSession, clusters, columns)
         )
 
+    def assign(self, embeddings: DataFrame, clusters: DataFrame) -> DataFrame:
+        """The ``members`` that the ``clusters`` of an earlier fit have among these embeddings.
+
+        The centroids stay where they are, so a new batch takes one pass and no shuffle. Unusable
+        vectors, ties and repeated rows fare as in ``fit``; without clusters no vector gets a row.
+        """
+        stored = clusters.select("cluster", "centroid").orderBy("cluster").take(self.n_clusters + 1)
+        shapes = [(row.cluster, len(row.centroid or ())) for row in stored]
+        if shapes != [(n, self.dimensions) for n in range(min(len(stored), self.n_clusters))]:
+            raise ValueError("the clusters are not those of a fit with these settings")
+        centroids = np.array([row.centroid for row in stored], object).reshape(-1, self.dimensions)
+        points = self.quantize(embeddings if stored else embeddings.limit(0))
+        return _members(self.encode(points), centroids)
+
     def quantize(self, embeddings: DataFrame) -> DataFrame:
         """The ``vec_id`` of each usable vector, and its ``point`` on the grid."""
         vector = F.col("embedding").cast("array<double>")

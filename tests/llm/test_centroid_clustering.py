@@ -102,6 +102,26 @@ def test_odd_rows_and_an_empty_table(spark, tmp_path):
     assert queries.embedding_clusters(spark, str(tmp_path)).collect() == []
 
 
+def test_stored_clusters_place_a_new_batch_without_a_shuffle(spark, tmp_path):
+    means, rows = SubvectorKMeans(5, 6), coarse_rows(300)
+    means.fit(table(spark, rows[:100], EMBEDDINGS)).clusters.write.parquet(f"{tmp_path}/clusters")
+    clusters = spark.read.parquet(f"{tmp_path}/clusters")
+    _, centroids = plain_clusters(rows[:100], 6)
+    expected = []
+    for vec_id, vector in rows[100:] * 2:
+        distances = [sum((64 * x - c) ** 2 for x, c in zip(vector, centre)) for centre in centroids]
+        expected.append((vec_id, distances.index(min(distances)), min(distances)))
+
+    batch = table(spark, [*rows[100:] * 2, (1, None), (2, [math.nan] * 5)], EMBEDDINGS)
+    members = means.assign(batch, clusters)
+    assert sorted(members.collect()) == sorted(expected)
+    assert "Exchange" not in members._jdf.queryExecution().executedPlan().toString()
+    assert means.assign(batch, clusters.limit(0)).collect() == []
+    for others in (clusters.where("cluster > 0"), clusters.union(clusters)):
+        with pytest.raises(ValueError, match="these settings"):
+            means.assign(batch, others)
+
+
 def test_a_chunk_cannot_outgrow_its_codes():
     with pytest.raises(ValueError, match="cannot hold"):
         SubvectorKMeans(chunk_vectors=65_537)

@@ -85,6 +85,13 @@ def test_shares_stay_exact_for_the_counts_of_a_very_large_corpus(spark):
     assert share == 1 + 10**9 * (count + 1) // mass
 
 
+def test_each_task_sends_on_only_its_own_top_terms_of_a_source(spark):
+    report = DivergenceAudit().report(table(spark, mixed_rows(), TEXTS))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"WindowGroupLimit .*, 200, Partial", plan)
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
 def test_the_query_matches_its_statement(spark, medium_dir):
     report = queries.source_divergence(spark, medium_dir)
     assert_matches_sql(report, queries.duckdb_sql("source_divergence"), medium_dir)
