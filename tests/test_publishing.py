@@ -124,6 +124,33 @@ def test_earlier_editions_and_foreign_files_are_kept(spark, tmp_path):
     assert not list(output.place.glob("_staged*"))
 
 
+@pytest.mark.parametrize("stop", [KeyboardInterrupt, SystemExit])
+def test_an_interrupt_at_any_rename_leaves_a_whole_edition_and_ends_the_job(spark, tmp_path, stop):
+    for number in range(N_RENAMES):
+        output = published_once(spark, tmp_path / str(number))
+        with mock.patch("tests.stopping.Stopped", stop), pytest.raises(stop):
+            output.attempt("new", number)
+        name = "new" if number == N_RENAMES - 1 else "old"
+        assert output.in_place() == EDITIONS[name] and output.is_marked()
+        assert output.runs()[0] == name
+
+
+def test_each_run_finds_its_own_files_after_later_runs_that_ended_in_any_way(spark, tmp_path):
+    output = published_once(spark, tmp_path)
+    output.attempt("next", "lines-00001.text".__eq__, effect="copied")
+    output.publish("new")
+    output.attempt("next", "_SUCCESS".__eq__, for_good=True)
+    found = {
+        run.noted("edition"): sorted(row.value for row in lines.collect())
+        for run in successful_runs(spark, output.folder)
+        for lines in [output.files.read(edition=run.edition)]
+    }
+    assert found == {name: EDITIONS[name] for name in ("old", "new")}
+    undone = sorted(swap.name for swap in (output.place / "_swaps").iterdir())[1]
+    with pytest.raises(ValueError, match="has not been published"):
+        output.files.read(edition=undone)
+
+
 def test_a_run_that_another_has_overtaken_is_refused(spark, tmp_path):
     output = Output(spark, tmp_path)
     with pytest.raises(ValueError, match="another run"), output.files.new_edition():
