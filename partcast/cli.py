@@ -19,6 +19,7 @@ from partcast import settings
 from partcast.forecasters import FORECASTERS, Forecaster, series_forecaster
 from partcast.operators.consumption import Demand
 from partcast.plans.backtest import run_backtest, run_database_backtest
+from partcast.plans.backtest_log import backtest_log
 from partcast.plans.refresh import refresh_forecasts
 from partcast.plans.resumable import forecast_in_chunks
 from partcast.plans.settings_batch import run_backtests
@@ -27,10 +28,12 @@ from partcast.queries.inputs import Inputs
 from partcast.queries.options import query_options
 from partcast.session import build_session, small_frame
 from partcast.sources import schemas
+from partcast.sources.csv_export import export_history, read_history
 from partcast.sources.database_totals import DatabaseTotals
 from partcast.sources.extract import extract_database
 from partcast.sources.jdbc import Database
 from partcast.sources.published import recover
+from partcast.sources.reconciliation import require_reconciled
 from partcast.sources.result_table import save
 from partcast.streaming import consumption, monitors
 from partcast.streaming.deliveries import ingest_deliveries
@@ -77,6 +80,8 @@ def _backtest(options: Namespace) -> None:
         cohort_size=options.cohort_size,
         pins=small_frame(spark, [(part_id,) for part_id in options.pin], "part_id string"),
         seed=options.seed,
+        label=options.label,
+        verify=options.verify,
     )
     _show(result.comparison)
     _show(result.verdict)
@@ -84,6 +89,24 @@ def _backtest(options: Namespace) -> None:
     print(f"The history for spreadsheets is in {result.history_folder}")
 
 
+def _log(options: Namespace) -> None:
+    """Show the settings and the verdict of each backtest in an output folder, newest first."""
+    log = backtest_log(build_session(), options.folder)
+    log.orderBy("run", ascending=False).show(max(log.count(), 1), truncate=40)
+
+
+def _export(options: Namespace) -> None:
+    """Publish the gap-free history of all eligible parts for spreadsheets."""
+    export_history(_history(options), options.output, verify=options.verify)
+    print(f"The history for spreadsheets is in {options.output}")
+
+
+def _reconcile(options: Namespace) -> None:
+    """Check that a published export still matches the movements, line by line."""
+    require_reconciled(_history(options), read_history(build_session(), options.folder))
+    print("The export matches the history")
+
+
 def _backtests(options: Namespace) -> None:
     """Run one backtest for each row of the table run_settings."""
     inputs = Inputs(build_session(), options.data)
@@ -93,10 +116,7 @@ def _backtests(options: Namespace) -> None:
 
 def _forecast(options: Namespace) -> None:
     """Forecast all eligible parts into a table; a second start continues a stopped one."""
-    window = settings.DayRange(options.start, options.cutoff)
-    eligibility = settings.Eligibility(options.part_type, options.min_movements)
-    movements = Inputs(build_session(), options.data).movements()
-    history = Demand.from_movements(movements, window, eligibility)
+    history = _history(options)
     _show(forecast_in_chunks(history, options.forecaster, options.output, n_chunks=options.chunks))
 
 
@@ -186,6 +206,13 @@ def _terms(options: Namespace) -> tuple[settings.Timeline, settings.Eligibility]
     return timeline, settings.Eligibility(options.part_type, options.min_movements)
 
 
+def _history(options: Namespace) -> Demand:
+    window = settings.DayRange(options.start, options.cutoff)
+    eligibility = settings.Eligibility(options.part_type, options.min_movements)
+    movements = Inputs(build_session(), options.data).movements()
+    return Demand.from_movements(movements, window, eligibility)
+
+
 def _database(options: Namespace) -> Database:
     return Database(
         options.jdbc_url,
@@ -237,8 +264,23 @@ def _parser() -> ArgumentParser:
     _add_settings(backtest, *SETTINGS)
     backtest.add_argument("--cohort-size", type=int, help="parts to draw (all eligible ones)")
     backtest.add_argument("--pin", nargs="+", action="extend", default=[], help="parts drawn first")
+    backtest.add_argument("--label", help="a name for this run in the log")
     _add_database_options(backtest)
 
+    command("log", _log).add_argument("folder", help="the output folder of the backtests")
+
+    export = command("export", _export)
+    export.add_argument("--output", required=True, help="folder for the files")
+    reconcile = command("reconcile", _reconcile)
+    reconcile.add_argument("folder", help="the published folder, such as out/history")
+    for job in (export, reconcile):
+        job.add_argument("--data", required=True, help="folder with the input tables")
+        _add_settings(job, "--start", "--cutoff", "--part-type", "--min-movements")
+    for job in (backtest, export):
+        job.add_argument(
+            "--verify", action="store_true", help="read the export back before publishing it"
+        )
+
     backtests = command("backtests", _backtests)
     forecast = command("forecast", _forecast)
     refresh = command("refresh", _refresh)
