@@ -14,7 +14,7 @@ from partcast.operators.arrivals import loaded_before
 from partcast.operators.cohort import qualifies
 from partcast.operators.consumption import DAY_KEY, MOVEMENT_KEY, attributable
 from partcast.operators.joins import restrict_to
-from partcast.session import run_together, scratch_folder
+from partcast.session import run_together, scratch_folder, spread
 from partcast.settings import PART_TYPE
 from partcast.sources.change_log import ChangeLog, newest_by
 from partcast.sources.result_table import ResultTable, by_month
@@ -122,12 +122,14 @@ class DailyTable:
         return _sum_days(_sum_movements(nearby)).where(F.col("last_batch") == number)
 
     def _bookings(self, movements: DataFrame, batch_number: int) -> DataFrame:
+        counts = qualifies(self._part_type).alias("qualifies")
+        rows = attributable(movements).select(*MOVEMENT_KEY, "usage_qty", counts)
         return (
-            attributable(movements)
+            spread(rows, *MOVEMENT_KEY)
             .groupBy(*MOVEMENT_KEY)
             .agg(
                 F.count("*").alias("n_rows"),
-                F.count_if(qualifies(self._part_type)).alias("n_movements"),
+                F.count_if("qualifies").alias("n_movements"),
                 F.count("usage_qty").alias("n_usages"),
                 F.sum("usage_qty").alias("usage_sum"),
             )
@@ -137,7 +139,7 @@ class DailyTable:
 
 def _sum_movements(bookings: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("n_usages", "usage_sum")]
-    return bookings.groupBy(*MOVEMENT_KEY).agg(*sums, *_provenance())
+    return spread(bookings, *MOVEMENT_KEY).groupBy(*MOVEMENT_KEY).agg(*sums, *_provenance())
 
 
 def _sum_days(movements: DataFrame) -> DataFrame:

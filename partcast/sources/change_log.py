@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partcast.session import spread
 from partcast.sources.result_table import Partitioning, ResultTable
 
 # Reduces rows to one per key. Applying it to its own results and further rows must be sound.
@@ -20,7 +21,7 @@ def newest_by(keys: Sequence[str]) -> Combine:
 
     def newest(rows: DataFrame) -> DataFrame:
         values = [F.max_by(name, _CHANGE).alias(name) for name in rows.columns if name not in keys]
-        return rows.groupBy(*keys).agg(*values).select(rows.columns)
+        return spread(rows, *keys).groupBy(*keys).agg(*values).select(rows.columns)
 
     return newest
 
