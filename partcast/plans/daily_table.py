@@ -14,7 +14,7 @@ from partcast.operators.arrivals import loaded_before
 from partcast.operators.cohort import qualifies
 from partcast.operators.consumption import DAY_KEY, MOVEMENT_KEY, attributable
 from partcast.operators.joins import restrict_to
-from partcast.session import run_together, scratch_folder, spread
+from partcast.session import run_together, scratch_folder, spread, tasks_for
 from partcast.settings import PART_TYPE
 from partcast.sources.change_log import ChangeLog, newest_by
 from partcast.sources.result_table import ResultTable, by_month
@@ -43,7 +43,8 @@ class DailyTable:
     def merge(self, movements: DataFrame, batch: str) -> None:
         """Merge the rows of the named batch once, after finishing any batch that was cut short."""
         self._settle()
-        self._ledger.append(self._bookings(movements, self._ledger.n_changes()), batch)
+        bookings = self._bookings(movements, self._ledger.n_changes())
+        self._ledger.append(bookings, batch, arranged=True)
         self._settle()
 
     def merge_by_arrival(self, movements: DataFrame, first_build_before: date) -> None:
@@ -112,20 +113,15 @@ class DailyTable:
         bookings = self._ledger.read(months)
         if not number or not months:
             return _sum_days(bookings)
-        # A join on the day itself would bring all movements of a hot day into one task. Each month
-        # has its own slots, so a full new month does not draw in old ones that have few late rows.
-        per_month = max(1, DAY_SLOTS // len(months))
-        month = F.unix_date(F.trunc("process_date", "month")).cast("bigint")
-        slot = (month * per_month + F.pmod(F.xxhash64(*DAY_KEY), F.lit(per_month))).alias("slot")
-        touched = F.broadcast(self._ledger.read_change(batch).select(slot).distinct())
-        nearby = bookings.select("*", slot).join(touched, "slot", "left_semi")
+        nearby = _near_days(bookings, self._ledger.read_change(batch), len(months))
         return _sum_days(_sum_movements(nearby)).where(F.col("last_batch") == number)
 
     def _bookings(self, movements: DataFrame, batch_number: int) -> DataFrame:
+        """Sums per movement, in ranges of days: one shuffle both groups and arranges them."""
         counts = qualifies(self._part_type).alias("qualifies")
         rows = attributable(movements).select(*MOVEMENT_KEY, "usage_qty", counts)
         return (
-            spread(rows, *MOVEMENT_KEY)
+            rows.repartitionByRange(tasks_for(rows), "process_date", "part_id", "movement_id")
             .groupBy(*MOVEMENT_KEY)
             .agg(
                 F.count("*").alias("n_rows"),
@@ -137,6 +133,24 @@ class DailyTable:
         )
 
 
+def _near_days(bookings: DataFrame, batch: DataFrame, n_months: int) -> DataFrame:
+    """The bookings of all days in ``batch``, and of the few others that hash alike.
+
+    A join on the day itself would bring all movements of a hot day into one task. Each month has
+    its own slots, so a full new month does not draw in old ones that have few late rows. A day sets
+    two of its slot's 64 bits, so days are still told apart once a large batch has used every slot.
+    """
+    per_month, hashed = max(1, DAY_SLOTS // n_months), F.xxhash64(*DAY_KEY)
+    month = F.unix_date(F.trunc("process_date", "month")).cast("bigint")
+    slot = month * per_month + F.pmod(hashed, F.lit(per_month))
+    places = [(F.shiftrightunsigned(hashed, skipped) % 64).cast("int") for skipped in (52, 58)]
+    one, other = (F.call_function("shiftleft", F.lit(1).cast("bigint"), at) for at in places)
+    bits = one.bitwiseOR(other)
+    touched = batch.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("bits"))
+    is_marked = (slot == F.col("slot")) & (bits.bitwiseAND(F.col("bits")) == bits)
+    return bookings.join(F.broadcast(touched), is_marked, "left_semi")
+
+
 def _sum_movements(bookings: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("n_usages", "usage_sum")]
     return spread(bookings, *MOVEMENT_KEY).groupBy(*MOVEMENT_KEY).agg(*sums, *_provenance())
